@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.times import calendar
 from tagtide.operators.neighbours import nearest_neighbours
 from tagtide.workspace import materialize
 
@@ -32,7 +33,7 @@ def significance(daily: DataFrame, days: Sequence[date], critical_z: float = 1.9
     n = len(days)
     offsets = [(day - days[0]).days for day in days]
     scatter = n * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
-    centred = F.datediff("post_day", F.lit(min(days, default=date.min))).cast("double") * n - sum(offsets)
+    centred = F.datediff("post_day", F.get(calendar(days), 0)).cast("double") * n - sum(offsets)
     slope = F.try_divide(F.sum(centred * F.col("mentions")), F.lit(float(scatter)))
     tests = _sparse_series(daily, days, _zero_if_negligible(slope).alias("slope")).selectExpr(
         "keyword",
@@ -80,7 +81,7 @@ def change_points(daily: DataFrame, days: Sequence[date]) -> DataFrame:
         .where("choice = 1 AND separation > 0")
         .select(
             "keyword",
-            F.get(_calendar(days), "n_before").alias("change_day"),
+            F.get(calendar(days), "n_before").alias("change_day"),
             F.expr("before / n_before AS mean_before"),
             F.expr(f"(total - before) / ({n} - n_before) AS mean_after"),
             F.expr(f"try_divide(separation, {n} * squares - pow(total, 2)) AS explained"),
@@ -130,12 +131,8 @@ def similar_keywords(daily: DataFrame, days: Sequence[date], min_active_days: in
     return nearest.selectExpr("keyword", "active_days", "neighbour AS similar_keyword", "similarity AS correlation")
 
 
-def _calendar(days: Sequence[date]) -> Column:
-    return F.expr("CAST(array({}) AS ARRAY<DATE>)".format(", ".join(f"DATE '{day}'" for day in days)))
-
-
 def _placed(daily: DataFrame, days: Sequence[date]) -> DataFrame:
-    place = F.array_position(_calendar(days), F.col("post_day")).cast("int") - 1
+    place = F.array_position(calendar(days), F.col("post_day")).cast("int") - 1
     return daily.withColumn("place", place).where("place >= 0")
 
 

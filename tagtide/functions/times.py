@@ -6,7 +6,8 @@ through the session's time zone and shift the hour that daylight saving skips, s
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,17 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+def calendar(days: Iterable[date]) -> Column:
+    """An ARRAY<DATE> literal."""
+    return F.expr(f"CAST(array({_date_list(days)}) AS ARRAY<DATE>)")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether the date in ``column`` is among ``days``, as a filter that prunes folders and row groups."""
+    listed = _date_list(sorted(set(days)))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def wall_clock_sql(created_at: str) -> str:
     """The SQL text of :func:`wall_clock`."""
     month = f"(instr('{_MONTHS}', substr({created_at}, 5, 3)) + 3) div 4"
@@ -64,3 +76,7 @@ def period_number(timestamp: str, seconds: int) -> Column:
 def hour_number(timestamp: str) -> Column:
     """A running number for the hour of the column ``timestamp``, for range frames and gaps."""
     return period_number(timestamp, 3600)
+
+
+def _date_list(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

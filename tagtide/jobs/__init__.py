@@ -1 +1 @@
-"""Batch jobs that write: staging, the loads into the tiers, and maintenance. Each is safe to run again."""
+"""Batch jobs: staging, the loads into the tiers, serving from them, and maintenance. Each is safe to run again."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,9 @@ from tagtide.functions.times import day_of, moment
 from tagtide.operators import cache
 from tagtide.operators.counts import count_mentions, hourly_counts
 from tagtide.operators.posts import LANGUAGE, mentions
-from tagtide.operators.trends import STANDARD, TrendRule, trends
 from tagtide.settings import Settings
-from tagtide.sources.archives import ArchiveFolder, read_manifest
 from tagtide.sources.shards import posts_of, read_posts
-from tagtide.spans import HORIZON_HOURS, Span
+from tagtide.spans import Span
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, DayTier, Tiers, WeekTier
@@ -49,21 +46,14 @@ def load_day(spark: SparkSession, settings: Settings) -> None:
 
 def load_archives(spark: SparkSession, settings: Settings) -> None:
     """Load all three tiers straight from the listed archives, which are read and parsed only once."""
-    manifest = read_manifest(spark, settings.location("manifest"))
-    lines = ArchiveFolder(spark, settings.location("archives")).lines(manifest)
+    manifest, archives = settings.downloads(spark)
     tiers = settings.tiers(spark)
-    tiers.history.add(settings.load_id, hourly_counts(posts_of(lines), settings.language))
+    tiers.history.add(settings.load_id, hourly_counts(posts_of(archives.lines(manifest)), settings.language))
     counts = tiers.history.loaded(settings.load_id)
     _write_week(tiers.week, counts, settings)
     _write_day(tiers.day, counts, settings)
 
 
-def tier_trends(tiers: Tiers, as_of: datetime, rule: TrendRule = STANDARD) -> DataFrame:
-    """Every keyword's day, week and all-history trend, each from the tier that serves it."""
-    slices = [tiers.counts(name, as_of).withColumn("horizon", F.lit(name)) for name in HORIZON_HOURS]
-    return trends(reduce(DataFrame.unionByName, slices), ["horizon", "keyword"], rule)
-
-
 def refresh_tiers(
     tiers: Tiers,
     posts: DataFrame,

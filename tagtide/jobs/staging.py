@@ -6,11 +6,12 @@ import hashlib
 import shutil
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import flat_shard_name, shard_day
 from tagtide.operators.posts import POST_IDENTITY, project_posts
+from tagtide.settings import Settings
 from tagtide.sources.archives import SHARD_SUFFIX, ArchiveFolder, open_shard
 from tagtide.sources.files import TaskFolder, expand_rows, list_folder, spread
 from tagtide.sources.shards import parse_lines
@@ -24,6 +25,11 @@ _UNUSABLE_NAME = r"^[_.]|[:\p{Cntrl}]"
 _MAX_NAME_BYTES = 240
 
 
+def stage_downloads(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Unpack the archives that the manifest lists into the flat folder of shards."""
+    return stage_archives(*settings.downloads(spark), settings.location("shards"))
+
+
 def stage_archives(manifest: DataFrame, archives: ArchiveFolder, folder: str) -> DataFrame:
     """Copy every shard of the listed, readable archives unchanged into one flat folder, and list what is there.
 
@@ -32,7 +38,7 @@ def stage_archives(manifest: DataFrame, archives: ArchiveFolder, folder: str) ->
     share it; then ``file_name`` is a hash of its origin.
     """
     spark = manifest.sparkSession
-    source, target = archives.uri, Folder(spark, folder).uri
+    source, target = archives.uri, Folder(spark, folder).create().uri
 
     def copy(archive_name: str, member: str, position: int, flat_name: str, file_name: str) -> Iterator[tuple]:
         flat = TaskFolder(target)

@@ -40,7 +40,7 @@ def cluster_shapes(
         points = shapes.withColumn("features", array_to_vector("shape"))
         assigned = KMeans(k=clusters, seed=1, predictionCol="cluster_id").fit(points).transform(points)
     else:
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
+        assigned = shapes.limit(0).withColumn("cluster_id", F.lit(0))
     mean_shape = ", ".join(f"avg(shape[{week}])" for week in range(weeks))
     means = replace_output(
         assigned.groupBy("cluster_id").agg(F.count("*").alias("keywords"), F.expr(f"array({mean_shape}) AS mean_shape")),

@@ -6,8 +6,9 @@ leaves one row per hour. Whatever is grouped by keyword afterwards is bounded by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def with_horizons(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("horizon", F.explode(F.array(*names))).where("horizon IS NOT NULL")
 
 
+def stacked(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The union of like tables, with the name of each in a first ``column``."""
+    named = (rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def activity(counts: DataFrame, by: Sequence[str] = ("keyword",)) -> DataFrame:
     """Each group's total ``mentions``, its ``active_hours``, and its ``first_hour`` and ``last_hour``."""
     return counts.groupBy(*by).agg(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tagtide.functions.series import payload_series
 from tagtide.functions.text import clean_search_term
 from tagtide.functions.times import hour_number
 from tagtide.operators import cache
-from tagtide.operators.counts import keyword_series, total_mentions
+from tagtide.operators.counts import keyword_series, stacked, total_mentions
 from tagtide.operators.ordering import as_of_join
 from tagtide.operators.trends import STANDARD, TrendRule, charted_trends, with_verdict
 from tagtide.sources.documents import dated_week_docs, is_valid_point
@@ -35,7 +34,7 @@ def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def answer_keywords(wanted: DataFrame, counts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """Add each wanted keyword's trend and chart; a keyword without counts has ``n_points`` 0."""
-    found = wanted.join(counts, "keyword", "left")
+    found = wanted.join(counts, [name for name in wanted.columns if name in counts.columns], "left")
     series = keyword_series(found, wanted.columns)
     observed = F.expr("CASE WHEN series[0].hour_start IS NOT NULL THEN series END")
     return charted_trends(series.withColumn("series", observed), rule)
@@ -110,9 +109,9 @@ def lookup_status(
         "week": dated_week_docs(week_docs, Span.of_horizon("week", now)).where(in_week),
         "history": history_docs.where(in_history),
     }
-    sightings = [rows.selectExpr("keyword", f"'{name}' AS seen_in") for name, rows in holders.items()]
+    sightings = {name: rows.select("keyword") for name, rows in {**holders, "request": requests}.items()}
     status = (
-        reduce(DataFrame.unionByName, sightings, requests.selectExpr("keyword", "'request' AS seen_in"))
+        stacked("seen_in", sightings)
         .groupBy("keyword")
         .agg(
             F.expr("count_if(seen_in = 'request') AS requests"),

@@ -8,7 +8,7 @@ from tagtide.analytics import archive_audit, feed_audit
 from tagtide.functions.text import flat_shard_name
 from tagtide.jobs import staging
 from tagtide.operators.posts import project_posts
-from tagtide.plans.setup import deployment_with_archives, deployment_with_shards, downloads
+from tagtide.plans.setup import deployment_with_archives, deployment_with_shards
 from tagtide.sources.archives import listed_archives
 from tagtide.sources.dataset import read_table
 from tagtide.sources.shards import find_shards, gather_lines, read_posts
@@ -18,12 +18,12 @@ from tagtide.workspace import new_folder
 def stage_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the listed archives into one flat folder and list each staged shard with its size and checksum."""
     settings = deployment_with_archives(spark, data_dir)
-    return staging.stage_archives(*downloads(spark, settings), settings.shards).drop("file_name")
+    return staging.stage_downloads(spark, settings).drop("file_name")
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line of the listed archives, numbered within its shard, read without unpacking them."""
-    manifest, archives = downloads(spark, deployment_with_archives(spark, data_dir))
+    manifest, archives = deployment_with_archives(spark, data_dir).downloads(spark)
     return archives.lines(manifest)
 
 
@@ -34,7 +34,7 @@ def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that each shard of the listed archives gets in the flat folder, from the tar headers alone."""
-    manifest, archives = downloads(spark, deployment_with_archives(spark, data_dir))
+    manifest, archives = deployment_with_archives(spark, data_dir).downloads(spark)
     flat_name = flat_shard_name("archive_name", "member").alias("flat_name")
     return archives.shards(manifest).select("archive_name", "member", flat_name)
 
@@ -52,7 +52,7 @@ def shard_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archives are missing, unreadable, unlisted or listed twice, and how many damaged shards they hold."""
-    return archive_audit.audit_manifest(*downloads(spark, deployment_with_archives(spark, data_dir)))
+    return archive_audit.audit_manifest(*deployment_with_archives(spark, data_dir).downloads(spark))
 
 
 def missing_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +95,5 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged_folder(spark: SparkSession, data_dir: str) -> str:
     settings = deployment_with_archives(spark, data_dir)
-    staging.stage_archives(*downloads(spark, settings), settings.shards)
+    staging.stage_downloads(spark, settings)
     return settings.shards

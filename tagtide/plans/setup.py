@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.counts import hourly_counts
 from tagtide.settings import Settings
-from tagtide.sources.archives import ArchiveFolder, read_manifest
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import history_counts
 from tagtide.sources.restore import restore_archives, restore_lines
@@ -50,8 +49,3 @@ def deployment_with_archives(spark: SparkSession, data_dir: str, as_of: datetime
     restore_lines(read_table(spark, data_dir, "manifest_lines"), "entry", settings.manifest)
     restore_archives(read_table(spark, data_dir, "archive_files"), settings.archives)
     return settings
-
-
-def downloads(spark: SparkSession, settings: Settings) -> tuple[DataFrame, ArchiveFolder]:
-    """A deployment's manifest and its folder of archives."""
-    return read_manifest(spark, settings.manifest), ArchiveFolder(spark, settings.archives)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.analytics import store_audit
 from tagtide.functions import labels
-from tagtide.jobs import loads, maintenance
+from tagtide.jobs import loads, maintenance, serving
 from tagtide.operators import cache
-from tagtide.operators.counts import activity, day_documents
+from tagtide.operators.counts import activity, day_documents, stacked
 from tagtide.plans.setup import (
     AS_OF,
     IMPORTED,
@@ -75,7 +74,7 @@ def archives_to_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """From the manifest and the tar archives, through the three tiers, to each hashtag's three trends."""
     settings = deployment_with_archives(spark, data_dir, as_of)
     loads.load_archives(spark, settings)
-    return loads.tier_trends(settings.tiers(spark), as_of)
+    return serving.tier_trends(settings.tiers(spark), as_of)
 
 
 def refresh_tiers_by_batch(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -86,7 +85,7 @@ def refresh_tiers_by_batch(spark: SparkSession, data_dir: str, as_of: datetime =
     for batch_ids in (in_order[:-1], in_order[-1:]):
         loads.refresh_tiers(tiers, posts, batches, as_of, batch_ids)
     held = {"history": tiers.history.counts(), "week": tiers.week.counts(), "day": cache.cached_counts(tiers.day.entries())}
-    return _stacked("tier", held)
+    return stacked("tier", held)
 
 
 def merge_history_exactly_once(
@@ -189,7 +188,7 @@ def tier_compression(spark: SparkSession, data_dir: str) -> DataFrame:
         copy = CountTier(spark, new_folder(spark, name), grain="year", codec=codec)
         copy.add(IMPORTED, counts)
         reports[name] = store_audit.storage_report(copy)
-    return _stacked("tier", reports)
+    return stacked("tier", reports)
 
 
 def reconcile_tiers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -228,14 +227,10 @@ def _imported_cache(spark: SparkSession, data_dir: str, root: str, as_of: dateti
 
 
 def _horizon_slices(tier: CountTier, as_of: datetime) -> DataFrame:
-    return _stacked("horizon", {name: tier.counts(Span.of_horizon(name, as_of)) for name in HORIZON_HOURS})
+    return stacked("horizon", {name: tier.counts(Span.of_horizon(name, as_of)) for name in HORIZON_HOURS})
 
 
 def _exported(counts: DataFrame, as_of: datetime) -> DataFrame:
     store = FileStore(counts.sparkSession, new_folder(counts.sparkSession, "stores"))
     export_records(serving_records(counts, as_of), store.connector())
     return store.records()
-
-
-def _stacked(column: str, parts: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()))

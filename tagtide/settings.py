@@ -7,9 +7,10 @@ import posixpath
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.posts import LANGUAGE
+from tagtide.sources.archives import ArchiveFolder, read_manifest
 from tagtide.storage.folder import Folder
 from tagtide.storage.tiers import DayTier, HistoryTier, Tiers, WeekTier
 
@@ -61,6 +62,10 @@ class Settings:
             raise ValueError(f"this job needs the setting {name!r}")
         return getattr(self, name)
 
+    def downloads(self, spark: SparkSession) -> tuple[DataFrame, ArchiveFolder]:
+        """The archives that the manifest lists, and the folder that should hold them."""
+        return read_manifest(spark, self.location("manifest")), ArchiveFolder(spark, self.location("archives"))
+
     def tiers(self, spark: SparkSession) -> Tiers:
         """The three tiers at their configured locations."""
         return Tiers(HistoryTier(spark, self.history_tier), WeekTier(spark, self.week_tier), DayTier(spark, self.day_tier))

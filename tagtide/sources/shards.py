@@ -70,7 +70,8 @@ def gather_lines(spark: SparkSession, root: str, pattern: str = "*.bz2") -> Data
     A damaged shard gives the lines before the damage.
     """
     reader = spark.read.options(**_TEXT_FILES, pathGlobFilter=pattern, ignoreCorruptFiles=True)
-    return reader.text(root).select(flatten_path(_relative_path(spark, root)).alias("shard"), F.expr("value AS line"))
+    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+    return reader.text(root).select(flatten_path(_relative_path(spark, root)).alias("shard"), line)
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

@@ -94,8 +94,7 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._folder = Folder(spark, root)
-        self._folder.write_text("_STORE")
+        self._folder = Folder(spark, root).create()
 
     def connector(self) -> Callable[[], StoreClient]:
         """What :func:`export_records` needs to write here."""

@@ -18,6 +18,11 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
+    def create(self) -> Folder:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._path_class(self.uri))
+        return self
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         found = self._files.globStatus(self._path(pattern)) or ()

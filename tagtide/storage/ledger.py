@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import day_of
+from tagtide.functions.times import day_of, is_one_of
 from tagtide.operators.counts import count_mentions
 from tagtide.operators.posts import LANGUAGE, post_fingerprint, tagged_posts, with_post_time
 from tagtide.spans import ALL_TIME, Span
@@ -35,7 +35,7 @@ class PostLedger:
         if set(self.table.loads()) - {load_id}:
             # Copies share their day, and the files are sorted by it, so only the load's own days are searched.
             entries, days = materialize_and_measure(entries, "claims", F.collect_set("day"))
-            claimed = self.table.read(without=[load_id]).where(F.col("day").isin(days))
+            claimed = self.table.read(without=[load_id]).where(is_one_of("day", days))
             entries = entries.join(claimed, "fingerprint", "left_anti")
         self.table.put(load_id, entries)
 

@@ -10,22 +10,26 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.functions.times import day_of
+from tagtide.functions.times import day_of, is_one_of
 from tagtide.operators import cache
 from tagtide.operators.counts import sum_counts
 from tagtide.operators.ordering import last_per_key
 from tagtide.spans import ALL_TIME, Span
 from tagtide.storage.table import LoadTable
 
+_PERIOD_STARTS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
+
 
 class CountTier:
     """Hourly counts with a folder per load and calendar ``period`` of ``grain``, sorted by day and keyword."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month", codec: str = "snappy"):
+        if grain not in _PERIOD_STARTS:
+            raise ValueError(f"grain must be one of {', '.join(_PERIOD_STARTS)}, not {grain!r}")
         self.grain = grain
         self.codec = codec
         self.table = LoadTable(
@@ -49,11 +53,9 @@ class CountTier:
         """Each load's own counts within ``span``. Only the periods that the span touches are read."""
         rows = self.table.read(without=without)
         if span.start:
-            first = F.lit(span.first_day)
-            rows = rows.where((F.col("period") >= self._period(first)) & (F.col("day") >= first))
+            rows = rows.where(f"period >= DATE '{self._period(span.first_day)}' AND day >= DATE '{span.first_day}'")
         if span.end:
-            last = F.lit(span.last_day)
-            rows = rows.where((F.col("period") <= last) & (F.col("day") <= last))
+            rows = rows.where(f"period <= DATE '{span.last_day}' AND day <= DATE '{span.last_day}'")
         return rows.where(span.contains("hour_start"))
 
     def counts(self, span: Span = ALL_TIME) -> DataFrame:
@@ -66,17 +68,16 @@ class CountTier:
 
     def on_days(self, days: Collection[date], without: Collection[str] = ()) -> DataFrame:
         """Each load's own counts on the given days, which may lie far apart."""
-        literals = [F.lit(day) for day in days]
-        periods = [self._period(day) for day in literals]
-        return self.table.read(without=without).where(F.col("period").isin(periods) & F.col("day").isin(literals))
+        wanted = is_one_of("period", map(self._period, days)) & is_one_of("day", days)
+        return self.table.read(without=without).where(wanted)
 
     def laid_out(self, counts: DataFrame) -> DataFrame:
         """``counts`` with the columns by which the tier arranges them."""
         day = day_of("hour_start")
-        return counts.withColumns({"day": day, "period": self._period(day)})
+        return counts.withColumns({"day": day, "period": day if self.grain == "day" else F.trunc(day, self.grain)})
 
-    def _period(self, day: Column) -> Column:
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+    def _period(self, day: date) -> date:
+        return day.replace(**_PERIOD_STARTS[self.grain])
 
 
 class HistoryTier(CountTier):

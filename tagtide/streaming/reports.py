@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.analytics.rhythms import sum_of_prior_hours
-from tagtide.functions.times import day_of, hour_number, period_number, seconds_between
+from tagtide.functions.times import day_of, hour_number, is_one_of, period_number, seconds_between
 from tagtide.operators.counts import number_points, sum_counts, total_mentions
 from tagtide.operators.ordering import top_per_group
 from tagtide.operators.posts import LANGUAGE
@@ -92,7 +92,7 @@ class LiveBurstAlerts(MentionJob):
         """Judge the micro-batch's keywords again, on its days and the days after them."""
         added = self._counts.add(batch_id, batch)
         days, keywords = days_of(added), added.select("keyword").distinct()
-        affected = F.col("day").isin(days_near(days, after=1))
+        affected = is_one_of("day", days_near(days, after=1))
         nearby = lookup(self._counts.tier.on_days(days_near(days, before=1, after=1)), keywords)
         standing = (
             sum_counts(nearby.repartition("keyword"))

@@ -5,14 +5,19 @@ from __future__ import annotations
 import bz2
 import io
 import json
-import math
 import os
 import tarfile
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.storage.folder import Folder
 
 at = datetime.fromisoformat
 
@@ -105,12 +111,43 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """Check that a result has the columns and rows of a DuckDB statement, doubles to nine digits."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    stated = connection.sql(statement).to_arrow_table()
-    assert table.column_names == stated.column_names, f"{table.column_names} instead of {stated.column_names}"
-    for actual, expected in zip(rows(table), rows(stated)):
-        assert actual == expected or all(map(_close, actual, expected)), f"{actual} instead of {expected}"
-    assert table.num_rows == stated.num_rows, f"{table.num_rows} rows instead of {stated.num_rows}"
+    actual = connection.from_arrow(result.toArrow() if isinstance(result, DataFrame) else result)
+    expected = connection.sql(statement)
+    assert actual.columns == expected.columns, f"{actual.columns} instead of {expected.columns}"
+    assert actual.types == expected.types, f"{actual.types} instead of {expected.types}"
+    actual, expected = (relation.order("ALL").to_arrow_table() for relation in (actual, expected))
+    if actual.num_rows != expected.num_rows or not all(map(_same_column, actual.columns, expected.columns)):
+        surplus, lacking = Counter(rows(actual)), Counter(rows(expected))
+        raise AssertionError(f"has {list(surplus - lacking)[:3]} and lacks {list(lacking - surplus)[:3]}")
+
+
+class Stop(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping_at(step: int) -> Iterator[SimpleNamespace]:
+    """Stop the enclosed job just before it writes its ``step``-th marker file, and tell whether that happened."""
+    write_text, steps, outcome = Folder.write_text, count(1), SimpleNamespace(happened=False)
+
+    def write_or_stop(folder: Folder, *arguments: str) -> None:
+        if next(steps) == step:
+            outcome.happened = True
+            raise Stop
+        write_text(folder, *arguments)
+
+    with patch.object(Folder, "write_text", write_or_stop), suppress(Stop):
+        yield outcome
+
+
+def solved_page_rank(edges: Sequence[tuple[str, str, int]]) -> dict[str, float]:
+    """Weighted PageRank as the direct solution of its linear system."""
+    places = {node: place for place, node in enumerate({node for a, b, _ in edges for node in (a, b)})}
+    weights = np.zeros((len(places), len(places)))
+    for a, b, weight in edges:
+        weights[places[a], places[b]] = weights[places[b], places[a]] = weight
+    scores = np.linalg.solve(np.eye(len(places)) - 0.85 * weights / weights.sum(axis=0), np.full(len(places), 0.15))
+    return dict(zip(places, scores))
 
 
 def data_files(folder: Path) -> dict[str, int]:
@@ -135,7 +172,7 @@ def _order(value: object) -> tuple:
     return (1, tuple(map(_order, value)) if isinstance(value, tuple) else value)
 
 
-def _close(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
-    return actual == expected
+def _same_column(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> bool:
+    if pa.types.is_floating(actual.type):
+        return np.allclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+    return actual.equals(expected)
