@@ -70,18 +70,19 @@ def payload_series(payload: Column | str) -> Column:
     A point is valid with a readable label and an integer count above 0. Of equal labels the last valid wins.
     """
     form = payload_form(payload)
-    pairs = let(parse_json(payload, "ARRAY<ARRAY<VARIANT>>"), _pair_entries)
+    pairs = F.transform(parse_json(payload, "ARRAY<ARRAY<VARIANT>>", _are_pairs), _as_entry)
     members = F.map_entries(parse_json(payload, "MAP<STRING, VARIANT>"))
     points = F.transform(F.when(form == "pairs", pairs).when(form == "object", members), _placed_point)
     valid = F.filter(points, lambda point: F.isnotnull(point.hour_start) & (point.mentions > 0))
     return let(F.sort_array(valid), _last_of_each_hour)
 
 
-def _pair_entries(pairs: Column) -> Column:
-    def entry(pair: Column) -> Column:
-        return F.struct(F.get(pair, 0).try_cast("string").alias("key"), F.get(pair, 1).alias("value"))
+def _are_pairs(items: Column) -> Column:
+    return F.forall(items, lambda item: F.isnull(item) | (F.size(item) == 2))
 
-    return F.when(F.forall(pairs, lambda pair: F.isnull(pair) | (F.size(pair) == 2)), F.transform(pairs, entry))
+
+def _as_entry(pair: Column) -> Column:
+    return F.struct(F.get(pair, 0).try_cast("string").alias("key"), F.get(pair, 1).alias("value"))
 
 
 def _placed_point(entry: Column, position: Column) -> Column:

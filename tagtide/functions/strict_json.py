@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ _OPTIONS = {
 }
 
 
-def parse_json(text: Column | str, data_type: str) -> Column:
-    """``text`` as ``data_type``; null unless it is exactly one JSON value that fits the type.
+def parse_json(text: Column | str, data_type: str, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """``text`` as ``data_type``; null unless it is exactly one JSON value that fits the type and passes ``accept``.
 
     ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed as the
     only item of a list, followed by a seal that the parser reaches only if the text ends where it should.
@@ -26,7 +28,8 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
         whole = F.isnull(parsed["damage"]) & (parsed["seal"] == seal) & (F.size(items) == 1)
-        return F.when(whole, F.get(items, 0))
+        value = F.get(items, 0)
+        return F.when(whole & accept(value), value)
 
     schema = f"items ARRAY<{data_type}>, seal BIGINT, damage STRING"
     return let(F.from_json(envelope, schema, _OPTIONS), unwrap)

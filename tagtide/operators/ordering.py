@@ -12,7 +12,7 @@ from tagtide.functions.times import period_number
 from tagtide.workspace import materialize
 
 # A key's events are handled in slices of this length, and the slices are linked by one summary row each.
-_SLICE_SECONDS = 300
+_SLICE_SECONDS = 30
 _VALUES_PER_BAND = 4096
 
 

@@ -12,11 +12,9 @@ from tagtide.functions.text import flatten_path, strip
 from tagtide.sources.dataset import BYTES_PER_TRIGGER
 from tagtide.storage.folder import Folder
 
-# The post schema with its text fields left open, so that their JSON type can be checked, and the delete notice.
-_LINE = (
-    "STRUCT<id: BIGINT, created_at: VARIANT, lang: VARIANT, delete: VARIANT, "
-    "entities: STRUCT<hashtags: ARRAY<STRUCT<indices: ARRAY<BIGINT>, text: VARIANT>>>>"
-)
+_LINE = f"STRUCT<{schemas.POST}, delete VARIANT>"
+_TEXT_FIELDS = "created_at VARIANT, lang VARIANT, entities STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>"
+_LIKE_ANOTHER_JSON_TYPE = r"\n(?:[-\d\[{]|true\b|false\b)"
 _TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 POST_FIELDS = ["id", "created_at", "lang", "entities"]
 
@@ -28,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``post``, ``no_post`` (a notice or another object without post fields), ``blank`` or ``malformed``.
     A malformed line gives no values at all, even if some of its fields could be read.
     """
-    parsed = with_parsed(lines, "parsed", let(parse_json("line", _LINE), _typed))
+    parsed = with_parsed(lines, "parsed", parse_json("line", _LINE, _texts_are_strings))
     has_post = F.expr(
         "parsed.id IS NOT NULL OR parsed.created_at IS NOT NULL "
         "OR parsed.lang IS NOT NULL OR parsed.entities.hashtags IS NOT NULL"
@@ -39,7 +37,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(strip("line") == "", "blank")
         .otherwise("malformed")
     )
-    return parsed.select(*lines.columns, "parsed.*", kind.alias("kind"))
+    deleted_id = as_integer(F.try_variant_get("parsed.delete", "$.id", "variant")).alias("deleted_id")
+    return parsed.select(*lines.columns, "parsed.*", deleted_id, kind.alias("kind")).drop("delete")
 
 
 def posts_of(lines: DataFrame) -> DataFrame:
@@ -80,16 +79,16 @@ def _relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr(path, F.lit(len(folder) + 2))
 
 
-def _typed(raw: Column) -> Column:
-    created_at, lang, entities = raw["created_at"], raw["lang"], raw["entities"]
-    texts_fit = F.coalesce(F.forall(entities["hashtags"]["text"], is_text_or_null), F.lit(True))
-    return F.when(
-        F.isnotnull(raw) & is_text_or_null(created_at) & is_text_or_null(lang) & texts_fit,
-        F.struct(
-            raw["id"].alias("id"),
-            created_at.cast("string").alias("created_at"),
-            lang.cast("string").alias("lang"),
-            entities.cast(f"STRUCT<hashtags: ARRAY<{schemas.HASHTAG}>>").alias("entities"),
-            as_integer(F.try_variant_get(raw["delete"], "$.id", "variant")).alias("deleted_id"),
-        ),
-    )
+def _texts_are_strings(post: Column) -> Column:
+    """Whether the text fields of the line were JSON strings.
+
+    Spark reads any other value into a text field as its JSON spelling. So only a line with a text that looks
+    like such a spelling is parsed a second time, with the fields' types left open.
+    """
+    texts = F.concat_ws("\n", F.lit(""), post["created_at"], post["lang"], post["entities"]["hashtags"]["text"])
+
+    def all_strings(fields: Column) -> Column:
+        hashtags_fit = F.coalesce(F.forall(fields["entities"]["hashtags"]["text"], is_text_or_null), F.lit(True))
+        return is_text_or_null(fields["created_at"]) & is_text_or_null(fields["lang"]) & hashtags_fit
+
+    return ~texts.rlike(_LIKE_ANOTHER_JSON_TYPE) | let(F.from_json("line", _TEXT_FIELDS), all_strings)
