@@ -42,6 +42,7 @@ def missing_days(manifest: DataFrame, downloaded: DataFrame) -> DataFrame:
     posts = listed.withColumn("fences", fences).select("source", F.explode(F.array_compact("fences")).alias("day"))
     return (
         posts.withColumn("next_day", F.lead("day").over(in_order))
-        .selectExpr("source", "day + 1 AS gap_start", "next_day - 1 AS gap_end", "datediff(next_day, day) - 1L AS gap_days")
+        .selectExpr("source", "day + 1 AS gap_start", "next_day - 1 AS gap_end")
+        .withColumn("gap_days", F.expr("datediff(gap_end, gap_start) + 1L"))
         .where("gap_days > 0")
     )

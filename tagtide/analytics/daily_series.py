@@ -44,7 +44,7 @@ def significance(daily: DataFrame, days: Sequence[date], critical_z: float = 1.9
                2 * (places[i] - i) - quiet + aggregate(slice(counts, 1, i), 0L, (s, y) -> s + bigint(sign(x - y)))),
              0L, (s, x) -> s + x) AS kendall_s""",
         """aggregate(
-             transform(array_distinct(counts), x -> bigint(size(counts) - size(array_remove(counts, x)))) || array(quiet),
+             array(quiet) || transform(array_distinct(counts), x -> size(counts) - size(array_remove(counts, x))),
              0L, (s, t) -> s + t * (t - 1) * (2 * t + 5)) AS ties""",
     )
     variance = (F.lit(n * (n - 1) * (2 * n + 5)) - F.col("ties")) / 18

@@ -62,18 +62,25 @@ def schema_profile(lines: DataFrame) -> DataFrame:
 def redelivered_posts(posts: DataFrame) -> DataFrame:
     """Each id that came more than once, with its number of ``deliveries``, ``versions`` and ``batches``."""
     deliveries = project_posts(posts, ["batch_id", "received_at"]).where("id IS NOT NULL")
-    repeated = deliveries.groupBy("id").count().where("count > 1").select("id")
-    return (
+    repeated = materialize(deliveries.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    # One row per version and one per batch of a post, so that even its endless copies meet only as counts.
+    tallies = (
         deliveries.join(repeated, "id", "left_semi")
-        .groupBy("id")
+        .groupingSets([POST_IDENTITY, ["id", "batch_id"]], *POST_IDENTITY, "batch_id")
         .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct(F.struct("created_at", "lang", "hashtags")).alias("versions"),
-            F.size(F.collect_set("batch_id")).cast("long").alias("batches"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
+            (F.grouping("batch_id") == 1).alias("is_version"),
+            F.count("*").alias("copies"),
+            F.min("received_at").alias("earliest"),
+            F.max("received_at").alias("latest"),
         )
     )
+    return tallies.groupBy("id").agg(
+        F.expr("sum(copies) FILTER (WHERE is_version) AS deliveries"),
+        F.expr("count_if(is_version) AS versions"),
+        F.expr("count_if(NOT is_version) AS batches"),
+        F.expr("min(earliest) AS first_received"),
+        F.expr("max(latest) AS last_received"),
+    )
 
 
 def batch_lateness(posts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def counts_after_deletes(lines: DataFrame, language: str = LANGUAGE) -> DataFram
     """Hourly counts split into the ``mentions`` that remain and those ``withdrawn`` by a delete notice anywhere."""
     needed = F.isnotnull("deleted_id") | ((F.col("lang") == language) & F.expr("size(entities.hashtags) > 0"))
     parsed = materialize(parse_lines(lines.select("line")).where(needed).select(*POST_FIELDS, "deleted_id"), "parsed")
-    notices = parsed.select("deleted_id").dropna().distinct()
+    notices = materialize(parsed.select("deleted_id").dropna().distinct(), "notices")
     every = mentions(parsed, language).select("id", "keyword", "hour_start")
     # Posts without an id cannot be withdrawn. They go around the join, in which they would be one huge key.
     checked = every.where("id IS NOT NULL").join(notices, F.col("id") == F.col("deleted_id"), "left")

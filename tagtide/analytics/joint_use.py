@@ -28,7 +28,8 @@ class JointUse:
 
     def keywords(self) -> DataFrame:
         """Each keyword with its number of ``posts``, and of those in which it is ``accompanied`` by another."""
-        uses = self.sets.selectExpr("explode(keywords) AS keyword", "posts", "IF(size(keywords) > 1, posts, 0) AS shared")
+        shared = F.expr("IF(size(keywords) > 1, posts, 0) AS shared")
+        uses = self.sets.select(F.explode("keywords").alias("keyword"), "posts", shared)
         return uses.groupBy("keyword").agg(F.sum("posts").alias("posts"), F.sum("shared").alias("accompanied"))
 
     def pairs(self) -> DataFrame:
@@ -38,7 +39,8 @@ class JointUse:
         loses the keywords too rare to be in any pair, and the rest of its work is dealt out over many tasks.
         """
         narrow = self.sets.where(F.size("keywords") <= self._wide_set)
-        heads = _with_later_keywords(narrow).unionByName(_with_later_keywords(self._wide_sets()).repartition("keyword_a"))
+        wide = _with_later_keywords(self._wide_sets()).repartition("keyword_a")
+        heads = _with_later_keywords(narrow).unionByName(wide)
         return (
             heads.select("keyword_a", F.explode("later").alias("keyword_b"), "posts")
             .groupBy("keyword_a", "keyword_b")
@@ -86,7 +88,8 @@ class JointUse:
 
     def _wide_sets(self) -> DataFrame:
         frequent = self.keywords().where(F.col("posts") >= self._min_shared)
-        kept = self._memberships(self.sets.where(F.size("keywords") > self._wide_set)).join(frequent, "keyword", "left_semi")
+        wide = self.sets.where(F.size("keywords") > self._wide_set)
+        kept = self._memberships(wide).join(frequent, "keyword", "left_semi")
         return kept.groupBy("set_id", "posts").agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
 
     @staticmethod

@@ -24,7 +24,11 @@ def rollups(counts: DataFrame) -> DataFrame:
     return (
         days.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "keyword", "period_start")
-        .agg(F.sum("total").alias("mentions"), F.sum("hours").alias("active_hours"), F.max("peak").alias("peak_mentions"))
+        .agg(
+            F.sum("total").alias("mentions"),
+            F.sum("hours").alias("active_hours"),
+            F.max("peak").alias("peak_mentions"),
+        )
     )
 
 

@@ -85,7 +85,7 @@ def weekly_rhythm(mention_rows: DataFrame) -> DataFrame:
     # At most 7 + 24 rows.
     feed = F.broadcast(counts.groupBy("cycle", "slot").agg(usual.alias("usual")))
     return (
-        counts.withColumn("share", share)
-        .join(feed, ["cycle", "slot"], "left")
+        counts.join(feed, ["cycle", "slot"])
+        .withColumn("share", share)
         .selectExpr("keyword", "cycle", "slot", "mentions", "share", "share / usual AS lift")
     )

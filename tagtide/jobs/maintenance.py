@@ -13,14 +13,15 @@ from tagtide.operators.counts import hourly_counts
 from tagtide.operators.posts import LANGUAGE
 from tagtide.sources.documents import dated_week_docs, history_points, is_valid_point, with_hour_start
 from tagtide.spans import WEEK, Span
-from tagtide.storage.table import LoadTable, replace_output
+from tagtide.storage.outputs import arranged, replace_output
+from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import HistoryTier
 
 
 def backfill_history(
     history: HistoryTier, posts: DataFrame, first_day: date, last_day: date, language: str = LANGUAGE
 ) -> None:
-    """Replace the days from ``first_day`` to ``last_day`` by a fresh count of the posts. Other days stay as they are."""
+    """Replace the days from ``first_day`` to ``last_day``, and no others, by a fresh count of the posts."""
     span = Span.of_days(first_day, last_day)
     history.restate(f"backfill-{first_day}-{last_day}", span, hourly_counts(posts, language, span))
 
@@ -32,14 +33,14 @@ def migrate_history_docs(docs: DataFrame, path: str, quarantine_path: str) -> Da
     """
     points = with_hour_start(history_points(docs))
     valid = F.expr("coalesce(keyword IS NOT NULL AND hour_start IS NOT NULL AND n > 0, false)")
-    replace_output(points.where(~valid).drop("hour_start"), quarantine_path)
+    replace_output(arranged(points.where(~valid).drop("hour_start")), quarantine_path)
     per_document = points.where(valid).groupBy("keyword", "hour_start", "doc_id").agg(
         F.sum("n").alias("n"), F.count("*").alias("points")
     )
     hours = per_document.groupBy("keyword", "hour_start").agg(
         F.sum("n").alias("mentions"), F.sum("points").alias("n_points"), F.count("*").alias("n_docs")
     )
-    return replace_output(hours, path, sort_by=["keyword", "hour_start"])
+    return replace_output(hours.sortWithinPartitions("keyword", "hour_start"), path)
 
 
 def repair_history_docs(docs: DataFrame, path: str) -> DataFrame:
@@ -93,7 +94,7 @@ def week_doc_inventory(docs: DataFrame) -> DataFrame:
 
 def write_rollups(counts: DataFrame, path: str) -> DataFrame:
     """Replace the rollup table at ``path``, which has a folder for each grain, and read it."""
-    return replace_output(rollups(counts), path, ["grain"], ["keyword", "period_start"])
+    return replace_output(arranged(rollups(counts), ["grain"], ["keyword", "period_start"]), path, ["grain"])
 
 
 def _total(points: Column) -> Column:

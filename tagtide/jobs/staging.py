@@ -16,7 +16,7 @@ from tagtide.sources.archives import SHARD_SUFFIX, ArchiveFolder, open_shard
 from tagtide.sources.files import TaskFolder, expand_rows, list_folder, spread
 from tagtide.sources.shards import parse_lines
 from tagtide.storage.folder import Folder
-from tagtide.storage.table import replace_output
+from tagtide.storage.outputs import arranged, replace_output
 from tagtide.workspace import materialize
 
 _CHUNK_BYTES = 1 << 20
@@ -61,7 +61,8 @@ def stage_archives(manifest: DataFrame, archives: ArchiveFolder, folder: str) ->
 def compact_lines(lines: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by the lines of many small shards in few large files per ``archive_day``, and read it."""
     origin = [name for name in ("shard", "line_no") if name in lines.columns]
-    return replace_output(lines.withColumn("archive_day", shard_day("shard")), path, ["archive_day"], origin)
+    dated = lines.withColumn("archive_day", shard_day("shard"))
+    return replace_output(arranged(dated, ["archive_day"], origin), path, ["archive_day"])
 
 
 def shard_inventory(compacted: DataFrame) -> DataFrame:
@@ -81,8 +82,7 @@ def ingest_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     origin = [name for name in lines.columns if name != "line"]
     parsed = project_posts(parse_lines(lines), [*origin, "line", "kind"]).where("kind IN ('post', 'malformed')")
     rows = parsed.withColumn("line", F.expr("CASE WHEN kind = 'malformed' THEN line END"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").parquet(path)
-    stored = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = replace_output(rows, path, ["kind"])
     return (
         stored.where("kind = 'post'").select(*origin, *POST_IDENTITY),
         stored.where("kind = 'malformed'").select(*origin, "line"),

@@ -7,42 +7,35 @@ and a sum, so the vocabulary is never held on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.analytics.joint_use import JointUse
+from tagtide.functions.evaluation import let
 from tagtide.operators.graph import WeightedGraph
 from tagtide.operators.neighbours import nearest_neighbours
 
 _MAX_DIMENSIONS = 64
 
 
-def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 48, steps: int = 2) -> DataFrame:
+def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32, steps: int = 2) -> DataFrame:
     """A unit ``vector`` for each keyword that has company in at least ``min_posts`` posts."""
     if not 1 <= dimensions <= _MAX_DIMENSIONS:
         raise ValueError(f"dimensions must be from 1 to {_MAX_DIMENSIONS}, one for each bit of a keyword's hash")
-    start = f"transform(sequence(0, {dimensions - 1}), i -> (2 * bit_get(xxhash64(keyword), i) - 1) / sqrt({dimensions}))"
-    # A neighbour pulls less the more it is used with others, so the busiest hashtags do not draw everything in.
-    pull = ", ".join(f"sum(vector[{i}] * pull)" for i in range(dimensions))
-    own = ", ".join(f"max(IF(pull IS NULL, vector[{i}], NULL))" for i in range(dimensions))
+    start = _unit(F.expr(f"transform(sequence(0, {dimensions - 1}), i -> bit_get(xxhash64(keyword), i) - 0.5D)"))
+    # A neighbour pulls by the share of its own joint use that the link has, so the busiest hashtags do not
+    # draw everything in.
+    pull = "coalesce(weight / strength, 0.3D)"
+    moved = F.expr("array({})".format(", ".join(f"sum(vector[{i}] * {pull})" for i in range(dimensions))))
 
     graph = WeightedGraph(joint_use.pairs().withColumnRenamed("shared_posts", "weight"))
-    state = graph.nodes.selectExpr("keyword", "parts", f"{start} AS vector")
+    state = graph.nodes.withColumn("vector", start)
     for _ in range(steps):
-        state = (
-            graph.send(state)
-            .selectExpr("*", "weight / strength AS pull")
-            .groupBy("keyword")
-            .agg(
-                F.expr("max(IF(pull IS NULL, parts, NULL)) AS parts"),
-                F.expr(f"array({own}) AS own"),
-                F.expr(f"array({pull}) AS pulled"),
-            )
-            .selectExpr("keyword", "parts", f"zip_with(own, {_unit('pulled')}, (x, y) -> 0.9D * x + y) AS moved")
-            .selectExpr("keyword", "parts", f"{_unit('moved')} AS vector")
-        )
+        state = graph.gather(state, moved.alias("vector")).withColumn("vector", _unit(F.col("vector")))
     established = joint_use.keywords().where(F.col("accompanied") >= min_posts)
-    return established.join(state, "keyword", "left").selectExpr("keyword", f"coalesce(vector, {start}) AS vector")
+    return established.join(state, "keyword", "left").select("keyword", F.coalesce("vector", start).alias("vector"))
 
 
 def related_keywords(vectors: DataFrame, suggestions: int = 5) -> DataFrame:
@@ -50,5 +43,9 @@ def related_keywords(vectors: DataFrame, suggestions: int = 5) -> DataFrame:
     return nearest_neighbours(vectors, suggestions).withColumnRenamed("neighbour", "related_keyword")
 
 
-def _unit(vector: str) -> str:
-    return f"aggregate({vector}, 1e-300D, (s, x) -> s + x * x, s -> transform({vector}, x -> x / sqrt(s)))"
+def _unit(vector: Column) -> Column:
+    def scaled(values: Column) -> Column:
+        squares = F.aggregate(values, F.lit(sys.float_info.min), lambda total, x: total + x * x)
+        return let(F.sqrt(squares), lambda length: F.transform(values, lambda x: x / length))
+
+    return let(vector, scaled)

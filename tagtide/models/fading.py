@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtide.models.linear import LinearScore, mentions_between, weekly_examples
 from tagtide.spans import WEEK
-from tagtide.workspace import materialize_and_measure
+from tagtide.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -48,15 +48,14 @@ def predict_fading(daily: DataFrame, week_start: date, training_weeks: int = 8,
     }
     known = daily.where(F.col("post_day") >= week_start - training_weeks * WEEK)
     in_use = weekly_examples(known, week_start, training_weeks - 2, {**features, "this_week": this_week})
-    examples, (n_faded, n_lasted) = materialize_and_measure(
-        in_use.where(F.col("this_week") >= min_mentions).selectExpr("*", "2 * next_week < this_week AS faded"),
-        "examples",
-        F.expr("array(count_if(weeks_back > 0 AND faded), count_if(weeks_back > 0 AND NOT faded))"),
-    )
+    examples = materialize(in_use.where(F.col("this_week") >= min_mentions), "examples")
+    examples = examples.withColumn("faded", F.expr("2 * next_week < this_week"))
+    past = examples.where("weeks_back > 0").withColumn("label", F.col("faded").cast("double"))
+    n_faded, n_lasted = past.selectExpr("count_if(faded)", "count_if(NOT faded)").first()
     if n_faded and n_lasted:
-        past = examples.where("weeks_back > 0").selectExpr("*", "double(faded) AS label")
         model = LinearScore.fit(past, list(features), "binomial")
     else:
         model = LinearScore(math.log((n_faded + 1) / (n_lasted + 1)))
     probability = (1 / (1 + F.exp(-model.column()))).alias("probability")
-    return Fading(model, examples.where("weeks_back = 0").select("keyword", "this_week", "next_week", "faded", probability))
+    predictions = examples.where("weeks_back = 0").select("keyword", "this_week", "next_week", "faded", probability)
+    return Fading(model, predictions)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtide.models.linear import LinearScore, mentions_between, weekly_examples
 from tagtide.spans import WEEK
-from tagtide.workspace import materialize_and_measure
+from tagtide.workspace import materialize
 
 _REWEIGHTINGS = 2
 _SMALLEST_RESIDUAL = 0.1
@@ -47,15 +47,15 @@ def forecast_week(daily: DataFrame, week_start: date, training_weeks: int = 8) -
         "slow_average": _decayed_weekly_rate(half_life_days=7),
     }
     known = daily.where(F.col("post_day") >= week_start - training_weeks * WEEK)
-    examples, varies = materialize_and_measure(
-        weekly_examples(known, week_start, training_weeks // 2, features),
-        "examples",
-        F.expr("min(IF(weeks_back > 0, next_week, NULL)) < max(IF(weeks_back > 0, next_week, NULL))"),
-    )
+    examples = materialize(weekly_examples(known, week_start, training_weeks // 2, features), "examples")
     past = examples.where("weeks_back > 0").withColumn("label", F.col("next_week"))
-    model = _least_absolute_error(past, list(features)) if varies else LinearScore(weights={"weekly_mean": 1.0})
+    learnable = past.selectExpr("min(label) < max(label)").first()[0]
+    model = _least_absolute_error(past, list(features)) if learnable else LinearScore(weights={"weekly_mean": 1.0})
     predictions = examples.where("weeks_back = 0").select(
-        "keyword", "weekly_mean", F.col("next_week").alias("actual"), F.greatest(model.column(), F.lit(0.0)).alias("forecast")
+        "keyword",
+        "weekly_mean",
+        F.col("next_week").alias("actual"),
+        F.greatest(model.column(), F.lit(0.0)).alias("forecast"),
     )
     return Forecast(model, predictions)
 

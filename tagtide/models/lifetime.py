@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import day_of
 from tagtide.operators.counts import total_mentions
-from tagtide.workspace import materialize_and_measure
+from tagtide.workspace import materialize
 
 QUIET_DAYS = 28
 _DAYS_BETWEEN_CUTOFFS = 28
@@ -39,14 +39,13 @@ def predict_lifetimes(counts: DataFrame, today: date, quiet_days: int = QUIET_DA
     ``remaining_days_low`` and ``remaining_days_high`` are the 10th and 90th percentile. All three are null if
     no trend has been seen to end.
     """
-    examples, n_ended = materialize_and_measure(
-        trend_examples(counts, today, quiet_days), "examples", F.count_if("ended")
-    )
+    examples = materialize(trend_examples(counts, today, quiet_days), "examples")
     current = F.col("cutoff") == today
-    if n_ended:
+    if not examples.where("ended").isEmpty():
         features = examples.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
         assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
-        survival = AFTSurvivalRegression(quantileProbabilities=list(_QUANTILES.values()), quantilesCol="quantiles", tol=1e-4)
+        probabilities = list(_QUANTILES.values())
+        survival = AFTSurvivalRegression(quantileProbabilities=probabilities, quantilesCol="quantiles", tol=1e-4)
         # Survival times must be positive, so the model learns one day more than remain.
         model = survival.fit(assembled.selectExpr("features", "went_on + 1D AS label", "double(ended) AS censor"))
         scored = model.transform(assembled.where(current)).withColumn("quantiles", vector_to_array("quantiles"))
@@ -71,7 +70,9 @@ def backtest(counts: DataFrame, today: date, cutoffs_back: int = 6, quiet_days:
         .selectExpr(f"least(remaining_days, {knowable}) AS predicted", f"least(went_on, {knowable}) AS actual")
     )
     return compared.withColumn("typical", compared.agg(F.median("actual")).scalar()).selectExpr(
-        "count(*) AS trends", "avg(abs(predicted - actual)) AS model_error", "avg(abs(typical - actual)) AS baseline_error"
+        "count(*) AS trends",
+        "avg(abs(predicted - actual)) AS model_error",
+        "avg(abs(typical - actual)) AS baseline_error",
     )
 
 
@@ -86,7 +87,8 @@ def trend_examples(counts: DataFrame, today: date, quiet_days: int = QUIET_DAYS)
     begins = F.coalesce(F.col("day_no") - F.lag("day_no").over(by_day) > quiet_days, F.lit(True))
     days = (
         daily.withColumn("day_no", F.datediff("day", F.lit(today)))
-        .withColumns({"begins": begins, "next_no": F.lead("day_no", 1, 0).over(by_day), "seen": F.count("*").over(by_day)})
+        .withColumn("begins", begins)
+        .withColumns({"next_no": F.lead("day_no", 1, 0).over(by_day), "seen": F.count("*").over(by_day)})
         .withColumn("trend_no", F.count_if("begins").over(by_day))
         .withColumns(
             {
@@ -94,7 +96,7 @@ def trend_examples(counts: DataFrame, today: date, quiet_days: int = QUIET_DAYS)
                 "active_days": F.count("*").over(so_far),
                 "mentions": F.sum("mentions").over(so_far),
                 "recent_days": F.count("*").over(so_far.rangeBetween(-quiet_days, 0)),
-                "last_no": F.max("day_no").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "last_no": F.max("day_no").over(Window.partitionBy("keyword", "trend_no")),
             }
         )
     )

@@ -25,7 +25,9 @@ class LinearScore:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], family: str, weight: Column | None = None) -> LinearScore:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], family: str, weight: Column | None = None
+    ) -> LinearScore:
         """Fit a generalized linear model of the column ``label``, which must not be constant."""
         weighted = examples.withColumn("weight", F.lit(1.0) if weight is None else weight)
         assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
@@ -35,7 +37,8 @@ class LinearScore:
 
     def column(self) -> Column:
         """The score as an expression."""
-        return F.expr(" + ".join([f"{self.intercept}D", *(f"{value}D * {name}" for name, value in self.weights.items())]))
+        terms = [f"{weight}D * {name}" for name, weight in self.weights.items()]
+        return F.expr(" + ".join([f"{self.intercept}D", *terms]))
 
 
 def mentions_between(newest: int | str, oldest: int | str) -> str:

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.storage.table import replace_output
-from tagtide.workspace import materialize_and_measure
+from tagtide.storage.outputs import replace_output
+from tagtide.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -28,24 +28,21 @@ def cluster_shapes(
     """Cluster the keywords by how their mentions divide over the ``weeks`` from ``first_day``."""
     by_week = daily.withColumn("week", F.floor(F.datediff("post_day", F.lit(first_day)) / 7))
     shares = ", ".join(f"sum(IF(week = {week}, mentions, 0)) / sum(mentions)" for week in range(weeks))
-    shapes, n_shapes = materialize_and_measure(
+    shapes = materialize(
         by_week.where(F.col("week").between(0, weeks - 1))
         .groupBy("keyword")
         .agg(F.sum("mentions").alias("mentions"), F.expr(f"array({shares}) AS shape"))
         .where(F.col("mentions") >= min_mentions),
         "shapes",
-        F.count("*"),
     )
-    if n_shapes:
+    if not shapes.isEmpty():
         points = shapes.withColumn("features", array_to_vector("shape"))
         assigned = KMeans(k=clusters, seed=1, predictionCol="cluster_id").fit(points).transform(points)
     else:
         assigned = shapes.limit(0).withColumn("cluster_id", F.lit(0))
-    mean_shape = ", ".join(f"avg(shape[{week}])" for week in range(weeks))
-    means = replace_output(
-        assigned.groupBy("cluster_id").agg(F.count("*").alias("keywords"), F.expr(f"array({mean_shape}) AS mean_shape")),
-        means_path,
-    )
+    averages = ", ".join(f"avg(shape[{week}])" for week in range(weeks))
+    summary = [F.count("*").alias("keywords"), F.expr(f"array({averages}) AS mean_shape")]
+    means = replace_output(assigned.groupBy("cluster_id").agg(*summary), means_path)
     distance = "sqrt(aggregate(zip_with(shape, mean_shape, (x, m) -> (x - m) * (x - m)), 0D, (s, x) -> s + x))"
     # One row per cluster.
     measured = assigned.join(F.broadcast(means), "cluster_id")

@@ -75,7 +75,8 @@ def keyword_series(counts: DataFrame, by: Sequence[str] = ("keyword",)) -> DataF
 
 def number_points(counts: DataFrame, by: Sequence[str] = ("keyword",)) -> DataFrame:
     """Add ``point_no``, from 1 in time order within each group."""
-    in_time_order = Window.partitionBy(*by).orderBy("hour_start")
+    # Spark sorts fastest when the first column tells most rows apart.
+    in_time_order = Window.partitionBy(*sorted(by, key=lambda name: name != "keyword")).orderBy("hour_start")
     return counts.withColumn("point_no", F.row_number().over(in_time_order).cast("long"))
 
 

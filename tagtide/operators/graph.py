@@ -8,76 +8,70 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.workspace import materialize, materialize_and_measure
+from tagtide.workspace import checkpoint, materialize
 
-_LINKS_PER_PART = 50_000
-_STEPS_PER_PASS = 8
+_LINKS_PER_PART = 100_000
+_STEPS_PER_PASS = 4
 _MAX_PASSES = 100
 
 
 class WeightedGraph:
     """Edges with a ``weight``, prepared for passing values along them many times.
 
-    A hub's links are cut into parts of bounded size, and its value is copied once for each part, so no task
+    ``nodes`` has each keyword's number of ``links``, their total weight as ``strength``, and ``parts``. A hub's
+    links are cut into that many parts of bounded size, and its value is copied once for each part, so no task
     has to handle all neighbours of the busiest hashtag.
     """
 
     def __init__(self, edges: DataFrame, links_per_part: int = _LINKS_PER_PART):
-        links = _both_ways(materialize(edges, "edges"), "weight")
+        links = _both_ways(checkpoint(edges), "weight")
         nodes = links.groupBy("keyword").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-        self.nodes = nodes.withColumn("parts", F.expr(f"(links - 1) div {links_per_part:d} + 1"))
+        self.nodes = materialize(nodes.withColumn("parts", F.ceil(F.col("links") / links_per_part)), "nodes")
         outgoing = links.join(self.nodes, "keyword").selectExpr(
-            "keyword AS sender", "pmod(hash(neighbour), parts) AS part", "neighbour", "weight", "strength", "parts"
+            "keyword AS sender", "pmod(hash(neighbour), parts) AS part", "neighbour", "weight"
         )
         # A weightless link from each node to itself brings its own state along with its neighbours' values.
-        loops = self.nodes.selectExpr("keyword", "0", "keyword", "NULL", "strength", "parts")
-        self._routes = materialize(outgoing.union(loops), "routes")
+        self._routes = checkpoint(outgoing.union(self.nodes.selectExpr("keyword", "0", "keyword", "NULL")))
+        self._has_hubs = not self.nodes.where("parts > 1").isEmpty()
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Deliver each node's row of ``state``, which has ``keyword`` and ``parts``, to its neighbours and itself.
+    def gather(self, state: DataFrame, *aggregates: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Send each node's row of ``state`` to its neighbours and to itself, and aggregate what each receives.
 
-        In the result ``keyword`` is the receiver, ``strength`` the sender's total weight, and ``weight`` the
-        link's, which is null on the row that a node sends to itself.
+        ``state`` extends ``nodes``. The aggregates see the sender's columns and the link's ``weight``, which is
+        null on a node's own row. The result also has the node's own ``strength``, ``parts`` and ``keep`` columns.
         """
-        values = [name for name in state.columns if name not in ("keyword", "parts")]
-        copies = state.selectExpr("keyword AS sender", "explode(sequence(0, parts - 1)) AS part", *values)
-        delivered = self._routes.join(copies, ["sender", "part"])
-        return delivered.selectExpr("neighbour AS keyword", "weight", "strength", "parts", *values)
+        senders, keys = state.withColumnRenamed("keyword", "sender"), ["sender"]
+        # Without hubs, the state is joined in the partitions in which the last step left it.
+        if self._has_hubs:
+            senders, keys = senders.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"), ["sender", "part"]
+        own = (F.expr(f"max(IF(weight IS NULL, {name}, NULL)) AS {name}") for name in ("strength", "parts", *keep))
+        received = self._routes.join(senders.hint("shuffle_hash"), keys)
+        return received.groupBy(F.col("neighbour").alias("keyword")).agg(*own, *aggregates)
 
 
 def page_rank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each node's weighted PageRank ``score``, averaging 1, within the relative ``tolerance``.
 
-    The links are symmetric, so Chebyshev's semi-iteration applies and needs a third of the plain steps. It
-    stops when no node's residual exceeds ``tolerance * (1 - damping)``, which proves the bound for every node.
+    The links are symmetric, so Chebyshev's semi-iteration applies and needs about a third of the plain steps.
+
+    It stops on a bound for every node. If all residuals are within ``w * (1 + slack * strength)``, every error is
+    within ``w * (score + slack * strength) / (1 - damping)``. The slack spares hubs a needlessly strict limit.
     """
-    state = graph.nodes.selectExpr("keyword", "parts", "1D AS score", "1D AS previous")
-    boost = 1.0
-    for step in range(1, _MAX_PASSES * _STEPS_PER_PASS + 1):
-        gathered = (
-            graph.send(state.drop("residual", "improved"))
-            .groupBy("keyword")
-            .agg(
-                F.expr(f"1D - {damping}D + {damping}D * sum(score * weight / strength) AS improved"),
-                *(F.expr(f"max({own}) FILTER (WHERE weight IS NULL) AS {own}") for own in ("parts", "score", "previous")),
-            )
-        )
-        state = gathered.selectExpr(
-            "keyword",
-            "parts",
-            f"previous + {boost}D * (improved - previous) AS score",
-            "score AS previous",
-            "abs(improved - score) AS residual",
-            "improved",
-        )
-        boost = 1 / (1 - damping**2 * (1 / 2 if step == 1 else boost / 4))
-        if step % _STEPS_PER_PASS == 0:
-            state, worst = materialize_and_measure(state, "ranks", F.max("residual"))
-            if worst is None or worst <= tolerance * (1 - damping):
-                return state.selectExpr("keyword", "improved AS score")
+    state = graph.nodes.selectExpr("*", "1D AS score", "1D AS previous", "1D AS boost")
+    slack = 0.0
+    for _ in range(_MAX_PASSES):
+        for _ in range(_STEPS_PER_PASS):
+            state = _chebyshev_step(graph, state, damping)
+        state = checkpoint(state)
+        worst, least_ratio = state.selectExpr(
+            f"max(abs(improved - previous) / (1 + {slack}D * strength))", "min(improved / strength)"
+        ).first()
+        if worst is None or (least_ratio > 0 and worst * (1 + slack / least_ratio) <= tolerance * (1 - damping)):
+            return state.selectExpr("keyword", "improved AS score")
+        slack = max(least_ratio, 0.0)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
@@ -91,14 +85,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _both_ways(materialize(edges.select("keyword_a", "keyword_b"), "edges"))
     merges = []
     for seed in count():
-        lot = "named_struct('lot', xxhash64({0}, {1}), 'node', {0})".format
-        choice = F.expr(f"min(least({lot('keyword', seed)}, {lot('neighbour', seed)})).node AS component")
-        merge = materialize(links.groupBy("keyword").agg(choice), "merges")
+        winner = F.min(F.least(_lot("keyword", seed), _lot("neighbour", seed)))
+        merge = checkpoint(links.groupBy("keyword").agg(winner["node"].alias("component")))
         merges.append(merge)
         merged = links.join(merge, "keyword").join(merge.toDF("neighbour", "other"), "neighbour")
         remaining = merged.where("component != other").selectExpr("component AS keyword", "other AS neighbour")
-        links, n_links = materialize_and_measure(remaining.distinct(), "links", F.count("*"))
-        if not n_links:
+        links = materialize(remaining.distinct(), "links")
+        if links.isEmpty():
             break
     components = merges.pop()
     for merge in reversed(merges):
@@ -107,5 +100,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _chebyshev_step(graph: WeightedGraph, state: DataFrame, damping: float) -> DataFrame:
+    improved = F.expr(f"1D - {damping}D + {damping}D * sum(score * weight / strength) AS improved")
+    # The boost is a column, not a literal, so that every step runs the same generated code.
+    return graph.gather(state, improved, keep=("score", "previous", "boost")).selectExpr(
+        "* EXCEPT (score, previous, boost)",
+        "previous + boost * (improved - previous) AS score",
+        "score AS previous",
+        f"1 / (1 - {damping**2}D * IF(boost = 1, 2, boost) / 4) AS boost",
+    )
+
+
+def _lot(node: str, seed: int) -> Column:
+    return F.expr(f"struct(xxhash64({node}, {seed:d}) AS lot, {node} AS node)")
+
+
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     return edges.selectExpr("stack(2, keyword_a, keyword_b, keyword_b, keyword_a) AS (keyword, neighbour)", *keep)

@@ -72,11 +72,8 @@ def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     by_name = F.pmod(F.xxhash64("keyword"), F.lit(max(n_vectors // max(hashing.cell_size, 16 * k), 1)))
     placed = materialize(vectors.withColumn("cells", F.array_append(cells("vector"), by_name)), "cells")
     members = placed.select("keyword", "vector", F.posexplode("cells").alias("table_no", "cell"))
-    crowded = (
-        members.groupBy("table_no", "cell")
-        .agg(F.ceil(F.count("*") / (3 * hashing.cell_size)).alias("parts"))
-        .where("parts > 1")
-    )
+    parts = F.ceil(F.count("*") / (3 * hashing.cell_size)).alias("parts")
+    crowded = materialize(members.groupBy("table_no", "cell").agg(parts).where("parts > 1"), "crowded-cells")
     candidates = (
         members.join(crowded, ["table_no", "cell"], "left")
         .withColumn("part", F.expr("pmod(xxhash64(keyword, table_no), coalesce(parts, 1))"))

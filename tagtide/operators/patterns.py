@@ -21,6 +21,7 @@ from tagtide.functions.labels import DAY_KEY_SEPARATOR, day_key, day_label
 from tagtide.functions.times import day_of
 from tagtide.operators.ordering import last_per_key
 from tagtide.sources.documents import STORAGE_ORDER
+from tagtide.sources.files import spread
 
 _ENDING_CHARS = 10
 _FRAGMENT_CHARS = 3
@@ -40,13 +41,13 @@ def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
     keywords = dated.groupBy("keyword").agg(F.collect_set("day").alias("days"))
     key, pattern = day_key("keyword", day_label("day")), F.col("pattern")
     matches = (
-        _keyword_anchors(keywords)
-        .join(_term_anchors(terms), ["literal", "anchor", "part"])
+        _keyword_anchors(spread(keywords))
+        .join(_term_anchors(terms).hint("shuffle_hash"), ["literal", "anchor", "part"])
         .withColumn("day", F.explode("days"))
         .where(F.when(F.col("literal"), F.contains(key, pattern)).otherwise(F.regexp_like(key, pattern)))
         .select("term", "keyword", "day")
     )
-    winners = last_per_key(matches.join(dated, ["keyword", "day"]), ["term", "hour_start"], STORAGE_ORDER)
+    winners = last_per_key(matches.join(dated.hint("merge"), ["keyword", "day"]), ["term", "hour_start"], STORAGE_ORDER)
     return winners.selectExpr("term", "hour_start", "mentions", "keyword AS matched_keyword")
 
 

@@ -34,10 +34,9 @@ def lookup(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def answer_keywords(wanted: DataFrame, counts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """Add each wanted keyword's trend and chart; a keyword without counts has ``n_points`` 0."""
-    found = wanted.join(counts, [name for name in wanted.columns if name in counts.columns], "left")
-    series = keyword_series(found, wanted.columns)
-    observed = F.expr("CASE WHEN series[0].hour_start IS NOT NULL THEN series END")
-    return charted_trends(series.withColumn("series", observed), rule)
+    keys = [name for name in wanted.columns if name in counts.columns]
+    series = keyword_series(counts.join(wanted, keys, "left_semi"), keys)
+    return charted_trends(wanted.join(series.hint("merge"), keys, "left"), rule)
 
 
 def first_documents(history_docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def lookup_status(
     in_week = F.exists("points", lambda point: is_valid_point(join_hour_label("day_label", point.label), point.n))
     in_history = F.exists("loads", lambda load: F.exists(load, lambda point: is_valid_point(point.label, point.n)))
     holders = {
-        "day": with_parsed(cache.cache_at(day_writes, now), "series", payload_series("payload")).dropna(subset="series"),
+        "day": cache.cached_counts(cache.cache_at(day_writes, now)),
         "week": dated_week_docs(week_docs, Span.of_horizon("week", now)).where(in_week),
         "history": history_docs.where(in_history),
     }

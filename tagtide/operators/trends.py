@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.series import series_axes
@@ -144,9 +144,13 @@ def weekly_trend_snapshots(posts: DataFrame, first: date, last: date, language:
     arrivals = count_mentions(
         mentions_with_least(posts, "received_at", language), "keyword", "hour_start", shows_from.alias("shows_from")
     )
+    # An hour's running total is on show until its next arrivals are.
+    by_arrival = Window.partitionBy("keyword", "hour_start").orderBy("shows_from")
+    replaced_after = F.date_sub(F.lead("shows_from").over(by_arrival), 1)
     shown = (
         arrivals.where(F.col("shows_from") <= shows_until)
         .repartition("keyword")
-        .withColumn("as_of", F.explode(F.sequence("shows_from", shows_until)))
+        .withColumns({"mentions": F.sum("mentions").over(by_arrival), "until": F.least(replaced_after, shows_until)})
+        .withColumn("as_of", F.explode(F.sequence("shows_from", "until")))
     )
-    return trends(total_mentions(shown, "as_of", "keyword", "hour_start"), ["as_of", "keyword"])
+    return trends(shown, ["as_of", "keyword"])

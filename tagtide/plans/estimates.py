@@ -66,7 +66,8 @@ def predict_fading(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def cluster_trend_shapes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 9) -> DataFrame:
     """Assign each hashtag to one of the typical shapes of the last weeks, and save those shapes."""
     daily = daily_counts(read_table(spark, data_dir, "posts"))
-    return shapes.cluster_shapes(daily, as_of.date() - weeks * WEEK, new_folder(spark, "mean-shapes"), weeks).assignments
+    first_day = as_of.date() - weeks * WEEK
+    return shapes.cluster_shapes(daily, first_day, new_folder(spark, "mean-shapes"), weeks).assignments
 
 
 def related_keyword_model(spark: SparkSession, data_dir: str) -> DataFrame:

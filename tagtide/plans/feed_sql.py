@@ -18,7 +18,8 @@ EXPLODE_TAGS = f"""
     FROM ({DISTINCT_POSTS})"""
 
 TAG_TEXT = f"""
-    SELECT id, generate_subscripts(hashtags, 1) AS tag_position, unnest(hashtags).text AS keyword FROM ({PROJECT_POSTS})"""
+    SELECT id, generate_subscripts(hashtags, 1) AS tag_position, unnest(hashtags).text AS keyword
+    FROM ({PROJECT_POSTS})"""
 
 PARSE_CREATED_AT = f"SELECT id, created_at, {sql.WALL_CLOCK} AS posted_at FROM posts"
 
@@ -34,7 +35,8 @@ HASHTAG_MENTIONS = f"""
 
 HOURLY_COUNTS = sql.HOURLY
 
-DAY_LABEL = f"SELECT keyword, {sql.HOUR_LABEL} AS hour_label, {sql.DAY_LABEL} AS day_label, mentions FROM ({sql.HOURLY})"
+DAY_LABEL = f"""
+    SELECT keyword, {sql.HOUR_LABEL} AS hour_label, {sql.DAY_LABEL} AS day_label, mentions FROM ({sql.HOURLY})"""
 
 DAY_KEY = f"SELECT {sql.DAY_KEY} AS day_key, {sql.HOUR_LABEL} AS hour_label, mentions FROM ({sql.HOURLY})"
 
@@ -43,7 +45,8 @@ HOURLY_COUNTS_SQL = f"""
     FROM (SELECT text, {sql.WALL_CLOCK} AS hour_start FROM ({EXPLODE_TAGS})) GROUP BY ALL"""
 
 SQL_OVER_POSTS = """
-    SELECT lang, count(*) AS deliveries, count(*) FILTER (len(entities.hashtags) > 0) AS tagged FROM posts GROUP BY lang"""
+    SELECT lang, count(*) AS deliveries, count(*) FILTER (len(entities.hashtags) > 0) AS tagged FROM posts
+    GROUP BY lang"""
 
 DELIVERIES_PER_HOUR = f"""
     SELECT {sql.HOUR_LABEL} AS hour_label, count(*) AS deliveries

@@ -13,20 +13,23 @@ HISTORY_ROLLUPS = f"""
 
 KEYWORD_LIFECYCLE = f"""
     WITH hours AS (
-        SELECT *, sum(n) OVER (PARTITION BY keyword ORDER BY hour_start) AS running, sum(n) OVER (PARTITION BY keyword) AS total,
+        SELECT *, sum(n) OVER (PARTITION BY keyword ORDER BY hour_start) AS running,
+               sum(n) OVER (PARTITION BY keyword) AS total,
                sum(n) OVER (PARTITION BY keyword, hour_start::DATE) AS on_day
         FROM (SELECT keyword, hour_start, mentions AS n FROM ({HISTORY})))
     SELECT keyword, sum(n)::BIGINT AS mentions, min(hour_start) AS first_hour, max(hour_start) AS last_hour, peak_day,
            max(on_day)::BIGINT AS peak_day_mentions, min(hour_start) FILTER (2 * running >= total) AS half_hour,
            sum(IF(hour_start::DATE > peak_day, n, 0)) / sum(n) AS share_after_peak,
            DATE '2024-04-01' - peak_day AS days_since_peak
-    FROM (SELECT *, first(hour_start::DATE) OVER (PARTITION BY keyword ORDER BY on_day DESC, hour_start) AS peak_day FROM hours)
+    FROM (SELECT *, first(hour_start::DATE) OVER (PARTITION BY keyword ORDER BY on_day DESC, hour_start) AS peak_day
+          FROM hours)
     GROUP BY keyword, peak_day"""
 
 COMEBACK_KEYWORDS = f"""
     WITH hours AS ({HISTORY}),
     returns AS (
-        SELECT keyword, lag(hour_start) OVER (PARTITION BY keyword ORDER BY hour_start) AS last_seen, hour_start AS back_at,
+        SELECT keyword, lag(hour_start) OVER (PARTITION BY keyword ORDER BY hour_start) AS last_seen,
+               hour_start AS back_at,
                date_diff('hour', last_seen, back_at) AS gap_hours
         FROM hours QUALIFY gap_hours >= 4320)
     SELECT keyword, last_seen, back_at, gap_hours,
@@ -39,14 +42,15 @@ YEAR_OVER_YEAR = f"""
     WITH monthly AS ({_MONTHLY})
     SELECT keyword, month_start, coalesce(n, 0) AS mentions, coalesce(earlier, 0) AS prior_year_mentions,
            coalesce(n, 0) / earlier AS ratio
-    FROM monthly FULL JOIN (SELECT keyword, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, n AS earlier FROM monthly)
+    FROM monthly
+    FULL JOIN (SELECT keyword, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, n AS earlier FROM monthly)
     USING (keyword, month_start) WHERE month_start BETWEEN '2022-04-01' AND '2024-03-01'"""
 
 RECURRING_CYCLES = f"""
     WITH monthly AS (FROM ({_MONTHLY}) WHERE month_start >= '2021-04-01'),
     series AS (
         SELECT keyword, month_start, n, 36 * coalesce(n, 0) - sum(n) OVER (PARTITION BY keyword) AS deviation
-        FROM (SELECT keyword, unnest(generate_series(DATE '2021-04-01', DATE '2024-03-01', INTERVAL 1 MONTH))::DATE AS month_start
+        FROM (SELECT keyword, (DATE '2021-04-01' + to_months(unnest(range(36))))::DATE AS month_start
               FROM monthly GROUP BY keyword)
         LEFT JOIN monthly USING (keyword, month_start)),
     lags AS (
@@ -54,7 +58,8 @@ RECURRING_CYCLES = f"""
                sum(a.deviation * b.deviation) AS products
         FROM series AS a JOIN series AS b USING (keyword) WHERE cycle_months BETWEEN 3 AND 18 GROUP BY ALL)
     SELECT keyword, cycle_months, products / squares AS strength, active_months
-    FROM lags JOIN (SELECT keyword, sum(deviation * deviation) AS squares, count(n) AS active_months FROM series GROUP BY ALL)
+    FROM lags JOIN (SELECT keyword, sum(deviation * deviation) AS squares, count(n) AS active_months
+                    FROM series GROUP BY ALL)
     USING (keyword) WHERE 10 * products > 3 * squares
     QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY products DESC, cycle_months) = 1"""
 
@@ -64,7 +69,8 @@ KEYWORD_COHORTS = f"""
                date_diff('month', cohort_month, month_start) AS age_months
         FROM ({_MONTHLY})),
     ages AS (
-        SELECT cohort_month, unnest(generate_series(0, date_diff('month', cohort_month, DATE '2024-03-01'))) AS age_months,
+        SELECT cohort_month,
+               unnest(generate_series(0, date_diff('month', cohort_month, DATE '2024-03-01'))) AS age_months,
                count(DISTINCT keyword) AS cohort_size
         FROM monthly GROUP BY cohort_month)
     SELECT cohort_month, age_months::INTEGER AS age_months, cohort_size, count(keyword) AS active_keywords,

@@ -9,10 +9,13 @@ TOP_KEYWORDS = f"""
     QUALIFY place <= 100"""
 
 DAILY_LEADERBOARD = f"""
-    WITH placed AS (SELECT *, row_number() OVER (PARTITION BY post_day ORDER BY mentions DESC, keyword) AS place FROM ({sql.DAILY})),
+    WITH placed AS (
+        SELECT *, row_number() OVER (PARTITION BY post_day ORDER BY mentions DESC, keyword) AS place
+        FROM ({sql.DAILY})),
     leaders AS (
         SELECT today.post_day, today.place, today.keyword, today.mentions, eve.place AS previous_place
-        FROM placed AS today LEFT JOIN placed AS eve ON eve.keyword = today.keyword AND eve.post_day + 1 = today.post_day
+        FROM placed AS today
+        LEFT JOIN placed AS eve ON eve.keyword = today.keyword AND eve.post_day + 1 = today.post_day
         WHERE today.place <= 10)
     SELECT *, 1 + post_day - max(IF(previous_place <= 10, NULL, post_day)) OVER (PARTITION BY keyword ORDER BY post_day)
               AS streak_days
@@ -22,7 +25,8 @@ WEEK_OVER_WEEK = f"""
     SELECT *, this_week - prior_week AS gain,
            CASE WHEN prior_week = 0 THEN 'new' WHEN this_week = 0 THEN 'gone'
                 WHEN gain > 0 THEN 'up' WHEN gain < 0 THEN 'down' ELSE 'flat' END AS status,
-           (nullif(this_week, 0) / sum(this_week) OVER ()) / (nullif(prior_week, 0) / sum(prior_week) OVER ()) AS share_ratio,
+           (nullif(this_week, 0) / sum(this_week) OVER ())
+                / (nullif(prior_week, 0) / sum(prior_week) OVER ()) AS share_ratio,
            row_number() OVER (ORDER BY gain DESC, keyword) AS place
     FROM (SELECT keyword, count(*) FILTER (posted_at >= '2024-03-25') AS this_week, count(*) - this_week AS prior_week
           FROM ({sql.MENTIONS}) WHERE posted_at::DATE BETWEEN '2024-03-18' AND '2024-03-31' GROUP BY keyword)"""
@@ -32,7 +36,8 @@ _POSTS_WITH_AUTHOR = """
     FROM posts WHERE lang = 'en' AND user_id IS NOT NULL GROUP BY ALL"""
 
 AUTHOR_CONCENTRATION = f"""
-    SELECT keyword, sum(n)::BIGINT AS mentions, count(*) AS authors, first(user_id ORDER BY n DESC, user_id) AS top_user_id,
+    SELECT keyword, sum(n)::BIGINT AS mentions, count(*) AS authors,
+           first(user_id ORDER BY n DESC, user_id) AS top_user_id,
            max(share) AS top_share, sum(share * share) AS concentration
     FROM (SELECT keyword, user_id, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY keyword) AS share
           FROM ({sql.mentions(_POSTS_WITH_AUTHOR)}) GROUP BY keyword, user_id)
@@ -42,7 +47,8 @@ MOVING_AVERAGES = f"""
     WITH daily AS (FROM ({sql.DAILY}) WHERE post_day BETWEEN '2024-01-29' AND '2024-03-31'),
     filled AS (
         SELECT keyword, post_day, coalesce(mentions, 0) AS mentions
-        FROM (SELECT keyword, unnest(generate_series(min(post_day), DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS post_day
+        FROM (SELECT keyword,
+                     unnest(generate_series(min(post_day), DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS post_day
               FROM daily GROUP BY keyword)
         LEFT JOIN daily USING (keyword, post_day)),
     sums AS (
@@ -69,7 +75,8 @@ WEEKLY_RHYTHM = f"""
     SELECT *, mentions / sum(mentions) OVER (PARTITION BY keyword, cycle) AS share,
            share / (sum(mentions) OVER (PARTITION BY cycle, slot) / sum(mentions) OVER (PARTITION BY cycle)) AS lift
     FROM (SELECT keyword, cycle, slot, count(*) AS mentions
-          FROM (SELECT keyword, unnest(['weekday', 'hour']) AS cycle, unnest([isodow(posted_at), hour(posted_at)])::INTEGER AS slot
+          FROM (SELECT keyword, unnest(['weekday', 'hour']) AS cycle,
+                       unnest([isodow(posted_at), hour(posted_at)])::INTEGER AS slot
                 FROM ({sql.MENTIONS}))
           GROUP BY ALL)"""
 
@@ -92,7 +99,8 @@ TREND_SIGNIFICANCE = f"""
         SELECT keyword, sum(t * (t - 1) * (2 * t + 5)) AS correction
         FROM (SELECT keyword, count(*) AS t FROM series GROUP BY keyword, x) GROUP BY keyword)
     SELECT keyword, IF(abs(slope) < 1e-9, 0, slope) AS slope, kendall_s,
-           coalesce((kendall_s - sign(kendall_s)) / sqrt(nullif(n * (n - 1) * (2 * n + 5) - correction, 0) / 18), 0) AS z,
+           coalesce((kendall_s - sign(kendall_s))
+                / sqrt(nullif(n * (n - 1) * (2 * n + 5) - correction, 0) / 18), 0) AS z,
            CASE WHEN z > 1.96 THEN 'rising' WHEN z < -1.96 THEN 'falling' ELSE 'unclear' END AS verdict
     FROM fits JOIN orders USING (keyword) JOIN tied USING (keyword)"""
 
@@ -104,14 +112,16 @@ TREND_CHANGE_POINTS = f"""
           FROM ({_SERIES}) WINDOW whole AS (PARTITION BY keyword))
     WHERE k > 0 AND n * squares > total * total
     QUALIFY row_number() OVER (
-        PARTITION BY keyword ORDER BY (head * head * (n - k) + (total - head) * (total - head) * k) / (k * (n - k)) DESC, k) = 1"""
+        PARTITION BY keyword
+        ORDER BY (head * head * (n - k) + (total - head) * (total - head) * k) / (k * (n - k)) DESC, k) = 1"""
 
 SMOOTHED_TRENDS = f"""
     WITH RECURSIVE series AS (SELECT keyword, list(x::DOUBLE ORDER BY place) AS xs FROM ({_SERIES}) GROUP BY keyword),
     steps (keyword, xs, level, momentum) AS (
         SELECT keyword, xs[2:], xs[1], 0::DOUBLE FROM series
         UNION ALL
-        SELECT keyword, xs[2:], 0.3 * xs[1] + 0.7 * (level + momentum) AS updated, 0.1 * (updated - level) + 0.9 * momentum
+        SELECT keyword, xs[2:], 0.3 * xs[1] + 0.7 * (level + momentum) AS updated,
+               0.1 * (updated - level) + 0.9 * momentum
         FROM steps WHERE len(xs) > 0)
     SELECT keyword, IF(abs(level) < 1e-9, 0, level) AS level, IF(abs(momentum) < 1e-9, 0, momentum) AS momentum,
            IF(steps.level + 7 * steps.momentum < 1e-9, 0, steps.level + 7 * steps.momentum) AS projected

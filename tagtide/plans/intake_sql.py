@@ -8,7 +8,8 @@ MISSING_ARCHIVE_DAYS = rf"""
         SELECT name, name[:-16] AS source, try_strptime(name[-14:-5], '%Y_%m_%d')::DATE AS day
         FROM names WHERE regexp_full_match(name, '(?s).+_\d{{4}}_\d\d_\d\d\.tar') AND day IS NOT NULL),
     uncovered AS (
-        SELECT source, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM listed GROUP BY source
+        SELECT source, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM listed
+        GROUP BY source
         EXCEPT SELECT source, day FROM listed WHERE name IN (SELECT archive_name FROM archive_files))
     SELECT source, min(day) AS gap_start, max(day) AS gap_end, count(*) AS gap_days
     FROM (SELECT *, day - (row_number() OVER (PARTITION BY source ORDER BY day))::INTEGER AS run FROM uncovered)

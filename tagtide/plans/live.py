@@ -34,7 +34,8 @@ def stream_week_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_day_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the day cache from its stream of writes."""
     root = new_folder(spark, "live-day")
-    return LiveDayCache(spark, root, DayTier(spark, f"{root}/tier")).catch_up(stream_table(spark, data_dir, "day_writes"))
+    job = LiveDayCache(spark, root, DayTier(spark, f"{root}/tier"))
+    return job.catch_up(stream_table(spark, data_dir, "day_writes"))
 
 
 def stream_keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +60,6 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of searches from the stored history, each for its own horizon and moment."""
-    job = LiveSearchAnswers(spark, new_folder(spark, "live-answers"), materialize(stored_history(spark, data_dir), "history"))
+    history = materialize(stored_history(spark, data_dir), "history")
+    job = LiveSearchAnswers(spark, new_folder(spark, "live-answers"), history)
     return job.catch_up(stream_table(spark, data_dir, "search_requests"))

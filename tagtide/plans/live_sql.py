@@ -26,7 +26,7 @@ STREAM_SLIDING_TOP = f"""
 STREAM_KEYWORD_EPISODES = f"""
     SELECT keyword, min(posted_at) AS first_at, max(posted_at) AS last_at, count(*) AS mentions FROM (
         SELECT *, count(*) FILTER (pause > 21600) OVER (PARTITION BY keyword ORDER BY posted_at) AS episode FROM (
-            SELECT *, date_diff('second', lag(posted_at) OVER (PARTITION BY keyword ORDER BY posted_at), posted_at) AS pause
+            SELECT *, epoch(posted_at - lag(posted_at) OVER (PARTITION BY keyword ORDER BY posted_at)) AS pause
             FROM ({sql.MENTIONS})))
     GROUP BY keyword, episode"""
 

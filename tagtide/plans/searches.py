@@ -57,7 +57,8 @@ def week_pattern_lookup(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def lookup_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For every hashtag searched for, which stores hold it and the fastest that could answer."""
-    tables = (read_table(spark, data_dir, name) for name in ("search_requests", "day_writes", "week_docs", "history_docs"))
+    names = ("search_requests", "day_writes", "week_docs", "history_docs")
+    tables = (read_table(spark, data_dir, name) for name in names)
     return searches.lookup_status(*tables, as_of)
 
 

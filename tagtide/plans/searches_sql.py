@@ -4,7 +4,9 @@ from tagtide.plans import shared_sql as sql
 
 
 def _wanted(condition: str = "true") -> str:
-    return f"SELECT keyword, count(*) AS requests FROM search_requests WHERE keyword IS NOT NULL AND {condition} GROUP BY ALL"
+    return f"""
+        SELECT keyword, count(*) AS requests FROM search_requests
+        WHERE keyword IS NOT NULL AND {condition} GROUP BY ALL"""
 
 
 def _answers(wanted: str, counts: str) -> str:
@@ -18,7 +20,8 @@ _LIVE_POINTS = f"""
 _POINTS_PER_DAY_REQUEST = f"""
     WITH last_of_each_instant AS (SELECT keyword, written_at, max(write_id) AS write_id FROM day_writes GROUP BY ALL),
     seen AS (
-        SELECT request_id, asked.keyword, IF(requested_at < written_at + INTERVAL 86400 SECOND, write_id, NULL) AS write_id
+        SELECT request_id, asked.keyword,
+               IF(requested_at < written_at + INTERVAL 86400 SECOND, write_id, NULL) AS write_id
         FROM search_requests AS asked ASOF LEFT JOIN last_of_each_instant AS written
           ON asked.keyword = written.keyword AND requested_at >= written_at
         WHERE horizon = 'day')
@@ -42,7 +45,8 @@ SERVE_HISTORY_TRENDS = _answers(_wanted("horizon = 'all'"), LOOKUP_HISTORY)
 
 WEEK_PATTERN_LOOKUP = rf"""
     WITH terms AS MATERIALIZED (
-        SELECT keyword AS term, keyword || '-----' AS pattern, regexp_matches(keyword, '[\\.\[\]{{}}()*+?^$|]') AS special
+        SELECT keyword AS term, keyword || '-----' AS pattern,
+               regexp_matches(keyword, '[\\.\[\]{{}}()*+?^$|]') AS special
         FROM ({_wanted("horizon = 'week'")}) WHERE try(regexp_matches('', pattern)) IS NOT NULL),
     points AS (FROM ({sql.VALID_WEEK_POINTS}) WHERE {sql.IN_LAST_WEEK}),
     matches AS (
@@ -52,14 +56,16 @@ WEEK_PATTERN_LOOKUP = rf"""
     QUALIFY row_number() OVER (PARTITION BY term, hour_start ORDER BY doc_id DESC, place DESC) = 1"""
 
 LOOKUP_STATUS = f"""
-    SELECT *, CASE WHEN in_day THEN 'day' WHEN in_week THEN 'week' WHEN in_history THEN 'history' ELSE 'none' END AS served_by
+    SELECT *, CASE WHEN in_day THEN 'day' WHEN in_week THEN 'week'
+         WHEN in_history THEN 'history' ELSE 'none' END AS served_by
     FROM (SELECT keyword, requests, keyword IN (SELECT keyword FROM ({_LIVE_POINTS})) AS in_day,
                  keyword IN (SELECT keyword FROM ({sql.LAST_WEEK})) AS in_week,
                  keyword IN (SELECT keyword FROM ({sql.HISTORY})) AS in_history
           FROM ({_wanted()}))"""
 
 MISSED_SEARCHES = f"""
-    WITH totals AS (SELECT keyword AS suggestion, sum(mentions)::BIGINT AS suggestion_mentions FROM ({sql.HISTORY}) GROUP BY ALL)
+    WITH totals AS (
+        SELECT keyword AS suggestion, sum(mentions)::BIGINT AS suggestion_mentions FROM ({sql.HISTORY}) GROUP BY ALL)
     SELECT keyword AS term, requests, suggestion, suggestion_mentions
     FROM ({_wanted()}) LEFT JOIN totals ON lower(suggestion) = lower(regexp_replace(trim(keyword, ' '), '^#', ''))
     WHERE keyword NOT IN (SELECT suggestion FROM totals)

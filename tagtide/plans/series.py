@@ -73,7 +73,8 @@ def rebuild_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_week_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All day documents of each hashtag as one numbered series, later documents overwriting earlier ones."""
     numbered = counts.number_points(documents.week_points(read_table(spark, data_dir, "week_docs")))
-    return numbered.select("keyword", labels.hour_label("hour_start").alias("hour_label"), "point_no", "mentions", "doc_id")
+    label = labels.hour_label("hour_start").alias("hour_label")
+    return numbered.select("keyword", label, "point_no", "mentions", "doc_id")
 
 
 def merge_day_documents(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

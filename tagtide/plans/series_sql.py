@@ -7,22 +7,26 @@ _SERIES = "list({'hour_start': hour_start, 'mentions': mentions} ORDER BY hour_s
 
 def _report(counts: str) -> str:
     return f"""
-        SELECT keyword, count(*) AS n_points, list({{'label': {sql.HOUR_LABEL}, 'n': mentions}} ORDER BY hour_start) AS series
+        SELECT keyword, count(*) AS n_points,
+               list({{'label': {sql.HOUR_LABEL}, 'n': mentions}} ORDER BY hour_start) AS series
         FROM ({counts}) GROUP BY keyword"""
 
 
 KEYWORD_SERIES = f"SELECT keyword, {_SERIES} FROM ({sql.HOURLY}) GROUP BY keyword"
 
 SORT_SERIES = f"""
-    SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY hour_start) AS point_no, {sql.HOUR_LABEL} AS hour_label
+    SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY hour_start) AS point_no,
+           {sql.HOUR_LABEL} AS hour_label
     FROM ({sql.HISTORY})"""
 
 SERIES_TO_JSON = f"""
-    SELECT keyword, {sql.PAIRS_PAYLOAD} AS as_pairs, {sql.object_payload()} AS as_object FROM ({sql.HOURLY}) GROUP BY keyword"""
+    SELECT keyword, {sql.PAIRS_PAYLOAD} AS as_pairs, {sql.object_payload()} AS as_object FROM ({sql.HOURLY})
+    GROUP BY keyword"""
 
 SERIES_FROM_JSON = f"""
     SELECT write_id, keyword, series
-    FROM day_writes LEFT JOIN (SELECT write_id, {_SERIES} FROM ({sql.CACHED_POINTS}) GROUP BY write_id) USING (write_id)"""
+    FROM day_writes LEFT JOIN (SELECT write_id, {_SERIES} FROM ({sql.CACHED_POINTS}) GROUP BY write_id)
+    USING (write_id)"""
 
 DECODE_DAY_VALUES = f"""
     SELECT write_id, keyword, form, row_number() OVER (PARTITION BY write_id ORDER BY hour_start) AS point_no,
@@ -38,7 +42,8 @@ PARSE_HOUR_LABEL = sql.HISTORY_POINTS
 REBUILD_HOUR_LABEL = f"SELECT doc_id, keyword, label AS hour_label, mentions AS n FROM ({sql.WEEK_DOC_POINTS})"
 
 MERGE_WEEK_DOCS = f"""
-    SELECT keyword, {sql.HOUR_LABEL} AS hour_label, row_number() OVER (PARTITION BY keyword ORDER BY hour_start) AS point_no,
+    SELECT keyword, {sql.HOUR_LABEL} AS hour_label,
+           row_number() OVER (PARTITION BY keyword ORDER BY hour_start) AS point_no,
            mentions, doc_id
     FROM ({sql.WEEK_POINTS})"""
 

@@ -19,7 +19,8 @@ HOUR_OF_LABEL = r"""
 AXES = f"""
     string_agg('''' || {HOUR_LABEL} || '''', ',' ORDER BY hour_start) AS xval,
     string_agg(mentions::VARCHAR, ',' ORDER BY hour_start) AS yval"""
-PAIRS_PAYLOAD = f"""'[' || string_agg('["' || {HOUR_LABEL} || '", ' || mentions || ']', ', ' ORDER BY hour_start) || ']'"""
+PAIRS_PAYLOAD = f"""
+    '[' || string_agg('["' || {HOUR_LABEL} || '", ' || mentions || ']', ', ' ORDER BY hour_start) || ']'"""
 
 
 def object_payload(label: str = HOUR_LABEL) -> str:
@@ -116,7 +117,8 @@ WEEK_DOCS = r"""
     FROM (
         SELECT doc_id, day_key, points, parts.keyword AS keyword, parts.day AS day_label,
                try_strptime(parts.day, '%Y-%m-%d')::DATE AS doc_day
-        FROM (SELECT *, regexp_extract(day_key, '(?s)^(.*)-----([1-9]\d{3}-[1-9]\d?-[1-9]\d?)$', ['keyword', 'day']) AS parts
+        FROM (SELECT *, regexp_extract(day_key, '(?s)^(.*)-----([1-9]\d{3}-[1-9]\d?-[1-9]\d?)$',
+                                       ['keyword', 'day']) AS parts
               FROM week_docs))
     WHERE doc_day IS NOT NULL"""
 WEEK_DOC_POINTS = f"""
@@ -131,12 +133,14 @@ WEEK_POINTS = f"""
 LAST_WEEK = f"SELECT keyword, hour_start, mentions FROM ({WEEK_POINTS}) WHERE {IN_LAST_WEEK}"
 
 CACHED_POINTS = f"""
-    WITH sound AS (SELECT write_id, keyword, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM day_writes),
+    WITH sound AS (
+        SELECT write_id, keyword, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM day_writes),
     entries AS (
         SELECT write_id, keyword, 'object' AS form, item.id AS place, item.key AS label, item.value AS n
         FROM sound, json_each(doc) AS item WHERE json_type(doc) = 'OBJECT'
         UNION ALL
-        SELECT write_id, keyword, 'pairs', item.id, json_extract_string(item.value, '$[0]'), json_extract(item.value, '$[1]')
+        SELECT write_id, keyword, 'pairs', item.id, json_extract_string(item.value, '$[0]'),
+               json_extract(item.value, '$[1]')
         FROM sound, json_each(doc) AS item WHERE json_type(doc) = 'ARRAY'
         QUALIFY bool_and(item.type = 'NULL' OR json_array_length(item.value) = 2) OVER (PARTITION BY write_id))
     SELECT write_id, keyword, form, label, hour_start, mentions FROM (
@@ -162,7 +166,8 @@ PARSED_LINES = f"""
     SELECT shard, line_no, line, doc IS NOT NULL AS well_formed,
            try_cast(json_extract(doc, '$.id') AS BIGINT) AS id,
            json_extract_string(doc, '$.created_at') AS created_at, json_extract_string(doc, '$.lang') AS lang,
-           from_json(json_extract(doc, '$.entities'), '{{"hashtags": [{{"indices": ["BIGINT"], "text": "VARCHAR"}}]}}') AS entities,
+           from_json(json_extract(doc, '$.entities'),
+                     '{{"hashtags": [{{"indices": ["BIGINT"], "text": "VARCHAR"}}]}}') AS entities,
            CASE WHEN {_typed("$.delete.id", "BIGINT", "UBIGINT")}
                 THEN try_cast(json_extract(doc, '$.delete.id') AS BIGINT) END AS deleted_id,
            id IS NOT NULL OR created_at IS NOT NULL OR lang IS NOT NULL OR entities['hashtags'] IS NOT NULL AS is_post

@@ -84,7 +84,8 @@ def refresh_tiers_by_batch(spark: SparkSession, data_dir: str, as_of: datetime =
     in_order = [row.batch_id for row in sorted(batches.select("written_at", "batch_id").collect())]
     for batch_ids in (in_order[:-1], in_order[-1:]):
         loads.refresh_tiers(tiers, posts, batches, as_of, batch_ids)
-    held = {"history": tiers.history.counts(), "week": tiers.week.counts(), "day": cache.cached_counts(tiers.day.entries())}
+    day = cache.cached_counts(tiers.day.entries())
+    held = {"history": tiers.history.counts(), "week": tiers.week.counts(), "day": day}
     return stacked("tier", held)
 
 
@@ -98,7 +99,9 @@ def merge_history_exactly_once(
         loads.merge_exactly_once(history, ledger, str(number), posts.where(span.contains("received_at")))
     number = F.col("load_id").cast("int")
     hours = history.rows().groupBy("keyword", "hour_start")
-    return hours.agg(F.sum("mentions").alias("mentions"), F.min(number).alias("first_load"), F.max(number).alias("last_load"))
+    return hours.agg(
+        F.sum("mentions").alias("mentions"), F.min(number).alias("first_load"), F.max(number).alias("last_load")
+    )
 
 
 def backfill_history(

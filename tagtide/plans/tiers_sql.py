@@ -25,7 +25,8 @@ LOAD_DAY = f"""
         SELECT keyword, {sql.PAIRS_PAYLOAD} AS payload, {sql.AS_OF} + INTERVAL 1 DAY AS expires_at
         FROM ({sql.SHARD_HOURLY}) WHERE hour_start::DATE = DATE '2024-03-31' GROUP BY keyword)
     FROM fresh UNION ALL
-    SELECT keyword, payload, expires_at FROM ({sql.CACHE}) ANTI JOIN fresh USING (keyword) WHERE expires_at > {sql.AS_OF}"""
+    SELECT keyword, payload, expires_at FROM ({sql.CACHE}) ANTI JOIN fresh USING (keyword)
+    WHERE expires_at > {sql.AS_OF}"""
 
 _POSTS_PER_BATCH = """
     SELECT DISTINCT batch_id, batch_day, written_at, id, created_at, entities.hashtags AS hashtags
@@ -106,7 +107,8 @@ REPAIR_REPLAYED_LOADS = f"""
 
 RECONCILE_TIERS = f"""
     SELECT keyword, hour_start, long_term.mentions AS history_mentions, short_term.mentions AS week_mentions,
-           CASE WHEN week_mentions IS NULL THEN 'missing_in_week' WHEN history_mentions IS NULL THEN 'missing_in_history'
+           CASE WHEN week_mentions IS NULL THEN 'missing_in_week'
+                WHEN history_mentions IS NULL THEN 'missing_in_history'
                 ELSE 'count_differs' END AS problem
     FROM ({sql.HISTORY}) AS long_term FULL JOIN ({sql.WEEK_POINTS}) AS short_term USING (keyword, hour_start)
     WHERE {sql.IN_LAST_WEEK} AND history_mentions IS DISTINCT FROM week_mentions"""

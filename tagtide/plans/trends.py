@@ -81,4 +81,5 @@ def first_point_trends(spark: SparkSession, data_dir: str, rule: TrendRule = CON
 
 def daily_trend_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 8) -> DataFrame:
     """The week trends that each midnight of the last weeks would have shown, from what had arrived by then."""
-    return trends.weekly_trend_snapshots(read_table(spark, data_dir, "posts"), as_of.date() - weeks * WEEK, as_of.date())
+    today = as_of.date()
+    return trends.weekly_trend_snapshots(read_table(spark, data_dir, "posts"), today - weeks * WEEK, today)

@@ -29,10 +29,12 @@ HORIZON_DIVERGENCE = f"""
                 WHEN all_ratio > 1 AND least(day_ratio, week_ratio) < 1 THEN 'dip_in_rise' ELSE 'none' END AS pattern
     FROM ({HORIZON_TRENDS}) GROUP BY keyword HAVING bool_or(horizon = 'week')"""
 
-_POSTS_OF_ANY_LANGUAGE = "SELECT DISTINCT id, created_at, lang, entities.hashtags AS hashtags FROM posts WHERE lang IS NOT NULL"
+_POSTS_OF_ANY_LANGUAGE = """
+    SELECT DISTINCT id, created_at, lang, entities.hashtags AS hashtags FROM posts WHERE lang IS NOT NULL"""
 
 LANGUAGE_TRENDS = sql.trends(
-    f"SELECT lang, keyword, hour_start, count(*) AS mentions FROM ({sql.mentions(_POSTS_OF_ANY_LANGUAGE)}) GROUP BY ALL",
+    f"""SELECT lang, keyword, hour_start, count(*) AS mentions
+        FROM ({sql.mentions(_POSTS_OF_ANY_LANGUAGE)}) GROUP BY ALL""",
     "lang, keyword",
 )
 
@@ -59,6 +61,7 @@ _POSTS_AT_EACH_MIDNIGHT = f"""
       ON received_at < midnight AND written < midnight AND written >= midnight - INTERVAL 168 HOUR"""
 
 DAILY_TREND_SNAPSHOTS = sql.trends(
-    f"SELECT as_of, keyword, hour_start, count(*) AS mentions FROM ({sql.mentions(_POSTS_AT_EACH_MIDNIGHT)}) GROUP BY ALL",
+    f"""SELECT as_of, keyword, hour_start, count(*) AS mentions
+        FROM ({sql.mentions(_POSTS_AT_EACH_MIDNIGHT)}) GROUP BY ALL""",
     "as_of, keyword",
 )

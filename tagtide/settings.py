@@ -68,4 +68,6 @@ class Settings:
 
     def tiers(self, spark: SparkSession) -> Tiers:
         """The three tiers at their configured locations."""
-        return Tiers(HistoryTier(spark, self.history_tier), WeekTier(spark, self.week_tier), DayTier(spark, self.day_tier))
+        return Tiers(
+            HistoryTier(spark, self.history_tier), WeekTier(spark, self.week_tier), DayTier(spark, self.day_tier)
+        )

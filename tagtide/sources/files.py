@@ -90,7 +90,7 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema:
 
 
 def spread(work: DataFrame) -> DataFrame:
-    """Deal out rows that each stand for a file. Spark would judge them by their own tiny size and merge them."""
+    """Deal out small rows that each stand for much work. Spark would go by their size and use few tasks."""
     spark = work.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return work.repartition(tasks, *work.columns)

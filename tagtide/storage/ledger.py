@@ -12,7 +12,7 @@ from tagtide.operators.counts import count_mentions
 from tagtide.operators.posts import LANGUAGE, post_fingerprint, tagged_posts, with_post_time
 from tagtide.spans import ALL_TIME, Span
 from tagtide.storage.table import LoadTable
-from tagtide.workspace import materialize_and_measure
+from tagtide.workspace import materialize
 
 _SCHEMA = "fingerprint BINARY, day DATE, hour_start TIMESTAMP_NTZ, keywords ARRAY<STRING>"
 
@@ -34,7 +34,8 @@ class PostLedger:
         ).distinct()
         if set(self.table.loads()) - {load_id}:
             # Copies share their day, and the files are sorted by it, so only the load's own days are searched.
-            entries, days = materialize_and_measure(entries, "claims", F.collect_set("day"))
+            entries = materialize(entries, "claims")
+            days = entries.agg(F.collect_set("day")).first()[0]
             claimed = self.table.read(without=[load_id]).where(is_one_of("day", days))
             entries = entries.join(claimed, "fingerprint", "left_anti")
         self.table.put(load_id, entries)

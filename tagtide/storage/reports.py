@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.functions.series import labelled_points
 from tagtide.operators.counts import keyword_series
+from tagtide.storage.outputs import replace_output
 
 
 def build_report(counts: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def write_report(report: DataFrame, path: str, single_file: bool = False) -> Non
 
     ``single_file`` is for handing a small report to someone. Only the write itself then runs in one task.
     """
-    (report.repartition(1) if single_file else report).write.mode("overwrite").parquet(path)
+    replace_output(report.repartition(1) if single_file else report, path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

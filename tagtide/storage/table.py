@@ -13,34 +13,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.storage.folder import Folder
+from tagtide.storage.outputs import arranged, replacing_writer
 from tagtide.workspace import materialize
 
 _LIVE = "live"
 _SERVING = "_SERVING"
 _COMMITTED = "_COMMITTED"
+_COMMITTED_UNTIL = "_COMMITTED_UNTIL_"
 _LOAD_ID = re.compile(r"[A-Za-z0-9._-]+")
 
 
-def sized_writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its target with sorted files whose number follows the amount of data.
-
-    Rebalancing splits a heavy partition over many tasks and merges light ones.
-    """
-    rows = rows.hint("rebalance", *partition_by)
-    order = list(dict.fromkeys([*partition_by, *sort_by]))
-    if order:
-        rows = rows.sortWithinPartitions(*order)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-
-
-def replace_output(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write a job's plain Parquet output in place of the previous one, and read it back."""
-    sized_writer(rows, partition_by, sort_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def as_load(rows: DataFrame, load_id: str) -> DataFrame:
     """Mark ``rows`` as belonging to one load."""
     return rows.withColumn("load_id", F.lit(_checked(load_id)))
@@ -71,11 +53,13 @@ class LoadTable:
         return f"{self._root.uri}/{self._serving()}"
 
     def loads(self) -> list[str]:
-        """The ids of the complete loads, sorted."""
-        return self._load_ids(f"{self._serving()}/load_id=*/{_COMMITTED}")
+        """The ids of the loads that count, sorted."""
+        markers = self._root.matching(f"{self._serving()}/load_id=*/{_COMMITTED}*")
+        successors = {_load_id(marker): marker.partition(f"/{_COMMITTED_UNTIL}")[2] for marker in markers}
+        return sorted(load_id for load_id, successor in successors.items() if successor not in successors)
 
     def read(self, loads: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
-        """The rows of the given loads, by default of all complete ones, leaving out those in ``without``."""
+        """The rows of the given loads, by default of all that count, leaving out those in ``without``."""
         path = self.path
         chosen = sorted(set(self.loads() if loads is None else loads) - set(without))
         if not chosen:
@@ -83,17 +67,21 @@ class LoadTable:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", path)
         return reader.parquet(*(f"{path}/load_id={load_id}" for load_id in chosen))
 
-    def put(self, load_id: str, rows: DataFrame) -> None:
-        """Add one load, or replace the load of that id. No other load is touched."""
+    def put(self, load_id: str, rows: DataFrame, until: str | None = None) -> None:
+        """Add one load, or replace the load of that id. No other load is touched.
+
+        With ``until`` the load is provisional: it stops counting as soon as the load of that id is complete.
+        """
+        marker = _COMMITTED_UNTIL + _checked(until) if until else _COMMITTED
         load = f"{self._serving()}/load_id={_checked(load_id)}"
         columns = [name for name in self._empty.columns if name != "load_id"]
         self._writer(rows.select(*columns), self._partition_by).parquet(f"{self._root.uri}/{load}")
-        self._root.write_text(f"{load}/{_COMMITTED}")
+        self._root.write_text(f"{load}/{marker}")
 
     def put_all(self, load_ids: Collection[str], rows: DataFrame) -> None:
         """Add or replace several loads, told apart by ``load_id``. All new ones are written in one pass."""
         serving = self._serving()
-        begun = set(self._load_ids(f"{serving}/load_id=*")) & set(load_ids)
+        begun = set(self._begun_loads(serving)) & set(load_ids)
         new = sorted(_checked(load_id) for load_id in set(load_ids) - begun)
         if begun and len(load_ids) > 1:
             rows = materialize(rows.sortWithinPartitions("load_id"), "loads")
@@ -119,7 +107,7 @@ class LoadTable:
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
         self._writer_by_load(rows).parquet(f"{self._root.uri}/{folder}")
-        self._commit(folder, self._load_ids(f"{folder}/load_id=*"))
+        self._commit(folder, self._begun_loads(folder))
         self._root.write_text(_SERVING, folder)
 
     def _serving(self) -> str:
@@ -130,14 +118,19 @@ class LoadTable:
         for load_id in load_ids:
             self._root.write_text(f"{folder}/load_id={load_id}/{_COMMITTED}")
 
-    def _load_ids(self, pattern: str) -> list[str]:
-        return sorted(name.split("/")[1].removeprefix("load_id=") for name in self._root.matching(pattern))
+    def _begun_loads(self, folder: str) -> list[str]:
+        return [_load_id(name) for name in self._root.matching(f"{folder}/load_id=*")]
 
     def _writer_by_load(self, rows: DataFrame) -> DataFrameWriter:
         return self._writer(rows.select(*self._empty.columns), ["load_id", *self._partition_by])
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        return sized_writer(rows, partition_by, self._sort_by).option("compression", self._codec)
+        writer = replacing_writer(arranged(rows, partition_by, self._sort_by), partition_by)
+        return writer.option("compression", self._codec)
+
+
+def _load_id(name: str) -> str:
+    return name.split("/")[1].removeprefix("load_id=")
 
 
 def _checked(load_id: str) -> str:

@@ -158,7 +158,9 @@ class Tiers:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Tiers:
         """The tiers in the subfolders ``history``, ``week`` and ``day`` of ``root``."""
-        return cls(HistoryTier(spark, f"{root}/history"), WeekTier(spark, f"{root}/week"), DayTier(spark, f"{root}/day"))
+        return cls(
+            HistoryTier(spark, f"{root}/history"), WeekTier(spark, f"{root}/week"), DayTier(spark, f"{root}/day")
+        )
 
     def counts(self, horizon: str, as_of: datetime) -> DataFrame:
         """The hourly counts of a horizon, from the smallest tier that covers it."""

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.analytics.rhythms import sum_of_prior_hours
-from tagtide.functions.times import day_of, hour_number, is_one_of, period_number, seconds_between
-from tagtide.operators.counts import number_points, sum_counts, total_mentions
+from tagtide.functions.times import day_of, hour_number, is_one_of, period_number
+from tagtide.operators.counts import sum_counts, total_mentions
 from tagtide.operators.ordering import top_per_group
 from tagtide.operators.posts import LANGUAGE
 from tagtide.operators.searches import answer_from_history, lookup
-from tagtide.operators.trends import STANDARD, TrendRule, with_verdict
+from tagtide.operators.trends import STANDARD, TrendRule, trends
 from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import CountTier
 from tagtide.streaming.job import LiveJob, MentionJob
-from tagtide.streaming.tables import BatchLoads, KeyedTable, LiveCounts, days_near, days_of
-
-_TREND = "n_points BIGINT, baseline BIGINT, latest BIGINT, pct_change DOUBLE, direction STRING, non_decreasing BOOLEAN"
+from tagtide.streaming.tables import AppendedLoads, KeyedTable, LiveCounts
 
 
 class LiveTrends(MentionJob):
@@ -32,47 +32,38 @@ class LiveTrends(MentionJob):
         super().__init__(spark, root, language)
         self._rule = rule
         self._counts = LiveCounts(CountTier(spark, f"{root}/counts"))
-        schema = f"keyword STRING, {_TREND}, ends ARRAY<STRUCT<hour_start: TIMESTAMP_NTZ, mentions: BIGINT>>"
+        schema = f"keyword STRING, {schemas.TREND}, ends ARRAY<STRUCT<hour_start: TIMESTAMP_NTZ, mentions: BIGINT>>"
         self._trends = KeyedTable(spark, f"{root}/trends", schema, ["keyword"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Revise the trends of the keywords in the micro-batch."""
         added = self._counts.add(batch_id, batch)
-        self._trends.upsert(batch_id, lambda: self._revised(added, batch_id))
+        earlier = self._counts.tier.on_days(_days_of(added), without=[self._counts.loads.load_id(batch_id)])
+        known_hours = earlier.selectExpr("keyword", "hour_start", "0L AS hours").distinct()
+        new = added.join(known_hours, ["keyword", "hour_start"], "left").fillna({"hours": 1})
+        keywords = added.select("keyword").distinct()
+        self._trends.revise(batch_id, lambda rows: lookup(rows, keywords), lambda old: self._revised(old, new))
 
     def result(self) -> DataFrame:
         """One trend per keyword."""
         return self._trends.read().drop("ends")
 
-    def _revised(self, added: DataFrame, batch_id: int) -> DataFrame:
-        known = self._counts.tier.on_days(days_of(added), without=[self._counts.loads.load_id(batch_id)])
-        known_hours = known.selectExpr("keyword", "hour_start", "0L AS new_points").distinct()
-        new = added.join(known_hours, ["keyword", "hour_start"], "left").fillna({"new_points": 1})
-        old = (
-            self._trends.read(added.select("keyword").distinct(), before=batch_id)
-            .selectExpr("keyword", "n_points", "posexplode(ends)")
-            .selectExpr("keyword", "col.*", "IF(pos = 0, n_points, 0) AS new_points")
+    def _revised(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Merge stored ends with new counts. ``hours`` is what a row adds to its keyword's number of points."""
+        old_points = old.selectExpr("keyword", "n_points", "posexplode(ends)").selectExpr(
+            "keyword", "col.*", "IF(pos = 0, n_points, 0) AS hours"
         )
         merged = (
-            new.unionByName(old)
+            new.unionByName(old_points)
             .repartition("keyword")
             .groupBy("keyword", "hour_start")
-            .agg(F.sum("mentions").alias("mentions"), F.sum("new_points").alias("new_points"))
-        )
-        position = self._rule.baseline_position
-        is_last = F.lead("hour_start").over(Window.partitionBy("keyword").orderBy("hour_start")).isNull()
-        ends = (
-            number_points(merged)
-            .withColumn("is_last", is_last)
-            .groupBy("keyword")
-            .agg(
-                F.expr("sum(new_points) AS n_points"),
-                F.expr(f"max(mentions) FILTER (WHERE point_no = {position:d}) AS baseline"),
-                F.expr("max(mentions) FILTER (WHERE is_last) AS latest"),
-                F.expr(f"collect_list(struct(hour_start, mentions)) FILTER (WHERE point_no <= {position:d} OR is_last) AS ends"),
-            )
+            .agg(F.sum("mentions").alias("mentions"), F.sum("hours").alias("hours"))
+            .withColumn("next_hour", F.lead("hour_start").over(Window.partitionBy("keyword").orderBy("hour_start")))
         )
-        return with_verdict(ends, self._rule)
+        is_end = f"point_no <= {self._rule.baseline_position:d} OR next_hour IS NULL"
+        ends = F.expr(f"collect_list(struct(hour_start, mentions)) FILTER (WHERE {is_end}) AS ends")
+        revised = trends(merged, rule=self._rule, also=[ends, F.sum("hours").alias("hours")])
+        return revised.withColumn("n_points", F.col("hours"))
 
 
 class LiveBurstAlerts(MentionJob):
@@ -89,20 +80,18 @@ class LiveBurstAlerts(MentionJob):
         self._alerts = KeyedTable(spark, f"{root}/alerts", schema, ["day", "keyword", "hour_start"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge the micro-batch's keywords again, on its days and the days after them."""
+        """Test the micro-batch's keywords again, on its days and the days after them."""
         added = self._counts.add(batch_id, batch)
-        days, keywords = days_of(added), added.select("keyword").distinct()
-        affected = is_one_of("day", days_near(days, after=1))
-        nearby = lookup(self._counts.tier.on_days(days_near(days, before=1, after=1)), keywords)
+        days, keywords = _days_of(added), added.select("keyword").distinct()
+        affected = is_one_of("day", _days_near(days, after=1))
+        nearby = lookup(self._counts.tier.on_days(_days_near(days, before=1, after=1)), keywords)
         standing = (
             sum_counts(nearby.repartition("keyword"))
             .withColumns({"day": day_of("hour_start"), "hour_no": hour_number("hour_start")})
             .withColumn("prior_mentions", sum_of_prior_hours("mentions", 24))
             .where(affected & F.expr(f"mentions >= {self._min_mentions:d} AND mentions > prior_mentions"))
-            .drop("hour_no")
         )
-        alerts = self._alerts
-        alerts.upsert(batch_id, lambda: alerts.difference(lookup(alerts.read(affected, batch_id), keywords), standing))
+        self._alerts.revise(batch_id, lambda rows: lookup(rows.where(affected), keywords), lambda _: standing)
 
     def result(self) -> DataFrame:
         """The standing alerts."""
@@ -112,7 +101,9 @@ class LiveBurstAlerts(MentionJob):
 class LiveSlidingTop(MentionJob):
     """Keeps the leading keywords of 24-hour windows that start every ``slide_hours`` from midnight."""
 
-    def __init__(self, spark: SparkSession, root: str, places: int = 10, slide_hours: int = 6, language: str = LANGUAGE):
+    def __init__(
+        self, spark: SparkSession, root: str, places: int = 10, slide_hours: int = 6, language: str = LANGUAGE
+    ):
         super().__init__(spark, root, language)
         if 24 % slide_hours:
             raise ValueError("slide_hours must divide a day")
@@ -128,11 +119,11 @@ class LiveSlidingTop(MentionJob):
         latest = f"hour_start - make_dt_interval(0, hour(hour_start) % {self._slide:d})"
         earliest = f"{latest} - INTERVAL {24 - self._slide} HOURS"
         window = F.expr(f"explode(sequence({earliest}, {latest}, INTERVAL {self._slide:d} HOURS)) AS window_start")
-        nearby = self._counts.tier.on_days(days_near(days_of(added), before=1, after=1))
+        nearby = self._counts.tier.on_days(_days_near(_days_of(added), before=1, after=1))
         touched = added.select("hour_start").distinct().select(window)
-        windowed = nearby.select("keyword", "mentions", window).join(touched, "window_start", "left_semi")
-        totals = total_mentions(windowed, "window_start", "keyword")
-        self._rankings.upsert(batch_id, lambda: top_per_group(totals, "window_start", self._places))
+        totals = total_mentions(nearby.select("keyword", "mentions", window), "window_start", "keyword")
+        leaders = top_per_group(totals, "window_start", self._places)
+        self._rankings.upsert(batch_id, leaders.join(touched, "window_start", "left_semi"))
 
     def result(self) -> DataFrame:
         """The rankings of all windows, unfinished ones included."""
@@ -140,11 +131,11 @@ class LiveSlidingTop(MentionJob):
 
 
 class LiveEpisodes(MentionJob):
-    """Keeps each keyword's episodes: its mentions without a pause of more than ``quiet_seconds`` between them."""
+    """Keeps each keyword's episodes: its mentions without a pause longer than ``quiet`` between them."""
 
-    def __init__(self, spark: SparkSession, root: str, quiet_seconds: int = 21_600, language: str = LANGUAGE):
+    def __init__(self, spark: SparkSession, root: str, quiet: timedelta = timedelta(hours=6), language: str = LANGUAGE):
         super().__init__(spark, root, language)
-        self._quiet_seconds = quiet_seconds
+        self._quiet = quiet
         schema = "keyword STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, mentions BIGINT"
         self._episodes = KeyedTable(spark, f"{root}/episodes", schema, ["keyword", "first_at"])
 
@@ -152,19 +143,17 @@ class LiveEpisodes(MentionJob):
         """Extend, start and join episodes; one that is swallowed by an earlier one is removed."""
         # Mentions within one stretch of the quiet time's length always belong together, so they are merged
         # before a keyword's rows meet in one task.
-        pieces = (
-            batch.groupBy("keyword", period_number("posted_at", self._quiet_seconds).alias("stretch"))
-            .agg(F.min("posted_at").alias("first_at"), F.max("posted_at").alias("last_at"), F.count("*").alias("mentions"))
-            .drop("stretch")
-            .persist()
-        )
-
-        def changes() -> DataFrame:
-            old = self._episodes.read(pieces.select("keyword").distinct(), before=batch_id)
-            return self._episodes.difference(old, self._joined(old.unionByName(pieces)))
-
+        stretch = period_number("posted_at", int(self._quiet.total_seconds()))
+        single = batch.selectExpr("*", "posted_at AS first_at", "posted_at AS last_at", "1L AS mentions")
+        pieces = _merged_by(single.withColumn("stretch", stretch), "stretch").persist()
+        reach = pieces.groupBy(F.col("keyword").alias("touched")).agg(F.min("first_at").alias("earliest"))
+        recent = F.col("removed") | (F.col("last_at") + F.lit(self._quiet) >= F.col("earliest"))
         try:
-            self._episodes.upsert(batch_id, changes)
+            self._episodes.revise(
+                batch_id,
+                lambda rows: rows.join(reach, F.expr("keyword = touched") & recent, "left_semi"),
+                lambda old: self._joined(old.unionByName(pieces)),
+            )
         finally:
             pieces.unpersist()
 
@@ -175,13 +164,8 @@ class LiveEpisodes(MentionJob):
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("keyword").orderBy("first_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("begins", seconds_between(reached, F.col("first_at")) > self._quiet_seconds)
-            .withColumn("episode_no", F.count_if("begins").over(in_order))
-            .groupBy("keyword", "episode_no")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("mentions").alias("mentions"))
-            .drop("episode_no")
-        )
+        marked = pieces.withColumn("begins", F.col("first_at") > reached + F.lit(self._quiet))
+        return _merged_by(marked.withColumn("episode_no", F.count_if("begins").over(in_order)), "episode_no")
 
 
 class LiveSearchAnswers(LiveJob):
@@ -191,13 +175,28 @@ class LiveSearchAnswers(LiveJob):
         super().__init__(spark, root)
         self._counts = counts
         self._rule = rule
-        self._answers = LoadTable(spark, f"{root}/answers", f"request_id BIGINT, {_TREND}")
-        self._loads = BatchLoads(self._answers, lambda rows: rows)
+        self._answers = LoadTable(spark, f"{root}/answers", f"request_id BIGINT, {schemas.TREND}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the micro-batch's answers."""
-        self._answers.put(self._loads.begin(batch_id), answer_from_history(batch, self._counts, self._rule))
+        AppendedLoads(self._answers).put(batch_id, answer_from_history(batch, self._counts, self._rule))
 
     def result(self) -> DataFrame:
         """One answer per request."""
         return self._answers.read().drop("load_id")
+
+
+def _merged_by(pieces: DataFrame, group: str) -> DataFrame:
+    merged = pieces.groupBy("keyword", group).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("mentions").alias("mentions")
+    )
+    return merged.drop(group)
+
+
+def _days_of(counts: DataFrame) -> list[date]:
+    return counts.agg(F.collect_set(day_of("hour_start"))).first()[0]
+
+
+def _days_near(days: list[date], before: int = 0, after: int = 0) -> list[date]:
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]

@@ -1,15 +1,14 @@
 """Tables that a stream keeps current by writing only what each micro-batch changes.
 
-Each micro-batch is one load of the table, so handling it again replaces it. When loads have piled up, the
-finished ones are folded into one before the next is written.
+Each micro-batch is one load of a table, so handling it again replaces it. Lest these loads pile up, they are
+folded into one after every ``FOLD_AFTER`` micro-batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.counts import count_mentions, sum_counts
@@ -19,21 +18,58 @@ from tagtide.storage.tiers import CountTier
 
 FOLD_AFTER = 100
 
+Transform = Callable[[DataFrame], DataFrame]
 
-class BatchLoads:
-    """The loads that one stream, known by ``name``, has in a table. Other loads are left as they are."""
 
-    def __init__(self, table: LoadTable, merge: Callable[[DataFrame], DataFrame], name: str = "batch"):
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class AppendedLoads:
+    """A stream's loads in a table that only grows, and so must never be rewritten.
+
+    Micro-batches take turns in a fixed set of provisional loads. When all of these are in use they are merged
+    into one lasting load, whose commit withdraws them at the same instant.
+    """
+
+    def __init__(self, table: LoadTable, name: str = "batch", merge: Transform = _unchanged):
         self._table = table
+        self._name = name
         self._merge = merge
+
+    def load_id(self, batch_id: int) -> str:
+        """The provisional load that holds a micro-batch."""
+        return f"{self._name}.turn-{batch_id % FOLD_AFTER}"
+
+    def put(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a micro-batch. Every micro-batch of the stream must be stored, even an empty one."""
+        lap, turn = divmod(batch_id, FOLD_AFTER)
+        if lap and not turn and self._lasting_id(lap - 1) not in self._table.loads():
+            finished = self._table.read([self.load_id(earlier) for earlier in range(FOLD_AFTER)])
+            self._table.put(self._lasting_id(lap - 1), self._merge(finished))
+        self._table.put(self.load_id(batch_id), rows, until=self._lasting_id(lap))
+
+    def _lasting_id(self, lap: int) -> str:
+        return f"{self._name}.lap-{lap}"
+
+
+class FoldedLoads:
+    """A stream's loads in a table that does not grow with time, which is simply rewritten to fold them."""
+
+    def __init__(self, table: LoadTable, name: str = "batch", merge: Transform = _unchanged):
+        self._table = table
         self._prefix = f"{name}."
+        self._merge = merge
 
     def load_id(self, batch_id: int) -> str:
-        """The id of a micro-batch's load. Later ones sort higher."""
+        """The load that holds a micro-batch. Later ones sort higher."""
         return f"{self._prefix}{batch_id:012d}"
 
     def begin(self, batch_id: int) -> str:
-        """Fold the earlier loads if there are too many, and return the id under which to write this one."""
+        """Fold the earlier loads if there are too many, and return the id under which to write this one.
+
+        Folding replaces the table's files, so call this before reading the table for the micro-batch.
+        """
         current = self.load_id(batch_id)
         finished = [load_id for load_id in self._table.loads() if self._prefix < load_id < current]
         if len(finished) >= FOLD_AFTER:
@@ -47,13 +83,12 @@ class LiveCounts:
 
     def __init__(self, tier: CountTier, name: str = "batch"):
         self.tier = tier
-        self.loads = BatchLoads(tier.table, lambda rows: tier.laid_out(sum_counts(rows)), name)
+        self.loads = AppendedLoads(tier.table, name, lambda rows: tier.laid_out(sum_counts(rows)))
 
     def add(self, batch_id: int, mention_rows: DataFrame) -> DataFrame:
         """Store the micro-batch's hourly counts and return them as stored."""
-        load_id = self.loads.begin(batch_id)
-        self.tier.add(load_id, count_mentions(mention_rows, "keyword", "hour_start"))
-        return self.tier.loaded(load_id)
+        self.loads.put(batch_id, self.tier.laid_out(count_mentions(mention_rows, "keyword", "hour_start")))
+        return self.tier.loaded(self.loads.load_id(batch_id))
 
 
 class KeyedTable:
@@ -62,47 +97,29 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
         self._table = LoadTable(spark, root, f"{schema}, removed BOOLEAN", sort_by=keys)
         self._keys = list(keys)
-        self._loads = BatchLoads(self._table, self._standing)
+        self._loads = FoldedLoads(self._table, merge=self._standing)
 
-    def read(self, scope: Column | DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they stood ``before`` a micro-batch.
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._standing(self._table.read()).drop("removed", "load_id")
 
-        ``scope`` narrows the keys before their changes are merged: a condition on key columns, or a table of
-        wanted values of some of them.
-        """
-        changes = self._table.read(without=[] if before is None else [self._loads.load_id(before)])
-        if isinstance(scope, DataFrame):
-            changes = changes.join(scope, scope.columns, "left_semi")
-        elif scope is not None:
-            changes = changes.where(scope)
-        return self._standing(changes).drop("removed", "load_id")
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which must not be derived from this table."""
+        self._table.put(self._loads.begin(batch_id), rows.withColumn("removed", F.lit(False)))
 
-    def upsert(self, batch_id: int, change: Callable[[], DataFrame]) -> None:
-        """Write the rows that ``change`` returns; those with ``removed`` true take their key out of the table.
+    def revise(self, batch_id: int, scope: Transform, revision: Transform) -> None:
+        """Replace the rows in ``scope``, as they stood before the micro-batch, by their ``revision``.
 
-        ``change`` may read this table. It is called after any folding, which replaces the table's files.
+        ``scope`` filters the stored changes before they are merged. It must keep a key's last change whenever
+        it keeps an earlier one. Only the differences are written.
         """
         load_id = self._loads.begin(batch_id)
-        rows = change()
-        self._table.put(load_id, rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False)))
-
-    def difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The upserts and removals that turn the rows ``old`` into the rows ``new``."""
-        values = [name for name in new.columns if name not in self._keys]
-        sides = [rows.select(*self._keys, F.struct(*values).alias(name)) for name, rows in (("old", old), ("new", new))]
-        changed = sides[0].join(sides[1], self._keys, "full").where("old IS DISTINCT FROM new")
-        return changed.selectExpr(*self._keys, "new.*", "new IS NULL AS removed")
+        old = self._standing(scope(self._table.read(without=[load_id]))).drop("removed", "load_id")
+        values = F.struct(*(name for name in old.columns if name not in self._keys))
+        before = old.select(*self._keys, values.alias("old"))
+        after = revision(old).select(*self._keys, values.alias("new"))
+        changed = before.join(after, self._keys, "full").where("old IS DISTINCT FROM new")
+        self._table.put(load_id, changed.selectExpr(*self._keys, "new.*", "new IS NULL AS removed"))
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._keys, ["load_id"]).where("NOT removed")
-
-
-def days_near(days: Sequence[date], before: int = 0, after: int = 0) -> list[date]:
-    """The given days and those up to ``before`` earlier and ``after`` later."""
-    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
-    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
-
-
-def days_of(counts: DataFrame) -> list[date]:
-    """The days on which a micro-batch has hourly counts."""
-    return [row.day for row in counts.selectExpr("CAST(hour_start AS DATE) AS day").distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide import schemas
 from tagtide.functions.times import wall_clock
-from tagtide.operators.counts import day_documents
+from tagtide.operators.counts import day_documents, sum_counts
 from tagtide.operators.posts import LANGUAGE
 from tagtide.spans import DAY, WEEK, Span, midnight
 from tagtide.storage.folder import Folder
@@ -18,7 +18,7 @@ from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
 from tagtide.streaming.job import LiveJob, MentionJob
-from tagtide.streaming.tables import BatchLoads, LiveCounts
+from tagtide.streaming.tables import FoldedLoads, LiveCounts
 
 
 class LiveHistory(MentionJob):
@@ -86,8 +86,8 @@ class LiveWeekTier(LiveJob):
         self.ledger = PostLedger(spark, f"{root}/posts")
         self._language = language
         self._clock = Folder(spark, f"{root}/clock")
-        self._week_loads = LiveCounts(week, name).loads
-        self._ledger_loads = BatchLoads(self.ledger.table, lambda rows: rows)
+        self._week_loads = FoldedLoads(week.table, name, lambda rows: week.laid_out(sum_counts(rows)))
+        self._ledger_loads = FoldedLoads(self.ledger.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Advance the clock, evict the days that it leaves behind, and add the new posts."""

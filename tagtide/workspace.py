@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.storage.folder import Folder
 
@@ -38,8 +37,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")), purpose)
-    return table, observation.get["value"]
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's state. Lighter than a table, but without its statistics and pruning."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()

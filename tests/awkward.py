@@ -18,7 +18,10 @@ UNREADABLE_TIMES = [
     *("Tue Mar 5 06:07:09 +0000 2024", "tue mar 05 06:07:09 +0000 2024", "Tue Mar 05 06:07:09 +0000 2024\n"),
     *("Tue Mar 05 06:07:60 +0000 2024", "Tue Mar 05 06:07:09 UTC 2024", "Tue Mar 05 06:07:09 +0000 0000"),
 ]
-UNREADABLE_LABELS = [None, "", "2024-03-27 6:00", "2024-3-27 06:00", "2023-2-30 5:00", "2024-3-27 24:00", "2024-3-27 6:30"]
+UNREADABLE_LABELS = [
+    *(None, "", "2024-03-27 6:00", "2024-3-27 06:00"),
+    *("2023-2-30 5:00", "2024-3-27 24:00", "2024-3-27 6:30"),
+]
 BOUNDARY_TIMES = [
     *("2024-03-10 02:30", "2024-03-24 23:59:59", "2024-03-25", "2024-03-30 23:59:59", "2024-03-31"),
     *("2024-03-31 23:59:59", "2024-04-01", "2031-07-01 12:00", "1970-01-01", "1969-12-31 23:10", "2023-12-29 10:00"),
@@ -35,7 +38,8 @@ OTHER_LINES = [
     *('{"delete": {"id": 3}}', '{"delete": {"id": 3}}', '{"delete": {"id": "4"}}', '{"delete": 5}'),
     *('{"delete": {"id": 999999}}', ' {"id": 9223372036854775807, "entities": {"hashtags": [null, {}]}} '),
 ]
-TERMS = [None, "#rain", " #RAIN ", "snow", "ain", "n", "a", "b", "dash", ".*", "r.in", "rain(", "^rain", "t?rain", "rai+n"]
+TERMS = [None, "#rain", " #RAIN ", "snow", "ain", "n", "a", "b", "dash"]
+TERMS += [".*", "r.in", "rain(", "^rain", "t?rain", "rai+n"]
 TERMS += ["rain|radar", "[rR]ain", "(?i)rain", "x{3}", "2024-3-27|zzz", "\\w", "x" * 299, "y" + "x" * 20, "*"]
 END = datetime(2024, 4, 1)
 
@@ -46,7 +50,9 @@ def write_awkward_dataset(folder: Path) -> str:
     posts = _posts(dice)
     lines = [as_line(row) for row in posts] + MALFORMED_LINES + OTHER_LINES
     dice.shuffle(lines)
-    shards = ["feed_2024_03_05_05_16_30.json.bz2", "a_b_2024_03_06_x_2024_03_07.bz2", "feed_2024_02_31_x", "", "undated"]
+    shards = ["feed_2024_03_05_05_16_30.json.bz2", "a_b_2024_03_06_x_2024_03_07.bz2"]
+    shards += ["feed_2024_02_31_x", "", "undated"]
+    horizons = ["day", "day", "week", "week", "all", "year"]
     listed = [f"{source}_2024_03_{day:02}.tar" for source in ("feed", "a_b") for day in (1, 2, 3, 6, 7, 9)]
     return write_dataset(
         folder,
@@ -60,14 +66,14 @@ def write_awkward_dataset(folder: Path) -> str:
             (-40, date(2024, 2, 1), at("2024-02-02")),
         ],
         shard_lines=[(shards[place % 5], place // 5 + 1, line) for place, line in enumerate(lines)],
-        manifest_lines=[(entry,) for entry in [*listed, f" {listed[1]}\r", "", "feed_2024_02_31.tar", "_2024_03_01.tar"]],
+        manifest_lines=zip([*listed, f" {listed[1]}\r", "", "feed_2024_02_31.tar", "_2024_03_01.tar"]),
         archive_files=[(name, tar(("05/30.json.bz2", shard(*lines[n::9])))) for n, name in enumerate(listed[1:-2])],
         history_docs=_history_docs(dice),
         week_docs=_week_docs(dice),
         day_writes=_day_writes(dice),
         search_requests=[
-            (n, dice.choice(KEYWORDS + TERMS), dice.choice(["day", "day", "week", "week", "all", "year"]), _instant(dice))
-            for n in range(900)
+            (request_id, dice.choice(KEYWORDS + TERMS), dice.choice(horizons), _instant(dice))
+            for request_id in range(900)
         ],
     )
 
@@ -78,7 +84,8 @@ def _posts(dice: random.Random) -> list[dict]:
     for number, when in enumerate(times + [at(text) for text in BOUNDARY_TIMES]):
         keywords = dice.choices([*KEYWORDS, None], [30, *[2] * len(KEYWORDS)], k=dice.choice([0, 1, 1, 2, 3, 6]))
         delay = timedelta(seconds=dice.choice([0, 0.5, -0.5, 40, 86_400, 86_400.000001, 900_000]))
-        fields = {"user_id": dice.choice([None, 1, 2, 3]), "batch_id": dice.randint(0, 8), "received_at": min(when + delay, END)}
+        fields = {"user_id": dice.choice([None, 1, 2, 3]), "batch_id": dice.randint(0, 8)}
+        fields["received_at"] = min(when + delay, END)
         if number >= len(times):
             posts.append(post(number, when.isoformat(), "rain", "edge", **fields))
             continue
@@ -98,7 +105,9 @@ def _posts(dice: random.Random) -> list[dict]:
 def _history_docs(dice: random.Random) -> list[tuple]:
     def load() -> list:
         last = END - timedelta(days=dice.choice([-2, 0, 3, 8, 200, 365, 380, 730, 1_100]))
-        points = [(_label(last - timedelta(hours=dice.randrange(80))), dice.choice([1, 2, 80, 0, None, -1])) for _ in range(9)]
+        points = [
+            (_label(last - timedelta(hours=dice.randrange(80))), dice.choice([1, 2, 80, 0, None, -1])) for _ in range(9)
+        ]
         return [*points, (dice.choice(UNREADABLE_LABELS), 4), None]
 
     docs = []
@@ -106,12 +115,14 @@ def _history_docs(dice: random.Random) -> list[tuple]:
         loads = [load() for _ in range(dice.randint(1, 9))] + [None, [], None, []]
         loads += [loads[0][::-1], loads[0], loads[0] + loads[0][:1]][: dice.randint(0, 3)]
         docs.append((doc_id, keyword, loads))
-    gaps = [(_label(at("2022-01-01") + timedelta(hours=hours)), 2) for hours in (0, 1, 720, 5_040, 5_759, 5_760, 10_079)]
+    offsets = (0, 1, 720, 5_040, 5_759, 5_760, 10_079)
+    gaps = [(_label(at("2022-01-01") + timedelta(hours=hours)), 2) for hours in offsets]
     return [*docs, (1, "radar", None), (2, "hollow", []), (3, "gaps", [gaps])]
 
 
 def _week_docs(dice: random.Random) -> list[tuple]:
-    days = [f"2024-3-{day}" for day in range(23, 32)] + ["2024-4-1", "2024-10-1", "2024-2-31", "2024-03-27", "undefined"]
+    days = [f"2024-3-{day}" for day in range(23, 32)]
+    days += ["2024-4-1", "2024-10-1", "2024-2-31", "2024-03-27", "undefined"]
     times = ["0:00", "6:00", "10:00", "23:00", "06:00", "24:00", None]
     keys = [f"{dice.choice(KEYWORDS)}-----{dice.choice(days)}" for _ in range(300)] + [None, "rain", "2024-3-27"]
     filled = [[(dice.choice(times), dice.choice([1, 2, 5, 0, None])) for _ in range(6)] + [None] for _ in keys]

@@ -39,7 +39,8 @@ ARCHIVES = {
     "empty.tar": b"",
     "page.tar": b"<html>not found</html>" * 50,
 }
-MANIFEST = " good.tar\r\ngood.tar\n\nGOOD.TAR\n../outside.tar\n" + "\n".join(ARCHIVES.keys() - {"good.tar", "unlisted.tar"})
+MANIFEST = " good.tar\r\ngood.tar\n\nGOOD.TAR\n../outside.tar\n"
+MANIFEST += "\n".join(ARCHIVES.keys() - {"good.tar", "unlisted.tar"})
 
 
 @pytest.fixture
@@ -84,14 +85,15 @@ def test_a_storage_failure_is_not_taken_for_damage():
 
 
 def test_audit(downloads):
-    audit = {name: (listed, status, shards, bad) for name, listed, status, _, shards, bad in rows(audit_manifest(*downloads))}
+    audit = {row[0]: row[1:] for row in rows(audit_manifest(*downloads).drop("size_bytes"))}
     assert audit == {
         "good.tar": (2, "ok", 9, 2),
         "_hidden.tar": (1, "ok", 2, 0),
         "bare.tar": (1, "ok", 0, 0),
         "unlisted.tar": (0, "unlisted", 2, 0),
         **dict.fromkeys(["GOOD.TAR", "../outside.tar"], (1, "missing", None, None)),
-        **dict.fromkeys(["cut_in_data.tar", "cut_in_header.tar", "empty.tar", "page.tar"], (1, "unreadable", None, None)),
+        **dict.fromkeys(["cut_in_data.tar", "cut_in_header.tar"], (1, "unreadable", None, None)),
+        **dict.fromkeys(["empty.tar", "page.tar"], (1, "unreadable", None, None)),
     }
 
 

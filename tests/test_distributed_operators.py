@@ -36,11 +36,13 @@ def test_rows_are_numbered_across_ranges(spark):
 
 def test_exact_quantiles(spark):
     dice = random.Random(2)
-    groups = {size: sorted(dice.randint(-9, 9) * dice.choice([1, 1_024, 10**9]) for _ in range(size)) for size in (1, 2, 501)}
+    scales = [1, 1_024, 10**9]
+    groups = {size: sorted(dice.randint(-9, 9) * dice.choice(scales) for _ in range(size)) for size in (1, 2, 501)}
     histogram = [(size, value, n) for size, values in groups.items() for value, n in Counter([*values, None]).items()]
     shares = {"low": Fraction(1, 100), "median": Fraction(1, 2), "greatest": Fraction(1)}
     result = exact_quantiles(frame(spark, histogram, "g INT, value BIGINT, weight BIGINT"), "g", shares)
-    assert rows(result) == [(n, *(values[math.ceil(q * n) - 1] for q in shares.values())) for n, values in groups.items()]
+    expected = [(n, *(values[math.ceil(q * n) - 1] for q in shares.values())) for n, values in groups.items()]
+    assert rows(result) == expected
 
 
 def test_as_of_join(spark):
@@ -55,7 +57,11 @@ def test_as_of_join(spark):
 
 def test_next_time(spark):
     log = events(3, 300)
-    expected = [(i, k, t, min((u for j, key, u in log if key == k and (u, j) > (t, i)), default=None)) for i, k, t in log]
+
+    def following(event_id, key, when):
+        return min((t for i, k, t in log if k == key and (t, i) > (when, event_id)), default=None)
+
+    expected = [(*event, following(*event)) for event in log]
     assert rows(with_next_time(frame(spark, log, EVENTS), "key", ["at", "id"], "next_at")) == expected
 
 
@@ -68,7 +74,8 @@ def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
 
 
 def test_page_rank_converges_on_a_split_hub_and_a_chain(spark):
-    edges = [("hub", f"leaf{n}", 2 + n % 7) for n in range(150)] + [(f"leaf{n}", f"leaf{n + 1}", 3) for n in range(149, 170)]
+    edges = [("hub", f"leaf{n}", 2 + n % 7) for n in range(150)]
+    edges += [(f"leaf{n}", f"leaf{n + 1}", 3) for n in range(149, 170)]
     edges.append(("x", "y", 2))
     scores = dict(rows(page_rank(WeightedGraph(frame(spark, edges, EDGES), links_per_part=10))))
     assert scores == pytest.approx(solved_page_rank(edges), rel=1e-3)
@@ -88,4 +95,5 @@ def test_neighbours_are_close_to_the_best_even_without_clusters(spark):
 def test_every_vector_gets_its_neighbours_however_many_are_equal(spark, n_equal):
     vectors = [(f"same{n}", [1.0, 2.0, 0.0]) for n in range(n_equal)] + [("alone", [-1.0, -2.0, 0.0])]
     found = rows(nearest_neighbours(frame(spark, vectors, VECTORS), 5))
-    assert len({(keyword, other) for keyword, _, other, _ in found if keyword != other}) == len(vectors) * min(5, n_equal)
+    pairs = {(keyword, other) for keyword, _, other, _ in found if keyword != other}
+    assert len(pairs) == len(vectors) * min(5, n_equal)

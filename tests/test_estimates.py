@@ -57,13 +57,15 @@ def test_distinct_keywords(spark, data_dir):
     assert [row[0] for row in result] == sorted({day for _, day, _ in counts})
     for today, mentions, *estimated in result:
         assert mentions == sum(n for _, day, n in counts if day == today)
-        true = [len({keyword for keyword, day, _ in counts if 0 <= (today - day).days < days}) for days in (1, 7, math.inf)]
+        ages = [(keyword, (today - day).days) for keyword, day, _ in counts]
+        true = [len({keyword for keyword, age in ages if 0 <= age < days}) for days in (1, 7, math.inf)]
         assert estimated == pytest.approx(true, rel=0.05, abs=2)
 
 
 def test_keyword_reach(spark, data_dir):
-    uses = shared_sql.mentions("SELECT user_id, created_at, entities.hashtags FROM posts WHERE lang = 'en' AND user_id NOTNULL")
-    true = exact(data_dir, f"SELECT horizon, keyword, count(DISTINCT user_id) FROM ({shared_sql.in_horizons(uses)}) GROUP BY ALL")
+    authored = "SELECT user_id, created_at, entities.hashtags FROM posts WHERE lang = 'en' AND user_id NOTNULL"
+    uses = shared_sql.in_horizons(shared_sql.mentions(authored))
+    true = exact(data_dir, f"SELECT horizon, keyword, count(DISTINCT user_id) FROM ({uses}) GROUP BY ALL")
     estimated = {(horizon, keyword): n for horizon, keyword, n in rows(estimates.approx_keyword_reach(spark, data_dir))}
     assert estimated == pytest.approx({(horizon, keyword): n for horizon, keyword, n in true}, rel=0.05, abs=2)
 
@@ -167,7 +169,8 @@ def test_related_keywords_are_used_together(spark):
     accompanied = f"FROM ({insights_sql.KEYWORD_USES}) QUALIFY count(*) OVER (PARTITION BY post_no) > 1"
     qualifying = sorted(exact(data_dir, f"SELECT keyword FROM ({accompanied}) GROUP BY ALL HAVING count(*) >= 10"))
     assert [row[:2] for row in suggestions] == [(keyword, place) for (keyword,) in qualifying for place in range(1, 6)]
-    assert [row[3] for row in suggestions] == pytest.approx([np.dot(vectors[a], vectors[b]) for a, _, b, _ in suggestions])
+    cosines = [np.dot(vectors[a], vectors[b]) for a, _, b, _ in suggestions]
+    assert [row[3] for row in suggestions] == pytest.approx(cosines)
     linked = {frozenset(row[:2]) for row in exact(data_dir, insights_sql.KEYWORD_PAIRS)}
     assert np.mean([{a, b} in linked for a, place, b, _ in suggestions if place == 1]) >= 0.5
 

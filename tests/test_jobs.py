@@ -103,7 +103,7 @@ def test_daily_loads_can_stop_be_replayed_and_come_out_of_order(spark, tmp_path)
     for step in (1, 3, 5):
         with stopping_at(step):
             loads.refresh_tiers(tiers, posts, batches, AS_OF, [2])
-    twice = [("radar", at("2024-03-30 06:00"), 2), COUNTED_ONCE[1], ("rain", at("2024-03-30 06:00"), 2), COUNTED_ONCE[3]]
+    twice = [(keyword, hour, 2 * n if hour.day == 30 else n) for keyword, hour, n in COUNTED_ONCE]
     for batch_ids in (None, [1]):
         loads.refresh_tiers(tiers, posts, batches, AS_OF, batch_ids)
         assert content(tiers) == (twice, [twice[0], *twice[2:]], twice[3:])

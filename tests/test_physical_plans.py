@@ -33,8 +33,10 @@ def test_the_sql_routines_add_no_shuffle_and_no_python(plan_of):
     assert plan.count("Exchange ") == 2 and "Python" not in plan
 
 
-def test_each_raw_line_is_parsed_once(plan_of):
-    assert plan_of(intake.scan_posts_json).count("from_json") == 1
+def test_each_raw_line_is_parsed_once_and_only_suspect_ones_again(plan_of):
+    (parsing,) = [step for step in plan_of(intake.scan_posts_json).split("+- ") if "from_json" in step]
+    always, if_suspect = parsing.split("RLIKE")
+    assert always.count("from_json") == if_suspect.count("from_json") == 1
 
 
 def test_gaps_are_found_without_reading_the_archives(plan_of):

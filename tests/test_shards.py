@@ -29,7 +29,8 @@ def test_ingest_types_the_posts_and_quarantines_the_rest(spark, tmp_path):
         ' "entities": {"hashtags": [{"text": "caf\\u00e9 \\ud83c\\udf27 \\"", "indices": [0, null], "more": 1}, null]}}'
     )
     ingest_lines(numbered(spark, ['{"id": 5}', "earlier run"]), str(tmp_path / "out"))
-    posts, quarantined = ingest_lines(numbered(spark, [sound, "", '{"id": "2"}', '{"limit": {}}']), str(tmp_path / "out"))
+    lines = numbered(spark, [sound, "", '{"id": "2"}', '{"limit": {}}'])
+    posts, quarantined = ingest_lines(lines, str(tmp_path / "out"))
     assert rows(posts) == [("shard", 1, 1164062385805692929, None, "en", (((0, None), 'café \U0001f327 "'), None))]
     assert rows(quarantined) == [("shard", 3, '{"id": "2"}')]
 

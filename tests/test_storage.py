@@ -5,6 +5,7 @@ from itertools import count
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tagtide.analytics.store_audit import storage_report
 from tagtide.plans import shared_sql, tiers
 from tagtide.spans import Span
 from tagtide.storage.export import FileStore, export_records, serving_records
+from tagtide.storage.outputs import replace_output
 from tagtide.storage.reports import build_report, compare_reports, read_report, write_report
 from tagtide.storage.table import LoadTable, as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
@@ -114,7 +116,8 @@ def test_tiers_are_stored_with_their_codec(spark, tmp_path, kind, codec):
 
 def test_both_copies_of_the_history_hold_all_of_it(spark):
     data_dir = sample_dir("sf0.01")
-    content = connect(data_dir).sql(f"SELECT count(*), count(DISTINCT keyword), sum(mentions) FROM ({shared_sql.HISTORY})")
+    totals = "count(*), count(DISTINCT keyword), sum(mentions)"
+    content = connect(data_dir).sql(f"SELECT {totals} FROM ({shared_sql.HISTORY})")
     history, week = rows(tiers.tier_compression(spark, data_dir))
     assert (history[:2], week[:2]) == (("history", "gzip"), ("week", "uncompressed"))
     assert [history[2:5]] == [week[2:5]] == content.fetchall()
@@ -123,7 +126,8 @@ def test_both_copies_of_the_history_hold_all_of_it(spark):
 
 def test_a_report_replaces_the_previous_one(spark, tmp_path):
     earlier = build_report(counts_frame(spark, [(keyword, "2024-03-05", 1) for keyword in ("gone", "same", "other")]))
-    later = build_report(counts_frame(spark, [("new", "2024-03-05", 1), ("same", "2024-03-05", 1), ("other", "2024-03-05", 2)]))
+    mentions = {"new": 1, "same": 1, "other": 2}
+    later = build_report(counts_frame(spark, [(keyword, "2024-03-05", n) for keyword, n in mentions.items()]))
     path = str(tmp_path / "report")
     write_report(earlier.repartition(3), path)
     write_report(later.repartition(3), path, single_file=True)
@@ -132,8 +136,18 @@ def test_a_report_replaces_the_previous_one(spark, tmp_path):
     assert rows(compare_reports(earlier, later)) == [(3, 3, True, 1, 1, 1, 1)]
 
 
+def test_an_output_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("precious")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_output(numbers(spark, 1), str(tmp_path))
+    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
+        replace_output(numbers(spark, 1), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "precious"
+
+
 def test_a_repeated_export_leaves_one_record_per_key(spark, tmp_path):
-    counts = counts_frame(spark, [("rain", "2024-03-31 10:00", 1), ("rain", "2024-03-31 06:00", 2), ("rain", "2023-01-01", 4)])
+    mentions = {"2024-03-31 10:00": 1, "2024-03-31 06:00": 2, "2023-01-01": 4}
+    counts = counts_frame(spark, [("rain", hour, n) for hour, n in mentions.items()])
     store, records = FileStore(spark, str(tmp_path)), serving_records(counts, AS_OF)
     export_records(records.withColumn("payload", F.lit("{}")), store.connector())
     assert export_records(records, store.connector(), records_per_put=2) == 3

@@ -16,7 +16,18 @@ from tagtide.streaming import tables
 from tagtide.streaming.reports import LiveBurstAlerts, LiveEpisodes, LiveSearchAnswers, LiveSlidingTop, LiveTrends
 from tagtide.streaming.tiers import LiveDayCache, LiveHistory, LiveHourlyCounts, LiveWeekTier
 from tests.awkward import write_awkward_dataset
-from tests.support import Stop, arrow_table, assert_same_rows, at, connect, counts_frame, data_files, post, rows
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_same_rows,
+    at,
+    connect,
+    counts_frame,
+    data_files,
+    post,
+    rows,
+    stopping_at,
+)
 
 
 def with_tier(job, tier):
@@ -119,7 +130,8 @@ def test_late_rows_are_set_aside_once(finished, data_dir):
 
 def test_a_late_mention_joins_two_episodes(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, "posts"), LiveEpisodes(spark, str(tmp_path / "job"))
-    assert job.catch_up(feed.land_posts(post(1, "2024-03-05", "rain"), post(2, "2024-03-05 12:00", "rain"))).count() == 2
+    apart = job.catch_up(feed.land_posts(post(1, "2024-03-05", "rain"), post(2, "2024-03-05 12:00", "rain")))
+    assert apart.count() == 2
     joined = job.catch_up(feed.land_posts(post(3, "2024-03-05 06:00", "rain")))
     assert rows(joined) == [("rain", at("2024-03-05"), at("2024-03-05 12:00"), 3)]
 
@@ -143,13 +155,17 @@ def test_evicted_days_leave_state_and_storage_and_do_not_come_back(spark, tmp_pa
     assert job.ledger.table.read().count() == 1
 
 
-def test_folding_leaves_the_batch_loads_of_a_shared_tier_replaceable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
-    history = HistoryTier(spark, str(tmp_path))
-    one = counts_frame(spark, [("rain", "2024-03-05", 1)])
+def test_folding_can_stop_anywhere_and_leaves_the_rest_of_the_history_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_AFTER", 3)
+    history, one = HistoryTier(spark, str(tmp_path)), counts_frame(spark, [("rain", "2024-03-05", 1)])
     history.add("nightly", one)
-    for batch_id in (0, 1, 2, 2):
+    nightly_files = data_files(tmp_path)
+    for batch_id in range(7):
+        for step in (1, 2, 3) if batch_id == 3 else ():
+            with stopping_at(step):
+                tables.LiveCounts(history).add(batch_id, one)
+            assert history.counts().first().mentions in (4, 5)
         tables.LiveCounts(history).add(batch_id, one)
-    history.add("nightly", one)
-    assert rows(history.counts()) == [("rain", at("2024-03-05"), 4)]
-    assert len(history.table.loads()) == 3
+        assert history.counts().first().mentions == batch_id + 2
+    assert history.table.loads() == ["batch.lap-0", "batch.lap-1", "batch.turn-0", "nightly"]
+    assert nightly_files.items() <= data_files(tmp_path).items()
