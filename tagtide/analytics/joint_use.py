@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.graph import WeightedGraph, connected_components, page_rank
 from tagtide.operators.posts import LANGUAGE, eligible_posts
+from tagtide.tasks import spread
 from tagtide.workspace import materialize
 
 _WIDE_SET = 128
@@ -19,18 +22,20 @@ class JointUse:
     so a campaign that repeats itself a million times is handled once.
     """
 
-    def __init__(self, posts: DataFrame, language: str = LANGUAGE, min_shared: int = 2, wide_set: int = _WIDE_SET):
+    def __init__(self, posts: DataFrame, language: str = LANGUAGE, min_shared: int = 2):
         keywords = F.expr("sort_array(array_distinct(array_compact(hashtags.text))) AS keywords")
         sets = eligible_posts(posts, language).groupBy(keywords).agg(F.count("*").alias("posts"))
         self.sets = materialize(sets, "keyword-sets").where("size(keywords) > 0")
         self._min_shared = min_shared
-        self._wide_set = wide_set
 
+    @cached_property
     def keywords(self) -> DataFrame:
         """Each keyword with its number of ``posts``, and of those in which it is ``accompanied`` by another."""
         shared = F.expr("IF(size(keywords) > 1, posts, 0) AS shared")
         uses = self.sets.select(F.explode("keywords").alias("keyword"), "posts", shared)
-        return uses.groupBy("keyword").agg(F.sum("posts").alias("posts"), F.sum("shared").alias("accompanied"))
+        totals = uses.groupBy("keyword").agg(F.sum("posts").alias("posts"), F.sum("shared").alias("accompanied"))
+        # Spark splits a hub's side of a join only if the other side is a plain table and no aggregate.
+        return materialize(totals, "keyword-posts")
 
     def pairs(self) -> DataFrame:
         """The pairs ``keyword_a < keyword_b`` that have at least ``min_shared`` ``shared_posts``.
@@ -38,11 +43,11 @@ class JointUse:
         Keywords are paired only within one post, never across the posts of a keyword. A very wide post first
         loses the keywords too rare to be in any pair, and the rest of its work is dealt out over many tasks.
         """
-        narrow = self.sets.where(F.size("keywords") <= self._wide_set)
-        wide = _with_later_keywords(self._wide_sets()).repartition("keyword_a")
-        heads = _with_later_keywords(narrow).unionByName(wide)
+        narrow = self.sets.where(F.size("keywords").between(2, _WIDE_SET))
         return (
-            heads.select("keyword_a", F.explode("later").alias("keyword_b"), "posts")
+            narrow.unionByName(self._wide_set_tails())
+            .selectExpr("*", f"posexplode(slice(keywords, 1, {_WIDE_SET})) AS (place, keyword_a)")
+            .selectExpr("keyword_a", "explode(slice(keywords, place + 2, size(keywords))) AS keyword_b", "posts")
             .groupBy("keyword_a", "keyword_b")
             .agg(F.sum("posts").alias("shared_posts"))
             .where(F.col("shared_posts") >= self._min_shared)
@@ -57,11 +62,11 @@ class JointUse:
     def topics(self, one_in: int = 20) -> DataFrame:
         """Each keyword's ``topic``: all that it reaches by links between keywords sharing one in ``one_in`` posts."""
         links = self._pairs_with_posts().where(f"{one_in:d} * shared_posts >= posts_a + posts_b - shared_posts")
-        linked = self.keywords().join(connected_components(links), "keyword", "left")
+        linked = self.keywords.join(connected_components(links), "keyword", "left")
         members = materialize(linked.selectExpr("keyword", "coalesce(component, keyword) AS component"), "members")
         names = members.groupBy("component").agg(F.min("keyword").alias("topic"), F.count("*").alias("topic_keywords"))
         reach = (
-            self._memberships(self.sets)
+            _memberships(self.sets)
             .join(members, "keyword")
             .select("component", "set_id", "posts")
             .distinct()
@@ -77,8 +82,7 @@ class JointUse:
         return graph.nodes.drop("parts").join(page_rank(graph), "keyword")
 
     def _pairs_with_posts(self) -> DataFrame:
-        # Stored, the counts are shuffled for each join like any table, which lets Spark split a hub's pairs.
-        posts = materialize(self.keywords().select("keyword", "posts"), "keyword-posts")
+        posts = self.keywords.select("keyword", "posts")
         return (
             self.pairs()
             .join(posts.toDF("keyword_a", "posts_a"), "keyword_a")
@@ -86,18 +90,23 @@ class JointUse:
             .select("keyword_a", "keyword_b", "shared_posts", "posts_a", "posts_b")
         )
 
-    def _wide_sets(self) -> DataFrame:
-        frequent = self.keywords().where(F.col("posts") >= self._min_shared)
-        wide = self.sets.where(F.size("keywords") > self._wide_set)
-        kept = self._memberships(wide).join(frequent, "keyword", "left_semi")
-        return kept.groupBy("set_id", "posts").agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
-
-    @staticmethod
-    def _memberships(sets: DataFrame) -> DataFrame:
-        named = sets.selectExpr("unhex(sha2(to_json(keywords), 256)) AS set_id", "posts", "keywords")
-        return named.select("set_id", "posts", F.explode("keywords").alias("keyword"))
+    def _wide_set_tails(self) -> DataFrame:
+        """Each wide set from every ``_WIDE_SET``-th keyword on. A tail answers for the pairs of that many keywords."""
+        wide = self.sets.where(F.size("keywords") > _WIDE_SET)
+        if wide.isEmpty():
+            return wide
+        frequent = self.keywords.where(F.col("posts") >= self._min_shared)
+        tails = (
+            _memberships(wide)
+            .join(frequent, "keyword", "left_semi")
+            .groupBy("set_id", "posts")
+            .agg(F.sort_array(F.collect_list("keyword")).alias("kept"))
+            .selectExpr("*", f"explode(sequence(1, size(kept), {_WIDE_SET})) AS start")
+            .selectExpr("slice(kept, start, size(kept)) AS keywords", "posts")
+        )
+        return spread(tails)
 
 
-def _with_later_keywords(sets: DataFrame) -> DataFrame:
-    placed = sets.where("size(keywords) > 1").selectExpr("*", "posexplode(keywords) AS (place, keyword_a)")
-    return placed.selectExpr("keyword_a", "slice(keywords, place + 2, size(keywords)) AS later", "posts")
+def _memberships(sets: DataFrame) -> DataFrame:
+    named = sets.selectExpr("unhex(sha2(to_json(keywords), 256)) AS set_id", "posts", "keywords")
+    return named.select("set_id", "posts", F.explode("keywords").alias("keyword"))

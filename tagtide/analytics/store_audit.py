@@ -9,8 +9,9 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.sources.files import TaskFolder, expand_rows, spread
+from tagtide.sources.files import TaskFolder
 from tagtide.storage.tiers import CountTier
+from tagtide.tasks import expand_rows, spread
 
 
 def reconcile(history: DataFrame, week: DataFrame) -> DataFrame:

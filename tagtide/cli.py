@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last_day", type=date.fromisoformat)
     follow = command("follow", _follow, "Add shards to the history tier as they land.")
     follow.add_argument("--state", required=True, help="the shared folder for the stream's checkpoint")
+    follow.add_argument("--name", default="stream", help="the stream's name in the tier; one for each state folder")
     follow.add_argument("--every", help="such as '15 minutes'; without it the job stops when it has caught up")
     trend = command("trend", _trend, "Print a hashtag's day, week and all-history trend as JSON lines.")
     trend.add_argument("keyword")
@@ -87,7 +88,7 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _settings(spark, arguments)
-    job = LiveHistory(spark, arguments.state, settings.tiers(spark).history, settings.load_id, settings.language)
+    job = LiveHistory(spark, arguments.state, settings.tiers(spark).history, arguments.name, settings.language)
     for query in job.start(stream_posts(spark, settings.location("shards")), arguments.every):
         query.awaitTermination()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import shutil
 from collections.abc import Iterator
 
@@ -13,10 +14,11 @@ from tagtide.functions.text import flat_shard_name, shard_day
 from tagtide.operators.posts import POST_IDENTITY, project_posts
 from tagtide.settings import Settings
 from tagtide.sources.archives import SHARD_SUFFIX, ArchiveFolder, open_shard
-from tagtide.sources.files import TaskFolder, expand_rows, list_folder, spread
+from tagtide.sources.files import TaskFolder, list_folder
 from tagtide.sources.shards import parse_lines
 from tagtide.storage.folder import Folder
 from tagtide.storage.outputs import arranged, replace_output
+from tagtide.tasks import expand_rows, spread
 from tagtide.workspace import materialize
 
 _CHUNK_BYTES = 1 << 20
@@ -33,18 +35,20 @@ def stage_downloads(spark: SparkSession, settings: Settings) -> DataFrame:
 def stage_archives(manifest: DataFrame, archives: ArchiveFolder, folder: str) -> DataFrame:
     """Copy every shard of the listed, readable archives unchanged into one flat folder, and list what is there.
 
-    A shard appears under its name only when complete, and one that is already there is skipped, so the job
-    resumes after a stop. It is stored under its ``flat_name``, unless that is unusable or two shards would
-    share it; then ``file_name`` is a hash of its origin.
+    A shard appears under its name only when complete, and one that is already there in its full size is
+    skipped, so the job resumes after a stop. It is stored under its ``flat_name``, unless that is unusable or
+    two shards would share it; then ``file_name`` is a hash of its origin.
     """
     spark = manifest.sparkSession
     source, target = archives.uri, Folder(spark, folder).create().uri
 
     def copy(archive_name: str, member: str, position: int, flat_name: str, file_name: str) -> Iterator[tuple]:
         flat = TaskFolder(target)
-        if flat.size(file_name) is None:
-            with open_shard(TaskFolder(source), archive_name, position) as shard, flat.create(file_name) as file:
-                shutil.copyfileobj(shard, file, _CHUNK_BYTES)
+        with open_shard(TaskFolder(source), archive_name, position) as shard:
+            if flat.size(file_name) != shard.seek(0, io.SEEK_END):
+                shard.seek(0)
+                with flat.create(file_name) as file:
+                    shutil.copyfileobj(shard, file, _CHUNK_BYTES)
         yield archive_name, member, flat_name, file_name
 
     def digest(file_name: str, size_bytes: int) -> Iterator[tuple]:

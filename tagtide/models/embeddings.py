@@ -34,7 +34,7 @@ def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32
     state = graph.nodes.withColumn("vector", start)
     for _ in range(steps):
         state = graph.gather(state, moved.alias("vector")).withColumn("vector", _unit(F.col("vector")))
-    established = joint_use.keywords().where(F.col("accompanied") >= min_posts)
+    established = joint_use.keywords.where(F.col("accompanied") >= min_posts)
     return established.join(state, "keyword", "left").select("keyword", F.coalesce("vector", start).alias("vector"))
 
 

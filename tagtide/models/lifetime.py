@@ -36,22 +36,24 @@ def predict_lifetimes(counts: DataFrame, today: date, quiet_days: int = QUIET_DA
     """One row per trend that is current on ``today``, from the hourly counts before that day.
 
     ``remaining_days`` is the median number of days, ``today`` included, up to the trend's last mention;
-    ``remaining_days_low`` and ``remaining_days_high`` are the 10th and 90th percentile. All three are null if
-    no trend has been seen to end.
+    ``remaining_days_low`` and ``remaining_days_high`` are the 10th and 90th percentile. None exceeds the longest
+    lifetime in the history, beyond which nothing is known. All are null if the history has nothing to learn from.
     """
     examples = materialize(trend_examples(counts, today, quiet_days), "examples")
-    current = F.col("cutoff") == today
-    if not examples.where("ended").isEmpty():
-        features = examples.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
-        assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
+    any_ended, longest = examples.selectExpr("bool_or(ended)", "max(went_on)").first()
+    features = examples.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
+    assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(features)
+    current = assembled.where(F.col("cutoff") == today)
+    if any_ended and longest:
         probabilities = list(_QUANTILES.values())
-        survival = AFTSurvivalRegression(quantileProbabilities=probabilities, quantilesCol="quantiles", tol=1e-4)
+        survival = AFTSurvivalRegression(quantileProbabilities=probabilities, quantilesCol="times", tol=1e-4)
         # Survival times must be positive, so the model learns one day more than remain.
         model = survival.fit(assembled.selectExpr("features", "went_on + 1D AS label", "double(ended) AS censor"))
-        scored = model.transform(assembled.where(current)).withColumn("quantiles", vector_to_array("quantiles"))
+        days = F.transform(vector_to_array("times"), lambda t: F.greatest(F.least(t - 1, F.lit(longest)), F.lit(0)))
+        scored = model.transform(current).withColumn("days", days)
     else:
-        scored = examples.where(current).withColumn("quantiles", F.lit(None).cast("array<double>"))
-    remaining = [f"IF(quantiles[{i}] < 1, 0D, quantiles[{i}] - 1) AS {name}" for i, name in enumerate(_QUANTILES)]
+        scored = current.withColumn("days", F.lit(None).cast("array<double>"))
+    remaining = [f"days[{place}] AS {name}" for place, name in enumerate(_QUANTILES)]
     return scored.selectExpr("keyword", "started_on", "last_seen_on", "active_days", "mentions", *remaining)
 
 

@@ -21,7 +21,7 @@ from tagtide.functions.labels import DAY_KEY_SEPARATOR, day_key, day_label
 from tagtide.functions.times import day_of
 from tagtide.operators.ordering import last_per_key
 from tagtide.sources.documents import STORAGE_ORDER
-from tagtide.sources.files import spread
+from tagtide.tasks import spread
 
 _ENDING_CHARS = 10
 _FRAGMENT_CHARS = 3

@@ -85,7 +85,8 @@ _SERIES = f"""
                   FROM (SELECT DISTINCT batch_day AS post_day FROM load_batches)),
     daily AS (FROM ({sql.DAILY}) SEMI JOIN days USING (post_day))
     SELECT keyword, post_day, place, coalesce(mentions, 0) AS x
-    FROM (SELECT DISTINCT keyword FROM daily) CROSS JOIN days LEFT JOIN daily USING (keyword, post_day)"""
+    FROM (SELECT keyword, unnest((SELECT list(post_day) FROM days)) AS post_day FROM daily GROUP BY keyword)
+    JOIN days USING (post_day) LEFT JOIN daily USING (keyword, post_day)"""
 
 TREND_SIGNIFICANCE = f"""
     WITH series AS ({_SERIES}),

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import strip
-from tagtide.sources.files import TaskFolder, expand_rows, list_folder, spread
+from tagtide.sources.files import TaskFolder, list_folder
 from tagtide.storage.folder import Folder
+from tagtide.tasks import expand_rows, spread
 
 SHARD_SUFFIX = ".bz2"
 _CHUNK_BYTES = 1 << 20

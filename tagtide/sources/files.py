@@ -6,17 +6,15 @@ They cannot seek within a file, hold one of more than 2 GB, list an empty one or
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 2_000
+from tagtide.tasks import expand_rows
 
 
 class TaskFolder:
@@ -66,36 +64,6 @@ def is_file_name(name: str) -> bool:
     return name not in ("", ".", "..") and "/" not in name and "\0" not in name and len(name.encode()) <= 255
 
 
-def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call ``expand`` with the values of each row and stream the rows that it yields back in small batches."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def as_batch(results: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                for result in expand(*values):
-                    pending.append(result)
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield as_batch(pending)
-                        pending = []
-        if pending:
-            yield as_batch(pending)
-
-    return rows.mapInArrow(run, struct)
-
-
-def spread(work: DataFrame) -> DataFrame:
-    """Deal out small rows that each stand for much work. Spark would go by their size and use few tasks."""
-    spark = work.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work.repartition(tasks, *work.columns)
-
-
 def list_folder(spark: SparkSession, uri: str) -> DataFrame:
     """``file_name`` and ``size_bytes`` of every file directly in a folder, empty ones included."""
     return expand_rows(

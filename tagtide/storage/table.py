@@ -6,6 +6,7 @@ half-written one is never read, and writing a load again replaces it. Tables ass
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 
@@ -16,6 +17,8 @@ from tagtide.storage.folder import Folder
 from tagtide.storage.outputs import arranged, replacing_writer
 from tagtide.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 _LIVE = "live"
 _SERVING = "_SERVING"
 _COMMITTED = "_COMMITTED"
@@ -77,6 +80,7 @@ class LoadTable:
         columns = [name for name in self._empty.columns if name != "load_id"]
         self._writer(rows.select(*columns), self._partition_by).parquet(f"{self._root.uri}/{load}")
         self._root.write_text(f"{load}/{marker}")
+        _log.info("stored load %s in %s", load_id, self._root.uri)
 
     def put_all(self, load_ids: Collection[str], rows: DataFrame) -> None:
         """Add or replace several loads, told apart by ``load_id``. All new ones are written in one pass."""
@@ -91,6 +95,7 @@ class LoadTable:
             writer = self._writer_by_load(rows.where(F.col("load_id").isin(new)))
             writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self._root.uri}/{serving}")
             self._commit(serving, new)
+            _log.info("stored %d new loads in %s", len(new), self._root.uri)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content.
@@ -104,6 +109,7 @@ class LoadTable:
                 self._publish(self.read(), _LIVE)
         else:
             self._publish(rows, _LIVE)
+        _log.info("rewrote %s", self._root.uri)
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
         self._writer_by_load(rows).parquet(f"{self._root.uri}/{folder}")
