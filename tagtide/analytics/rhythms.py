@@ -79,7 +79,8 @@ def weekly_rhythm(mention_rows: DataFrame) -> DataFrame:
     slotted = mention_rows.selectExpr(
         "keyword", "stack(2, 'weekday', weekday(posted_at) + 1, 'hour', hour(posted_at)) AS (cycle, slot)"
     )
-    counts = count_mentions(slotted, "keyword", "cycle", "slot")
+    # The join would add this filter to one use of the counts only. Stated for both, they share one shuffle.
+    counts = count_mentions(slotted.where("slot IS NOT NULL"), "keyword", "cycle", "slot")
     share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("keyword", "cycle"))
     usual = F.sum("mentions") / F.sum(F.sum("mentions")).over(Window.partitionBy("cycle"))
     # At most 7 + 24 rows.

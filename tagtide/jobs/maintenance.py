@@ -33,7 +33,7 @@ def migrate_history_docs(docs: DataFrame, path: str, quarantine_path: str) -> Da
     """
     points = with_hour_start(history_points(docs))
     valid = F.expr("coalesce(keyword IS NOT NULL AND hour_start IS NOT NULL AND n > 0, false)")
-    replace_output(arranged(points.where(~valid).drop("hour_start")), quarantine_path)
+    replace_output(points.where(~valid).drop("hour_start").hint("rebalance"), quarantine_path)
     per_document = points.where(valid).groupBy("keyword", "hour_start", "doc_id").agg(
         F.sum("n").alias("n"), F.count("*").alias("points")
     )

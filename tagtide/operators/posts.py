@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import with_parsed
@@ -44,11 +44,6 @@ def eligible_posts(posts: DataFrame, language: str | None = LANGUAGE, keep: Sequ
     return tagged_posts(posts, language, keep).distinct()
 
 
-def post_fingerprint() -> Column:
-    """32 bytes that stand for a projected post's identity wherever posts have to be remembered."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*POST_IDENTITY)), 256))
-
-
 def with_post_time(posts: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``posted_at``, the wall clock, and ``hour_start``.
 
@@ -91,6 +86,22 @@ def mentions_with_least(posts: DataFrame, column: str, language: str | None = LA
     return explode_keywords(with_post_time(deliveries.groupBy(*POST_IDENTITY).agg(F.min(column).alias(column))))
 
 
+def fingerprinted(posts: DataFrame, language: str | None = LANGUAGE) -> DataFrame:
+    """Each delivery that can be counted, in the compact form in which posts are remembered across loads.
+
+    That is ``posted_at``, ``hour_start``, its ``keywords``, and a ``fingerprint`` of 32 bytes for its identity.
+    """
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*POST_IDENTITY)), 256)).alias("fingerprint")
+    keywords = hashtag_text(F.col("hashtags")).alias("keywords")
+    return with_post_time(tagged_posts(posts, language)).select(fingerprint, "posted_at", "hour_start", keywords)
+
+
+def fingerprinted_mentions(entries: DataFrame) -> DataFrame:
+    """The mentions in posts of that compact form."""
+    uses = entries.withColumn("keyword", F.explode("keywords")).where("keyword IS NOT NULL")
+    return uses.drop("fingerprint", "keywords")
+
+
 def query_posts(
     posts: DataFrame, statement: str, parameters: Mapping[str, object] | None = None, view: str = "feed"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import day_of, is_one_of
 from tagtide.operators.counts import count_mentions
-from tagtide.operators.posts import LANGUAGE, post_fingerprint, tagged_posts, with_post_time
+from tagtide.operators.posts import LANGUAGE, fingerprinted, fingerprinted_mentions
 from tagtide.spans import ALL_TIME, Span
 from tagtide.storage.table import LoadTable
 from tagtide.workspace import materialize
@@ -25,13 +25,8 @@ class PostLedger:
 
     def claim(self, load_id: str, posts: DataFrame, language: str = LANGUAGE, span: Span = ALL_TIME) -> None:
         """Record under ``load_id`` those of the posts within ``span`` that no other load holds."""
-        timed = with_post_time(tagged_posts(posts, language)).where(span.contains("posted_at"))
-        entries = timed.select(
-            post_fingerprint().alias("fingerprint"),
-            day_of("posted_at").alias("day"),
-            "hour_start",
-            F.col("hashtags.text").alias("keywords"),
-        ).distinct()
+        in_span = fingerprinted(posts, language).where(span.contains("posted_at"))
+        entries = in_span.drop("posted_at").distinct().withColumn("day", day_of("hour_start"))
         if set(self.table.loads()) - {load_id}:
             # Copies share their day, and the files are sorted by it, so only the load's own days are searched.
             entries = materialize(entries, "claims")
@@ -42,8 +37,7 @@ class PostLedger:
 
     def counts(self, load_id: str) -> DataFrame:
         """The hourly counts of the posts that a load has claimed."""
-        uses = self.table.read([load_id]).select(F.explode("keywords").alias("keyword"), "hour_start")
-        return count_mentions(uses.where("keyword IS NOT NULL"), "keyword", "hour_start")
+        return count_mentions(fingerprinted_mentions(self.table.read([load_id])), "keyword", "hour_start")
 
     def forget_before(self, day: date) -> None:
         """Take the posts of earlier days out of storage, if there are any."""

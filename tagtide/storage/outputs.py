@@ -12,9 +12,10 @@ from tagtide.storage.folder import Folder
 def arranged(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for sorted files whose number follows the amount of data.
 
-    Rebalancing splits a heavy partition over many tasks and merges light ones.
+    Rebalancing splits a heavy folder over many tasks and merges light ones. Without folders the rows are
+    written by the tasks that hold them.
     """
-    rebalanced = rows.hint("rebalance", *partition_by)
+    rebalanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     order = [*partition_by, *sort_by]
     return rebalanced.sortWithinPartitions(*order) if order else rebalanced
 

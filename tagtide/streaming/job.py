@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtide.operators.posts import LANGUAGE, explode_keywords, post_fingerprint, tagged_posts, with_post_time
+from tagtide.operators.posts import LANGUAGE, fingerprinted, fingerprinted_mentions
 
 # State grows with the number of posts, so it is kept on disk unless the session has chosen a store itself.
 _STATE_SETTINGS = {
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -90,9 +93,20 @@ class MentionJob(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """``keyword``, ``posted_at`` and ``hour_start`` of every mention in a new post."""
-        posts = tagged_posts(stream, self.language).withColumn("fingerprint", post_fingerprint())
-        new_posts = posts.dropDuplicates(["fingerprint"])
-        return explode_keywords(with_post_time(new_posts)).select("keyword", "posted_at", "hour_start")
+        deliveries = fingerprinted(stream, self.language)
+        thinned = deliveries.mapInArrow(_without_nearby_copies, deliveries.schema)
+        return fingerprinted_mentions(thinned.dropDuplicates(["fingerprint"]))
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch of rows.
+
+    Unlike a batch job, a stream combines nothing before it shuffles to deduplicate, so a flood of one post
+    would all reach one task.
+    """
+    for batch in batches:
+        fingerprints = batch["fingerprint"]
+        yield batch.take(compute.index_in(fingerprints.unique(), fingerprints))
 
 
 @contextmanager

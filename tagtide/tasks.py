@@ -7,6 +7,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,8 @@ def spread(work: DataFrame) -> DataFrame:
     """Deal out small rows that each stand for much work. Spark would go by their size and use few tasks."""
     spark = work.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work.repartition(tasks, *work.columns)
+    # Partitioning by the columns themselves would be skipped if an aggregate has just grouped by them.
+    return work.repartition(tasks, F.xxhash64(*work.columns))
 
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
