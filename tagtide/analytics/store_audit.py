@@ -1,4 +1,4 @@
-"""Checks on the stores: whether they agree with each other, and what their compression costs."""
+"""Checks on the stores: whether they agree, whether their counts were cut off, and what their compression costs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyarrow import parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.sources.files import TaskFolder
@@ -27,6 +27,28 @@ def reconcile(history: DataFrame, week: DataFrame) -> DataFrame:
     return both.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
+def capped_keywords(counts: DataFrame, min_ceiling: int = 20, min_hours: int = 3) -> DataFrame:
+    """The keywords whose hourly counts stop at a collector's limit, which flattens their trend.
+
+    Real counts thin out towards their maximum. A keyword is capped if its maximum, the ``ceiling``, occurs in
+    ``min_hours`` or more, and more often than the three values below it together.
+    """
+    below = F.max("mentions").over(Window.partitionBy("keyword")) - F.col("mentions")
+    return (
+        counts.withColumn("below", below)
+        .groupBy("keyword")
+        .agg(
+            F.expr("max(mentions) AS ceiling"),
+            F.expr("count(*) AS active_hours"),
+            F.expr("count_if(below = 0) AS capped_hours"),
+            F.expr("max(hour_start) FILTER (WHERE below = 0) AS last_capped_hour"),
+            F.expr("count_if(below BETWEEN 1 AND 3) AS near_hours"),
+        )
+        .where(f"ceiling >= {min_ceiling:d} AND capped_hours >= {min_hours:d} AND capped_hours > near_hours")
+        .drop("near_hours")
+    )
+
+
 def storage_report(tier: CountTier) -> DataFrame:
     """One row on a tier: the ``codec`` that its files declare, its content as read back and its ``stored_bytes``."""
     counts = tier.counts()

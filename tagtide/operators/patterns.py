@@ -22,6 +22,7 @@ from tagtide.functions.times import day_of
 from tagtide.operators.ordering import last_per_key
 from tagtide.sources.documents import STORAGE_ORDER
 from tagtide.tasks import spread
+from tagtide.workspace import materialize
 
 _ENDING_CHARS = 10
 _FRAGMENT_CHARS = 3
@@ -37,9 +38,10 @@ def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
 
     ``points`` are week points with their storage order. An invalid expression matches nothing.
     """
-    dated = points.withColumn("day", day_of("hour_start"))
+    dated = materialize(points.withColumn("day", day_of("hour_start")), "week-points")
     keywords = dated.groupBy("keyword").agg(F.collect_set("day").alias("days"))
     key, pattern = day_key("keyword", day_label("day")), F.col("pattern")
+    # Spark takes exploded rows for as small as their source. The hints keep it from broadcasting them.
     matches = (
         _keyword_anchors(spread(keywords))
         .join(_term_anchors(terms).hint("shuffle_hash"), ["literal", "anchor", "part"])
@@ -47,7 +49,8 @@ def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
         .where(F.when(F.col("literal"), F.contains(key, pattern)).otherwise(F.regexp_like(key, pattern)))
         .select("term", "keyword", "day")
     )
-    winners = last_per_key(matches.join(dated.hint("merge"), ["keyword", "day"]), ["term", "hour_start"], STORAGE_ORDER)
+    matched = matches.join(dated.hint("shuffle_hash"), ["keyword", "day"])
+    winners = last_per_key(matched, ["term", "hour_start"], STORAGE_ORDER)
     return winners.selectExpr("term", "hour_start", "mentions", "keyword AS matched_keyword")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,13 +12,14 @@ from tagtide.functions.evaluation import with_parsed
 from tagtide.functions.labels import join_hour_label
 from tagtide.functions.series import payload_series
 from tagtide.functions.text import clean_search_term
-from tagtide.functions.times import hour_number
+from tagtide.functions.times import hour_number, seconds_between
 from tagtide.operators import cache
 from tagtide.operators.counts import keyword_series, stacked, total_mentions
 from tagtide.operators.ordering import as_of_join
 from tagtide.operators.trends import STANDARD, TrendRule, charted_trends, with_verdict
 from tagtide.sources.documents import dated_week_docs, is_valid_point
 from tagtide.spans import HORIZON_HOURS, Span
+from tagtide.workspace import materialize
 
 
 def requested_keywords(requests: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -47,13 +49,31 @@ def first_documents(history_docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def answer_from_cache(requests: DataFrame, writes: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """Answer each request from the day cache as it stood at ``requested_at``."""
-    probes = requests.select("request_id", "keyword", "requested_at")
-    seen = as_of_join(probes, "requested_at", writes, "keyword", cache.WRITE_ORDER)
+    seen = _with_last_write(requests, writes)
     alive = cache.expires_at("version.written_at") > F.col("requested_at")
     decoded = with_parsed(seen, "series", F.when(alive, payload_series("version.payload")))
     return charted_trends(decoded.selectExpr("request_id", "keyword", "series IS NOT NULL AS found", "series"), rule)
 
 
+def cache_hit_rates(
+    requests: DataFrame, writes: DataFrame, lifetime_hours: Sequence[int] = (1, 6, 12, 24, 48, 168)
+) -> DataFrame:
+    """For each lifetime, how many requests the day cache would have answered, and how old those answers were."""
+    seen = with_parsed(_with_last_write(requests, writes), "series", payload_series("version.payload"))
+    age = F.when(F.isnotnull("series"), seconds_between(F.col("version.written_at"), F.col("requested_at")))
+    return (
+        seen.select(age.alias("age"), F.explode(F.lit(list(lifetime_hours))).alias("lifetime_hours"))
+        .withColumn("served_age", F.expr("IF(age < 3600 * lifetime_hours, age, NULL)"))
+        .groupBy("lifetime_hours")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("served_age").alias("hits"),
+            (F.count("served_age") / F.count("*")).alias("hit_rate"),
+            F.avg("served_age").alias("mean_age_s"),
+        )
+    )
+
+
 def answer_from_history(requests: DataFrame, counts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """Give each request the trend of its own horizon, which ends where the hour of ``requested_at`` begins.
 
@@ -123,7 +143,7 @@ def lookup_status(
 
 def missed_searches(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """The terms that equal no counted keyword, each with the most mentioned keyword it may have meant."""
-    totals = total_mentions(counts, "keyword")
+    totals = materialize(total_mentions(counts, "keyword"), "totals")
     suggestions = totals.groupBy(F.lower("keyword").alias("cleaned")).agg(
         F.expr("min_by(keyword, struct(-mentions, keyword)) AS suggestion"),
         F.max("mentions").alias("suggestion_mentions"),
@@ -134,3 +154,8 @@ def missed_searches(requests: DataFrame, counts: DataFrame) -> DataFrame:
         .join(suggestions, "cleaned", "left")
         .selectExpr("keyword AS term", "requests", "suggestion", "suggestion_mentions")
     )
+
+
+def _with_last_write(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    probes = requests.select("request_id", "keyword", "requested_at")
+    return as_of_join(probes, "requested_at", writes, "keyword", cache.WRITE_ORDER)

@@ -13,7 +13,14 @@ from tagtide.functions.series import series_axes
 from tagtide.functions.times import day_of
 from tagtide.functions.trend import non_decreasing, percent_change, trend_direction, trend_ratio
 from tagtide.operators.counts import count_mentions, keyword_series, number_points, total_mentions, with_horizons
-from tagtide.operators.posts import LANGUAGE, mentions, mentions_with_least
+from tagtide.operators.posts import (
+    LANGUAGE,
+    explode_keywords,
+    mentions,
+    mentions_with_least,
+    tagged_posts,
+    with_post_time,
+)
 from tagtide.spans import HORIZON_HOURS
 
 
@@ -117,6 +124,13 @@ def language_trends(posts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     return trends(counts, ["lang", "keyword"], rule)
 
 
+def author_trends(posts: DataFrame, rule: TrendRule = STANDARD, language: str = LANGUAGE) -> DataFrame:
+    """Every keyword's trend in distinct authors per hour, which one busy account cannot push."""
+    authored = tagged_posts(posts.where("user_id IS NOT NULL"), language, ["user_id"])
+    voices = explode_keywords(with_post_time(authored)).select("keyword", "hour_start", "user_id").distinct()
+    return trends(count_mentions(voices, "keyword", "hour_start"), rule=rule)
+
+
 def case_folded_trends(counts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """The joint trend of the spellings that differ only in case, with their number and the most used one."""
     folded = counts.withColumn("folded", F.lower("keyword"))

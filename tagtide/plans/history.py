@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics import long_term
+from tagtide.analytics import long_term, store_audit
 from tagtide.jobs.maintenance import write_rollups
 from tagtide.plans.setup import AS_OF, stored_history
 from tagtide.spans import Span
@@ -28,6 +28,11 @@ def comeback_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_term.comebacks(stored_history(spark, data_dir))
 
 
+def capped_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hashtags whose hourly counts stop at a collector's limit, so that their trends are understated."""
+    return store_audit.capped_keywords(stored_history(spark, data_dir))
+
+
 def year_over_year(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each hashtag's months of the last two years, beside the same months a year earlier."""
     return long_term.year_over_year(*_history_until(spark, data_dir, as_of))

@@ -38,6 +38,14 @@ COMEBACK_KEYWORDS = f"""
            mentions_after / mentions_before AS strength
     FROM returns JOIN hours USING (keyword) GROUP BY keyword, last_seen, back_at, gap_hours"""
 
+CAPPED_KEYWORDS = f"""
+    WITH hours AS ({HISTORY})
+    SELECT keyword, ceiling, count(*) AS active_hours, count(*) FILTER (mentions = ceiling) AS capped_hours,
+           max(hour_start) FILTER (mentions = ceiling) AS last_capped_hour
+    FROM hours JOIN (SELECT keyword, max(mentions) AS ceiling FROM hours GROUP BY keyword) USING (keyword)
+    WHERE ceiling >= 20 GROUP BY keyword, ceiling
+    HAVING capped_hours >= 3 AND 2 * capped_hours > count(*) FILTER (mentions >= ceiling - 3)"""
+
 YEAR_OVER_YEAR = f"""
     WITH monthly AS ({_MONTHLY})
     SELECT keyword, month_start, coalesce(n, 0) AS mentions, coalesce(earlier, 0) AS prior_year_mentions,

@@ -20,6 +20,12 @@ def serve_day_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.answer_from_cache(requests, read_table(spark, data_dir, "day_writes"))
 
 
+def cache_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the day searches the cache would answer, and how stale, with a shorter or longer lifetime."""
+    requests = read_table(spark, data_dir, "search_requests").where("horizon = 'day'")
+    return searches.cache_hit_rates(requests, read_table(spark, data_dir, "day_writes"))
+
+
 def serve_week_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The trend and chart of each hashtag searched for by week, from its merged day documents."""
     counts = week_counts(read_table(spark, data_dir, "week_docs"), Span.of_horizon("week", as_of))

@@ -17,16 +17,25 @@ _LIVE_POINTS = f"""
     SELECT keyword, hour_start, mentions FROM ({sql.CACHED_POINTS})
     WHERE write_id IN (SELECT write_id FROM ({sql.CACHE}) WHERE expires_at > {sql.AS_OF})"""
 
+_LAST_WRITE_PER_DAY_REQUEST = """
+    SELECT request_id, asked.keyword, write_id, floor(epoch(requested_at - written_at)) AS age
+    FROM search_requests AS asked
+    ASOF LEFT JOIN (SELECT keyword, written_at, max(write_id) AS write_id FROM day_writes GROUP BY ALL) AS written
+      ON asked.keyword = written.keyword AND requested_at >= written_at
+    WHERE horizon = 'day'"""
+
 _POINTS_PER_DAY_REQUEST = f"""
-    WITH last_of_each_instant AS (SELECT keyword, written_at, max(write_id) AS write_id FROM day_writes GROUP BY ALL),
-    seen AS (
-        SELECT request_id, asked.keyword,
-               IF(requested_at < written_at + INTERVAL 86400 SECOND, write_id, NULL) AS write_id
-        FROM search_requests AS asked ASOF LEFT JOIN last_of_each_instant AS written
-          ON asked.keyword = written.keyword AND requested_at >= written_at
-        WHERE horizon = 'day')
     SELECT request_id, seen.keyword, hour_start IS NOT NULL AS found, hour_start, mentions
-    FROM seen LEFT JOIN ({sql.CACHED_POINTS}) USING (write_id)"""
+    FROM ({_LAST_WRITE_PER_DAY_REQUEST}) AS seen
+    LEFT JOIN ({sql.CACHED_POINTS}) AS points ON seen.write_id = points.write_id AND age < 86400"""
+
+CACHE_HIT_RATES = f"""
+    SELECT lifetime_hours, count(*) AS requests, count(*) FILTER (sound AND age < 3600 * lifetime_hours) AS hits,
+           hits / requests AS hit_rate, avg(age) FILTER (sound AND age < 3600 * lifetime_hours) AS mean_age_s
+    FROM (SELECT age, write_id IN (SELECT write_id FROM ({sql.CACHED_POINTS})) AS sound,
+                 unnest([1, 6, 12, 24, 48, 168]) AS lifetime_hours
+          FROM ({_LAST_WRITE_PER_DAY_REQUEST}))
+    GROUP BY lifetime_hours"""
 
 LOOKUP_DAY = f"""FROM ({_LIVE_POINTS}) SEMI JOIN ({_wanted("horizon = 'day'")}) USING (keyword)"""
 

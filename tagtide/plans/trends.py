@@ -68,6 +68,11 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.language_trends(read_table(spark, data_dir, "posts"))
 
 
+def author_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag's trend with each author counted once per hour, so that automated accounts cannot push it."""
+    return trends.author_trends(read_table(spark, data_dir, "posts"))
+
+
 def case_folded_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag's trend with its upper- and lower-case spellings merged."""
     return trends.case_folded_trends(post_counts(spark, data_dir))

@@ -38,6 +38,13 @@ LANGUAGE_TRENDS = sql.trends(
     "lang, keyword",
 )
 
+_AUTHORED_POSTS = "SELECT user_id, created_at, entities.hashtags FROM posts WHERE lang = 'en' AND user_id IS NOT NULL"
+
+AUTHOR_TRENDS = sql.trends(
+    f"""SELECT keyword, hour_start, count(DISTINCT user_id) AS mentions
+        FROM ({sql.mentions(_AUTHORED_POSTS)}) GROUP BY ALL"""
+)
+
 _FOLDED_COUNTS = f"SELECT lower(keyword) AS folded, hour_start, count(*) AS mentions FROM ({sql.MENTIONS}) GROUP BY ALL"
 
 CASE_FOLDED_TRENDS = f"""

@@ -46,8 +46,14 @@ def posts_of(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.select("line")).where("kind = 'post'").select(*POST_FIELDS)
 
 
-def read_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The posts in the shards under ``folder``, at any depth."""
+def read_posts(spark: SparkSession, folder: str, infer_schema: bool = False) -> DataFrame:
+    """The posts in the shards under ``folder``, at any depth.
+
+    ``infer_schema`` is for exploring the feed: it gives every JSON object with all of its fields, unchecked, at
+    the price of one more pass over the files.
+    """
+    if infer_schema:
+        return spark.read.options(**_TEXT_FILES, mode="DROPMALFORMED").json(folder)
     return posts_of(spark.read.options(**_TEXT_FILES).text(folder).toDF("line"))
 
 

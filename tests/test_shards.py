@@ -23,6 +23,14 @@ def test_kinds_of_line(spark):
     assert dict(rows(parse_lines(numbered(spark, kinds)).select("line", "kind"))) == kinds
 
 
+def test_texts_that_look_like_other_json_values_are_told_from_those_values(spark):
+    values = ["2024", "-1", "true", "false", "[]", "{}"]
+    lines = [f'{{"entities": {{"hashtags": [{{"text": "a"}}, {{"text": {value}}}]}}}}' for value in values]
+    quoted = [f'{{"entities": {{"hashtags": [{{"text": "{value}"}}]}}}}' for value in values]
+    parsed = parse_lines(numbered(spark, lines + quoted)).select("line_no", "entities.hashtags.text")
+    assert [texts for _, texts in rows(parsed)] == [None] * len(values) + [(value,) for value in values]
+
+
 def test_ingest_types_the_posts_and_quarantines_the_rest(spark, tmp_path):
     sound = (
         '{"quoted_status": {"id": 2, "lang": 7}, "id": 1164062385805692929, "l\\u0061ng": "en",'
@@ -42,6 +50,7 @@ def test_plain_and_compressed_shards_are_found_at_any_depth(spark, tmp_path):
     (root / "05/16/30.json.bz2").write_bytes(shard(first, "broken\r"))
     (root / "plain.json").write_bytes(f"{second}\r\n".encode())
     assert rows(read_posts(spark, str(root)).select("id")) == [(1,), (2,)]
+    assert rows(read_posts(spark, str(root), infer_schema=True).select("id")) == [(1,), (2,)]
     assert rows(find_shards(spark, str(root))) == [("05/16/30.json.bz2", len(shard(first, "broken\r")))]
     assert rows(gather_lines(spark, str(root))) == [("05_16_30.json.bz2", "broken"), ("05_16_30.json.bz2", first)]
 

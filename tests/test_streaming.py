@@ -128,6 +128,18 @@ def test_late_rows_are_set_aside_once(finished, data_dir):
     assert_same_rows(finished["hourly_counts"].result().late_rows(), connect(data_dir), late)
 
 
+def test_a_flood_of_one_post_is_thinned_before_it_reaches_the_state_on_disk(spark, tmp_path):
+    job = LiveHistory(spark, str(tmp_path / "job"), HistoryTier(spark, str(tmp_path / "tier")))
+    settings_before = spark.conf.getAll
+    (query,) = job.start(Feed(spark, tmp_path, "posts").land_posts(*[post(1, "2024-03-05", "rain")] * 50_000))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert rows(job.result()) == [("rain", at("2024-03-05"), 1)]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_late_mention_joins_two_episodes(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, "posts"), LiveEpisodes(spark, str(tmp_path / "job"))
     apart = job.catch_up(feed.land_posts(post(1, "2024-03-05", "rain"), post(2, "2024-03-05 12:00", "rain")))
