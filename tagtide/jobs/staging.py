@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import flat_shard_name, shard_day
 from tagtide.operators.posts import POST_IDENTITY, project_posts
 from tagtide.settings import Settings
-from tagtide.sources.archives import SHARD_SUFFIX, ArchiveFolder, open_shard
+from tagtide.sources.archives import ArchiveFolder, open_shard
+from tagtide.sources.compressed import SHARD_SUFFIX
 from tagtide.sources.files import TaskFolder, list_folder
 from tagtide.sources.shards import parse_lines
 from tagtide.storage.folder import Folder

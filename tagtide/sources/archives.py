@@ -7,7 +7,6 @@ is decompressed by many tasks and never held in memory.
 
 from __future__ import annotations
 
-import bz2
 import tarfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,18 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import strip
+from tagtide.sources.compressed import SHARD_SUFFIX, is_damaged, shard_lines
 from tagtide.sources.files import TaskFolder, list_folder
 from tagtide.storage.folder import Folder
 from tagtide.tasks import expand_rows, spread
 
-SHARD_SUFFIX = ".bz2"
-_CHUNK_BYTES = 1 << 20
-_BUFFERED_SHARD_BYTES = 64 << 20
-
-
-class DamagedShard(ValueError):
-    """A shard that does not decompress completely."""
-
 
 def listed_archives(entries: DataFrame) -> DataFrame:
     """Each ``archive_name`` among a manifest's ``entry`` lines, with ``times_listed``. Blank lines are ignored."""
@@ -93,7 +85,7 @@ class ArchiveFolder:
                 yield archive_name, None
             else:
                 with open_shard(TaskFolder(uri), archive_name, position) as shard:
-                    yield archive_name, _is_damaged(shard)
+                    yield archive_name, is_damaged(shard)
 
         checked = expand_rows(spread(self.index(names)), check, "archive_name STRING, damaged BOOLEAN")
         return checked.groupBy("archive_name").agg(
@@ -110,29 +102,6 @@ def open_shard(folder: TaskFolder, archive_name: str, position: int) -> Iterator
             yield archive.extractfile(archive.next())
 
 
-def shard_lines(shard: BinaryIO, buffer_bytes: int = _BUFFERED_SHARD_BYTES) -> Iterator[str]:
-    """The lines of a shard, or none at all if it is damaged.
-
-    Damage shows only at the end, so the text is held back until then. A shard too large for that is
-    decompressed a second time instead.
-    """
-    held, size = [], 0
-    try:
-        for chunk in _decompress(shard):
-            size += len(chunk)
-            if size <= buffer_bytes:
-                held.append(chunk)
-    except DamagedShard:
-        return
-    shard.seek(0)
-    unfinished = b""
-    for chunk in held if size <= buffer_bytes else _decompress(shard):
-        *lines, unfinished = (unfinished + chunk).split(b"\n")
-        yield from (line.removesuffix(b"\r").decode(errors="replace") for line in lines)
-    if unfinished:
-        yield unfinished.decode(errors="replace")
-
-
 def _shard_positions(folder: TaskFolder, archive_name: str) -> dict[str, int] | None:
     """Where the last copy of each shard lies; ``None`` if the archive is missing, cut off or no tar file."""
     if not folder.size(archive_name):
@@ -147,32 +116,3 @@ def _shard_positions(folder: TaskFolder, archive_name: str) -> dict[str, int] |
             return None
         # The walk ends silently at a broken header. Only padding may follow the last member.
         return None if any(file.read(tarfile.BLOCKSIZE)) else positions
-
-
-def _decompress(shard: BinaryIO) -> Iterator[bytes]:
-    """The text of consecutive bz2 streams in bounded pieces.
-
-    Failures of the storage are not taken for damage: they fail the task, and Spark tries it again.
-    """
-    data = shard.read(_CHUNK_BYTES)
-    while data:
-        stream = bz2.BZ2Decompressor()
-        while not stream.eof:
-            if stream.needs_input and not data and not (data := shard.read(_CHUNK_BYTES)):
-                raise DamagedShard("the shard ends within a stream")
-            try:
-                text = stream.decompress(data, _CHUNK_BYTES)
-            except OSError as error:
-                raise DamagedShard(str(error)) from error
-            data = b""
-            yield text
-        data = stream.unused_data or shard.read(_CHUNK_BYTES)
-
-
-def _is_damaged(shard: BinaryIO) -> bool:
-    try:
-        for _ in _decompress(shard):
-            pass
-    except DamagedShard:
-        return True
-    return False

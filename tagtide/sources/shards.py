@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tagtide import schemas
 from tagtide.functions.evaluation import let, with_parsed
 from tagtide.functions.strict_json import as_integer, is_text_or_null, parse_json
 from tagtide.functions.text import flatten_path, strip
+from tagtide.sources.compressed import SHARD_SUFFIX, shard_lines
 from tagtide.sources.dataset import BYTES_PER_TRIGGER
 from tagtide.storage.folder import Folder
+from tagtide.tasks import expand_rows
+
+POST_FIELDS = ["id", "created_at", "lang", "entities"]
 
 _LINE = f"STRUCT<{schemas.POST}, delete VARIANT>"
 _TEXT_FIELDS = "created_at VARIANT, lang VARIANT, entities STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>"
 _LIKE_ANOTHER_JSON_TYPE = r"\n(?:[-\d\[{]|true\b|false\b)"
-_TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
-POST_FIELDS = ["id", "created_at", "lang", "entities"]
+
+_SHARDS = f"*{SHARD_SUFFIX}"
+_WHOLE_SHARD_BYTES = 64 << 20
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -53,36 +63,53 @@ def read_posts(spark: SparkSession, folder: str, infer_schema: bool = False) ->
     the price of one more pass over the files.
     """
     if infer_schema:
-        return spark.read.options(**_TEXT_FILES, mode="DROPMALFORMED").json(folder)
-    return posts_of(spark.read.options(**_TEXT_FILES).text(folder).toDF("line"))
+        return spark.read.json(folder, lineSep="\n", recursiveFileLookup=True, mode="DROPMALFORMED")
+    return posts_of(_lines_under(lambda: spark.read, folder))
 
 
 def stream_posts(spark: SparkSession, folder: str, per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The posts in the shards that land under ``folder``, about ``per_trigger`` bytes at a time."""
-    reader = spark.readStream.options(**_TEXT_FILES, maxBytesPerTrigger=per_trigger)
-    return posts_of(reader.text(folder).toDF("line"))
+    return posts_of(_lines_under(lambda: spark.readStream.option("maxBytesPerTrigger", per_trigger), folder))
 
 
-def find_shards(spark: SparkSession, root: str, pattern: str = "*.bz2") -> DataFrame:
+def find_shards(spark: SparkSession, root: str, pattern: str = _SHARDS) -> DataFrame:
     """``path``, relative to ``root``, and ``size_bytes`` of the non-empty shards at any depth. None is opened."""
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(_relative_path(spark, root).alias("path"), F.col("length").alias("size_bytes"))
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(_relative_path("_metadata.file_path", Folder(spark, root)), F.col("length").alias("size_bytes"))
 
 
-def gather_lines(spark: SparkSession, root: str, pattern: str = "*.bz2") -> DataFrame:
-    """Each ``line`` of the shards under ``root``, with the flattened path of its ``shard``.
+def gather_lines(spark: SparkSession, root: str, pattern: str = _SHARDS) -> DataFrame:
+    """Each ``line`` of the matching shards under ``root``, with the flattened path of its ``shard``."""
+    shard = flatten_path(_relative_path("file_path", Folder(spark, root)))
+    return _lines_under(lambda: spark.read, root, pattern).select(shard.alias("shard"), "line")
 
-    A damaged shard gives the lines before the damage.
+
+def _lines_under(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, pattern: str = "*") -> DataFrame:
+    """``file_path`` and ``line`` for the files under ``folder`` whose name matches ``pattern``.
+
+    Spark's text source fails on a damaged bz2 file or, if told to ignore those, also hides failures of the
+    storage. So compressed shards of ordinary size are fetched whole and decompressed in the task, which skips
+    exactly the damaged ones. Plain and very large files go through the text source, which splits them.
     """
-    reader = spark.read.options(**_TEXT_FILES, pathGlobFilter=pattern, ignoreCorruptFiles=True)
-    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
-    return reader.text(root).select(flatten_path(_relative_path(spark, root)).alias("shard"), line)
+
+    def decompressed(file_path: str, content: bytes) -> Iterator[tuple]:
+        return ((file_path, line) for line in shard_lines(io.BytesIO(content)))
+
+    whole = f"endswith(_metadata.file_name, '{SHARD_SUFFIX}') AND _metadata.file_size <= {_WHOLE_SHARD_BYTES}"
+    search = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    packed = reader().load(folder, "binaryFile", _BINARY_FILE, **search)
+    text = reader().text(folder, lineSep="\n", **search).where(f"NOT ({whole})")
+    unpacked = expand_rows(
+        packed.where(whole).select("_metadata.file_path", "content"), decompressed, "file_path STRING, line STRING"
+    )
+    without_return = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return unpacked.union(text.selectExpr("_metadata.file_path", without_return))
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    folder = Folder(spark, root).uri.partition(":")[2].lstrip("/")
-    path = F.expr("regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[^:]*:/*', '')")
-    return F.substr(path, F.lit(len(folder) + 2))
+def _relative_path(file_uri: str, root: Folder) -> Column:
+    folder = root.uri.partition(":")[2].lstrip("/")
+    path = f"regexp_replace(url_decode(replace({file_uri}, '+', '%2B')), '^[^:]*:/*', '')"
+    return F.expr(f"substr({path}, {len(folder) + 2}) AS path")
 
 
 def _texts_are_strings(post: Column) -> Column:

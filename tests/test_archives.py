@@ -8,7 +8,8 @@ import pytest
 
 from tagtide.analytics.archive_audit import audit_manifest
 from tagtide.jobs.staging import stage_archives
-from tagtide.sources.archives import ArchiveFolder, read_manifest, shard_lines
+from tagtide.sources.archives import ArchiveFolder, read_manifest
+from tagtide.sources.compressed import shard_lines
 from tagtide.sources.files import TaskFolder
 from tests.support import rows, shard, tar
 

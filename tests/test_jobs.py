@@ -39,7 +39,9 @@ def content(tiers):
 @pytest.fixture
 def config(tmp_path):
     (tmp_path / "archives").mkdir()
-    (tmp_path / "archives/feed_2024_03_31.tar").write_bytes(tar(("31/00.json.bz2", shard(*map(as_line, POSTS), "{"))))
+    # The second shard is cut off on purpose, after a first stream that could still be read.
+    sound, cut = shard(*map(as_line, POSTS), "{"), (shard(as_line(post(4, "2024-03-31", "lost"))) * 2)[:-20]
+    (tmp_path / "archives/feed_2024_03_31.tar").write_bytes(tar(("31/00.json.bz2", sound), ("31/01.json.bz2", cut)))
     (tmp_path / "manifest").write_text("feed_2024_03_30.tar\nfeed_2024_03_31.tar\n")
     places = ("manifest", "archives", "shards", "history_tier", "week_tier", "day_tier")
     values = {"as_of": "2024-04-01", "load_id": "2024-03-31", **{name: str(tmp_path / name) for name in places}}

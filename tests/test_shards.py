@@ -55,6 +55,14 @@ def test_plain_and_compressed_shards_are_found_at_any_depth(spark, tmp_path):
     assert rows(gather_lines(spark, str(root))) == [("05_16_30.json.bz2", "broken"), ("05_16_30.json.bz2", first)]
 
 
+def test_large_compressed_shards_are_read_once_by_the_text_source(spark, tmp_path, monkeypatch):
+    small, large = (shard(*(as_line(post(n, "2024-03-05", "rain")) for n in ids)) for ids in ([0], range(1, 50)))
+    (tmp_path / "small.json.bz2").write_bytes(small)
+    (tmp_path / "large.json.bz2").write_bytes(large)
+    monkeypatch.setattr("tagtide.sources.shards._WHOLE_SHARD_BYTES", len(small))
+    assert rows(read_posts(spark, str(tmp_path)).select("id")) == [(n,) for n in range(50)]
+
+
 def test_compaction_keeps_every_line_in_one_file_per_day(spark, tmp_path):
     lines = [(f"feed_2024_03_0{1 + n % 2}_{n}.bz2", line_no, " same\r") for n in range(60) for line_no in (1, 2)]
     lines.append(("undated", 1, ""))
