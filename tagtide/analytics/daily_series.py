@@ -26,29 +26,10 @@ def load_days(batches: DataFrame) -> list[date]:
 
 
 def significance(daily: DataFrame, days: Sequence[date], critical_z: float = 1.96) -> DataFrame:
-    """Each keyword's least-squares ``slope`` per calendar day and a Mann-Kendall test of its trend.
-
-    Pairs of two active days are compared one by one. All pairs with a quiet day follow from the places alone.
-    """
-    n = len(days)
-    offsets = [(day - days[0]).days for day in days]
-    scatter = n * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
-    centred = F.datediff("post_day", F.get(calendar(days), 0)).cast("double") * n - sum(offsets)
-    slope = F.try_divide(F.sum(centred * F.col("mentions")), F.lit(float(scatter)))
-    tests = _sparse_series(daily, days, _zero_if_negligible(slope).alias("slope")).selectExpr(
-        "keyword",
-        "slope",
-        f"{n}L - size(counts) AS quiet",
-        """aggregate(
-             transform(counts, (x, i) ->
-               2 * (places[i] - i) - quiet + aggregate(slice(counts, 1, i), 0L, (s, y) -> s + bigint(sign(x - y)))),
-             0L, (s, x) -> s + x) AS kendall_s""",
-        """aggregate(
-             array(quiet) || transform(array_distinct(counts), x -> size(counts) - size(array_remove(counts, x))),
-             0L, (s, t) -> s + t * (t - 1) * (2 * t + 5)) AS ties""",
-    )
-    variance = (F.lit(n * (n - 1) * (2 * n + 5)) - F.col("ties")) / 18
-    z = F.coalesce(F.try_divide(F.expr("kendall_s - sign(kendall_s)"), F.sqrt(variance)), F.lit(0.0))
+    """Each keyword's least-squares ``slope`` per calendar day and a Mann-Kendall test of its trend."""
+    series = _sparse_series(daily, days, _zero_if_negligible(_slope(days)).alias("slope"))
+    tests = series.withColumns({"kendall_s": _kendall_s(len(days)), "variance": _kendall_variance(len(days))})
+    z = F.expr("coalesce(try_divide(kendall_s - sign(kendall_s), sqrt(variance)), 0)")
     verdict = F.when(z > critical_z, "rising").when(z < -critical_z, "falling").otherwise("unclear")
     return tests.select("keyword", "slope", "kendall_s", z.alias("z"), verdict.alias("verdict"))
 
@@ -56,8 +37,8 @@ def significance(daily: DataFrame, days: Sequence[date], critical_z: float = 1.9
 def change_points(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     """The split of each keyword's series into two levels that leaves the least squared error, the earliest on ties.
 
-    Along a run of quiet days the explained error has no interior maximum, so only splits next to an active day
-    need to be tried.
+    That is the split with the greatest ``separation``, which is ``n`` times the squared error that it explains.
+    Along a run of quiet days this has no interior maximum, so only splits next to an active day are tried.
     """
     n = len(days)
     whole = Window.partitionBy("keyword").orderBy("place")
@@ -131,6 +112,41 @@ def similar_keywords(daily: DataFrame, days: Sequence[date], min_active_days: in
     return nearest.selectExpr("keyword", "active_days", "neighbour AS similar_keyword", "similarity AS correlation")
 
 
+def _slope(days: Sequence[date]) -> Column:
+    """The aggregate for a least-squares slope. Quiet days add nothing to its numerator, so they need no rows."""
+    n, offsets = len(days), [(day - days[0]).days for day in days]
+    scatter = n * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
+    centred = F.datediff("post_day", F.get(calendar(days), 0)).cast("double") * n - sum(offsets)
+    return F.try_divide(F.sum(centred * F.col("mentions")), F.lit(float(scatter)))
+
+
+def _kendall_s(n_days: int) -> Column:
+    """The number of pairs of days in which the later count is higher, less those in which it is lower."""
+
+    def score(count: Column, i: Column) -> Column:
+        quiet_before = F.get("places", i) - i
+        quiet_after = n_days - F.size("counts") - quiet_before
+        against_earlier_active_days = F.transform(F.slice("counts", 1, i), lambda earlier: F.signum(count - earlier))
+        return quiet_before - quiet_after + _total(against_earlier_active_days)
+
+    return _total(F.transform("counts", score)).cast("long")
+
+
+def _kendall_variance(n_days: int) -> Column:
+    """The variance of that number if there were no trend, corrected for each group of equal counts."""
+
+    def weight(size: Column) -> Column:
+        return size * (size - 1.0) * (2 * size + 5)
+
+    active = F.size("counts")
+    ties = F.transform(F.array_distinct("counts"), lambda x: weight(active - F.size(F.array_remove("counts", x))))
+    return (weight(F.lit(n_days)) - weight(n_days - active) - _total(ties)) / 18
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _placed(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     place = F.array_position(calendar(days), F.col("post_day")).cast("int") - 1
     return daily.withColumn("place", place).where("place >= 0")

@@ -4,9 +4,9 @@ Trying every term on every key would grow with their product. Instead each term
 text that every keyword it matches must have, each keyword lists the anchors it has, and an expression is
 tried only where the two meet in an equality join:
 
-* a term without pattern characters must stand just before a separator, so its anchor is its own ``ending``;
+* a term without pattern characters must stand just before a separator, so its anchor is its own ending;
 * a term whose only pattern characters are ``. * + ? ^ $`` needs each of its plain runs of characters, so its
-  anchor is a ``fragment`` of the longest run;
+  anchor is a fragment of the longest run;
 * any other term has the empty fragment, which every keyword has, so no match is ever missed.
 
 Short anchors are common, and their keywords are spread over several join keys.
@@ -24,7 +24,7 @@ from tagtide.sources.documents import STORAGE_ORDER
 from tagtide.tasks import spread
 from tagtide.workspace import materialize
 
-_ENDING_CHARS = 10
+_ENDING_CHARS = 64
 _FRAGMENT_CHARS = 3
 _COMMON_ANCHOR_CHARS = 2
 _COMMON_ANCHOR_PARTS = 32
@@ -44,12 +44,12 @@ def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
     # Spark takes exploded rows for as small as their source. The hints keep it from broadcasting them.
     matches = (
         _keyword_anchors(spread(keywords))
-        .join(_term_anchors(terms).hint("shuffle_hash"), ["literal", "anchor", "part"])
+        .join(_term_anchors(terms).hint("merge"), ["literal", "anchor", "part"])
         .withColumn("day", F.explode("days"))
         .where(F.when(F.col("literal"), F.contains(key, pattern)).otherwise(F.regexp_like(key, pattern)))
         .select("term", "keyword", "day")
     )
-    matched = matches.join(dated.hint("shuffle_hash"), ["keyword", "day"])
+    matched = matches.join(dated.hint("merge"), ["keyword", "day"])
     winners = last_per_key(matched, ["term", "hour_start"], STORAGE_ORDER)
     return winners.selectExpr("term", "hour_start", "mentions", "keyword AS matched_keyword")
 
@@ -77,14 +77,14 @@ def _term_anchors(terms: DataFrame) -> DataFrame:
 
 
 def _keyword_anchors(keywords: DataFrame) -> DataFrame:
-    def pieces(places: str, longest: int, piece: str) -> str:
+    def pieces(places: str, longest: int | str, piece: str) -> str:
         return f"array_distinct(flatten(transform({places}, i -> transform(sequence(0, {longest}), n -> {piece}))))"
 
     # A keyword may itself hold separators or end in hyphens, so a term can end at several places in it.
     everywhere = "sequence(0, length(keyword))"
     following = f"substr(concat(keyword, '{DAY_KEY_SEPARATOR}'), i + 1)"
     before_separator = f"filter({everywhere}, i -> startswith({following}, '{DAY_KEY_SEPARATOR}'))"
-    endings = pieces(before_separator, _ENDING_CHARS, "right(left(keyword, i), n)")
+    endings = pieces(before_separator, f"least(i, {_ENDING_CHARS})", "right(left(keyword, i), n)")
     fragments = pieces(everywhere, _FRAGMENT_CHARS, "substr(keyword, i + 1, n)")
     part = f"IF(length(anchor) <= {_COMMON_ANCHOR_CHARS}, pmod(hash(keyword), {_COMMON_ANCHOR_PARTS}), 0)"
     return (

@@ -8,7 +8,7 @@ from tagtide.analytics import archive_audit, feed_audit
 from tagtide.functions.text import flat_shard_name
 from tagtide.jobs import staging
 from tagtide.operators.posts import project_posts
-from tagtide.plans.setup import deployment_with_archives, deployment_with_shards
+from tagtide.plans.setup import deployment_with_archives, deployment_with_shards, raw_lines
 from tagtide.sources.archives import listed_archives
 from tagtide.sources.dataset import read_table
 from tagtide.sources.shards import find_shards, gather_lines, read_posts
@@ -74,23 +74,23 @@ def scan_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw lines into a typed table of posts, with the malformed ones in quarantine beside it."""
-    posts, _ = staging.ingest_lines(read_table(spark, data_dir, "shard_lines"), new_folder(spark, "ingested"))
+    posts, _ = staging.ingest_lines(raw_lines(spark, data_dir), new_folder(spark, "ingested"))
     return posts
 
 
 def shard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, how many lines a load keeps and why it drops the others."""
-    return feed_audit.line_outcomes(read_table(spark, data_dir, "shard_lines"))
+    return feed_audit.line_outcomes(raw_lines(spark, data_dir))
 
 
 def post_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nested field of the raw feed, with the JSON types it takes and how often."""
-    return feed_audit.schema_profile(read_table(spark, data_dir, "shard_lines"))
+    return feed_audit.schema_profile(raw_lines(spark, data_dir))
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines' hourly counts, with the mentions of deleted posts counted apart."""
-    return feed_audit.counts_after_deletes(read_table(spark, data_dir, "shard_lines"))
+    return feed_audit.counts_after_deletes(raw_lines(spark, data_dir))
 
 
 def _staged_folder(spark: SparkSession, data_dir: str) -> str:

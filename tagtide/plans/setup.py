@@ -11,6 +11,7 @@ from tagtide.settings import Settings
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import history_counts
 from tagtide.sources.restore import restore_archives, restore_lines
+from tagtide.tasks import on_all_cores
 from tagtide.workspace import new_folder
 
 AS_OF = datetime(2024, 4, 1)
@@ -27,6 +28,11 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_counts(read_table(spark, data_dir, "history_docs"))
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the data set's shards, ready to be parsed."""
+    return on_all_cores(read_table(spark, data_dir, "shard_lines"))
+
+
 def new_deployment(spark: SparkSession, as_of: datetime = AS_OF) -> Settings:
     """The settings of an empty deployment, as read from the settings file in its folder."""
     root = new_folder(spark, "deployment")

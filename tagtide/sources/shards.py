@@ -84,7 +84,9 @@ def gather_lines(spark: SparkSession, root: str, pattern: str = _SHARDS) -> Data
     return _lines_under(lambda: spark.read, root, pattern).select(shard.alias("shard"), "line")
 
 
-def _lines_under(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, pattern: str = "*") -> DataFrame:
+def _lines_under(
+    reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, pattern: str = "*"
+) -> DataFrame:
     """``file_path`` and ``line`` for the files under ``folder`` whose name matches ``pattern``.
 
     Spark's text source fails on a damaged bz2 file or, if told to ignore those, also hides failures of the

@@ -45,7 +45,7 @@ class LoadTable:
     ):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._empty = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}, load_id STRING>>)) LIMIT 0")
+        self._empty = spark.createDataFrame([], f"{schema}, load_id STRING").limit(0)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._codec = codec

@@ -22,6 +22,12 @@ def spread(work: DataFrame) -> DataFrame:
     return work.repartition(tasks, F.xxhash64(*work.columns))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to keep the cores busy, ahead of costly parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores // 2 else scan
+
+
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``expand`` with the values of each row and stream the rows that it yields back in small batches."""
     struct = StructType.fromDDL(schema)
