@@ -14,11 +14,11 @@ from tagtide.operators.counts import count_mentions, hourly_counts
 from tagtide.operators.posts import LANGUAGE, mentions
 from tagtide.settings import Settings
 from tagtide.sources.shards import posts_of, read_posts
-from tagtide.spans import Span
+from tagtide.spans import ALL_TIME, Span
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, DayTier, Tiers, WeekTier
-from tagtide.workspace import materialize
+from tagtide.workspace import temporary_table
 
 # A load outranks any logged cache write of the same instant.
 _LOAD_WRITE_ID = 2**63 - 1
@@ -26,21 +26,18 @@ _LOAD_WRITE_ID = 2**63 - 1
 
 def load_history(spark: SparkSession, settings: Settings) -> None:
     """Add the hourly counts of the shards to the history tier."""
-    counts = hourly_counts(read_posts(spark, settings.location("shards")), settings.language)
-    settings.tiers(spark).history.add(settings.load_id, counts)
+    settings.tiers(spark).history.add(settings.load_id, _shard_counts(spark, settings))
 
 
 def load_week(spark: SparkSession, settings: Settings) -> None:
     """Add the shards' counts of the last seven days to the week tier, and expire its other days."""
-    posts = read_posts(spark, settings.location("shards"))
-    counts = hourly_counts(posts, settings.language, Span.of_horizon("week", settings.as_of))
+    counts = _shard_counts(spark, settings, Span.of_horizon("week", settings.as_of))
     _write_week(settings.tiers(spark).week, counts, settings)
 
 
 def load_day(spark: SparkSession, settings: Settings) -> None:
     """Replace the cached series of each keyword that the shards mention in the last day, and expire old ones."""
-    posts = read_posts(spark, settings.location("shards"))
-    counts = hourly_counts(posts, settings.language, Span.of_horizon("day", settings.as_of))
+    counts = _shard_counts(spark, settings, Span.of_horizon("day", settings.as_of))
     _write_day(settings.tiers(spark).day, counts, settings)
 
 
@@ -48,7 +45,8 @@ def load_archives(spark: SparkSession, settings: Settings) -> None:
     """Load all three tiers straight from the listed archives, which are read and parsed only once."""
     manifest, archives = settings.downloads(spark)
     tiers = settings.tiers(spark)
-    tiers.history.add(settings.load_id, hourly_counts(posts_of(archives.lines(manifest)), settings.language))
+    posts = posts_of(archives.lines(manifest), settings.language)
+    tiers.history.add(settings.load_id, hourly_counts(posts, settings.language))
     counts = tiers.history.loaded(settings.load_id)
     _write_week(tiers.week, counts, settings)
     _write_day(tiers.day, counts, settings)
@@ -74,14 +72,11 @@ def refresh_tiers(
     now = max(datetime.fromisoformat(row.written_at) for row in log)
     load_ids = [str(batch_id) for batch_id in chosen]
     batch_mentions = mentions(posts.where(F.col("batch_id").isin(chosen)), language, keep=["batch_id"])
-    counts = count_mentions(batch_mentions, "batch_id", "keyword", "hour_start")
-    counts = materialize(counts, "batch-counts").withColumn("load_id", F.col("batch_id").cast("string"))
-
-    tiers.history.add_all(load_ids, counts)
-    tiers.week.upsert(load_ids, counts.drop("batch_id"), Span.of_horizon("week", as_of))
-    own_day = counts.join(cache.unexpired(batches, now), "batch_id").where(day_of("hour_start") == F.col("batch_day"))
-    writes = cache.series_writes(own_day.drop("batch_day").withColumnRenamed("batch_id", "write_id"))
-    tiers.day.write(writes, now, replacing=load_ids)
+    per_batch = count_mentions(batch_mentions, "batch_id", "keyword", "hour_start")
+    with temporary_table(per_batch.withColumn("load_id", F.col("batch_id").cast("string")), "batch-counts") as counts:
+        tiers.history.add_all(load_ids, counts)
+        tiers.week.upsert(load_ids, counts.drop("batch_id"), Span.of_horizon("week", as_of))
+        tiers.day.write(_cache_writes(counts, cache.unexpired(batches, now)), now, replacing=load_ids)
 
 
 def merge_exactly_once(
@@ -95,6 +90,17 @@ def merge_exactly_once(
     tier.add(load_id, ledger.counts(load_id))
 
 
+def _cache_writes(counts: DataFrame, batches: DataFrame) -> DataFrame:
+    """What each daily load writes to the cache: the series of its own day."""
+    own_day = counts.join(batches, "batch_id").where(day_of("hour_start") == F.col("batch_day"))
+    return cache.series_writes(own_day.drop("batch_day").withColumnRenamed("batch_id", "write_id"))
+
+
+def _shard_counts(spark: SparkSession, settings: Settings, span: Span = ALL_TIME) -> DataFrame:
+    posts = read_posts(spark, settings.location("shards"), settings.language)
+    return hourly_counts(posts, settings.language, span)
+
+
 def _write_week(week: WeekTier, counts: DataFrame, settings: Settings) -> None:
     week.upsert([settings.load_id], as_load(counts, settings.load_id), Span.of_horizon("week", settings.as_of))
 

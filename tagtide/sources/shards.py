@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -51,20 +54,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "parsed.*", deleted_id, kind.alias("kind")).drop("delete")
 
 
-def posts_of(lines: DataFrame) -> DataFrame:
-    """The posts among raw lines. Notices, blank and malformed lines are skipped."""
-    return parse_lines(lines.select("line")).where("kind = 'post'").select(*POST_FIELDS)
+def posts_of(lines: DataFrame, language: str | None = None) -> DataFrame:
+    """The posts among raw lines, in any language or only in one. Notices, blank and malformed lines are skipped."""
+    if language is None:
+        return parse_lines(lines.select("line")).where("kind = 'post'").select(*POST_FIELDS)
+    return posts_of(lines.where(_could_spell(language))).where(F.col("lang") == language)
 
 
-def read_posts(spark: SparkSession, folder: str, infer_schema: bool = False) -> DataFrame:
-    """The posts in the shards under ``folder``, at any depth.
+def read_posts(spark: SparkSession, folder: str, language: str | None = None) -> DataFrame:
+    """The posts in the shards under ``folder``, at any depth."""
+    return posts_of(_lines_under(lambda: spark.read, folder), language)
 
-    ``infer_schema`` is for exploring the feed: it gives every JSON object with all of its fields, unchecked, at
-    the price of one more pass over the files.
-    """
-    if infer_schema:
-        return spark.read.json(folder, lineSep="\n", recursiveFileLookup=True, mode="DROPMALFORMED")
-    return posts_of(_lines_under(lambda: spark.read, folder))
+
+def explore_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON object under ``folder`` with all of its fields, unchecked. Inferring them takes one more pass."""
+    return spark.read.json(folder, lineSep="\n", recursiveFileLookup=True, mode="DROPMALFORMED")
 
 
 def stream_posts(spark: SparkSession, folder: str, per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
@@ -114,6 +118,17 @@ def _relative_path(file_uri: str, root: Folder) -> Column:
     return F.expr(f"substr({path}, {len(folder) + 2}) AS path")
 
 
+def _could_spell(text: str) -> Column:
+    """A cheap search that spares parsing the lines in which no JSON string can equal ``text``.
+
+    Letters and hyphens stand in JSON either as they are or as a numeric escape, whose first digits are sought.
+    """
+    if not re.fullmatch("[A-Za-z-]+", text):
+        return F.lit(True)
+    spellings = [f'"{text}"', *sorted({f"\\u00{ord(character) // 16}" for character in text})]
+    return reduce(or_, (F.col("line").contains(spelling) for spelling in spellings))
+
+
 def _texts_are_strings(post: Column) -> Column:
     """Whether the text fields of the line were JSON strings.
 

@@ -12,7 +12,7 @@ from tagtide.operators.counts import count_mentions
 from tagtide.operators.posts import LANGUAGE, fingerprinted, fingerprinted_mentions
 from tagtide.spans import ALL_TIME, Span
 from tagtide.storage.table import LoadTable
-from tagtide.workspace import materialize
+from tagtide.workspace import temporary_table
 
 _SCHEMA = "fingerprint BINARY, day DATE, hour_start TIMESTAMP_NTZ, keywords ARRAY<STRING>"
 
@@ -27,13 +27,14 @@ class PostLedger:
         """Record under ``load_id`` those of the posts within ``span`` that no other load holds."""
         in_span = fingerprinted(posts, language).where(span.contains("posted_at"))
         entries = in_span.drop("posted_at").distinct().withColumn("day", day_of("hour_start"))
-        if set(self.table.loads()) - {load_id}:
+        if not set(self.table.loads()) - {load_id}:
+            self.table.put(load_id, entries)
+            return
+        with temporary_table(entries, "claims") as candidates:
             # Copies share their day, and the files are sorted by it, so only the load's own days are searched.
-            entries = materialize(entries, "claims")
-            days = entries.agg(F.collect_set("day")).first()[0]
+            days = candidates.agg(F.collect_set("day")).first()[0]
             claimed = self.table.read(without=[load_id]).where(is_one_of("day", days))
-            entries = entries.join(claimed, "fingerprint", "left_anti")
-        self.table.put(load_id, entries)
+            self.table.put(load_id, candidates.join(claimed, "fingerprint", "left_anti"))
 
     def counts(self, load_id: str) -> DataFrame:
         """The hourly counts of the posts that a load has claimed."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tagtide.storage.folder import Folder
 from tagtide.storage.outputs import arranged, replacing_writer
-from tagtide.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -83,12 +82,13 @@ class LoadTable:
         _log.info("stored load %s in %s", load_id, self._root.uri)
 
     def put_all(self, load_ids: Collection[str], rows: DataFrame) -> None:
-        """Add or replace several loads, told apart by ``load_id``. All new ones are written in one pass."""
+        """Add or replace several loads, told apart by ``load_id``.
+
+        All new loads are written in one pass. Each replaced one takes another, so ``rows`` should be a stored table.
+        """
         serving = self._serving()
         begun = set(self._begun_loads(serving)) & set(load_ids)
         new = sorted(_checked(load_id) for load_id in set(load_ids) - begun)
-        if begun and len(load_ids) > 1:
-            rows = materialize(rows.sortWithinPartitions("load_id"), "loads")
         for load_id in sorted(begun):
             self.put(load_id, rows.where(F.col("load_id") == load_id))
         if new:

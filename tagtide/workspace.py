@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table and read that, which cuts the lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a block that is done with them when it ends."""
+    root = Folder(rows.sparkSession, shared_root(rows.sparkSession))
+    with root.temporary_child(purpose) as name:
+        yield _stored_at(rows, f"{root.uri}/{name}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,3 +50,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

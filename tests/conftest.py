@@ -7,9 +7,9 @@ from tagtide.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, which no result may depend on."""
+    """A session in a time zone with daylight saving, which no result may depend on. Failed tasks are retried."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # Tests are many short jobs, which finish before an optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

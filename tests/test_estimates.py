@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.analytics import sketches
 from tagtide.analytics.joint_use import JointUse
 from tagtide.models import embeddings, fading, forecast, lifetime, shapes
 from tagtide.operators.counts import daily_counts
@@ -90,6 +91,24 @@ def test_search_counts(spark, data_dir):
     assert all(0 <= mentions - true[keyword] <= math.ceil(true.total() / 10_000) for keyword, _, mentions in result)
 
 
+def test_sketches_hold_their_bounds_with_far_more_keywords_than_counters(spark):
+    n = 600_000
+    # A third of the mentions, one percent, just under half a percent, and a different keyword for each other one.
+    keyword = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 IN (1, 2, 4) THEN '' WHEN id % 201 = 1 THEN 'minor'
+                      ELSE string(id) END AS keyword"""
+    uses = spark.range(n).selectExpr(keyword, "TIMESTAMP_NTZ '2024-03-05 06:00:00' AS posted_at")
+    true = uses.groupBy("keyword").count()
+
+    (day,) = sketches.distinct_keywords(materialize(sketches.daily_keyword_sketches(uses), "sketches")).collect()
+    assert day.all_keywords == pytest.approx(true.count(), rel=0.05)
+    leaders = dict(rows(sketches.heavy_hitters(uses).select("keyword", "mentions")))
+    assert leaders == pytest.approx({"hot": n / 3, "": n / 100}, abs=n / 200)
+    count_min = sketches.CountMin()
+    estimated = count_min.estimate(count_min.build(uses), true)
+    least, greatest = estimated.selectExpr("min(mentions - count)", "max(mentions - count)").first()
+    assert 0 <= least <= greatest <= n / 10_000
+
+
 def test_hourly_quantiles(spark, data_dir):
     by_month = "SELECT date_trunc('month', hour_start)::DATE, list(mentions ORDER BY mentions)"
     months = dict(exact(data_dir, f"{by_month} FROM ({shared_sql.HISTORY}) GROUP BY ALL"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from tagtide.analytics.feed_audit import schema_profile
 from tagtide.jobs.staging import compact_lines, ingest_lines
-from tagtide.sources.shards import find_shards, gather_lines, parse_lines, read_posts
+from tagtide.sources.shards import explore_shards, find_shards, gather_lines, parse_lines, posts_of, read_posts
 from tests.awkward import MALFORMED_LINES
 from tests.support import as_line, data_files, frame, post, rows, shard
 
@@ -31,6 +31,13 @@ def test_texts_that_look_like_other_json_values_are_told_from_those_values(spark
     assert [texts for _, texts in rows(parsed)] == [None] * len(values) + [(value,) for value in values]
 
 
+def test_reading_one_language_misses_no_spelling_of_it(spark):
+    languages = ['"en"', r'"\u0065n"', r'"e\u006E"', '"es", "user": {"lang": "en"}', '"EN"', r'"a\/b"']
+    lines = numbered(spark, [f'{{"id": {n}, "lang" : {spelled}}}' for n, spelled in enumerate(languages)])
+    assert rows(posts_of(lines, "en").select("id")) == [(0,), (1,), (2,)]
+    assert rows(posts_of(lines, "a/b").select("id")) == [(5,)]
+
+
 def test_ingest_types_the_posts_and_quarantines_the_rest(spark, tmp_path):
     sound = (
         '{"quoted_status": {"id": 2, "lang": 7}, "id": 1164062385805692929, "l\\u0061ng": "en",'
@@ -50,7 +57,7 @@ def test_plain_and_compressed_shards_are_found_at_any_depth(spark, tmp_path):
     (root / "05/16/30.json.bz2").write_bytes(shard(first, "broken\r"))
     (root / "plain.json").write_bytes(f"{second}\r\n".encode())
     assert rows(read_posts(spark, str(root)).select("id")) == [(1,), (2,)]
-    assert rows(read_posts(spark, str(root), infer_schema=True).select("id")) == [(1,), (2,)]
+    assert rows(explore_shards(spark, str(root)).select("id")) == [(1,), (2,)]
     assert rows(find_shards(spark, str(root))) == [("05/16/30.json.bz2", len(shard(first, "broken\r")))]
     assert rows(gather_lines(spark, str(root))) == [("05_16_30.json.bz2", "broken"), ("05_16_30.json.bz2", first)]
 

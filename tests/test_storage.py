@@ -2,11 +2,13 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagtide.analytics.store_audit import storage_report
@@ -17,7 +19,7 @@ from tagtide.storage.outputs import replace_output
 from tagtide.storage.reports import build_report, compare_reports, read_report, write_report
 from tagtide.storage.table import LoadTable, as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
-from tagtide.workspace import new_folder, shared_root
+from tagtide.workspace import new_folder, shared_root, temporary_table
 from tests.support import at, connect, counts_frame, data_files, frame, rows, sample_dir, stopping_at
 
 AS_OF = at("2024-04-01")
@@ -158,6 +160,33 @@ def test_a_repeated_export_leaves_one_record_per_key(spark, tmp_path):
     ]
 
 
+def test_an_export_survives_tasks_that_are_lost_after_a_put(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path))
+    connect_to_store = store.connector()
+
+    class LostOnce:
+        def put_many(self, records):
+            connect_to_store().put_many(records)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is gone")
+
+        def close(self):
+            pass
+
+    records = serving_records(counts_frame(spark, [("rain", "2024-03-31", 1)]), AS_OF)
+    assert export_records(records, LostOnce) == 3
+    assert len(list(tmp_path.glob("*.json"))) > 1
+    assert rows(store.records()) == rows(records)
+
+
+def test_a_temporary_table_takes_only_itself_away(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with temporary_table(numbers(spark, 1), "test") as table:
+        assert rows(table) == [(1,)] and set(root.iterdir()) > before
+    assert set(root.iterdir()) == before
+
+
 def test_working_space_lies_in_the_configured_checkpoint_folder(spark):
     assert new_folder(spark, "test").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/test-")
 
