@@ -10,9 +10,13 @@ from tagtide.sources.archives import ArchiveFolder
 from tagtide.workspace import materialize
 
 
-def audit_manifest(manifest: DataFrame, archives: ArchiveFolder) -> DataFrame:
-    """Every listed or downloaded archive with its ``status``: ``missing``, ``unreadable``, ``unlisted`` or ``ok``."""
-    files = materialize(archives.files(), "listing")
+def audit_manifest(manifest: DataFrame, archives: ArchiveFolder, files: DataFrame | None = None) -> DataFrame:
+    """Every listed or downloaded archive with its ``status``: ``missing``, ``unreadable``, ``unlisted`` or ``ok``.
+
+    ``files`` has each download's ``archive_name`` and ``size_bytes``. Without it the folder is listed.
+    """
+    if files is None:
+        files = materialize(archives.files(), "listing")
     joined = manifest.join(files.join(archives.inspect(files), "archive_name", "left"), "archive_name", "full")
     return joined.selectExpr(
         "archive_name",

@@ -50,12 +50,14 @@ def repair_history_docs(docs: DataFrame, path: str) -> DataFrame:
     repaired ``loads``, each document tells its ``n_loads`` before, its ``replays``, and its mentions before and
     after. Equal loads are found by grouping, so a document's loads are never compared pair by pair.
     """
-    loads = docs.select("doc_id", "keyword", F.expr("array_size(loads) AS size"), F.posexplode_outer("loads"))
-    content = F.expr("struct(sort_array(col), IF(size(col) > 0, NULL, pos)) AS content")
+    sized = docs.withColumn("size", F.array_size("loads"))
+    loads = sized.select("doc_id", "keyword", "size", F.posexplode_outer("loads").alias("load_no", "points"))
+    # Empty loads are never replays, so each is a group of its own.
+    content = F.expr("struct(sort_array(points), IF(size(points) > 0, NULL, load_no)) AS content")
     originals = loads.groupBy("doc_id", "keyword", "size", content).agg(
-        F.count("pos").alias("copies"), F.min(F.struct("pos", "col")).alias("first")
+        F.count("load_no").alias("copies"), F.min(F.struct("load_no", "points")).alias("first")
     )
-    valid = F.filter("first.col", lambda point: is_valid_point(point.label, point.n))
+    valid = F.filter("first.points", lambda point: is_valid_point(point.label, point.n))
     repaired = (
         originals.withColumn("mentions", _total(valid))
         .groupBy("doc_id", "keyword", "size")
@@ -64,7 +66,7 @@ def repair_history_docs(docs: DataFrame, path: str) -> DataFrame:
             F.expr("sum(greatest(copies - 1, 0)) AS replays"),
             F.expr("sum(copies * mentions) AS mentions_before"),
             F.expr("sum(mentions) AS mentions_after"),
-            F.expr("sort_array(collect_list(first) FILTER (WHERE copies > 0)).col AS kept"),
+            F.expr("sort_array(collect_list(first) FILTER (WHERE copies > 0)).points AS kept"),
         )
         .selectExpr("* EXCEPT (size, kept)", "CASE WHEN size IS NOT NULL THEN kept END AS loads")
     )

@@ -23,8 +23,8 @@ from tagtide.tasks import expand_rows, spread
 from tagtide.workspace import materialize
 
 _CHUNK_BYTES = 1 << 20
-# Spark skips files whose name begins with "_" or ".", and Hadoop paths cannot hold a colon or control character.
-_UNUSABLE_NAME = r"^[_.]|[:\p{Cntrl}]"
+# Spark skips files whose name begins with "_" or ".", and a name cannot hold "/", ":" or a control character.
+_UNUSABLE_NAME = r"^[_.]|[/:\p{Cntrl}]"
 _MAX_NAME_BYTES = 240
 
 

@@ -55,9 +55,8 @@ def cached_counts(writes: DataFrame) -> DataFrame:
 
 def decode_writes(writes: DataFrame) -> DataFrame:
     """One row per write and valid point, numbered in time order, with the ``form`` of its payload."""
-    points = writes.select(
-        "write_id", "keyword", payload_form("payload").alias("form"), F.posexplode(payload_series("payload"))
-    )
+    described = writes.withColumn("form", payload_form("payload"))
+    points = described.select("write_id", "keyword", "form", F.posexplode(payload_series("payload")))
     label = hour_label("col.hour_start").alias("hour_label")
     return points.select("write_id", "keyword", "form", F.expr("pos + 1L AS point_no"), label, "col.*")
 

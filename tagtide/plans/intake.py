@@ -52,7 +52,10 @@ def shard_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archives are missing, unreadable, unlisted or listed twice, and how many damaged shards they hold."""
-    return archive_audit.audit_manifest(*deployment_with_archives(spark, data_dir).downloads(spark))
+    manifest, archives = deployment_with_archives(spark, data_dir).downloads(spark)
+    downloaded = read_table(spark, data_dir, "archive_files")
+    files = downloaded.selectExpr("archive_name", "bigint(length(content)) AS size_bytes")
+    return archive_audit.audit_manifest(manifest, archives, files)
 
 
 def missing_archive_days(spark: SparkSession, data_dir: str) -> DataFrame:

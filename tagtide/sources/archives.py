@@ -7,6 +7,7 @@ is decompressed by many tasks and never held in memory.
 
 from __future__ import annotations
 
+import hashlib
 import tarfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import strip
 from tagtide.sources.compressed import SHARD_SUFFIX, is_damaged, shard_lines
-from tagtide.sources.files import TaskFolder, list_folder
+from tagtide.sources.files import TaskFolder, is_file_name, list_folder
 from tagtide.storage.folder import Folder
 from tagtide.tasks import expand_rows, spread
 
@@ -93,10 +94,15 @@ class ArchiveFolder:
         )
 
 
+def archive_file_name(archive_name: str) -> str:
+    """The file that holds an archive: its name, or a hash of it if no file can be called so."""
+    return archive_name if is_file_name(archive_name) else hashlib.sha256(archive_name.encode()).hexdigest()
+
+
 @contextmanager
 def open_shard(folder: TaskFolder, archive_name: str, position: int) -> Iterator[BinaryIO]:
     """The compressed bytes of the member whose header lies at ``position``, as a file."""
-    with folder.open(archive_name) as file:
+    with folder.open(archive_file_name(archive_name)) as file:
         file.seek(position)
         with tarfile.open(fileobj=file, mode="r:") as archive:
             yield archive.extractfile(archive.next())
@@ -104,9 +110,9 @@ def open_shard(folder: TaskFolder, archive_name: str, position: int) -> Iterator
 
 def _shard_positions(folder: TaskFolder, archive_name: str) -> dict[str, int] | None:
     """Where the last copy of each shard lies; ``None`` if the archive is missing, cut off or no tar file."""
-    if not folder.size(archive_name):
+    if not folder.size(archive_file_name(archive_name)):
         return None
-    with folder.open(archive_name) as file:
+    with folder.open(archive_file_name(archive_name)) as file:
         try:
             with tarfile.open(fileobj=file, mode="r:", encoding="utf-8", errors="replace") as archive:
                 shards = (member for member in archive if member.isreg() and member.name.endswith(SHARD_SUFFIX))

@@ -5,6 +5,7 @@ They cannot seek within a file, hold one of more than 2 GB, list an empty one or
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.tasks import expand_rows
 
+_SIDE_FILE = re.compile(r"\..+\.(crc|partial)")
+
 
 class TaskFolder:
     """A shared folder, given by the full URI that Hadoop has for it, as a task sees it."""
@@ -29,14 +32,14 @@ class TaskFolder:
             self._files, self._path = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
     def files(self) -> Iterator[tuple[str, int]]:
-        """The name and size of each file directly in the folder."""
+        """The name and size of each file directly in the folder, without checksums and unfinished files."""
         entries = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
-        return ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+        for entry in entries:
+            if entry.is_file and not _SIDE_FILE.fullmatch(entry.base_name):
+                yield entry.base_name, entry.size
 
     def size(self, name: str) -> int | None:
         """A file's size, or ``None`` if the folder has no file of that name."""
-        if not is_file_name(name):
-            return None
         entry = self._files.get_file_info(self._child(name))
         return entry.size if entry.is_file else None
 

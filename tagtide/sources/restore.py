@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 
+from tagtide.sources.archives import archive_file_name
 from tagtide.sources.files import TaskFolder
 from tagtide.storage.folder import Folder
 
@@ -22,7 +23,7 @@ def restore_archives(archive_files: DataFrame, folder: str) -> None:
     def write(archives: Iterable[Row]) -> None:
         target = TaskFolder(uri)
         for archive in archives:
-            with target.create(archive.archive_name) as file:
+            with target.create(archive_file_name(archive.archive_name)) as file:
                 file.write(archive.content)
 
     archive_files.select("archive_name", "content").foreachPartition(write)

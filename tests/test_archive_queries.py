@@ -4,12 +4,13 @@ import bz2
 import hashlib
 import io
 import tarfile
+from collections import Counter
 
 import pytest
 from pyarrow import parquet
 
 from tagtide.plans import intake, shared_sql, tiers
-from tests.support import arrow_table, assert_same_rows, connect, rows, sample_dir
+from tests.support import arrow_table, assert_same_rows, connect, rows, sample_dir, shard, tar, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,23 @@ def test_lines(spark, data_dir, lines):
     assert rows(consolidated) == sorted((row[2], row[4]) for row in lines)
 
 
+def test_audit(spark, data_dir, shards):
+    audit = intake.manifest_audit(spark, data_dir).collect()
+    files = parquet.read_table(f"{data_dir}/archive_files.parquet").to_pylist()
+    sizes = {file["archive_name"]: len(file["content"]) for file in files}
+    assert {row.archive_name: row.size_bytes for row in audit if row.status != "missing"} == sizes
+    assert {row.archive_name: row.shards for row in audit if row.status == "ok"} == Counter(row[0] for row in shards)
+
+
+def test_archives_whose_names_no_file_can_have(spark, tmp_path):
+    names = sorted(["../up.tar", "a/b.tar", "n" * 300 + ".tar"])
+    content = tar(("a.bz2", shard("line")))
+    odd = write_dataset(tmp_path, manifest_lines=zip(names), archive_files=[(name, content) for name in names])
+    assert rows(intake.archive_expand(spark, odd)) == [(name, "a.bz2", "line") for name in names]
+    assert rows(intake.manifest_audit(spark, odd)) == [(name, 1, "ok", len(content), 1, 0) for name in names]
+    assert [row[2] for row in rows(intake.stage_archives(spark, odd))] == [f"{name[:-4]}_a.bz2" for name in names]
+
+
 def test_trends(spark, data_dir, lines):
     connection = connect(data_dir)
     connection.from_arrow(arrow_table([row[2:] for row in lines], "shard_lines")).create_view("shard_lines")
