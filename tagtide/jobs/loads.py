@@ -75,7 +75,7 @@ def refresh_tiers(
     per_batch = count_mentions(batch_mentions, "batch_id", "keyword", "hour_start")
     with temporary_table(per_batch.withColumn("load_id", F.col("batch_id").cast("string")), "batch-counts") as counts:
         tiers.history.add_all(load_ids, counts)
-        tiers.week.upsert(load_ids, counts.drop("batch_id"), Span.of_horizon("week", as_of))
+        tiers.week.upsert(load_ids, counts.drop("batch_id"), as_of)
         tiers.day.write(_cache_writes(counts, cache.unexpired(batches, now)), now, replacing=load_ids)
 
 
@@ -102,7 +102,7 @@ def _shard_counts(spark: SparkSession, settings: Settings, span: Span = ALL_TIME
 
 
 def _write_week(week: WeekTier, counts: DataFrame, settings: Settings) -> None:
-    week.upsert([settings.load_id], as_load(counts, settings.load_id), Span.of_horizon("week", settings.as_of))
+    week.upsert([settings.load_id], as_load(counts, settings.load_id), settings.as_of)
 
 
 def _write_day(day: DayTier, counts: DataFrame, settings: Settings) -> None:

@@ -18,6 +18,8 @@ from tagtide.operators.graph import WeightedGraph
 from tagtide.operators.neighbours import nearest_neighbours
 
 _MAX_DIMENSIONS = 64
+# Without some hold on its own place, a keyword with one neighbour would just swap places with it.
+_OWN_PULL = 0.3
 
 
 def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32, steps: int = 2) -> DataFrame:
@@ -27,7 +29,7 @@ def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32
     start = _unit(F.expr(f"transform(sequence(0, {dimensions - 1}), i -> bit_get(xxhash64(keyword), i) - 0.5D)"))
     # A neighbour pulls by the share of its own joint use that the link has, so the busiest hashtags do not
     # draw everything in.
-    pull = "coalesce(weight / strength, 0.3D)"
+    pull = f"coalesce(weight / strength, {_OWN_PULL}D)"
     moved = F.expr("array({})".format(", ".join(f"sum(vector[{i}] * {pull})" for i in range(dimensions))))
 
     graph = WeightedGraph(joint_use.pairs().withColumnRenamed("shared_posts", "weight"))

@@ -37,7 +37,8 @@ def cluster_shapes(
     )
     if not shapes.isEmpty():
         points = shapes.withColumn("features", array_to_vector("shape"))
-        assigned = KMeans(k=clusters, seed=1, predictionCol="cluster_id").fit(points).transform(points)
+        # The default solver fails when there are fewer distinct shapes than clusters.
+        assigned = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster_id").fit(points).transform(points)
     else:
         assigned = shapes.limit(0).withColumn("cluster_id", F.lit(0))
     averages = ", ".join(f"avg(shape[{week}])" for week in range(weeks))

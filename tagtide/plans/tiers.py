@@ -123,7 +123,7 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Add the posts' counts to a week tier that holds the short-term documents, and show its day documents."""
     week = _imported_week(spark, data_dir)
-    week.upsert(["posts"], as_load(post_counts(spark, data_dir), "posts"), Span.of_horizon("week", as_of))
+    week.upsert(["posts"], as_load(post_counts(spark, data_dir), "posts"), as_of)
     return day_documents(week.counts())
 
 

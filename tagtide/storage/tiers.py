@@ -19,6 +19,7 @@ from tagtide.operators import cache
 from tagtide.operators.counts import sum_counts
 from tagtide.operators.ordering import last_per_key
 from tagtide.spans import ALL_TIME, Span
+from tagtide.storage.folder import Folder
 from tagtide.storage.table import LoadTable
 
 _PERIOD_STARTS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
@@ -105,11 +106,22 @@ class WeekTier(CountTier):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "day", self.CODEC)
+        self._clock = Folder(spark, f"{root}/clock")
 
-    def upsert(self, load_ids: Collection[str], counts: DataFrame, keep: Span) -> None:
-        """Add or replace loads, told apart by ``load_id``, and expire all hours outside ``keep`` with them."""
-        loaded = self.laid_out(counts.where(keep.contains("hour_start")))
-        self.table.rewrite(self.rows(keep, without=load_ids).unionByName(loaded))
+    def advance(self, as_of: datetime) -> Span:
+        """Move the tier's week on so that it ends at ``as_of``, and return it. It never moves back."""
+        # The clock is a folder of empty files named by time, since creating a file cannot be half done.
+        self._clock.write_text(as_of.isoformat(timespec="hours"))
+        return Span.of_horizon("week", datetime.fromisoformat(max(self._clock.matching("[0-9]*"))))
+
+    def upsert(self, load_ids: Collection[str], counts: DataFrame, as_of: datetime) -> None:
+        """Add or replace loads, told apart by ``load_id``, and keep only the week before ``as_of``.
+
+        If the tier has already seen a later ``as_of``, that week is kept, so repeating an old load loses nothing.
+        """
+        week = self.advance(as_of)
+        loaded = self.laid_out(counts.where(week.contains("hour_start")))
+        self.table.rewrite(self.rows(week, without=load_ids).unionByName(loaded))
 
     def expire(self, keep: Span) -> None:
         """Take the hours outside ``keep`` out of storage, if there are any."""

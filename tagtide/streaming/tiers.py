@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide import schemas
-from tagtide.functions.times import wall_clock
+from tagtide.functions.times import day_of, wall_clock
 from tagtide.operators.counts import day_documents, sum_counts
 from tagtide.operators.posts import LANGUAGE
-from tagtide.spans import DAY, WEEK, Span, midnight
-from tagtide.storage.folder import Folder
+from tagtide.spans import DAY, Span, midnight
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
@@ -85,16 +84,15 @@ class LiveWeekTier(LiveJob):
         self.week = week
         self.ledger = PostLedger(spark, f"{root}/posts")
         self._language = language
-        self._clock = Folder(spark, f"{root}/clock")
         self._week_loads = FoldedLoads(week.table, name, lambda rows: week.laid_out(sum_counts(rows)))
         self._ledger_loads = FoldedLoads(self.ledger.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Advance the clock, evict the days that it leaves behind, and add the new posts."""
-        today = self._advance_clock(batch)
-        if today is None:
+        last_arrival = batch.agg(F.max(day_of("received_at"))).first()[0]
+        if last_arrival is None:
             return
-        keep = Span(start=midnight(today) + DAY - WEEK)
+        keep = Span(start=self.week.advance(midnight(last_arrival) + DAY).start)
         self.week.expire(keep)
         self.ledger.forget_before(keep.first_day)
         claim = self._ledger_loads.begin(batch_id)
@@ -105,13 +103,6 @@ class LiveWeekTier(LiveJob):
         """The tier as one document per keyword and day."""
         return day_documents(self.week.counts())
 
-    def _advance_clock(self, batch: DataFrame) -> date | None:
-        # The clock is a folder of empty files named by date, since creating a file cannot be half done.
-        arrived = batch.selectExpr("CAST(max(received_at) AS DATE)").first()[0]
-        if arrived:
-            self._clock.write_text(arrived.isoformat())
-        return max(map(date.fromisoformat, self._clock.matching("[0-9]*")), default=None)
-
 
 class LiveDayCache(LiveJob):
     """Applies a stream of cache writes to a day tier, whose clock is the latest write so far.

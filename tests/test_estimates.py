@@ -18,9 +18,10 @@ from tagtide.plans.setup import stored_history
 from tagtide.sources.dataset import read_table
 from tagtide.workspace import materialize
 from tests.awkward import write_awkward_dataset
-from tests.support import connect, counts_frame, rows, sample_dir, solved_page_rank
+from tests.support import connect, counts_frame, frame, rows, sample_dir, solved_page_rank
 
 HELD_OUT = date(2024, 3, 25)
+DAILY = "keyword STRING, post_day DATE, mentions BIGINT"
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -181,6 +182,22 @@ def test_clusters_explain_much_of_the_shapes(daily, tmp_path):
     assert sum(row[3] ** 2 for row in assignments) <= 0.65 * len(shape) * np.var(list(shape.values()), axis=0).sum()
 
 
+@pytest.mark.parametrize("n_shapes", [1, 2])
+def test_fewer_shapes_than_clusters(spark, tmp_path, n_shapes):
+    counts = [(f"k{n}", date(2024, 1, 29) + timedelta(weeks=n % n_shapes), 20 + n) for n in range(8)]
+    result = shapes.cluster_shapes(frame(spark, counts, DAILY), date(2024, 1, 29), str(tmp_path / "means"))
+    assert result.means.count() == n_shapes
+    assert [row[3] for row in rows(result.assignments)] == [0] * 8
+
+
+@pytest.mark.parametrize("by_week", [[9] * 9, [9, 0] * 4, [0] * 7 + [9], [0] * 5 + [9, 9, 0], [10**9, 5] * 4])
+def test_models_cope_with_one_keyword_and_too_regular_a_past(spark, by_week):
+    counts = [("rain", date(2024, 1, 29) + timedelta(weeks=week), n) for week, n in enumerate(by_week) if n]
+    one = frame(spark, counts, DAILY)
+    assert 0 <= forecast.forecast_week(one, HELD_OUT).predictions.first().forecast < math.inf
+    assert all(0 <= row.probability <= 1 for row in fading.predict_fading(one, HELD_OUT).predictions.collect())
+
+
 def test_related_keywords_are_used_together(spark):
     data_dir = sample_dir("sf0.01")
     stored = materialize(embeddings.learn_vectors(JointUse(read_table(spark, data_dir, "posts"))), "vectors")

@@ -85,13 +85,21 @@ def test_expired_days_leave_the_week_tiers_files(spark, tmp_path):
     week.add("old", counts_frame(spark, [("rain", "2024-03-24 23:00", 1), ("rain", "2024-03-25", 2)]))
     new = as_load(counts_frame(spark, [("rain", "2024-03-25", 3), ("rain", "2024-03-26", 1)]), "new")
     for _ in range(2):
-        week.upsert(["new"], new, Span.of_horizon("week", AS_OF))
+        week.upsert(["new"], new, AS_OF)
     assert rows(week.counts()) == [("rain", at("2024-03-25"), 5), ("rain", at("2024-03-26"), 1)]
     assert not any("2024-03-24" in name for name in data_files(tmp_path))
     week.expire(Span(start=at("2024-03-26")))
     assert all("2024-03-26" in name for name in data_files(tmp_path))
 
 
+def test_repeating_an_old_load_does_not_turn_the_week_back(spark, tmp_path):
+    week = WeekTier(spark, str(tmp_path))
+    old = as_load(counts_frame(spark, [("rain", "2024-03-24", 1), ("rain", "2024-03-25", 2)]), "old")
+    week.upsert(["new"], as_load(counts_frame(spark, [("rain", "2024-03-31", 3)]), "new"), AS_OF)
+    week.upsert(["old"], old, at("2024-03-26"))
+    assert rows(week.counts()) == [("rain", at("2024-03-25"), 2), ("rain", at("2024-03-31"), 3)]
+
+
 def test_a_cache_write_replaces_one_keyword_and_resets_its_expiry(spark, tmp_path):
     day = DayTier(spark, str(tmp_path))
 
