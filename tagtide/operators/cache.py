@@ -11,7 +11,8 @@ from tagtide.functions.labels import hour_label
 from tagtide.functions.series import pairs_payload, payload_form, payload_series
 from tagtide.functions.times import moment
 from tagtide.operators.counts import keyword_series
-from tagtide.operators.ordering import last_per_key, with_next_time
+from tagtide.operators.ordering import last_per_key
+from tagtide.operators.timeline import with_next_time
 
 LIFETIME = timedelta(seconds=86_400)
 WRITE_ORDER = ["written_at", "write_id"]

@@ -1,4 +1,4 @@
-"""Ranks, positions and "latest" lookups that never send a whole table or a whole hot key to one task."""
+"""Last rows, ranks and quantiles that never send a whole table or a whole hot key to one task."""
 
 from __future__ import annotations
 
@@ -8,11 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import period_number
 from tagtide.workspace import materialize
 
-# A key's events are handled in slices of this length, and the slices are linked by one summary row each.
-_SLICE_SECONDS = 30
 _VALUES_PER_BAND = 4096
 
 
@@ -74,43 +71,3 @@ def exact_quantiles(histogram: DataFrame, group: str, quantiles: Mapping[str, Fr
         .groupBy(group)
         .agg(*(F.expr(f"min(value) FILTER (WHERE quantile = '{name}') AS {name}") for name in quantiles))
     )
-
-
-def with_next_time(events: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add the time of the key's next event, null for its last. ``order`` begins with the time column."""
-    time = order[0]
-    sliced = events.withColumn("slice_no", period_number(time, _SLICE_SECONDS))
-    openings = sliced.groupBy(key, "slice_no").agg(F.min(time).alias("opening"))
-    following = F.lead("opening").over(Window.partitionBy(key).orderBy("slice_no"))
-    in_slice = F.lead(time).over(Window.partitionBy(key, "slice_no").orderBy(*order))
-    return (
-        sliced.withColumn(name, in_slice)
-        .join(openings.select(key, "slice_no", following.alias("next_opening")), [key, "slice_no"], "left")
-        .select(*events.columns, F.coalesce(name, "next_opening").alias(name))
-    )
-
-
-def as_of_join(probes: DataFrame, at: str, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add to each probe, as the struct ``version``, its key's last version at or before its time ``at``.
-
-    ``order`` begins with the versions' time column. Probes and versions are merged into one timeline instead of
-    being paired, and every slice of it starts with the version that the slices before it ended on.
-    """
-    version = F.struct(*order, *(name for name in versions.columns if name != key and name not in order))
-    timeline = (
-        versions.where(F.isnotnull(key))
-        .select(key, F.col(order[0]).alias("moment"), version.alias("version"))
-        .unionByName(probes.select(key, F.col(at).alias("moment"), F.struct("*").alias("probe")), True)
-        .withColumn("slice_no", period_number("moment", _SLICE_SECONDS))
-    )
-    earlier_slices = Window.partitionBy(key).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "slice_no")
-        .agg(F.max("version").alias("closing"), F.expr("bool_or(version IS NULL) AS probed"))
-        .withColumn("version", F.max("closing").over(earlier_slices))
-        .where("probed AND version IS NOT NULL")
-        .selectExpr(key, "slice_no", "version", f"version.{order[0]} AS moment")
-    )
-    so_far = Window.partitionBy(key, "slice_no").orderBy("moment")
-    merged = timeline.unionByName(carried, True).withColumn("version", F.max("version").over(so_far))
-    return merged.where("probe IS NOT NULL").select("probe.*", "version")

@@ -15,7 +15,7 @@ from tagtide.functions.text import clean_search_term
 from tagtide.functions.times import hour_number, seconds_between
 from tagtide.operators import cache
 from tagtide.operators.counts import keyword_series, stacked, total_mentions
-from tagtide.operators.ordering import as_of_join
+from tagtide.operators.timeline import as_of_join
 from tagtide.operators.trends import STANDARD, TrendRule, charted_trends, with_verdict
 from tagtide.sources.documents import dated_week_docs, is_valid_point
 from tagtide.spans import HORIZON_HOURS, Span

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.graph import WeightedGraph, connected_components, page_rank
 from tagtide.operators.neighbours import nearest_neighbours
-from tagtide.operators.ordering import as_of_join, exact_quantiles, number_rows, with_next_time
+from tagtide.operators.ordering import exact_quantiles, number_rows
+from tagtide.operators.timeline import as_of_join, with_next_time
 from tests.support import at, frame, rows, solved_page_rank
 
 EDGES = "keyword_a STRING, keyword_b STRING, weight BIGINT"
