@@ -30,8 +30,11 @@ def calendar(days: Iterable[date]) -> Column:
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """Whether the date in ``column`` is among ``days``, as a filter that prunes folders and row groups."""
-    listed = _date_list(sorted(set(days)))
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    wanted = sorted(set(days))
+    # On its way to the files a filter passes through a calendar that lacks ten days of October 1582.
+    if not wanted or any(day.year == 1582 for day in wanted):
+        return F.array_contains(calendar(wanted), F.col(column))
+    return F.expr(f"{column} IN ({_date_list(wanted)})")
 
 
 def wall_clock_sql(created_at: str) -> str:

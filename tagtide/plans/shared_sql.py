@@ -9,9 +9,9 @@ WALL_CLOCK = r"""
         '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) '
         || '\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]\d{4} \d{4}') AND created_at NOT LIKE '% 0000'
     THEN try_strptime(created_at[5:20] || created_at[27:30], '%b %d %H:%M:%S %Y') END"""
-DAY_LABEL = "strftime(hour_start, '%Y-%-m-%-d')"
+DAY_LABEL = "year(hour_start) || strftime(hour_start, '-%-m-%-d')"
 TIME_OF_DAY = "strftime(hour_start, '%-H:00')"
-HOUR_LABEL = "strftime(hour_start, '%Y-%-m-%-d %-H:00')"
+HOUR_LABEL = f"{DAY_LABEL} || ' ' || {TIME_OF_DAY}"
 DAY_KEY = f"keyword || '-----' || {DAY_LABEL}"
 HOUR_OF_LABEL = r"""
     CASE WHEN regexp_full_match(label, '[1-9]\d{3}-[1-9]\d?-[1-9]\d? (\d|1\d|2[0-3]):00')

@@ -26,6 +26,7 @@ BOUNDARY_TIMES = [
     *("2024-03-10 02:30", "2024-03-24 23:59:59", "2024-03-25", "2024-03-30 23:59:59", "2024-03-31"),
     *("2024-03-31 23:59:59", "2024-04-01", "2031-07-01 12:00", "1970-01-01", "1969-12-31 23:10", "2023-12-29 10:00"),
     *("2024-01-02 10:00", "2024-02-29 06:00", "2024-02-29 12:00", "2024-02-29 18:00:01"),
+    *("0999-03-05 06:00", "1582-10-10 06:00", "9999-12-01 23:59:59"),
 ]
 MALFORMED_LINES = [
     *("not json", "null", "[]", "7", '[{"id": 1}]', '{"id": 1', '{"id": 1} tail', '{"id": 1}{"id": 2}', '{"id": 1}]}'),

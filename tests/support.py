@@ -40,7 +40,7 @@ def post(post_id: int | None, when: str, *keywords: str | None, **fields: object
     hashtags = [{"indices": [10 * place, 10 * place + 5], "text": text} for place, text in enumerate(keywords)]
     return {
         "id": post_id,
-        "created_at": f"{at(when):%a %b %d %H:%M:%S +0000 %Y}",
+        "created_at": f"{at(when):%a %b %d %H:%M:%S} +0000 {at(when).year:04}",
         "lang": "en",
         "entities": {"hashtags": hashtags},
         "user_id": 1,
