@@ -16,6 +16,7 @@ from tagtide.workspace import checkpoint, materialize
 _LINKS_PER_PART = 100_000
 _STEPS_PER_PASS = 4
 _MAX_PASSES = 100
+_ORDERED_PASSES = 3
 
 
 class WeightedGraph:
@@ -78,11 +79,13 @@ def page_rank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 1e
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``keyword`` with a ``component``, one keyword that stands for all connected to it.
 
-    In every pass each node merges into the member of its neighbourhood with the least hash, which removes a
-    constant share of the nodes whatever the graph's shape; even a long chain takes logarithmically many passes
+    The first two columns of ``edges`` are the ends of a link, of any type that sorts. In every pass each node merges
+    into the least member of its neighbourhood. The first passes compare the nodes themselves, which ends at once on
+    stars around their least node. Later ones compare hashes, which removes a constant share of the nodes whatever
+    the graph's shape; even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = _both_ways(materialize(edges.select("keyword_a", "keyword_b"), "edges"))
+    links = _both_ways(materialize(edges.select(*edges.columns[:2]).toDF("keyword_a", "keyword_b"), "edges"))
     merges = []
     for seed in count():
         winner = F.min(F.least(_lot("keyword", seed), _lot("neighbour", seed)))
@@ -112,7 +115,8 @@ def _chebyshev_step(graph: WeightedGraph, state: DataFrame, damping: float) -> D
 
 
 def _lot(node: str, seed: int) -> Column:
-    return F.expr(f"struct(xxhash64({node}, {seed:d}) AS lot, {node} AS node)")
+    lot = "0L" if seed < _ORDERED_PASSES else f"xxhash64({node}, {seed:d})"
+    return F.expr(f"struct({lot} AS lot, {node} AS node)")
 
 
 def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
