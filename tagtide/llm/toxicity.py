@@ -31,19 +31,16 @@ _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _STEM_LETTERS = 5
 _TERM_BITS = 40
-_PRIOR_DOCUMENTS = 10
 _CUE_SHARE = 0.9
 _CUE_DOCUMENTS = 3
-_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """``weights`` of the hashed ``terms`` and of a text's length, and a threshold between each two ``grades``."""
+    """``weights`` of the hashed ``terms``, and a threshold between each two ``grades``."""
 
     terms: np.ndarray
     weights: np.ndarray
-    length_weight: float
     thresholds: np.ndarray
     grades: np.ndarray
 
@@ -53,7 +50,7 @@ class SeverityModel:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """The ``grade``, ``n_words``, ``terms`` and ``counts`` of at most ``max_examples`` labelled documents.
+    """The ``grade``, ``terms`` and ``counts`` of at most ``max_examples`` labelled documents.
 
     ``labels`` has a ``doc_id`` and an integer ``grade``, 0 for harmless. Labels with a null, and those of unknown
     documents, are ignored. A repeated id counts once, with its highest grade and its greatest text.
@@ -65,11 +62,11 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     term_map = once_per_worker(docs.sparkSession, lambda: WordMap(lambda words: map(_terms, words), "i8"))
 
     def describe(texts: pa.Array) -> list:
-        n_words, rows, terms, counts = _count_terms(texts, term_map())
+        _, rows, terms, counts = _count_terms(texts, term_map())
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return [n_words, as_lists(offsets, terms), as_lists(offsets, counts)]
+        return [as_lists(offsets, terms), as_lists(offsets, counts)]
 
-    schema = "n_words BIGINT, terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+    schema = "terms ARRAY<BIGINT>, counts ARRAY<BIGINT>"
     return materialize(with_computed(sample, describe, schema, F.col("text")).drop("text"), "examples")
 
 
@@ -79,8 +76,7 @@ def refine_grades(examples: DataFrame, levels: int = 3) -> DataFrame:
     Cues are the terms found almost only in toxic examples. Those examples are split into equal shares by how
     often they use one. Examples that people have graded need no such step.
     """
-    usage = _term_usage(examples.withColumn("grade", F.signum("grade")))
-    telling = usage.where((F.col("holders") >= _CUE_DOCUMENTS) & (F.col("total") >= _CUE_SHARE * F.col("holders")))
+    telling = _term_usage(examples, 0).where((F.col("holders") >= _CUE_DOCUMENTS) & (F.col("share") >= _CUE_SHARE))
     cues = [row.term for row in telling.orderBy(F.desc("holders"), "term").limit(MAX_TERMS).collect()]
     if not cues:
         return examples
@@ -91,8 +87,10 @@ def refine_grades(examples: DataFrame, levels: int = 3) -> DataFrame:
     return counted.withColumn("grade", F.when(F.col("grade") > 0, level).otherwise(0)).drop("uses")
 
 
-def fit_severity(examples: DataFrame, max_terms: int = MAX_TERMS, l1: float = 0.5) -> SeverityModel:
-    """Fit the model on the ``max_terms`` terms that go most clearly with higher grades; ``l1`` thins them further.
+def fit_severity(
+    examples: DataFrame, max_terms: int = MAX_TERMS, l1: float = 0.3, ridge: float = 0.05
+) -> SeverityModel:
+    """Fit the model, with an elastic net, on the ``max_terms`` terms that go most clearly with toxic examples.
 
     Spark screens the terms, so at most ``max_terms`` counts per example leave the cluster. If the examples have
     only one grade, every text gets it; without examples, every text gets 0.
@@ -100,30 +98,23 @@ def fit_severity(examples: DataFrame, max_terms: int = MAX_TERMS, l1: float = 0.
     sizes = dict(examples.groupBy("grade").count().collect())
     grades = np.array(sorted(sizes) or [0])
     if len(grades) == 1:
-        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), 0.0, np.zeros(0), grades)
-    mean = sum(grade * size for grade, size in sizes.items()) / sum(sizes.values())
-    # A trend test, damped for terms that few examples hold.
-    trend = (F.col("total") - mean * F.col("holders")) / F.sqrt(F.col("holders") + _PRIOR_DOCUMENTS)
-    screened = _term_usage(examples).orderBy(trend.desc(), "term").limit(max_terms)
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), grades)
+    # The likelihood-ratio test of a term's share of toxic holders against the share among all examples.
+    base, share = 1 - sizes[grades[0]] / sum(sizes.values()), F.col("share")
+    surprise = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
+    usage = _term_usage(examples, int(grades[0])).where(share > base)
+    screened = usage.orderBy(F.desc(surprise * F.col("holders")), "term").limit(max_terms)
     terms = np.array(sorted(row.term for row in screened.collect()), np.int64)
 
     used = F.filter(F.arrays_zip("terms", "counts"), lambda use: use["terms"].isin(terms.tolist()))
-    table = examples.select("doc_id", "grade", "n_words", used.alias("used")).toArrow().sort_by("doc_id")
+    table = examples.select("doc_id", "grade", used.alias("used")).toArrow().sort_by("doc_id")
     uses = table["used"].combine_chunks()
     hashes, counts = (column.to_numpy() for column in uses.flatten().flatten())
-    # The text's length is one more feature, after the terms. Centring it speeds up the fit.
-    lengths = np.log1p(table["n_words"].to_numpy())
-    rows = np.append(owners_of(uses.offsets.to_numpy()), np.arange(len(table)))
-    columns = np.append(np.searchsorted(terms, hashes), np.full(len(table), len(terms)))
-    values = np.append(np.log1p(counts), lengths - lengths.mean())
-
-    n_weights = len(terms) + 1
-    loss = _ordinal_loss(rows, columns, values, np.searchsorted(grades, table["grade"].to_numpy()), n_weights)
-    start = np.zeros(n_weights + len(grades) - 1)
-    fitted = minimize(loss, start, l1=np.where(np.arange(len(start)) < len(terms), l1, 0))
-    weights, length_weight = fitted[: len(terms)], float(fitted[len(terms)])
-    thresholds = _thresholds(fitted[n_weights:]) + length_weight * lengths.mean()
-    return SeverityModel(terms[weights != 0], weights[weights != 0], length_weight, thresholds, grades)
+    features = owners_of(uses.offsets.to_numpy()), np.searchsorted(terms, hashes), np.log1p(counts)
+    loss = _ordinal_loss(*features, np.searchsorted(grades, table["grade"].to_numpy()), len(terms), ridge)
+    start = np.zeros(len(terms) + len(grades) - 1)
+    weights, steps = np.split(minimize(loss, start, l1 * (np.arange(len(start)) < len(terms))), [len(terms)])
+    return SeverityModel(terms[weights != 0], weights[weights != 0], _thresholds(steps), grades)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
@@ -144,7 +135,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, reject_from: float = 0
     def judge(texts: pa.Array) -> list:
         n_words, rows, places, counts = _count_terms(texts, place_map())
         scores = np.bincount(rows, model.weights[places] * np.log1p(counts), len(texts))
-        chances = model.probabilities(scores + model.length_weight * np.log1p(n_words))
+        chances = model.probabilities(scores)
         worded = n_words > 0
         median = model.grades[(chances.cumsum(axis=1) > 0.5).argmax(axis=1)]
         toxic = chances @ (model.grades > 0) * worded
@@ -174,17 +165,18 @@ def _count_terms(texts: pa.Array, term_map: WordMap) -> tuple[np.ndarray, ...]:
     return np.diff(words.offsets), cells >> _TERM_BITS, cells & ((1 << _TERM_BITS) - 1), counts
 
 
-def _term_usage(examples: DataFrame) -> DataFrame:
-    uses = examples.select(F.explode("terms").alias("term"), "grade")
-    return uses.groupBy("term").agg(F.count("*").alias("holders"), F.sum("grade").alias("total"))
+def _term_usage(examples: DataFrame, harmless: int) -> DataFrame:
+    """Each term's number of ``holders`` and the ``share`` of them with a grade above ``harmless``."""
+    uses = examples.select(F.explode("terms").alias("term"), (F.col("grade") > harmless).cast("int").alias("toxic"))
+    return uses.groupBy("term").agg(F.count("*").alias("holders"), F.avg("toxic").alias("share"))
 
 
-def _ordinal_loss(rows, columns, values, levels: np.ndarray, n_weights: int) -> Callable:
+def _ordinal_loss(rows, columns, values, levels: np.ndarray, n_weights: int, ridge: float) -> Callable:
     """The negative log-likelihood as a function of the weights, the first threshold and the log gaps to the others."""
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        steps = point[n_weights:]
-        scores = np.bincount(rows, values * point[columns], len(levels))
+        weights, steps = np.split(point, [n_weights])
+        scores = np.bincount(rows, values * weights[columns], len(levels))
         edges = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
         below, above = edges[levels] - scores, edges[levels + 1] - scores
         width = -np.expm1(-np.diff(edges))[levels]
@@ -193,7 +185,7 @@ def _ordinal_loss(rows, columns, values, levels: np.ndarray, n_weights: int) ->
         by_weight = -np.bincount(columns, values * (by_below + by_above)[rows], n_weights)
         by_edge = np.bincount(levels, by_below, len(edges)) + np.bincount(levels + 1, by_above, len(edges))
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(edges[1:-1]))
-        return value + _RIDGE / 2 * point @ point, np.append(by_weight, by_step) + _RIDGE * point
+        return value + ridge / 2 * weights @ weights, np.append(by_weight + ridge * weights, by_step)
 
     return loss
 
