@@ -167,11 +167,13 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
     hashes = _line_hashes(rows.select("doc_id", "sender", "text"), min_chars)
     probes = materialize(hashes.withColumn("shard", _shard_of(index.n_shards)), "probes")
     # A shard is copied once for each share of its probes, so a line in every document burdens no single task.
-    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("copies"), F.count("*").alias("n"))
-    copies = materialize(copies.join(index.shards, "shard", "left_semi"), "copies")
-    dealt = salted_join(probes, copies, "shard", "n", F.col("sender")).withColumn("copy", F.pmod("sender", "copies"))
-    copied = index.shards.join(copies, "shard").withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
-    met = dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
+    loads = probes.groupBy("shard").agg(F.count("*").alias("load")).join(index.shards, "shard", "left_semi")
+    loads = materialize(loads.withColumn("copies", F.ceil(F.col("load") / _PROBES_PER_TASK)), "loads")
+    dealt = salted_join(probes, loads, "shard", "load", F.col("sender")).selectExpr(
+        "shard AS home", "pmod(sender, copies) AS copy", "doc_id", "sender", "high", "low"
+    )
+    copied = index.shards.join(loads, "shard").selectExpr("shard AS home", "explode(sequence(0, copies - 1)) copy", *_ARRAYS)
+    met = dealt.groupBy("home", "copy").cogroup(copied.groupBy("home", "copy"))
     answers = met.applyInArrow(answer, "doc_id BIGINT, sender BIGINT, low BIGINT")
     address = F.struct("doc_id", "sender")
     lost = answers.groupBy(address.alias("address")).agg(F.collect_set("low").alias("lost"))
