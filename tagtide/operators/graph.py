@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.workspace import checkpoint, materialize
+from tagtide.workspace import checkpoint, materialize, working_space
 
 _LINKS_PER_PART = 100_000
 _STEPS_PER_PASS = 4
@@ -85,11 +85,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph's shape; even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    with working_space(edges.sparkSession, "components") as keep:
+        return keep(_contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     links = _both_ways(materialize(edges.select(*edges.columns[:2]).toDF("keyword_a", "keyword_b"), "edges"))
     merges = []
     for seed in count():
         winner = F.min(F.least(_lot("keyword", seed), _lot("neighbour", seed)))
-        merge = checkpoint(links.groupBy("keyword").agg(winner["node"].alias("component")))
+        merge = materialize(links.groupBy("keyword").agg(winner["node"].alias("component")), "merge")
         merges.append(merge)
         merged = links.join(merge, "keyword").join(merge.toDF("neighbour", "other"), "neighbour")
         remaining = merged.where("component != other").selectExpr("component AS keyword", "other AS neighbour")

@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A tier names the folders to read, and listing a few hundred of them needs no job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # These shorten planning: no call site is recorded per expression, and generated code is compiled only once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

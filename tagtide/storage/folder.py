@@ -8,6 +8,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_made: set[str] = set()
+
 
 class Folder:
     """A folder on the session's Hadoop file system. Names are relative to it."""
@@ -16,6 +19,9 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # A checksum in a second file could be torn apart from its content by a stop.
+        if self._files.getScheme() == "file":
+            self._files = self._files.getRawFileSystem()
         self.uri: str = self._files.makeQualified(root).toString()
 
     def create(self) -> Folder:
@@ -41,16 +47,28 @@ class Folder:
         with closing(self._files.create(self._path(name), True)) as stream:
             stream.write(text.encode())
 
+    def new_child(self, prefix: str) -> str:
+        """A unique name for a subfolder that this process is about to make."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _made.add(f"{self.uri}/{name}")
+        return name
+
+    def release(self, name: str) -> None:
+        """Remove a folder at or under a :meth:`new_child` of this process. What another run has made stays."""
+        child, *deeper = name.split("/")
+        if f"{self.uri}/{child}" in _made and ".." not in deeper:
+            self._files.delete(self._path(name), True)
+            _made.discard(f"{self.uri}/{name}")
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
-        """Make a uniquely named subfolder and remove it when the block succeeds.
-
-        After a failure it stays, since it may hold the only complete copy of a table.
-        """
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        """Make a uniquely named subfolder for the length of a block."""
+        name = self.new_child(prefix)
         self._files.mkdirs(self._path(name))
-        yield name
-        self._files.delete(self._path(name), True)
+        try:
+            yield name
+        finally:
+            self.release(name)
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

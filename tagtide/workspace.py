@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +13,33 @@ from tagtide.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_single_machine_root: str | None = None
+_open_space: ContextVar[str | None] = ContextVar("open_space", default=None)
+
+
+def use_on_single_machine(folder: str) -> None:
+    """Name the working folder of the single-machine sessions that leave ``spark.checkpoint.dir`` unset."""
+    global _single_machine_root
+    _single_machine_root = folder
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then works in its warehouse unless told otherwise.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
-    return context.getCheckpointDir()
+    return _single_machine_root or f"{spark.conf.get('spark.sql.warehouse.dir')}/tagtide-work"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The full URI of an unused folder under the shared root."""
-    return f"{Folder(spark, shared_root(spark)).uri}/{purpose}-{uuid.uuid4().hex}"
+    """The full URI of an unused folder in the innermost open working space, or else under the shared root."""
+    return f"{_current(spark).uri}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,22 +47,41 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored_at(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_space(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables and folders that a block makes when it ends. It is given a way to keep a result."""
+    outer = _current(spark)
+    with outer.temporary_child(purpose) as name:
+        token = _open_space.set(f"{outer.uri}/{name}")
+        try:
+            yield lambda rows: _stored_at(rows, f"{outer.uri}/{purpose}-{uuid.uuid4().hex}")
+        finally:
+            _open_space.reset(token)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a block that is done with them when it ends."""
-    root = Folder(rows.sparkSession, shared_root(rows.sparkSession))
+    root = _current(rows.sparkSession)
     with root.temporary_child(purpose) as name:
         yield _stored_at(rows, f"{root.uri}/{name}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state. Lighter than a table, but without its statistics and pruning."""
+    """Cut the lineage of an iteration's state. Lighter than a table, but without its statistics and pruning.
+
+    Spark frees it when nothing refers to it any more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
 
 
+def _current(spark: SparkSession) -> Folder:
+    return Folder(spark, _open_space.get() or shared_root(spark))
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
