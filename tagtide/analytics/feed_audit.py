@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
@@ -19,6 +20,7 @@ from tagtide.sources.shards import POST_FIELDS, parse_lines
 from tagtide.workspace import materialize
 
 _DELAY_QUANTILES = {"median_delay_s": Fraction(1, 2), "p99_delay_s": Fraction(99, 100)}
+_WHITE_SPACE = re.compile(r"[ \t\r\n]*")
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -127,8 +129,8 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         values, lines = Counter(), Counter()
         for line in batch.column("line").to_pylist():
             try:
-                fields = _fields(decoder.decode(line))
-            except (ValueError, RecursionError):
+                fields = _fields(_decode(line, decoder))
+            except ValueError:
                 continue
             values.update(fields)
             lines.update(set(fields))
@@ -143,6 +145,53 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _decode(line: str, decoder: json.JSONDecoder) -> object:
+    try:
+        return decoder.decode(line)
+    except RecursionError:
+        return _decode_with_stack(line, decoder)
+
+
+def _decode_with_stack(line: str, decoder: json.JSONDecoder) -> object:
+    """Decode a line of any depth, leaving only its keys and plain values to ``decoder``."""
+    at, root = 0, []
+
+    def accept(mark: str) -> bool:
+        nonlocal at
+        at = _WHITE_SPACE.match(line, at).end()
+        if found := line.startswith(mark, at):
+            at += len(mark)
+        return found
+
+    def value() -> object:
+        nonlocal at
+        if accept("{") or accept("["):
+            return {} if line[at - 1] == "{" else []
+        plain, at = decoder.raw_decode(line, at)
+        return plain
+
+    unclosed = [root]
+    while unclosed[-1] is not root or not root:
+        parent = unclosed[-1]
+        if parent is not root and accept("}" if isinstance(parent, dict) else "]"):
+            unclosed.pop()
+            continue
+        if parent and not accept(","):
+            raise ValueError("a comma is missing")
+        child = value()
+        if isinstance(parent, list):
+            parent.append(child)
+        elif isinstance(child, str) and accept(":"):
+            parent[child] = child = value()
+        else:
+            raise ValueError("a key is missing")
+        if isinstance(child, dict | list):
+            unclosed.append(child)
+    if not _WHITE_SPACE.fullmatch(line, at):
+        raise ValueError("the line goes on after its value")
+    return root[0]
+
+
 def _fields(root: object) -> list[tuple[str, type]]:
     found = []
     pending = list(root.items()) if isinstance(root, dict) else []

@@ -14,6 +14,9 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# Spark's parser gives up at 1,000 levels.
+_SAFE_DEPTH = 500
+_BRACKET_OR_RUN = r'''(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|.'''
 
 
 def parse_json(text: Column | str, data_type: str, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
@@ -35,6 +38,35 @@ def parse_json(text: Column | str, data_type: str, accept: Callable[[Column], Co
     return let(F.from_json(envelope, schema, _OPTIONS), unwrap)
 
 
+def may_be_deep(text: Column) -> Column:
+    """Whether a text has enough brackets for the parser to have refused it for its depth alone."""
+    return F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH
+
+
+def shallow(text: Column) -> Column:
+    """A text that is valid JSON exactly if ``text`` is, with the same upper levels, and within the parser's depth.
+
+    One scan sets aside the values that begin at every 500th level. When such a value ends it is checked by itself,
+    and a number takes its place if it is valid.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        depth, current, outer = state["depth"], state["current"], state["outer"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        after = depth + opens.cast("int") - closes.cast("int")
+        valid = parse_json(F.concat(F.lit('{"value":'), current, token, F.lit("}")), "STRUCT<unused: INT>").isNotNull()
+        resumed = F.concat(F.get(outer, 0), F.when(valid, " 0 ").otherwise("!"))
+        return (
+            F.when(opens & (after % _SAFE_DEPTH == 0), _scan_state(after, token, F.array_prepend(outer, current)))
+            .when(closes & (depth % _SAFE_DEPTH == 0), _scan_state(after, resumed, F.slice(outer, 2, F.size(outer))))
+            .otherwise(_scan_state(after, F.concat(current, token), outer))
+        )
+
+    start = _scan_state(F.lit(0), F.lit(""), F.expr("CAST(array() AS ARRAY<STRING>)"))
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
+    return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["current"]))
+
+
 def is_text_or_null(value: Column) -> Column:
     """Whether a VARIANT is absent, null or a JSON string. A STRING field would accept any JSON value."""
     return F.isnull(value) | F.schema_of_variant(value).isin("STRING", "VOID")
@@ -43,3 +75,7 @@ def is_text_or_null(value: Column) -> Column:
 def as_integer(value: Column) -> Column:
     """A VARIANT as a BIGINT if it is a JSON integer; null for ``"2"``, ``2.5``, ``true`` and the like."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
+def _scan_state(depth: Column, current: Column, outer: Column) -> Column:
+    return F.struct(depth.alias("depth"), current.alias("current"), outer.alias("outer"))

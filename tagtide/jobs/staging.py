@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import io
-import shutil
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import flat_shard_name, shard_day
 from tagtide.operators.posts import POST_IDENTITY, project_posts
 from tagtide.settings import Settings
-from tagtide.sources.archives import ArchiveFolder, open_shard
-from tagtide.sources.compressed import SHARD_SUFFIX
-from tagtide.sources.files import TaskFolder, list_folder
+from tagtide.sources.archives import ArchiveFolder
+from tagtide.sources.files import TaskFolder
 from tagtide.sources.shards import parse_lines
 from tagtide.storage.folder import Folder
 from tagtide.storage.outputs import arranged, replace_output
-from tagtide.tasks import expand_rows, spread
-from tagtide.workspace import materialize
+from tagtide.storage.table import LoadTable
+from tagtide.workspace import materialize, temporary_table
 
 _CHUNK_BYTES = 1 << 20
 # Spark skips files whose name begins with "_" or ".", and a name cannot hold "/", ":" or a control character.
 _UNUSABLE_NAME = r"^[_.]|[/:\p{Cntrl}]"
-_MAX_NAME_BYTES = 240
+_MAX_NAME_BYTES = 255
+_TAG_CHARS = 16
+_ORIGINS = "archive_name STRING, member STRING, flat_name STRING, file_name STRING"
 
 
 def stage_downloads(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -36,31 +37,25 @@ def stage_downloads(spark: SparkSession, settings: Settings) -> DataFrame:
 def stage_archives(manifest: DataFrame, archives: ArchiveFolder, folder: str) -> DataFrame:
     """Copy every shard of the listed, readable archives unchanged into one flat folder, and list what is there.
 
-    A shard appears under its name only when complete, and one that is already there in its full size is
-    skipped, so the job resumes after a stop. It is stored under its ``flat_name``, unless that is unusable or
-    two shards would share it; then ``file_name`` is a hash of its origin.
+    A shard appears under its name only when complete, and one that is already there with the same digest is left
+    alone, so the job resumes after a stop and repairs what a new download has changed. A shard is stored under its
+    ``flat_name``. If that is taken or unusable, ``file_name`` puts a hash of its origin in front. Names are recorded
+    in the hidden table ``_origins`` before any file gets them, and never change.
     """
     spark = manifest.sparkSession
-    source, target = archives.uri, Folder(spark, folder).create().uri
+    target = Folder(spark, folder).create().uri
+    origins = LoadTable(spark, f"{target}/_origins", _ORIGINS)
 
-    def copy(archive_name: str, member: str, position: int, flat_name: str, file_name: str) -> Iterator[tuple]:
+    def stage(shard: BinaryIO, archive_name: str, member: str, flat_name: str, file_name: str) -> Iterator[tuple]:
         flat = TaskFolder(target)
-        with open_shard(TaskFolder(source), archive_name, position) as shard:
-            if flat.size(file_name) != shard.seek(0, io.SEEK_END):
-                shard.seek(0)
-                with flat.create(file_name) as file:
-                    shutil.copyfileobj(shard, file, _CHUNK_BYTES)
-        yield archive_name, member, flat_name, file_name
+        digest = _digest_if_staged(shard, flat, file_name) or _copy(shard, flat, file_name)
+        yield archive_name, member, flat_name, file_name, flat.size(file_name), digest
 
-    def digest(file_name: str, size_bytes: int) -> Iterator[tuple]:
-        with TaskFolder(target).open(file_name) as file:
-            yield file_name, size_bytes, hashlib.file_digest(file, "sha256").hexdigest()
-
-    schema = "archive_name STRING, member STRING, flat_name STRING, file_name STRING"
-    staged = materialize(expand_rows(spread(_with_names(archives.shards(manifest))), copy, schema), "staged")
-    present = list_folder(spark, target).join(staged, "file_name", "left_semi")
-    digests = expand_rows(spread(present), digest, "file_name STRING, size_bytes BIGINT, sha256 STRING")
-    return staged.join(digests, "file_name").select(*staged.columns, "size_bytes", "sha256")
+    with temporary_table(_with_names(archives.shards(manifest), origins.read()), "named") as named:
+        if not named.where("new").isEmpty():
+            origins.put(f"run-{len(origins.loads())}", named.where("new"))
+        staged = archives.visit(named.drop("new"), stage, f"{_ORIGINS}, size_bytes BIGINT, sha256 STRING")
+        return materialize(staged, "staged")
 
 
 def compact_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -94,10 +89,35 @@ def ingest_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _with_names(shards: DataFrame) -> DataFrame:
+def _with_names(shards: DataFrame, origins: DataFrame) -> DataFrame:
+    """Add ``flat_name``, ``file_name`` and whether that name is ``new``."""
     flat_name = F.col("flat_name")
+    named = shards.withColumn("flat_name", flat_shard_name("archive_name", "member"))
+    known = named.join(origins.drop("load_id"), ["archive_name", "member", "flat_name"], "full")
     shared = F.count("*").over(Window.partitionBy("flat_name")) > 1
     unusable = shared | flat_name.rlike(_UNUSABLE_NAME) | (F.octet_length(flat_name) > _MAX_NAME_BYTES)
-    hashed = F.concat(F.sha2(F.concat_ws("/", "archive_name", "member"), 256), F.lit(SHARD_SUFFIX))
-    named = shards.withColumn("flat_name", flat_shard_name("archive_name", "member"))
-    return named.withColumn("file_name", F.when(unusable, hashed).otherwise(flat_name))
+    tag = F.left(F.sha2(F.to_json(F.array("archive_name", "member")), 256), F.lit(_TAG_CHARS))
+    room = _MAX_NAME_BYTES - _TAG_CHARS - 1
+    fitting = F.when(F.octet_length(flat_name) <= room, flat_name).otherwise(F.right(flat_name, F.lit(room // 4)))
+    tagged = F.regexp_replace(F.concat_ws("-", tag, fitting), _UNUSABLE_NAME, "_")
+    file_name = F.coalesce("file_name", F.when(unusable, tagged).otherwise(flat_name))
+    return known.withColumns({"new": F.isnull("file_name"), "file_name": file_name}).where("position IS NOT NULL")
+
+
+def _digest_if_staged(shard: BinaryIO, flat: TaskFolder, file_name: str) -> str | None:
+    if flat.size(file_name) != shard.seek(0, io.SEEK_END):
+        return None
+    shard.seek(0)
+    with flat.open(file_name) as file:
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+    return digest if digest == hashlib.file_digest(shard, "sha256").hexdigest() else None
+
+
+def _copy(shard: BinaryIO, flat: TaskFolder, file_name: str) -> str:
+    shard.seek(0)
+    digest = hashlib.sha256()
+    with flat.create(file_name) as file:
+        while chunk := shard.read(_CHUNK_BYTES):
+            digest.update(chunk)
+            file.write(chunk)
+    return digest.hexdigest()

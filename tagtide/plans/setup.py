@@ -43,9 +43,9 @@ def new_deployment(spark: SparkSession, as_of: datetime = AS_OF) -> Settings:
 
 
 def deployment_with_shards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Settings:
-    """A new deployment whose shard folder holds the data set's raw lines."""
+    """A new deployment whose shard folder holds the data set's raw lines as bz2 files."""
     settings = new_deployment(spark, as_of)
-    restore_lines(read_table(spark, data_dir, "shard_lines"), "line", settings.shards)
+    restore_lines(raw_lines(spark, data_dir), "line", settings.shards, "bzip2")
     return settings
 
 

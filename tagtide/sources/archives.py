@@ -1,7 +1,7 @@
 """Daily tar archives of bz2-compressed shards.
 
 An archive is read in two steps. One task walks its headers, skipping the content, to find where each shard
-lies. The shards are then dealt out over the cluster and read at their positions, so that a very large archive
+lies. Runs of shards are then dealt out over the cluster and read at their positions, so that a very large archive
 is decompressed by many tasks and never held in memory.
 """
 
@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import hashlib
 import tarfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import strip
-from tagtide.sources.compressed import SHARD_SUFFIX, is_damaged, shard_lines
+from tagtide.sources.compressed import BLOCK, SHARD_SUFFIX, block_lines, is_damaged, shard_blocks
 from tagtide.sources.files import TaskFolder, is_file_name, list_folder
 from tagtide.storage.folder import Folder
-from tagtide.tasks import expand_rows, spread
+from tagtide.tasks import expand_rows, spread, transform_rows
+
+_RUN_BYTES = 16 << 20
 
 
 def listed_archives(entries: DataFrame) -> DataFrame:
@@ -53,7 +56,10 @@ class ArchiveFolder:
         uri = self.uri
 
         def walk(archive_name: str) -> Iterator[tuple]:
-            positions = _shard_positions(TaskFolder(uri), archive_name)
+            folder, file_name, positions = TaskFolder(uri), archive_file_name(archive_name), None
+            if size := folder.size(file_name):
+                with folder.open(file_name) as file:
+                    positions = shard_positions(file, size)
             if positions is not None:
                 yield archive_name, None, None
                 yield from ((archive_name, member, position) for member, position in positions.items())
@@ -65,30 +71,40 @@ class ArchiveFolder:
         """``archive_name``, ``member`` and ``position`` of the shards of the named, readable archives."""
         return self.index(names).where("member IS NOT NULL")
 
+    def visit(self, shards: DataFrame, read: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+        """The rows that ``read`` yields for each row of an index, which may have further columns.
+
+        ``read`` gets the shard's compressed bytes as a file, or ``None`` without a member, and then the row's values
+        except ``position``. An archive is opened once for each run of neighbouring shards.
+        """
+        uri = self.uri
+
+        def read_runs(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for archive_name, run in groupby(rows, itemgetter(1)):
+                with TaskFolder(uri).open(archive_file_name(archive_name)) as file:
+                    for position, *values in run:
+                        yield from read(None if position is None else _member_at(file, position), *values)
+
+        others = shards.drop("position", "archive_name").columns
+        runs = spread(shards, "archive_name", F.expr(f"position div {_RUN_BYTES}"))
+        ordered = runs.sortWithinPartitions("archive_name", "position").select("position", "archive_name", *others)
+        return transform_rows(ordered, read_runs, schema)
+
     def lines(self, names: DataFrame) -> DataFrame:
         """Every line of the named archives' sound shards, with its archive, member and number."""
-        uri = self.uri
 
-        def read(archive_name: str, member: str, position: int) -> Iterator[tuple]:
-            with open_shard(TaskFolder(uri), archive_name, position) as shard:
-                for line_no, line in enumerate(shard_lines(shard), start=1):
-                    yield archive_name, member, line_no, line
+        def read(shard: BinaryIO, archive_name: str, member: str) -> Iterator[tuple]:
+            return ((archive_name, member, *block) for block in shard_blocks(shard))
 
-        schema = "archive_name STRING, member STRING, line_no BIGINT, line STRING"
-        return expand_rows(spread(self.shards(names)), read, schema)
+        return block_lines(self.visit(self.shards(names), read, f"archive_name STRING, member STRING, {BLOCK}"))
 
     def inspect(self, names: DataFrame) -> DataFrame:
         """For each named, readable archive, the number of its ``shards`` and of ``bad_shards`` among them."""
-        uri = self.uri
 
-        def check(archive_name: str, member: str | None, position: int | None) -> Iterator[tuple]:
-            if member is None:
-                yield archive_name, None
-            else:
-                with open_shard(TaskFolder(uri), archive_name, position) as shard:
-                    yield archive_name, is_damaged(shard)
+        def check(shard: BinaryIO | None, archive_name: str) -> Iterator[tuple]:
+            yield archive_name, shard and is_damaged(shard)
 
-        checked = expand_rows(spread(self.index(names)), check, "archive_name STRING, damaged BOOLEAN")
+        checked = self.visit(self.index(names).drop("member"), check, "archive_name STRING, damaged BOOLEAN")
         return checked.groupBy("archive_name").agg(
             F.count("damaged").alias("shards"), F.count_if("damaged").alias("bad_shards")
         )
@@ -99,26 +115,25 @@ def archive_file_name(archive_name: str) -> str:
     return archive_name if is_file_name(archive_name) else hashlib.sha256(archive_name.encode()).hexdigest()
 
 
-@contextmanager
-def open_shard(folder: TaskFolder, archive_name: str, position: int) -> Iterator[BinaryIO]:
-    """The compressed bytes of the member whose header lies at ``position``, as a file."""
-    with folder.open(archive_file_name(archive_name)) as file:
-        file.seek(position)
-        with tarfile.open(fileobj=file, mode="r:") as archive:
-            yield archive.extractfile(archive.next())
+def shard_positions(archive_file: BinaryIO, size: int) -> dict[str, int] | None:
+    """Where the last copy of each shard lies in a tar file of ``size`` bytes; ``None`` if it is cut off or none."""
+    positions = {}
+    try:
+        with tarfile.open(fileobj=archive_file, mode="r:", encoding="utf-8", errors="replace") as archive:
+            for member in archive:
+                # Stepping on would seek past the end, which many file systems answer with an error.
+                if archive.offset > size:
+                    return None
+                if member.isreg() and member.name.endswith(SHARD_SUFFIX):
+                    positions[member.name] = member.offset
+            archive_file.seek(archive.offset)
+    except tarfile.TarError:
+        return None
+    # The walk ends silently at a broken header. Only padding may follow the last member.
+    return None if any(archive_file.read(tarfile.BLOCKSIZE)) else positions
 
 
-def _shard_positions(folder: TaskFolder, archive_name: str) -> dict[str, int] | None:
-    """Where the last copy of each shard lies; ``None`` if the archive is missing, cut off or no tar file."""
-    if not folder.size(archive_file_name(archive_name)):
-        return None
-    with folder.open(archive_file_name(archive_name)) as file:
-        try:
-            with tarfile.open(fileobj=file, mode="r:", encoding="utf-8", errors="replace") as archive:
-                shards = (member for member in archive if member.isreg() and member.name.endswith(SHARD_SUFFIX))
-                positions = {member.name: member.offset for member in shards}
-                file.seek(archive.offset)
-        except tarfile.TarError:
-            return None
-        # The walk ends silently at a broken header. Only padding may follow the last member.
-        return None if any(file.read(tarfile.BLOCKSIZE)) else positions
+def _member_at(archive_file: BinaryIO, position: int) -> BinaryIO:
+    archive_file.seek(position)
+    archive = tarfile.TarFile(fileobj=archive_file)
+    return archive.extractfile(archive.next())

@@ -1,4 +1,7 @@
-"""Reading one bz2-compressed shard inside a task. A damaged shard gives nothing, and fails nothing."""
+"""Reading one bz2-compressed shard inside a task. A damaged shard gives nothing, and fails nothing.
+
+Python only decompresses, into blocks that end where a line ends. Spark cuts those into lines.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,12 @@ import bz2
 from collections.abc import Iterator
 from typing import BinaryIO
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 SHARD_SUFFIX = ".bz2"
+BLOCK = "first_line_no BIGINT, block STRING"
+
 _CHUNK_BYTES = 1 << 20
 _BUFFERED_SHARD_BYTES = 64 << 20
 
@@ -15,8 +23,8 @@ class _DamagedShard(ValueError):
     """A shard that does not decompress completely."""
 
 
-def shard_lines(shard: BinaryIO, buffer_bytes: int = _BUFFERED_SHARD_BYTES) -> Iterator[str]:
-    """The lines of a shard, or none at all if it is damaged.
+def shard_blocks(shard: BinaryIO, buffer_bytes: int = _BUFFERED_SHARD_BYTES) -> Iterator[tuple[int, str]]:
+    """Runs of a shard's lines joined by ``\\n``, each with the number of its first; none at all if it is damaged.
 
     Damage shows only at the end, so the text is held back until then. A shard too large for that is
     decompressed a second time instead.
@@ -30,12 +38,22 @@ def shard_lines(shard: BinaryIO, buffer_bytes: int = _BUFFERED_SHARD_BYTES) -> I
     except _DamagedShard:
         return
     shard.seek(0)
-    unfinished = b""
+    line_no, unfinished = 1, []
     for chunk in held if size <= buffer_bytes else _decompress(shard):
-        *lines, unfinished = (unfinished + chunk).split(b"\n")
-        yield from (line.removesuffix(b"\r").decode(errors="replace") for line in lines)
-    if unfinished:
-        yield unfinished.decode(errors="replace")
+        head, line_end, tail = chunk.rpartition(b"\n")
+        if line_end:
+            block = b"".join([*unfinished, head, line_end]).replace(b"\r\n", b"\n")
+            yield line_no, block[:-1].decode(errors="replace")
+            line_no, unfinished = line_no + block.count(b"\n"), []
+        unfinished.append(tail)
+    if last := b"".join(unfinished):
+        yield line_no, last.decode(errors="replace")
+
+
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """Replace the columns of ``BLOCK`` by one row per line, with its ``line_no`` and ``line``."""
+    lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("place", "line"))
+    return lines.selectExpr("* EXCEPT (first_line_no, block, place, line)", "first_line_no + place AS line_no", "line")
 
 
 def is_damaged(shard: BinaryIO) -> bool:

@@ -11,9 +11,9 @@ from tagtide.sources.files import TaskFolder
 from tagtide.storage.folder import Folder
 
 
-def restore_lines(lines: DataFrame, column: str, folder: str) -> None:
+def restore_lines(lines: DataFrame, column: str, folder: str, compression: str = "none") -> None:
     """Write the text in ``column`` as the lines of files in a new folder."""
-    lines.select(column).write.text(folder)
+    lines.select(column).write.text(folder, compression=compression)
 
 
 def restore_archives(archive_files: DataFrame, folder: str) -> None:

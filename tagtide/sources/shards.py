@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import re
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -14,10 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tagtide import schemas
 from tagtide.functions.evaluation import let, with_parsed
-from tagtide.functions.strict_json import as_integer, is_text_or_null, parse_json
+from tagtide.functions.strict_json import as_integer, is_text_or_null, may_be_deep, parse_json, shallow
 from tagtide.functions.text import flatten_path, strip
-from tagtide.sources.compressed import SHARD_SUFFIX, shard_lines
+from tagtide.sources.compressed import BLOCK, SHARD_SUFFIX, block_lines, shard_blocks
 from tagtide.sources.dataset import BYTES_PER_TRIGGER
+from tagtide.sources.files import TaskFolder
 from tagtide.storage.folder import Folder
 from tagtide.tasks import expand_rows
 
@@ -28,7 +28,6 @@ _TEXT_FIELDS = "created_at VARIANT, lang VARIANT, entities STRUCT<hashtags: ARRA
 _LIKE_ANOTHER_JSON_TYPE = r"\n(?:[-\d\[{]|true\b|false\b)"
 
 _SHARDS = f"*{SHARD_SUFFIX}"
-_WHOLE_SHARD_BYTES = 64 << 20
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -39,7 +38,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``post``, ``no_post`` (a notice or another object without post fields), ``blank`` or ``malformed``.
     A malformed line gives no values at all, even if some of its fields could be read.
     """
-    parsed = with_parsed(lines, "parsed", parse_json("line", _LINE, _texts_are_strings))
+    line = F.col("line")
+    parsed = with_parsed(lines, "parsed", F.coalesce(_parse(line), F.when(may_be_deep(line), let(shallow(line), _parse))))
     has_post = F.expr(
         "parsed.id IS NOT NULL OR parsed.created_at IS NOT NULL "
         "OR parsed.lang IS NOT NULL OR parsed.entities.hashtags IS NOT NULL"
@@ -94,20 +94,21 @@ def _lines_under(
     """``file_path`` and ``line`` for the files under ``folder`` whose name matches ``pattern``.
 
     Spark's text source fails on a damaged bz2 file or, if told to ignore those, also hides failures of the
-    storage. So compressed shards of ordinary size are fetched whole and decompressed in the task, which skips
-    exactly the damaged ones. Plain and very large files go through the text source, which splits them.
+    storage. So Spark only lists the compressed shards, and a task streams each through the decompressor, which
+    skips exactly the damaged ones, whatever their size.
     """
 
-    def decompressed(file_path: str, content: bytes) -> Iterator[tuple]:
-        return ((file_path, line) for line in shard_lines(io.BytesIO(content)))
+    def decompressed(path: str, file_path: str) -> Iterator[tuple]:
+        parent, _, name = path.rpartition("/")
+        with TaskFolder(parent).open(name) as shard:
+            yield from ((file_path, *block) for block in shard_blocks(shard))
 
-    whole = f"endswith(_metadata.file_name, '{SHARD_SUFFIX}') AND _metadata.file_size <= {_WHOLE_SHARD_BYTES}"
+    compressed = f"endswith(_metadata.file_name, '{SHARD_SUFFIX}')"
     search = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
-    packed = reader().load(folder, "binaryFile", _BINARY_FILE, **search)
-    text = reader().text(folder, lineSep="\n", **search).where(f"NOT ({whole})")
-    unpacked = expand_rows(
-        packed.where(whole).select("_metadata.file_path", "content"), decompressed, "file_path STRING, line STRING"
-    )
+    packed = reader().load(folder, "binaryFile", _BINARY_FILE, **search).where(compressed)
+    text = reader().text(folder, lineSep="\n", **search).where(f"NOT {compressed}")
+    blocks = expand_rows(packed.select("path", "_metadata.file_path"), decompressed, f"file_path STRING, {BLOCK}")
+    unpacked = block_lines(blocks).drop("line_no")
     without_return = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return unpacked.union(text.selectExpr("_metadata.file_path", without_return))
 
@@ -129,7 +130,11 @@ def _could_spell(text: str) -> Column:
     return reduce(or_, (F.col("line").contains(spelling) for spelling in spellings))
 
 
-def _texts_are_strings(post: Column) -> Column:
+def _parse(line: Column) -> Column:
+    return parse_json(line, _LINE, lambda post: _texts_are_strings(line, post))
+
+
+def _texts_are_strings(line: Column, post: Column) -> Column:
     """Whether the text fields of the line were JSON strings.
 
     Spark reads any other value into a text field as its JSON spelling. So only a line with a text that looks
@@ -141,4 +146,4 @@ def _texts_are_strings(post: Column) -> Column:
         hashtags_fit = F.coalesce(F.forall(fields["entities"]["hashtags"]["text"], is_text_or_null), F.lit(True))
         return is_text_or_null(fields["created_at"]) & is_text_or_null(fields["lang"]) & hashtags_fit
 
-    return ~texts.rlike(_LIKE_ANOTHER_JSON_TYPE) | let(F.from_json("line", _TEXT_FIELDS), all_strings)
+    return ~texts.rlike(_LIKE_ANOTHER_JSON_TYPE) | let(F.from_json(line, _TEXT_FIELDS), all_strings)

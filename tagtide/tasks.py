@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 2_000
+_CHARS_PER_BATCH = 4 << 20
 
 
-def spread(work: DataFrame) -> DataFrame:
-    """Deal out small rows that each stand for much work. Spark would go by their size and use few tasks."""
-    spark = work.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads its work."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(work: DataFrame, *together: Column | str) -> DataFrame:
+    """Deal out small rows that each stand for much work. Spark would go by their size and use few tasks.
+
+    Rows that agree in ``together``, by default in all columns, go to the same task.
+    """
     # Partitioning by the columns themselves would be skipped if an aggregate has just grouped by them.
-    return work.repartition(tasks, F.xxhash64(*work.columns))
+    return work.repartition(task_count(work.sparkSession), F.xxhash64(*(together or work.columns)))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -30,12 +36,28 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``expand`` with the values of each row and stream the rows that it yields back in small batches."""
+    return transform_rows(rows, lambda all_values: (row for values in all_values for row in expand(*values)), schema)
+
+
+def transform_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Call ``transform`` with the rows of each task and stream the rows that it yields back in small batches."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in expand(*row.values()))
-        for some in batched(results, _ROWS_PER_BATCH):
+        for some in _batched(transform(tuple(row.values()) for batch in batches for row in batch.to_pylist())):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def _batched(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, chars = [], 0
+    for row in rows:
+        batch.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str))
+        if len(batch) == _ROWS_PER_BATCH or chars >= _CHARS_PER_BATCH:
+            yield batch
+            batch, chars = [], 0
+    if batch:
+        yield batch

@@ -4,12 +4,13 @@ import bz2
 import hashlib
 import io
 
+import pyarrow as pa
 import pytest
 
 from tagtide.analytics.archive_audit import audit_manifest
 from tagtide.jobs.staging import stage_archives
-from tagtide.sources.archives import ArchiveFolder, read_manifest
-from tagtide.sources.compressed import shard_lines
+from tagtide.sources.archives import ArchiveFolder, read_manifest, shard_positions
+from tagtide.sources.compressed import shard_blocks
 from tagtide.sources.files import TaskFolder
 from tests.support import rows, shard, tar
 
@@ -72,8 +73,10 @@ def test_lines_come_from_sound_shards_of_listed_archives(downloads):
 def test_a_shard_too_large_to_hold_is_read_twice():
     lines = [f"line {number} " + "x" * 100 for number in range(30_000)]
     content = shard(*lines)
-    assert list(shard_lines(io.BytesIO(content), buffer_bytes=1_000)) == lines
-    assert list(shard_lines(io.BytesIO(content[:-3]), buffer_bytes=1_000)) == []
+    blocks = list(shard_blocks(io.BytesIO(content), buffer_bytes=1_000))
+    assert 1 < len(blocks) < 10
+    assert [line for first, block in blocks for line in enumerate(block.split("\n"), first)] == list(enumerate(lines, 1))
+    assert list(shard_blocks(io.BytesIO(content[:-3]), buffer_bytes=1_000)) == []
 
 
 def test_a_storage_failure_is_not_taken_for_damage():
@@ -82,7 +85,18 @@ def test_a_storage_failure_is_not_taken_for_damage():
             raise OSError("connection reset")
 
     with pytest.raises(OSError, match="connection reset"):
-        list(shard_lines(Unreachable()))
+        list(shard_blocks(Unreachable()))
+
+
+def test_a_line_end_may_straddle_two_pieces_of_a_shard():
+    content = bz2.compress(b"a\r") + bz2.compress(b"\nb") + bz2.compress(b"c\n\n")
+    assert list(shard_blocks(io.BytesIO(content))) == [(1, "a"), (2, "bc\n")]
+
+
+def test_a_cut_off_archive_is_unreadable_where_seeks_past_the_end_are_refused():
+    for size in (100, 530, 1_100, 1_550, 2_047):
+        assert shard_positions(pa.BufferReader(WHOLE[:size]), size) is None
+    assert shard_positions(pa.BufferReader(WHOLE[:2_048]), 2_048) == {"a.bz2": 0, "b.bz2": 1_024}
 
 
 def test_audit(downloads):
@@ -103,7 +117,7 @@ def test_staging_keeps_every_shard_apart_and_resumes(downloads, tmp_path):
     flat = tmp_path / "flat"
     stage_archives(manifest.where("archive_name = '_hidden.tar'"), archives, str(flat))
     (flat / ".left-by-a-lost-task.partial").write_bytes(b"half")
-    before = {path: path.stat().st_mtime_ns for path in flat.iterdir()}
+    before = {path: path.stat().st_mtime_ns for path in flat.iterdir() if path.is_file()}
 
     staged = stage_archives(manifest, archives, str(flat)).collect()
 
@@ -116,6 +130,31 @@ def test_staging_keeps_every_shard_apart_and_resumes(downloads, tmp_path):
     assert good["05/17/30.json.bz2"].file_name == "good_05_17_30.json.bz2"
 
 
+def stage_these(spark, folder, **archives):
+    for name, members in archives.items():
+        (folder / f"{name}.tar").write_bytes(tar(*members))
+    manifest = spark.createDataFrame([(f"{name}.tar",) for name in archives], "archive_name STRING")
+    staged = stage_archives(manifest, ArchiveFolder(spark, str(folder)), str(folder / "flat"))
+    return {row.archive_name: row for row in staged.collect()}
+
+
+def test_a_shard_that_was_downloaded_again_with_the_same_size_is_replaced(spark, tmp_path):
+    stage_these(spark, tmp_path, f=[("1.bz2", b"corrupt")])
+    staged = stage_these(spark, tmp_path, f=[("1.bz2", b"correct")])
+    assert (tmp_path / "flat/f_1.bz2").read_bytes() == b"correct"
+    assert staged["f.tar"].sha256 == hashlib.sha256(b"correct").hexdigest()
+
+
+def test_a_collision_in_a_later_run_neither_doubles_nor_displaces_a_shard(spark, tmp_path):
+    first, second = [("x/1.bz2", b"first")], [("1.bz2", b"other")]
+    stage_these(spark, tmp_path, f=first)
+    stage_these(spark, tmp_path, f_x=second)
+    staged = stage_these(spark, tmp_path, f=first, f_x=second)
+    files = {path.name: path.read_bytes() for path in (tmp_path / "flat").glob("*.bz2")}
+    assert files == {"f_x_1.bz2": b"first", staged["f_x.tar"].file_name: b"other"}
+    assert staged["f_x.tar"].file_name.endswith("-f_x_1.bz2")
+
+
 def test_names_from_the_data_cannot_leave_their_folder(tmp_path):
     with pytest.raises(ValueError, match="cannot be the name"):
         TaskFolder(f"file:{tmp_path}").open("../elsewhere")

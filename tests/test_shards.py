@@ -2,9 +2,21 @@
 
 from datetime import date
 
+import pytest
+
 from tagtide.analytics.feed_audit import schema_profile
 from tagtide.jobs.staging import compact_lines, ingest_lines
-from tagtide.sources.shards import explore_shards, find_shards, gather_lines, parse_lines, posts_of, read_posts
+from tagtide.sources.shards import (
+    explore_shards,
+    find_shards,
+    gather_lines,
+    parse_lines,
+    posts_of,
+    read_posts,
+    stream_posts,
+)
+from tagtide.storage.tiers import HistoryTier
+from tagtide.streaming.tiers import LiveHistory
 from tests.awkward import MALFORMED_LINES
 from tests.support import as_line, data_files, frame, post, rows, shard
 
@@ -62,12 +74,27 @@ def test_plain_and_compressed_shards_are_found_at_any_depth(spark, tmp_path):
     assert rows(gather_lines(spark, str(root))) == [("05_16_30.json.bz2", "broken"), ("05_16_30.json.bz2", first)]
 
 
-def test_large_compressed_shards_are_read_once_by_the_text_source(spark, tmp_path, monkeypatch):
-    small, large = (shard(*(as_line(post(n, "2024-03-05", "rain")) for n in ids)) for ids in ([0], range(1, 50)))
-    (tmp_path / "small.json.bz2").write_bytes(small)
-    (tmp_path / "large.json.bz2").write_bytes(large)
-    monkeypatch.setattr("tagtide.sources.shards._WHOLE_SHARD_BYTES", len(small))
-    assert rows(read_posts(spark, str(tmp_path)).select("id")) == [(n,) for n in range(50)]
+def test_a_damaged_shard_of_any_size_gives_no_rows_and_fails_no_job(spark, tmp_path):
+    folder, sound = tmp_path / "shards", shard(*(as_line(post(n, "2024-03-05", "rain")) for n in range(3)))
+    lost = shard(as_line(post(9, "2024-03-05", "lost")))
+    folder.mkdir()
+    for name, content in {"sound": sound, "trailer": lost[:-3], "middle": lost[:60], "large": lost + lost[:60]}.items():
+        (folder / f"{name}.json.bz2").write_bytes(content)
+    with (folder / "large.json.bz2").open("r+b") as file:
+        file.truncate(200 << 20)
+    assert rows(read_posts(spark, str(folder)).select("id")) == [(0,), (1,), (2,)]
+    job = LiveHistory(spark, str(tmp_path / "job"), HistoryTier(spark, str(tmp_path / "tier")))
+    assert rows(job.catch_up(stream_posts(spark, str(folder))).drop("hour_start")) == [("rain", 3)]
+
+
+@pytest.mark.parametrize("depth", [450, 550, 6_000])
+def test_the_depth_of_an_unused_field_does_not_matter(spark, depth):
+    def line(core, post_id="1", tail=""):
+        return f'{{"x": {'[{"]\\"": ' * depth}{core}{"}]" * depth}, "id": {post_id}, "lang": "2"{tail}}}'
+
+    lines = [line("null"), line("nul"), line("[1,]"), line("[}"), line("1", '"1"'), line("1", tail=","), line("1")[:-30]]
+    parsed = parse_lines(numbered(spark, lines)).select("line_no", "kind", "id")
+    assert rows(parsed) == [(1, "post", 1), *((line_no, "malformed", None) for line_no in range(2, 8))]
 
 
 def test_compaction_keeps_every_line_in_one_file_per_day(spark, tmp_path):
@@ -91,3 +118,9 @@ def test_schema_profile_reaches_every_depth(spark):
         ("b.c", "object", 1, 1),
         ("b.c.", "boolean", 1, 1),
     ]
+
+
+def test_schema_profile_keeps_a_line_too_deep_for_recursion(spark):
+    deep = '{"a": ' + "[" * 12_000 + '1, {"b": "c"}' + "]" * 12_000 + "}"
+    profile = schema_profile(numbered(spark, [deep, deep.replace("1,", "1"), deep.replace('"c"', '"c",'), f"{deep} 1"]))
+    assert rows(profile.groupBy("json_type").sum("n_lines")) == [("array", 12_000), ("number", 1), ("object", 1), ("string", 1)]
