@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyarrow import parquet
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.sources.files import TaskFolder
 from tagtide.storage.tiers import CountTier
-from tagtide.tasks import expand_rows, spread
+from tagtide.tasks import expand_rows
 
 
 def reconcile(history: DataFrame, week: DataFrame) -> DataFrame:
@@ -52,10 +51,8 @@ def capped_keywords(counts: DataFrame, min_ceiling: int = 20, min_hours: int = 3
 def storage_report(tier: CountTier) -> DataFrame:
     """One row on a tier: the ``codec`` that its files declare, its content as read back and its ``stored_bytes``."""
     counts = tier.counts()
-    files = counts.sparkSession.read.format("binaryFile").load(
-        tier.table.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    footers = expand_rows(spread(files.select("_metadata.file_path")), _read_footer, "codec STRING, size BIGINT")
+    folders = counts.sparkSession.createDataFrame([(path,) for path in tier.table.paths()], "folder STRING")
+    footers = expand_rows(folders, _read_footers, "codec STRING, size BIGINT")
     keywords = counts.groupBy("keyword").agg(F.count("*").alias("hours"), F.sum("mentions").alias("mentions"))
     # Files without rows declare no codec.
     declared = F.nullif(F.array_join(F.sort_array(F.collect_set("codec")), ","), F.lit(""))
@@ -68,9 +65,9 @@ def storage_report(tier: CountTier) -> DataFrame:
     )
 
 
-def _read_footer(file_uri: str) -> Iterator[tuple]:
-    folder, _, name = unquote(file_uri).rpartition("/")
-    with TaskFolder(folder).open(name) as file:
-        footer = parquet.read_metadata(file)
-        codec = footer.row_group(0).column(0).compression.lower() if footer.num_row_groups else None
-        yield codec, file.size()
+def _read_footers(uri: str) -> Iterator[tuple]:
+    folder = TaskFolder(uri)
+    for name, size in folder.files():
+        with folder.open(name) as file:
+            footer = parquet.read_metadata(file)
+        yield footer.row_group(0).column(0).compression.lower() if footer.num_row_groups else None, size

@@ -60,6 +60,6 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of searches from the stored history, each for its own horizon and moment."""
-    history = materialize(stored_history(spark, data_dir), "history")
+    history = materialize(stored_history(spark, data_dir).sortWithinPartitions("hour_start"), "history")
     job = LiveSearchAnswers(spark, new_folder(spark, "live-answers"), history)
     return job.catch_up(stream_table(spark, data_dir, "search_requests"))

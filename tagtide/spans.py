@@ -42,6 +42,14 @@ class Span:
         hours = HORIZON_HOURS[horizon]
         return cls(as_of - timedelta(hours=hours) if hours else None, as_of)
 
+    @classmethod
+    def parse(cls, text: str) -> Span:
+        """The span that ``str`` has spelled."""
+        return cls(*(datetime.fromisoformat(side) if side else None for side in text.split("/")))
+
+    def __str__(self) -> str:
+        return "/".join(side.isoformat() if side else "" for side in (self.start, self.end))
+
     @property
     def first_day(self) -> date:
         """The first date that the span touches."""

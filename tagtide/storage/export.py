@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from datetime import datetime
 from typing import Protocol, TypedDict
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.labels import day_key, day_label, time_of_day
 from tagtide.functions.series import object_payload
-from tagtide.operators.counts import keyword_series, with_horizons
+from tagtide.operators.counts import keyword_series, stacked, with_horizons
 from tagtide.operators.ordering import last_per_key
 from tagtide.sources.files import TaskFolder
 from tagtide.storage.folder import Folder
@@ -47,17 +47,12 @@ class StoreClient(Protocol):
 
 def serving_records(counts: DataFrame, as_of: datetime) -> DataFrame:
     """The records that the stores' readers expect: one per keyword, and in ``week`` per keyword and day."""
-    store = F.col("horizon")
-    by_day = store == "week"
-    key = F.when(by_day, day_key("keyword", day_label("hour_start"))).otherwise(F.col("keyword"))
-    series = keyword_series(with_horizons(counts, as_of).withColumn("record_key", key), ["horizon", "record_key"])
-    lifetimes = F.create_map(*(F.lit(value) for item in TTL_SECONDS.items() for value in item))
-    return series.select(
-        store.alias("store"),
-        "record_key",
-        F.when(by_day, object_payload("series", time_of_day)).otherwise(object_payload("series")).alias("payload"),
-        F.try_element_at(lifetimes, store).cast("long").alias("ttl_seconds"),
-    )
+    return _records(with_horizons(counts, as_of))
+
+
+def store_records(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Such records, from the hourly counts that are meant for the store of each horizon."""
+    return _records(stacked("horizon", counts))
 
 
 def export_records(records: DataFrame, connect: Callable[[], StoreClient], records_per_put: int = 5_000) -> int:
@@ -76,14 +71,15 @@ def export_records(records: DataFrame, connect: Callable[[], StoreClient], recor
 class FileStoreClient:
     """The client of a :class:`FileStore`. Each put adds one file of JSON lines."""
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, sender: str = ""):
         self._folder = TaskFolder(uri)
+        self._sender = sender
 
     def put_many(self, records: Sequence[Record]) -> None:
-        """Store the records with the time of this put."""
-        put_at = time.time_ns()
+        """Store the records with the time and sender of this put."""
+        stamp = {"put_at": time.time_ns(), "sender": self._sender}
         with self._folder.create(f"{uuid.uuid4().hex}.json") as file:
-            file.write("".join(json.dumps({**record, "put_at": put_at}) + "\n" for record in records).encode())
+            file.write("".join(json.dumps({**record, **stamp}) + "\n" for record in records).encode())
 
     def close(self) -> None:
         """Nothing stays open between puts."""
@@ -96,13 +92,28 @@ class FileStore:
         self._spark = spark
         self._folder = Folder(spark, root).create()
 
-    def connector(self) -> Callable[[], StoreClient]:
+    def connector(self, sender: str = "") -> Callable[[], StoreClient]:
         """What :func:`export_records` needs to write here."""
         uri = self._folder.uri
-        return lambda: FileStoreClient(uri)
+        return lambda: FileStoreClient(uri, sender)
 
-    def records(self) -> DataFrame:
-        """The record that each key holds."""
-        schema = "store STRING, record_key STRING, payload STRING, ttl_seconds BIGINT, put_at BIGINT"
+    def records(self, sender: str | None = None) -> DataFrame:
+        """The record that each key holds, or only those that came from one ``sender``."""
+        schema = "store STRING, record_key STRING, payload STRING, ttl_seconds BIGINT, put_at BIGINT, sender STRING"
         puts = self._spark.read.schema(schema).json(self._folder.uri)
-        return last_per_key(puts, ["store", "record_key"], ["put_at"]).select(*RECORD_COLUMNS)
+        held = last_per_key(puts, ["store", "record_key"], ["put_at"])
+        return (held if sender is None else held.where(F.col("sender") == sender)).select(*RECORD_COLUMNS)
+
+
+def _records(counts: DataFrame) -> DataFrame:
+    store = F.col("horizon")
+    by_day = store == "week"
+    key = F.when(by_day, day_key("keyword", day_label("hour_start"))).otherwise(F.col("keyword"))
+    series = keyword_series(counts.withColumn("record_key", key), ["horizon", "record_key"])
+    lifetimes = F.create_map(*(F.lit(value) for item in TTL_SECONDS.items() for value in item))
+    return series.select(
+        store.alias("store"),
+        "record_key",
+        F.when(by_day, object_payload("series", time_of_day)).otherwise(object_payload("series")).alias("payload"),
+        F.try_element_at(lifetimes, store).cast("long").alias("ttl_seconds"),
+    )

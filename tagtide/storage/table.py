@@ -1,28 +1,31 @@
-"""Parquet tables that grow load by load and can be written again safely after any stop.
+"""Parquet tables that grow load by load and can be changed safely, whenever a job is stopped.
 
-A table is a folder ``live/load_id=<id>/...`` per load. A load counts once its marker file exists, so a
-half-written one is never read, and writing a load again replaces it. Tables assume one writer at a time.
+Every write goes to a new folder, and no data file is ever changed. A small catalogue says which folders make up each
+load; a change takes effect, as a whole, when the catalogue is written. Two catalogue files take turns, so a torn one
+leaves the state before it readable. Tables assume one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.storage.folder import Folder
-from tagtide.storage.outputs import arranged, replacing_writer
+from tagtide.storage.outputs import arranged
 
 _log = logging.getLogger(__name__)
 
-_LIVE = "live"
-_SERVING = "_SERVING"
-_COMMITTED = "_COMMITTED"
-_COMMITTED_UNTIL = "_COMMITTED_UNTIL_"
+_CATALOGUES = ("_catalogue-0.json", "_catalogue-1.json")
 _LOAD_ID = re.compile(r"[A-Za-z0-9._-]+")
+_WHOLE = "all"
 
 
 def as_load(rows: DataFrame, load_id: str) -> DataFrame:
@@ -30,113 +33,125 @@ def as_load(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn("load_id", F.lit(_checked(load_id)))
 
 
+@dataclass
+class Catalogue:
+    """For each of the ``loads``, the folder of each of its parts; and ``notes`` that the table's owner keeps."""
+
+    version: int = 0
+    loads: dict[str, dict[str, str]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+    def withdraw(self, load_ids: Collection[str]) -> None:
+        """Take loads out, if they are there."""
+        for load_id in load_ids:
+            self.loads.pop(load_id, None)
+
+    def keep_days(self, first: date, last: date = date.max) -> None:
+        """Take out the parts of other days, in a table whose parts are days."""
+        for load_id, parts in self.loads.items():
+            self.loads[load_id] = {day: folder for day, folder in parts.items() if str(first) <= day <= str(last)}
+
+    def folders(self) -> set[str]:
+        """All folders that are in use."""
+        return {folder for parts in self.loads.values() for folder in parts.values()}
+
+
 class LoadTable:
-    """Rows of ``schema`` plus the ``load_id`` that brought them."""
+    """Rows of ``schema`` plus the ``load_id`` that brought them. A load has a part for each value of ``part_by``."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         schema: str,
-        partition_by: Sequence[str] = (),
+        part_by: Column | None = None,
         sort_by: Sequence[str] = (),
         codec: str = "snappy",
     ):
+        self.root = Folder(spark, root)
         self._spark = spark
-        self._root = Folder(spark, root)
         self._empty = spark.createDataFrame([], f"{schema}, load_id STRING").limit(0)
-        self._partition_by = list(partition_by)
+        self._part_by = part_by
         self._sort_by = list(sort_by)
         self._codec = codec
 
-    @property
-    def path(self) -> str:
-        """The folder that holds the table's loads at present."""
-        return f"{self._root.uri}/{self._serving()}"
+    def catalogue(self) -> Catalogue:
+        """The table's present state."""
+        states = [Catalogue()]
+        for name in _CATALOGUES:
+            with suppress(json.JSONDecodeError):
+                states.append(Catalogue(**json.loads(self.root.read_text(name) or "")))
+        return max(states, key=lambda state: state.version)
 
     def loads(self) -> list[str]:
-        """The ids of the loads that count, sorted."""
-        markers = self._root.matching(f"{self._serving()}/load_id=*/{_COMMITTED}*")
-        successors = {_load_id(marker): marker.partition(f"/{_COMMITTED_UNTIL}")[2] for marker in markers}
-        return sorted(load_id for load_id, successor in successors.items() if successor not in successors)
-
-    def read(self, loads: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
-        """The rows of the given loads, by default of all that count, leaving out those in ``without``."""
-        path = self.path
-        chosen = sorted(set(self.loads() if loads is None else loads) - set(without))
-        if not chosen:
-            return self._empty
-        reader = self._spark.read.schema(self._empty.schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/load_id={load_id}" for load_id in chosen))
-
-    def put(self, load_id: str, rows: DataFrame, until: str | None = None) -> None:
-        """Add one load, or replace the load of that id. No other load is touched.
-
-        With ``until`` the load is provisional: it stops counting as soon as the load of that id is complete.
-        """
-        marker = _COMMITTED_UNTIL + _checked(until) if until else _COMMITTED
-        load = f"{self._serving()}/load_id={_checked(load_id)}"
-        columns = [name for name in self._empty.columns if name != "load_id"]
-        self._writer(rows.select(*columns), self._partition_by).parquet(f"{self._root.uri}/{load}")
-        self._root.write_text(f"{load}/{marker}")
-        _log.info("stored load %s in %s", load_id, self._root.uri)
-
-    def put_all(self, load_ids: Collection[str], rows: DataFrame) -> None:
-        """Add or replace several loads, told apart by ``load_id``.
-
-        All new loads are written in one pass. Each replaced one takes another, so ``rows`` should be a stored table.
-        """
-        serving = self._serving()
-        begun = set(self._begun_loads(serving)) & set(load_ids)
-        new = sorted(_checked(load_id) for load_id in set(load_ids) - begun)
-        for load_id in sorted(begun):
-            self.put(load_id, rows.where(F.col("load_id") == load_id))
-        if new:
-            writer = self._writer_by_load(rows.where(F.col("load_id").isin(new)))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self._root.uri}/{serving}")
-            self._commit(serving, new)
-            _log.info("stored %d new loads in %s", len(new), self._root.uri)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the table itself, its whole content.
-
-        This is how expired rows give their space back. The new content is first written to a standby folder,
-        which serves readers while the live folder is overwritten, so one complete copy exists at every moment.
-        """
-        if self._serving() == _LIVE and self.loads():
-            with self._root.temporary_child("standby") as standby:
-                self._publish(rows, standby)
-                self._publish(self.read(), _LIVE)
+        """The ids of the loads, sorted."""
+        return sorted(self.catalogue().loads)
+
+    def paths(
+        self, loads: Collection[str] | None = None, without: Collection[str] = (), parts: Callable[[str], bool] = bool
+    ) -> list[str]:
+        """The folders of the given loads, by default of all but those in ``without``, whose part passes ``parts``."""
+        stored = self.catalogue().loads
+        chosen = stored.keys() - set(without) if loads is None else stored.keys() & set(loads) - set(without)
+        return sorted(f"{self.root.uri}/{path}" for load in chosen for part, path in stored[load].items() if parts(part))
+
+    def read(
+        self, loads: Collection[str] | None = None, without: Collection[str] = (), parts: Callable[[str], bool] = bool
+    ) -> DataFrame:
+        """The rows in those :meth:`paths`. No other folder is listed or opened."""
+        paths = self.paths(loads, without, parts)
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    @contextmanager
+    def change(self) -> Iterator[Catalogue]:
+        """Commit whatever a block does to the catalogue, all at once, and release the folders that fall out of use."""
+        state = self.catalogue()
+        before = state.folders()
+        try:
+            yield state
+            state.version += 1
+            self.root.write_text(_CATALOGUES[state.version % 2], json.dumps(asdict(state)))
+        finally:
+            # After a failure only the stored catalogue can tell whether the commit took place.
+            for folder in (before | state.folders()) - self.catalogue().folders():
+                self.root.release(folder)
+        _log.info("%s is at version %d, with %d loads", self.root.uri, state.version, len(state.loads))
+
+    def write(self, load_ids: Collection[str], rows: DataFrame) -> dict[str, dict[str, str]]:
+        """Write the rows of some loads in one pass and return their catalogue entries. Nobody reads them yet."""
+        entries = {_checked(load_id): {} for load_id in load_ids}
+        folder = self.root.new_child("data")
+        part = F.lit(_WHOLE) if self._part_by is None else self._part_by
+        placed = rows.where(F.col("load_id").isin(list(entries))).select(
+            *self._empty.columns, F.col("load_id").alias("load"), part.alias("part")
+        )
+        if self._part_by is None:
+            placed = placed.sortWithinPartitions("load", "part", *self._sort_by)
         else:
-            self._publish(rows, _LIVE)
-        _log.info("rewrote %s", self._root.uri)
-
-    def _publish(self, rows: DataFrame, folder: str) -> None:
-        self._writer_by_load(rows).parquet(f"{self._root.uri}/{folder}")
-        self._commit(folder, self._begun_loads(folder))
-        self._root.write_text(_SERVING, folder)
+            placed = arranged(placed, ["load", "part"], self._sort_by)
+        placed.write.parquet(f"{self.root.uri}/{folder}", partitionBy=["load", "part"], compression=self._codec)
+        for path in self.root.matching(f"{folder}/load=*/part=*"):
+            load_id, part_name = (level.partition("=")[2] for level in path.split("/")[1:])
+            entries[load_id][part_name] = path
+        return entries
 
-    def _serving(self) -> str:
-        # The pointer only changes while the live folder is complete, so an emptied pointer may mean "live".
-        return self._root.read_text(_SERVING) or _LIVE
-
-    def _commit(self, folder: str, load_ids: Collection[str]) -> None:
-        for load_id in load_ids:
-            self._root.write_text(f"{folder}/load_id={load_id}/{_COMMITTED}")
+    def put(self, load_id: str, rows: DataFrame) -> None:
+        """Add one load, or replace the load of that id. No other load is touched."""
+        self.put_all([load_id], as_load(rows, load_id))
 
-    def _begun_loads(self, folder: str) -> list[str]:
-        return [_load_id(name) for name in self._root.matching(f"{folder}/load_id=*")]
-
-    def _writer_by_load(self, rows: DataFrame) -> DataFrameWriter:
-        return self._writer(rows.select(*self._empty.columns), ["load_id", *self._partition_by])
-
-    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        writer = replacing_writer(arranged(rows, partition_by, self._sort_by), partition_by)
-        return writer.option("compression", self._codec)
+    def put_all(self, load_ids: Collection[str], rows: DataFrame) -> None:
+        """Add or replace several loads, told apart by ``load_id``."""
+        with self.change() as state:
+            state.loads.update(self.write(load_ids, rows))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which are derived from the table's own loads, its whole content."""
+        self.put_all(self.loads(), rows)
 
-def _load_id(name: str) -> str:
-    return name.split("/")[1].removeprefix("load_id=")
+    def obsolete(self) -> list[str]:
+        """The folders that earlier runs wrote and that nothing refers to any more. They may be deleted between jobs."""
+        unused = set(self.root.matching("data-*/load=*/part=*")) - self.catalogue().folders()
+        return [f"{self.root.uri}/{path}" for path in sorted([*unused, *self.root.matching("data-*/_temporary")])]
 
 
 def _checked(load_id: str) -> str:

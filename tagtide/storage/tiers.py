@@ -1,12 +1,14 @@
 """The three tiers that serve trends: all history, the last week and the last day.
 
-History and week hold flat hourly counts per load and sum them when read, so an upsert never rewrites a
-keyword's past and no stored row grows with it. The day tier holds one JSON series per keyword.
+History and week hold flat hourly counts per load and sum them when read. The day tier holds each load's JSON series
+and serves a keyword's last. So a load writes only its own rows, and expiry takes out whole folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -19,14 +21,17 @@ from tagtide.operators import cache
 from tagtide.operators.counts import sum_counts
 from tagtide.operators.ordering import last_per_key
 from tagtide.spans import ALL_TIME, Span
-from tagtide.storage.folder import Folder
-from tagtide.storage.table import LoadTable
+from tagtide.storage.table import Catalogue, LoadTable, as_load
+
+COMPACTED = "compacted"
+
+_log = logging.getLogger(__name__)
 
 _PERIOD_STARTS = {"day": {}, "month": {"day": 1}, "year": {"month": 1, "day": 1}}
 
 
 class CountTier:
-    """Hourly counts with a folder per load and calendar ``period`` of ``grain``, sorted by day and keyword."""
+    """Hourly counts with a folder per load and calendar period of ``grain``, sorted by day and keyword."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month", codec: str = "snappy"):
         if grain not in _PERIOD_STARTS:
@@ -36,27 +41,27 @@ class CountTier:
         self.table = LoadTable(
             spark,
             root,
-            f"{schemas.HOURLY_COUNTS}, day DATE, period DATE",
-            partition_by=["period"],
+            f"{schemas.HOURLY_COUNTS}, day DATE",
+            part_by=F.col("day") if grain == "day" else F.trunc("day", grain),
             sort_by=["day", "keyword", "hour_start"],
             codec=codec,
         )
 
     def add(self, load_id: str, counts: DataFrame) -> None:
         """Add one load's counts to the tier. Adding the same load again replaces it."""
-        self.table.put(load_id, self.laid_out(counts))
+        self.add_all([load_id], as_load(counts, load_id))
 
     def add_all(self, load_ids: Collection[str], counts: DataFrame) -> None:
         """Add several loads at once; ``counts`` has a ``load_id`` column."""
-        self.table.put_all(load_ids, self.laid_out(counts))
+        self.table.put_all(load_ids, _with_day(counts))
 
-    def rows(self, span: Span = ALL_TIME, without: Collection[str] = ()) -> DataFrame:
+    def rows(self, span: Span = ALL_TIME) -> DataFrame:
         """Each load's own counts within ``span``. Only the periods that the span touches are read."""
-        rows = self.table.read(without=without)
+        rows = self._read(parts=lambda period: str(self._period(span.first_day)) <= period <= str(span.last_day))
         if span.start:
-            rows = rows.where(f"period >= DATE '{self._period(span.first_day)}' AND day >= DATE '{span.first_day}'")
+            rows = rows.where(f"day >= DATE '{span.first_day}'")
         if span.end:
-            rows = rows.where(f"period <= DATE '{span.last_day}' AND day <= DATE '{span.last_day}'")
+            rows = rows.where(f"day <= DATE '{span.last_day}'")
         return rows.where(span.contains("hour_start"))
 
     def counts(self, span: Span = ALL_TIME) -> DataFrame:
@@ -69,13 +74,25 @@ class CountTier:
 
     def on_days(self, days: Collection[date], without: Collection[str] = ()) -> DataFrame:
         """Each load's own counts on the given days, which may lie far apart."""
-        wanted = is_one_of("period", map(self._period, days)) & is_one_of("day", days)
-        return self.table.read(without=without).where(wanted)
-
-    def laid_out(self, counts: DataFrame) -> DataFrame:
-        """``counts`` with the columns by which the tier arranges them."""
-        day = day_of("hour_start")
-        return counts.withColumns({"day": day, "period": day if self.grain == "day" else F.trunc(day, self.grain)})
+        periods = {str(self._period(day)) for day in days}
+        return self._read(without=without, parts=periods.__contains__).where(is_one_of("day", days))
+
+    def fold(self, load_ids: Collection[str], into: str) -> None:
+        """Sum loads into the load ``into``. Of that one, only the periods that they touch are written again."""
+        with self.table.change() as state:
+            self._fold(state, load_ids, into)
+
+    def _fold(self, state: Catalogue, load_ids: Collection[str], into: str, also: Collection[str] = ()) -> None:
+        periods = {*also, *(period for load_id in load_ids for period in state.loads[load_id])}
+        summed = sum_counts(self._read([*load_ids, into], parts=periods.__contains__))
+        untouched = {period: path for period, path in state.loads.get(into, {}).items() if period not in periods}
+        state.withdraw(load_ids)
+        state.loads[into] = untouched | self.table.write([into], _with_day(as_load(summed, into)))[into]
+
+    def _read(
+        self, loads: Collection[str] | None = None, without: Collection[str] = (), parts: Callable[[str], bool] = bool
+    ) -> DataFrame:
+        return self.table.read(loads, without, parts)
 
     def _period(self, day: date) -> date:
         return day.replace(**_PERIOD_STARTS[self.grain])
@@ -89,14 +106,68 @@ class HistoryTier(CountTier):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "month", self.CODEC)
 
+    def add_all(self, load_ids: Collection[str], counts: DataFrame) -> None:
+        """Add or replace several loads. Those that were compacted are counted already, and are left out."""
+        if skipped := self.compacted_loads() & set(load_ids):
+            _log.warning("not loading %s again, since it is compacted", ", ".join(sorted(skipped)))
+        if fresh := set(load_ids) - skipped:
+            super().add_all(fresh, counts)
+
+    def correct(self, load_id: str, counts: DataFrame | None) -> None:
+        """Replace a load by other counts, or withdraw it if there are none. Spans that were restated stay as they are."""
+        if load_id in self.compacted_loads():
+            raise ValueError(f"load {load_id} is compacted, so its days can only be corrected by a backfill")
+        if counts is not None:
+            self.add(load_id, counts)
+            return
+        with self.table.change() as state:
+            state.withdraw([load_id])
+
     def restate(self, load_id: str, span: Span, counts: DataFrame) -> None:
-        """Make ``counts`` the tier's whole content within ``span``.
+        """Make ``counts`` the tier's whole content within ``span``, without rewriting a stored file.
 
-        The difference from what the other loads hold there is added as one more load. It takes effect at
-        once or not at all, and no stored file is rewritten.
+        The span is masked in all loads so far, and stays so if one of them is replaced. Later loads add to it.
         """
-        stored = self.rows(span, without=[load_id]).selectExpr("keyword", "hour_start", "-mentions AS mentions")
-        self.add(load_id, sum_counts(counts.where(span.contains("hour_start")).unionByName(stored)))
+        with self.table.change() as state:
+            masks = state.notes.setdefault("masks", {})
+            for earlier in state.loads.keys() | masks.keys():
+                masks[earlier] = sorted({*masks.get(earlier, ()), str(span)})
+            masks.pop(load_id, None)
+            restated = as_load(counts.where(span.contains("hour_start")), load_id)
+            state.loads.update(self.table.write([load_id], _with_day(restated)))
+
+    def compact(self, load_ids: Collection[str]) -> None:
+        """Fold loads into one stored count per keyword and hour. Running one of them again then changes nothing."""
+        with self.table.change() as state:
+            if chosen := state.loads.keys() & set(load_ids) - {COMPACTED}:
+                self._fold(state, chosen, COMPACTED)
+                state.notes["compacted"] = sorted(chosen.union(state.notes.get("compacted", ())))
+
+    def compacted_loads(self) -> set[str]:
+        """The ids of the loads that :meth:`compact` has folded."""
+        return set(self.table.catalogue().notes.get("compacted", ()))
+
+    def _fold(self, state: Catalogue, load_ids: Collection[str], into: str, also: Collection[str] = ()) -> None:
+        # The target's masks must not hide what is folded in now, so the periods under them are rewritten too.
+        masks = state.notes.get("masks", {})
+        spans = [Span.parse(text) for text in masks.get(into, ())]
+        masked = [
+            period
+            for period in state.loads.get(into, ())
+            if any(str(self._period(span.first_day)) <= period <= str(span.last_day) for span in spans)
+        ]
+        super()._fold(state, load_ids, into, [*also, *masked])
+        for load_id in (*load_ids, into):
+            masks.pop(load_id, None)
+
+    def _read(self, *selection, **options) -> DataFrame:
+        rows, masked_loads = super()._read(*selection, **options), defaultdict(list)
+        for load_id, spans in self.table.catalogue().notes.get("masks", {}).items():
+            for span in spans:
+                masked_loads[span].append(load_id)
+        for span, load_ids in masked_loads.items():
+            rows = rows.where(~(F.col("load_id").isin(load_ids) & Span.parse(span).contains("hour_start")))
+        return rows
 
 
 class WeekTier(CountTier):
@@ -106,57 +177,81 @@ class WeekTier(CountTier):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "day", self.CODEC)
-        self._clock = Folder(spark, f"{root}/clock")
 
-    def advance(self, as_of: datetime) -> Span:
-        """Move the tier's week on so that it ends at ``as_of``, and return it. It never moves back."""
-        # The clock is a folder of empty files named by time, since creating a file cannot be half done.
-        self._clock.write_text(as_of.isoformat(timespec="hours"))
-        return Span.of_horizon("week", datetime.fromisoformat(max(self._clock.matching("[0-9]*"))))
+    def window(self) -> Span:
+        """The hours that the tier keeps."""
+        return Span.parse(self.table.catalogue().notes.get("window", str(ALL_TIME)))
 
-    def upsert(self, load_ids: Collection[str], counts: DataFrame, as_of: datetime) -> None:
+    def upsert(self, load_ids: Collection[str], counts: DataFrame, as_of: datetime, reset: bool = False) -> None:
         """Add or replace loads, told apart by ``load_id``, and keep only the week before ``as_of``.
 
-        If the tier has already seen a later ``as_of``, that week is kept, so repeating an old load loses nothing.
+        If the tier has already seen a later ``as_of``, that week is kept, so repeating a recent load loses nothing.
+        A load whose whole week is older than that is refused. With ``reset`` the tier starts afresh instead.
         """
-        week = self.advance(as_of)
-        loaded = self.laid_out(counts.where(week.contains("hour_start")))
-        self.table.rewrite(self.rows(week, without=load_ids).unionByName(loaded))
+        week, kept = Span.of_horizon("week", as_of), ALL_TIME if reset else self.window()
+        if kept.start and kept.start >= as_of:
+            raise ValueError(f"the week tier has moved on to {kept.start}, past {as_of}; if by mistake, rebuild it")
+        week = kept if kept.start and kept.start > week.start else week
+        with self.table.change() as state:
+            written = self.table.write(load_ids, _with_day(counts.where(week.contains("hour_start"))))
+            state.loads = written if reset else state.loads | written
+            _narrow(state, week)
 
     def expire(self, keep: Span) -> None:
-        """Take the hours outside ``keep`` out of storage, if there are any."""
-        outside = [Span(end=keep.start)] if keep.start else []
-        outside += [Span(start=keep.end)] if keep.end else []
-        if any(not self.rows(span).isEmpty() for span in outside):
-            self.table.rewrite(self.rows(keep))
+        """Take the days outside ``keep`` out of the tier, and hide the other hours of the days at its ends."""
+        with self.table.change() as state:
+            _narrow(state, keep)
+
+    def _read(self, *selection, **options) -> DataFrame:
+        return super()._read(*selection, **options).where(self.window().contains("hour_start"))
 
 
 class DayTier:
     """The cache: each keyword's last written series, until one day after that write."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = LoadTable(spark, root, schemas.CACHE_WRITE, sort_by=["keyword"], codec="uncompressed")
+        self.table = LoadTable(spark, root, schemas.CACHE_WRITE, day_of("written_at"), ["keyword"], "uncompressed")
+
+    def clock(self) -> datetime | None:
+        """The time of the last expiry."""
+        text = self.table.catalogue().notes.get("clock")
+        return text and datetime.fromisoformat(text)
 
-    def write(self, writes: DataFrame, now: datetime | None = None, replacing: Collection[str] = ()) -> None:
-        """Apply cache writes, which carry a ``load_id``, and with ``now`` also drop what has expired by then.
+    def write(self, load_ids: Collection[str], writes: DataFrame, now: datetime | None = None) -> None:
+        """Add or replace loads of cache writes, told apart by ``load_id``, and expire the tier if ``now`` is given.
 
-        An older write never displaces a newer one. The loads in ``replacing`` are withdrawn first.
+        An older write never displaces a newer one. Expired writes are no longer served, and leave with their day.
         """
-        rows = writes.unionByName(self.table.read(without=replacing))
-        alive = cache.unexpired(rows, now) if now else rows
-        self.table.rewrite(last_per_key(alive, ["keyword"], [*cache.WRITE_ORDER, "load_id"]))
+        alive = cache.unexpired(writes, now) if now else writes
+        with self.table.change() as state:
+            state.loads.update(self.table.write(load_ids, alive))
+            if now:
+                _set_clock(state, now)
 
     def expire(self, now: datetime) -> None:
-        """Take the keywords whose last write has expired by ``now`` out of storage."""
-        self.table.rewrite(cache.unexpired(self.table.read(), now))
+        """Write the tier again without anything that has expired by ``now``."""
+        with self.table.change() as state:
+            state.loads = self.table.write(state.loads, cache.unexpired(self.table.read(), now))
+            _set_clock(state, now)
+
+    def fold(self, load_ids: Collection[str], into: str) -> None:
+        """Merge loads into the load ``into``, leaving out the writes that others among them replace."""
+        with self.table.change() as state:
+            state.withdraw(load_ids)
+            state.loads.update(self.table.write([into], as_load(self._last_writes([*load_ids, into]), into)))
 
     def entries(self) -> DataFrame:
-        """The stored writes, one per keyword, with ``expires_at``."""
-        return self.table.read().drop("load_id").withColumn("expires_at", cache.expires_at())
+        """The write that the tier holds for each keyword, with ``expires_at``."""
+        return self._last_writes().withColumn("expires_at", cache.expires_at())
 
     def counts(self, now: datetime) -> DataFrame:
         """The hourly counts that the cache serves at ``now``."""
-        return cache.cached_counts(cache.unexpired(self.table.read(), now))
+        return cache.cached_counts(cache.unexpired(self._last_writes(), now))
+
+    def _last_writes(self, loads: Collection[str] | None = None) -> DataFrame:
+        writes, now = self.table.read(loads), self.clock()
+        alive = cache.unexpired(writes, now) if now else writes
+        return last_per_key(alive, ["keyword"], [*cache.WRITE_ORDER, "load_id"]).drop("load_id")
 
 
 @dataclass(frozen=True)
@@ -174,9 +269,32 @@ class Tiers:
             HistoryTier(spark, f"{root}/history"), WeekTier(spark, f"{root}/week"), DayTier(spark, f"{root}/day")
         )
 
-    def counts(self, horizon: str, as_of: datetime) -> DataFrame:
-        """The hourly counts of a horizon, from the smallest tier that covers it."""
-        span = Span.of_horizon(horizon, as_of)
+    def held(self, horizon: str, as_of: datetime) -> DataFrame:
+        """All hourly counts that the tier of a horizon holds at ``as_of``."""
         if horizon == "day":
-            return self.day.counts(as_of).where(span.contains("hour_start"))
-        return (self.week if horizon == "week" else self.history).counts(span)
+            return self.day.counts(as_of)
+        return self.week.counts(Span.of_horizon("week", as_of)) if horizon == "week" else self.history.counts()
+
+    def counts(self, horizon: str, as_of: datetime) -> DataFrame:
+        """The hourly counts within a horizon, from the smallest tier that covers it."""
+        return self.held(horizon, as_of).where(Span.of_horizon(horizon, as_of).contains("hour_start"))
+
+    def obsolete(self) -> list[str]:
+        """The folders of all tiers that are no longer in use."""
+        return [path for tier in (self.history, self.week, self.day) for path in tier.table.obsolete()]
+
+
+def _with_day(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("day", day_of("hour_start"))
+
+
+def _narrow(state: Catalogue, window: Span) -> None:
+    state.notes["window"] = str(window)
+    state.keep_days(window.first_day, window.last_day)
+    state.withdraw([load_id for load_id, parts in state.loads.items() if not parts])
+
+
+def _set_clock(state: Catalogue, now: datetime) -> None:
+    state.notes["clock"] = now.isoformat()
+    state.keep_days((now - cache.LIFETIME).date())
+    state.withdraw([load_id for load_id, parts in state.loads.items() if not parts])

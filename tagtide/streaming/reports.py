@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.analytics.rhythms import sum_of_prior_hours
-from tagtide.functions.times import day_of, hour_number, is_one_of, period_number
+from tagtide.functions.times import day_of, hour_number, is_one_of, moment, period_number
 from tagtide.operators.counts import sum_counts, total_mentions
 from tagtide.operators.ordering import top_per_group
 from tagtide.operators.posts import LANGUAGE
-from tagtide.operators.searches import answer_from_history, lookup
+from tagtide.operators.searches import answer_from_history, lookup, needed_counts
 from tagtide.operators.trends import STANDARD, TrendRule, trends
 from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import CountTier
 from tagtide.streaming.job import LiveJob, MentionJob
-from tagtide.streaming.tables import AppendedLoads, KeyedTable, LiveCounts
+from tagtide.streaming.tables import BatchLoads, KeyedTable, LiveCounts
+
+TREND_BUCKETS = 32
 
 
 class LiveTrends(MentionJob):
     """Keeps every keyword's all-history trend.
 
     A keyword's row holds its ``ends``: the points up to its baseline, and its last. Hours are only ever added,
-    so a point between those can never become one of them, and the keyword's history is not read again.
+    so a point between those can never become one of them, and the keyword's history is not read again. The rows
+    lie in buckets by keyword, and a micro-batch opens only the buckets of its own keywords.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: TrendRule = STANDARD, language: str = LANGUAGE):
@@ -33,7 +36,8 @@ class LiveTrends(MentionJob):
         self._rule = rule
         self._counts = LiveCounts(CountTier(spark, f"{root}/counts"))
         schema = f"keyword STRING, {schemas.TREND}, ends ARRAY<STRUCT<hour_start: TIMESTAMP_NTZ, mentions: BIGINT>>"
-        self._trends = KeyedTable(spark, f"{root}/trends", schema, ["keyword"])
+        self._bucket = F.pmod(F.xxhash64("keyword"), F.lit(TREND_BUCKETS))
+        self._trends = KeyedTable(spark, f"{root}/trends", schema, ["keyword"], self._bucket)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Revise the trends of the keywords in the micro-batch."""
@@ -41,8 +45,8 @@ class LiveTrends(MentionJob):
         earlier = self._counts.tier.on_days(_days_of(added), without=[self._counts.loads.load_id(batch_id)])
         known_hours = earlier.selectExpr("keyword", "hour_start", "0L AS hours").distinct()
         new = added.join(known_hours, ["keyword", "hour_start"], "left").fillna({"hours": 1})
-        keywords = added.select("keyword").distinct()
-        self._trends.revise(batch_id, lambda rows: lookup(rows, keywords), lambda old: self._revised(old, new))
+        keywords, buckets = added.select("keyword").distinct(), added.agg(F.collect_set(self._bucket)).first()[0]
+        self._trends.revise(batch_id, lambda rows: lookup(rows, keywords), lambda old: self._revised(old, new), buckets)
 
     def result(self) -> DataFrame:
         """One trend per keyword."""
@@ -137,7 +141,7 @@ class LiveEpisodes(MentionJob):
         super().__init__(spark, root, language)
         self._quiet = quiet
         schema = "keyword STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, mentions BIGINT"
-        self._episodes = KeyedTable(spark, f"{root}/episodes", schema, ["keyword", "first_at"])
+        self._episodes = KeyedTable(spark, f"{root}/episodes", schema, ["keyword", "first_at"], sort_by=["last_at"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Extend, start and join episodes; one that is swallowed by an earlier one is removed."""
@@ -149,9 +153,15 @@ class LiveEpisodes(MentionJob):
         reach = pieces.groupBy(F.col("keyword").alias("touched")).agg(F.min("first_at").alias("earliest"))
         recent = F.col("removed") | (F.col("last_at") + F.lit(self._quiet) >= F.col("earliest"))
         try:
+            earliest = pieces.selectExpr("CAST(min(first_at) AS STRING)").first()[0]
+            if earliest is None:
+                return
+            # As a literal, the bound reaches the files, whose statistics rule out the episodes that are long over.
+            bound = moment(max(datetime.fromisoformat(earliest), datetime.min + self._quiet) - self._quiet)
+            open_ = F.col("removed") | (F.col("last_at") >= bound)
             self._episodes.revise(
                 batch_id,
-                lambda rows: rows.join(reach, F.expr("keyword = touched") & recent, "left_semi"),
+                lambda rows: rows.where(open_).join(reach, F.expr("keyword = touched") & recent, "left_semi"),
                 lambda old: self._joined(old.unionByName(pieces)),
             )
         finally:
@@ -179,7 +189,8 @@ class LiveSearchAnswers(LiveJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the micro-batch's answers."""
-        AppendedLoads(self._answers).put(batch_id, answer_from_history(batch, self._counts, self._rule))
+        answers = answer_from_history(batch, needed_counts(batch, self._counts), self._rule)
+        self._answers.put(BatchLoads(self._answers).begin(batch_id), answers)
 
     def result(self) -> DataFrame:
         """One answer per request."""

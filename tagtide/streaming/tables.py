@@ -1,17 +1,17 @@
 """Tables that a stream keeps current by writing only what each micro-batch changes.
 
 Each micro-batch is one load of a table, so handling it again replaces it. Lest these loads pile up, they are
-folded into one after every ``FOLD_AFTER`` micro-batches.
+folded after every ``FOLD_AFTER`` micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.counts import count_mentions, sum_counts
+from tagtide.operators.counts import count_mentions
 from tagtide.operators.ordering import last_per_key
 from tagtide.storage.table import LoadTable, as_load
 from tagtide.storage.tiers import CountTier
@@ -19,85 +19,75 @@ from tagtide.storage.tiers import CountTier
 FOLD_AFTER = 100
 
 Transform = Callable[[DataFrame], DataFrame]
+Fold = Callable[[list[str], str], None]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+class BatchLoads:
+    """A stream's loads in a table.
 
-
-class AppendedLoads:
-    """A stream's loads in a table that only grows, and so must never be rewritten.
-
-    Micro-batches take turns in a fixed set of provisional loads. When all of these are in use they are merged
-    into one lasting load, whose commit withdraws them at the same instant.
+    ``fold`` merges finished loads into the load that it is given, which sorts before all others of the stream.
+    Without one, they are put together as they are and never written again.
     """
 
-    def __init__(self, table: LoadTable, name: str = "batch", merge: Transform = _unchanged):
+    def __init__(self, table: LoadTable, name: str = "batch", fold: Fold | None = None):
         self._table = table
         self._name = name
-        self._merge = merge
-
-    def load_id(self, batch_id: int) -> str:
-        """The provisional load that holds a micro-batch."""
-        return f"{self._name}.turn-{batch_id % FOLD_AFTER}"
-
-    def put(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a micro-batch. Every micro-batch of the stream must be stored, even an empty one."""
-        lap, turn = divmod(batch_id, FOLD_AFTER)
-        if lap and not turn and self._lasting_id(lap - 1) not in self._table.loads():
-            finished = self._table.read([self.load_id(earlier) for earlier in range(FOLD_AFTER)])
-            self._table.put(self._lasting_id(lap - 1), self._merge(finished))
-        self._table.put(self.load_id(batch_id), rows, until=self._lasting_id(lap))
-
-    def _lasting_id(self, lap: int) -> str:
-        return f"{self._name}.lap-{lap}"
-
-
-class FoldedLoads:
-    """A stream's loads in a table that does not grow with time, which is simply rewritten to fold them."""
-
-    def __init__(self, table: LoadTable, name: str = "batch", merge: Transform = _unchanged):
-        self._table = table
-        self._prefix = f"{name}."
-        self._merge = merge
+        self._fold = fold or self._put_together
 
     def load_id(self, batch_id: int) -> str:
         """The load that holds a micro-batch. Later ones sort higher."""
-        return f"{self._prefix}{batch_id:012d}"
+        return f"{self._name}.{batch_id:012d}"
 
     def begin(self, batch_id: int) -> str:
         """Fold the earlier loads if there are too many, and return the id under which to write this one.
 
-        Folding replaces the table's files, so call this before reading the table for the micro-batch.
+        Folding replaces files, so call this before reading the table for the micro-batch.
         """
         current = self.load_id(batch_id)
-        finished = [load_id for load_id in self._table.loads() if self._prefix < load_id < current]
+        finished = [load_id for load_id in self._table.loads() if self.load_id(0) <= load_id < current]
         if len(finished) >= FOLD_AFTER:
-            folded = as_load(self._merge(self._table.read(finished)), finished[-1])
-            self._table.rewrite(self._table.read(without=finished).unionByName(folded))
+            self._fold(finished, f"{self._name}-folded")
         return current
 
+    def _put_together(self, finished: list[str], into: str) -> None:
+        into = f"{into}-{finished[-1]}"
+        with self._table.change() as state:
+            state.withdraw(finished)
+            state.loads.update(self._table.write([into], as_load(self._table.read(finished), into)))
+
 
 class LiveCounts:
     """Adds each micro-batch's mentions to the hourly counts of a tier."""
 
     def __init__(self, tier: CountTier, name: str = "batch"):
         self.tier = tier
-        self.loads = AppendedLoads(tier.table, name, lambda rows: tier.laid_out(sum_counts(rows)))
+        self.loads = BatchLoads(tier.table, name, tier.fold)
 
     def add(self, batch_id: int, mention_rows: DataFrame) -> DataFrame:
         """Store the micro-batch's hourly counts and return them as stored."""
-        self.loads.put(batch_id, self.tier.laid_out(count_mentions(mention_rows, "keyword", "hour_start")))
-        return self.tier.loaded(self.loads.load_id(batch_id))
+        load_id = self.loads.begin(batch_id)
+        self.tier.add(load_id, count_mentions(mention_rows, "keyword", "hour_start"))
+        return self.tier.loaded(load_id)
 
 
 class KeyedTable:
-    """A table with one row per key, stored as each micro-batch's upserts and removals."""
+    """A table with one row per key, stored as each micro-batch's upserts and removals.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        self._table = LoadTable(spark, root, f"{schema}, removed BOOLEAN", sort_by=keys)
+    ``part_by``, a function of the keys, and ``sort_by`` lay the rows out so that a revision can skip most of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        part_by: Column | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        self._table = LoadTable(spark, root, f"{schema}, removed BOOLEAN", part_by, sort_by or keys)
         self._keys = list(keys)
-        self._loads = FoldedLoads(self._table, merge=self._standing)
+        self._loads = BatchLoads(self._table, fold=self._fold)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -107,19 +97,28 @@ class KeyedTable:
         """Insert or replace ``rows``, which must not be derived from this table."""
         self._table.put(self._loads.begin(batch_id), rows.withColumn("removed", F.lit(False)))
 
-    def revise(self, batch_id: int, scope: Transform, revision: Transform) -> None:
+    def revise(
+        self, batch_id: int, scope: Transform, revision: Transform, parts: Collection[object] | None = None
+    ) -> None:
         """Replace the rows in ``scope``, as they stood before the micro-batch, by their ``revision``.
 
-        ``scope`` filters the stored changes before they are merged. It must keep a key's last change whenever
-        it keeps an earlier one. Only the differences are written.
+        ``scope`` filters the stored changes, of all ``parts`` or of the given ones, before they are merged. It must
+        keep a key's last change whenever it keeps an earlier one. Only the differences are written.
         """
         load_id = self._loads.begin(batch_id)
-        old = self._standing(scope(self._table.read(without=[load_id]))).drop("removed", "load_id")
+        wanted = bool if parts is None else set(map(str, parts)).__contains__
+        old = self._standing(scope(self._table.read(without=[load_id], parts=wanted))).drop("removed", "load_id")
         values = F.struct(*(name for name in old.columns if name not in self._keys))
         before = old.select(*self._keys, values.alias("old"))
         after = revision(old).select(*self._keys, values.alias("new"))
         changed = before.join(after, self._keys, "full").where("old IS DISTINCT FROM new")
         self._table.put(load_id, changed.selectExpr(*self._keys, "new.*", "new IS NULL AS removed"))
 
+    def _fold(self, finished: list[str], into: str) -> None:
+        with self._table.change() as state:
+            state.withdraw(finished)
+            standing = self._standing(self._table.read([into, *finished]))
+            state.loads.update(self._table.write([into], as_load(standing, into)))
+
     def _standing(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._keys, ["load_id"]).where("NOT removed")

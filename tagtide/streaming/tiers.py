@@ -10,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtide import schemas
 from tagtide.functions.times import day_of, wall_clock
-from tagtide.operators.counts import day_documents, sum_counts
+from tagtide.operators.cache import last_writes
+from tagtide.operators.counts import day_documents
 from tagtide.operators.posts import LANGUAGE
-from tagtide.spans import DAY, Span, midnight
+from tagtide.spans import DAY, WEEK, Span, midnight
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
 from tagtide.streaming.job import LiveJob, MentionJob
-from tagtide.streaming.tables import FoldedLoads, LiveCounts
+from tagtide.streaming.tables import BatchLoads, LiveCounts
 
 
 class LiveHistory(MentionJob):
@@ -84,15 +85,15 @@ class LiveWeekTier(LiveJob):
         self.week = week
         self.ledger = PostLedger(spark, f"{root}/posts")
         self._language = language
-        self._week_loads = FoldedLoads(week.table, name, lambda rows: week.laid_out(sum_counts(rows)))
-        self._ledger_loads = FoldedLoads(self.ledger.table)
+        self._week_loads = BatchLoads(week.table, name, week.fold)
+        self._ledger_loads = BatchLoads(self.ledger.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Advance the clock, evict the days that it leaves behind, and add the new posts."""
         last_arrival = batch.agg(F.max(day_of("received_at"))).first()[0]
         if last_arrival is None:
             return
-        keep = Span(start=self.week.advance(midnight(last_arrival) + DAY).start)
+        keep = Span(start=max(midnight(last_arrival) + DAY - WEEK, self.week.window().start or datetime.min))
         self.week.expire(keep)
         self.ledger.forget_before(keep.first_day)
         claim = self._ledger_loads.begin(batch_id)
@@ -107,20 +108,21 @@ class LiveWeekTier(LiveJob):
 class LiveDayCache(LiveJob):
     """Applies a stream of cache writes to a day tier, whose clock is the latest write so far.
 
-    The tier is the job's only state, so a keyword that expires leaves nothing behind. The latest write is always
-    among the survivors, which is how the clock outlives a restart.
+    The tier is the job's only state. A micro-batch adds the last write of each of its own keywords, and the days
+    whose writes have all expired leave the tier whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, day: DayTier):
+    def __init__(self, spark: SparkSession, root: str, day: DayTier, name: str = "stream"):
         super().__init__(spark, root)
         self.day = day
+        self._loads = BatchLoads(day.table, name, day.fold)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep each keyword's last write, unless it has expired."""
-        times = batch.select("written_at").union(self.day.entries().select("written_at"))
-        clock = times.selectExpr("CAST(max(written_at) AS STRING)").first()[0]
-        if clock:
-            self.day.write(as_load(batch, "stream"), datetime.fromisoformat(clock))
+        """Add the micro-batch's writes and move the clock on."""
+        if latest := batch.selectExpr("CAST(max(written_at) AS STRING)").first()[0]:
+            clock = max(datetime.fromisoformat(latest), self.day.clock() or datetime.min)
+            load_id = self._loads.begin(batch_id)
+            self.day.write([load_id], as_load(last_writes(batch), load_id), clock)
 
     def result(self) -> DataFrame:
         """The live entries."""

@@ -12,14 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagtide.analytics.store_audit import storage_report
+from tagtide.jobs.maintenance import rebuild_week
 from tagtide.plans import shared_sql, tiers
 from tagtide.spans import Span
 from tagtide.storage.export import FileStore, export_records, serving_records
+from tagtide.storage.folder import Folder
 from tagtide.storage.outputs import replace_output
 from tagtide.storage.reports import build_report, compare_reports, read_report, write_report
 from tagtide.storage.table import LoadTable, as_load
-from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, WeekTier
-from tagtide.workspace import new_folder, shared_root, temporary_table
+from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, Tiers, WeekTier
+from tagtide.workspace import materialize, new_folder, shared_root, temporary_table, working_space
 from tests.support import at, connect, counts_frame, data_files, frame, rows, sample_dir, stopping_at
 
 AS_OF = at("2024-04-01")
@@ -46,14 +48,38 @@ def test_load_ids_cannot_name_another_path(spark, tmp_path):
         LoadTable(spark, str(tmp_path), "n INT").put("../a", numbers(spark, 1))
 
 
-def test_an_unfinished_load_is_not_read(spark, tmp_path):
+@pytest.mark.parametrize("load_id", ["a", "b"])
+def test_an_unfinished_load_or_rerun_changes_nothing(spark, tmp_path, load_id):
     table = LoadTable(spark, str(tmp_path), "n INT")
     table.put("a", numbers(spark, 1))
     with stopping_at(1):
-        table.put("b", numbers(spark, 2))
+        table.put(load_id, numbers(spark, 2))
     assert rows(table.read()) == [(1, "a")]
 
 
+def test_a_torn_catalogue_leaves_the_state_before_it(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), "n INT")
+    for load_id in "abc":
+        table.put(load_id, numbers(spark, 1))
+    latest = max(tmp_path.glob("_catalogue*"), key=lambda path: path.stat().st_size)
+    latest.write_text(latest.read_text()[:-9])
+    assert table.loads() == ["a", "b"]
+    table.put("d", numbers(spark, 1))
+    assert table.loads() == ["a", "b", "d"]
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    table = LoadTable(spark, str(tmp_path), "n INT")
+    table.put("a", numbers(spark, 1))
+    first, files = table.paths(), data_files(tmp_path)
+    monkeypatch.setattr("tagtide.storage.folder._made", set())
+    for n in (2, 3):
+        table.put("a", numbers(spark, n))
+    Folder(spark, str(tmp_path.parent)).release(tmp_path.name)
+    assert rows(table.read()) == [(3, "a")] and table.obsolete() == first
+    assert len(data_files(tmp_path)) == 2 and files.items() <= data_files(tmp_path).items()
+
+
 def test_a_rewrite_can_stop_at_any_point(spark, tmp_path):
     for step in count(1):
         table = LoadTable(spark, str(tmp_path / str(step)), "n INT")
@@ -66,15 +92,14 @@ def test_a_rewrite_can_stop_at_any_point(spark, tmp_path):
         assert rows(table.read()) == [(2, "a"), (3, "b")]
         if not stop.happened:
             break
-    assert step > 3
-    assert [path.name for path in (tmp_path / str(step)).iterdir() if path.is_dir()] == ["live"]
+    assert step > 1 and table.obsolete() == []
 
 
 def test_a_horizon_opens_only_the_days_it_needs(spark, tmp_path):
     tier = CountTier(spark, str(tmp_path), grain="day")
     tier.add("a", counts_frame(spark, [("rain", day, 1) for day in ("2024-03-24 23:00", "2024-03-25", "2024-04-01")]))
     for name in data_files(tmp_path):
-        if "period=2024-03-25" not in name:
+        if "part=2024-03-25" not in name:
             (tmp_path / name).write_bytes(b"no Parquet file, so that opening it fails")
     assert rows(tier.counts(Span.of_horizon("week", AS_OF))) == [("rain", at("2024-03-25"), 1)]
     assert tier.on_days([date(2024, 3, 25), date(1970, 1, 1)]).count() == 1
@@ -100,14 +125,67 @@ def test_repeating_an_old_load_does_not_turn_the_week_back(spark, tmp_path):
     assert rows(week.counts()) == [("rain", at("2024-03-25"), 2), ("rain", at("2024-03-31"), 3)]
 
 
+def test_a_daily_load_leaves_the_files_of_the_other_loads_untouched(spark, tmp_path):
+    tiers, files = Tiers.under(spark, str(tmp_path)), {}
+    for load_id, now in (("a", at("2024-03-31 12:00")), ("b", AS_OF)):
+        tiers.week.upsert([load_id], as_load(counts_frame(spark, [(load_id, "2024-03-31", 1)]), load_id), now)
+        tiers.day.write([load_id], as_load(frame(spark, [(1, load_id, "[]", now)], "day_writes"), load_id), now)
+        assert len(data_files(tmp_path).items() - files.items()) == 2 and files.items() <= data_files(tmp_path).items()
+        files = data_files(tmp_path)
+    assert tiers.week.counts().count() == tiers.day.entries().count() == 2
+
+
+def test_a_mistyped_time_is_noticed_and_can_be_undone(spark, tmp_path):
+    tiers, counts = Tiers.under(spark, str(tmp_path)), as_load(counts_frame(spark, [("rain", "2024-03-31", 3)]), "a")
+    tiers.history.add("a", counts)
+    tiers.week.upsert(["a"], counts, at("2042-04-01"))
+    with pytest.raises(ValueError, match="rebuild"):
+        tiers.week.upsert(["a"], counts, AS_OF)
+    rebuild_week(tiers, AS_OF)
+    assert rows(tiers.week.counts()) == [("rain", at("2024-03-31"), 3)]
+    tiers.week.upsert(["a"], counts, AS_OF)
+    assert rows(tiers.week.counts()) == [("rain", at("2024-03-31"), 3)]
+
+
+def test_correcting_a_load_leaves_the_restated_days_alone(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), Span.of_days(date(2024, 3, 5), date(2024, 3, 5))
+    history.add("a", counts_frame(spark, [("rain", "2024-03-05", 7), ("gone", "2024-03-05", 4)]))
+    history.restate("backfill", day, counts_frame(spark, [("rain", "2024-03-05", 1)]))
+    history.correct("a", counts_frame(spark, [("rain", "2024-03-05", 1), ("rain", "2024-03-06", 2)]))
+    assert rows(history.counts()) == [("rain", at("2024-03-05"), 1), ("rain", at("2024-03-06"), 2)]
+    history.add("late", counts_frame(spark, [("rain", "2024-03-05", 10)]))
+    history.correct("a", None)
+    assert rows(history.counts()) == [("rain", at("2024-03-05"), 11)]
+
+
+def test_compaction_keeps_the_counts_and_rewrites_only_the_months_it_must(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), Span.of_days(date(2024, 2, 5), date(2024, 2, 5))
+    monthly = counts_frame(spark, [("rain", f"2024-0{month}-05", 1) for month in (1, 2, 3)])
+    for load_id in "abc":
+        history.add(load_id, monthly)
+    for step in (1, 2, 2):
+        with stopping_at(step):
+            history.compact(["a", "b", "c"])
+        assert rows(history.counts().select("mentions")) == [(3,)] * 3
+    (january,) = [item for item in data_files(tmp_path).items() if "2024-01" in item[0]]
+    history.add("c", monthly)
+    with pytest.raises(ValueError, match="compacted"):
+        history.correct("c", None)
+    history.restate("backfill", day, monthly.limit(0))
+    history.add("d", monthly.where("month(hour_start) = 3"))
+    history.compact(["d"])
+    assert rows(history.counts()) == [("rain", at("2024-01-05"), 3), ("rain", at("2024-03-05"), 4)]
+    assert len(data_files(tmp_path)) == 2 and january in data_files(tmp_path).items()
+
+
 def test_a_cache_write_replaces_one_keyword_and_resets_its_expiry(spark, tmp_path):
     day = DayTier(spark, str(tmp_path))
 
-    def write(*writes):
-        day.write(as_load(frame(spark, writes, "day_writes"), "a"))
+    def write(load_id, *writes):
+        day.write([load_id], as_load(frame(spark, writes, "day_writes"), load_id))
 
-    write((1, "rain", "first", at("2024-03-30")), (2, "radar", "first", at("2024-03-30")))
-    write((3, "rain", "second", at("2024-03-30 12:00")), (4, "radar", "older", at("2024-03-29")))
+    write("b", (1, "rain", "first", at("2024-03-30")), (2, "radar", "first", at("2024-03-30")))
+    write("a", (3, "rain", "second", at("2024-03-30 12:00")), (4, "radar", "older", at("2024-03-29")))
     assert rows(day.entries().select("keyword", "payload")) == [("radar", "first"), ("rain", "second")]
     day.expire(at("2024-03-31"))
     assert rows(day.entries().select("keyword", "expires_at")) == [("rain", at("2024-03-31 12:00"))]
@@ -195,6 +273,14 @@ def test_a_temporary_table_takes_only_itself_away(spark):
     assert set(root.iterdir()) == before
 
 
+def test_a_working_space_frees_all_but_its_result(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    with working_space(spark, "test") as keep:
+        result = keep(materialize(numbers(spark, 1), "step"))
+    assert rows(result) == [(1,)] and len(set(root.iterdir()) - before) == 1
+
+
 def test_working_space_lies_in_the_configured_checkpoint_folder(spark):
     assert new_folder(spark, "test").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/test-")
 

@@ -24,6 +24,7 @@ from tests.support import (
     connect,
     counts_frame,
     data_files,
+    frame,
     post,
     rows,
     stopping_at,
@@ -179,5 +180,34 @@ def test_folding_can_stop_anywhere_and_leaves_the_rest_of_the_history_alone(spar
             assert history.counts().first().mentions in (4, 5)
         tables.LiveCounts(history).add(batch_id, one)
         assert history.counts().first().mentions == batch_id + 2
-    assert history.table.loads() == ["batch.lap-0", "batch.lap-1", "batch.turn-0", "nightly"]
+    assert history.table.loads() == ["batch-folded", "batch.000000000006", "nightly"]
     assert nightly_files.items() <= data_files(tmp_path).items()
+
+
+def spoil(folder, keep):
+    """Make the Parquet files under a folder unreadable, except those whose names ``keep`` accepts."""
+    spoiled = [name for name in data_files(folder) if not keep(name)]
+    for name in spoiled:
+        (folder / name).write_bytes(b"no Parquet file, so that opening it fails")
+    return spoiled
+
+
+def test_a_micro_batch_opens_only_the_trend_buckets_of_its_keywords(spark, tmp_path):
+    job = LiveTrends(spark, str(tmp_path))
+    job.apply(counts_frame(spark, [("rain", "2024-03-05", 1)]), 0)
+    (bucket,) = {name.split("/")[2] for name in data_files(tmp_path / "trends")}
+    for batch_id in (1, 2, 3):
+        job.apply(counts_frame(spark, [(f"{batch_id}-{n}", "2024-03-05", 1) for n in range(20)]), batch_id)
+    assert len(spoil(tmp_path / "trends", lambda name: f"/{bucket}/" in name)) > 30
+    job.apply(counts_frame(spark, [("rain", "2024-03-06", 1)]), 4)
+    (written,) = [name for name in data_files(tmp_path / "trends") if "000004/" in name]
+    assert parquet.ParquetFile(tmp_path / "trends" / written).read()["n_points"].to_pylist() == [2]
+
+
+def test_a_cache_micro_batch_writes_only_its_own_keywords(spark, tmp_path):
+    job = LiveDayCache(spark, str(tmp_path), DayTier(spark, str(tmp_path)))
+    job.apply(frame(spark, [(n, str(n), "[]", at("2024-03-05")) for n in range(50)], "day_writes"), 0)
+    before = data_files(tmp_path)
+    job.apply(frame(spark, [(50, "0", "[]", at("2024-03-05 01:00"))], "day_writes"), 1)
+    ((written, _),) = data_files(tmp_path).items() - before.items()
+    assert parquet.read_metadata(tmp_path / written).num_rows == 1 and job.result().count() == 50
