@@ -11,6 +11,7 @@ from tagtide.operators.counts import count_mentions, with_horizons
 from tagtide.operators.ordering import number_rows, top_per_group
 from tagtide.operators.posts import LANGUAGE, mentions, mentions_with_least
 from tagtide.spans import WEEK, Span
+from tagtide.tasks import task_count
 from tagtide.workspace import materialize
 
 
@@ -36,8 +37,11 @@ def daily_leaderboard(daily: DataFrame, places: int = 10) -> DataFrame:
         .groupBy("post_day")
         .agg(F.collect_list(F.struct("keyword", "mentions")).alias("leaders"))
     )
+    # A day's keywords are dealt over all tasks, each of which gets a copy of that day's few leaders.
+    tasks = task_count(daily.sparkSession)
     previous = (
-        day_before.join(standings, "post_day")
+        day_before.withColumn("part", F.pmod(F.hash("keyword"), F.lit(tasks)))
+        .join(standings.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))), ["post_day", "part"])
         .where("mentions >= array_min(leaders.mentions)")
         .withColumn("leader", F.explode("leaders"))
         .where("mentions > leader.mentions OR (mentions = leader.mentions AND keyword <= leader.keyword)")

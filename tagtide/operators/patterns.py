@@ -1,36 +1,47 @@
 """Week searches in pattern mode, where the term followed by the key separator is a regular expression.
 
-Trying every term on every key would grow with their product. Instead each term names an *anchor*, a piece of
-text that every keyword it matches must have, each keyword lists the anchors it has, and an expression is
-tried only where the two meet in an equality join:
+Trying every term on every key would grow with their product. Instead each term names *anchors*, pieces of text of
+which every keyword that it matches has at least one. Each keyword lists the anchors it has, and an expression is
+tried only where the two meet:
 
 * a term without pattern characters must stand just before a separator, so its anchor is its own ending;
-* a term whose only pattern characters are ``. * + ? ^ $`` needs each of its plain runs of characters, so its
-  anchor is a fragment of the longest run;
-* any other term has the empty fragment, which every keyword has, so no match is ever missed.
+* any other term has, for each of its alternatives, a fragment of the plain text that this one cannot do without;
+* a term such as ``.*``, which needs no text, has the empty fragment. Every keyword has that, so no match is missed.
 
-Short anchors are common, and their keywords are spread over several join keys.
+Terms and keywords of one fragment meet in blocks, as many as their numbers call for. Expressions are Perl-compatible
+and are matched in linear time by RE2. Only syntax that RE2 lacks, such as back-references, goes to Python's engine.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from re import _constants as syntax
+from re import _parser
+
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.labels import DAY_KEY_SEPARATOR, day_key, day_label
 from tagtide.functions.times import day_of
+from tagtide.operators.counts import keyword_series
 from tagtide.operators.ordering import last_per_key
+from tagtide.operators.trends import STANDARD, TrendRule, charted_trends
 from tagtide.sources.documents import STORAGE_ORDER
-from tagtide.tasks import spread
+from tagtide.tasks import expand_rows, spread, task_count
 from tagtide.workspace import materialize
 
 _ENDING_CHARS = 64
 _FRAGMENT_CHARS = 3
-_COMMON_ANCHOR_CHARS = 2
-_COMMON_ANCHOR_PARTS = 32
+_COMMON_ENDING_CHARS = 2
+_TERMS_PER_BLOCK = 200
+_KEYWORDS_PER_BLOCK = 20_000
 
 _PATTERN_CHARACTER = r"[\\.\[\]{}()*+?^$|]"
-_STRUCTURE_CHARACTER = r"[\\\[{(|]"
+_MATCHES = "term STRING, keyword STRING, day DATE"
 
 
 def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
@@ -39,56 +50,117 @@ def match_patterns(terms: DataFrame, points: DataFrame) -> DataFrame:
     ``points`` are week points with their storage order. An invalid expression matches nothing.
     """
     dated = materialize(points.withColumn("day", day_of("hour_start")), "week-points")
-    keywords = dated.groupBy("keyword").agg(F.collect_set("day").alias("days"))
-    key, pattern = day_key("keyword", day_label("day")), F.col("pattern")
-    # Spark takes exploded rows for as small as their source. The hints keep it from broadcasting them.
-    matches = (
-        _keyword_anchors(spread(keywords))
-        .join(_term_anchors(terms).hint("merge"), ["literal", "anchor", "part"])
-        .withColumn("day", F.explode("days"))
-        .where(F.when(F.col("literal"), F.contains(key, pattern)).otherwise(F.regexp_like(key, pattern)))
-        .select("term", "keyword", "day")
+    keywords = spread(dated.groupBy("keyword").agg(F.sort_array(F.collect_set("day")).alias("days")))
+    suffixes = dated.agg(F.collect_set(F.concat(F.lit(DAY_KEY_SEPARATOR), day_label("day")))).first()[0]
+    structured = F.col("term").rlike(_PATTERN_CHARACTER)
+    matches = _literal_matches(terms.select("term").where(~structured), keywords).union(
+        _expression_matches(terms.select("term").where(structured), keywords, suffixes)
     )
+    # Spark takes exploded rows for as small as their source. The hints keep it from broadcasting them.
     matched = matches.join(dated.hint("merge"), ["keyword", "day"])
     winners = last_per_key(matched, ["term", "hour_start"], STORAGE_ORDER)
     return winners.selectExpr("term", "hour_start", "mentions", "keyword AS matched_keyword")
 
 
-def _term_anchors(terms: DataFrame) -> DataFrame:
-    # A character followed by * or ? is optional, so it ends a run like any pattern character.
-    runs = "split(regexp_replace(term, '(?s).[*?]', '.'), '[.*+?^$]')"
-    longest_run = f"array_max(transform({runs}, run -> struct(length(run), run))).run"
-    parts = f"IF(length(anchor) <= {_COMMON_ANCHOR_CHARS}, {_COMMON_ANCHOR_PARTS}, 1)"
+def pattern_trends(terms: DataFrame, points: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
+    """Add to each ``term`` the trend and chart of the one series that its matches form."""
+    series = keyword_series(match_patterns(terms, points), ["term"])
+    return charted_trends(terms.join(series.hint("merge"), "term", "left"), rule)
+
+
+def fragments_of(term: str, suffixes: Sequence[str] = ()) -> set[str]:
+    """The anchors of a term with pattern characters. Text in the keys' ``suffixes`` says nothing of a keyword."""
+    try:
+        parsed = _parser.parse(term + DAY_KEY_SEPARATOR)
+        # Python reads a POSIX class as a set followed by a bracket, and so would demand the bracket.
+        trusted = not parsed.state.flags & re.IGNORECASE and "[:" not in term
+        return _needed(parsed, suffixes) if trusted else {""}
+    except (re.error, OverflowError, RecursionError):
+        return {""}
+
+
+def _needed(items: Sequence[tuple], suffixes: Sequence[str]) -> set[str]:
+    """The most telling fragments of which every match of a sequence of parsed items holds one."""
+    choices = [{""}]
+    for kind, run in groupby(items, key=lambda item: item[0]):
+        values = [value for _, value in run]
+        if kind is syntax.LITERAL:
+            text = "".join(map(chr, values))
+            pieces = (text[start : start + _FRAGMENT_CHARS] for start in range(len(text)))
+            choices += [{piece} for piece in pieces if piece.isprintable() and all(piece not in s for s in suffixes)]
+        elif kind is syntax.BRANCH:
+            choices += [set().union(*(_needed(branch, suffixes) for branch in branches)) for _, branches in values]
+        elif kind is syntax.SUBPATTERN:
+            choices += [_needed(inner, suffixes) for _, flags, _, inner in values if not flags & re.IGNORECASE]
+        elif kind in (syntax.MAX_REPEAT, syntax.MIN_REPEAT):
+            choices += [_needed(inner, suffixes) for least, _, inner in values if least]
+    return max(choices, key=lambda pieces: (min(len(piece.rstrip("-")) for piece in pieces), -len(pieces)))
+
+
+def _literal_matches(terms: DataFrame, keywords: DataFrame) -> DataFrame:
+    # A keyword may itself hold separators or end in hyphens, so a term can end at several places in it.
+    following = f"substr(concat(keyword, '{DAY_KEY_SEPARATOR}'), i + 1, {len(DAY_KEY_SEPARATOR)})"
+    places = f"filter(sequence(0, length(keyword)), i -> {following} = '{DAY_KEY_SEPARATOR}')"
+    endings = _pieces(places, f"least(i, {_ENDING_CHARS})", "substr(keyword, i - n + 1, n)")
+    # Short endings are common, so their keywords are spread over all tasks.
+    parts = f"IF(length(anchor) <= {_COMMON_ENDING_CHARS}, {task_count(terms.sparkSession)}, 1)"
+    held = keywords.selectExpr("*", f"explode({endings}) AS anchor").selectExpr("*", f"pmod(hash(keyword), {parts}) part")
+    sought = terms.selectExpr("term", f"right(term, {_ENDING_CHARS}) AS anchor")
     return (
-        terms.selectExpr(
-            "term",
-            f"concat(term, '{DAY_KEY_SEPARATOR}') AS pattern",
-            f"term NOT RLIKE r'{_PATTERN_CHARACTER}' AS literal",
-        )
-        .where("literal OR try_reflect('java.util.regex.Pattern', 'matches', pattern, '') IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN literal THEN right(term, {_ENDING_CHARS})
-                     WHEN term RLIKE r'{_STRUCTURE_CHARACTER}' THEN ''
-                     ELSE left({longest_run}, {_FRAGMENT_CHARS}) END AS anchor""",
-        )
-        .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
+        held.join(sought.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").hint("merge"), ["anchor", "part"])
+        .select("term", "keyword", F.explode("days").alias("day"))
+        .where(F.contains(day_key("keyword", day_label("day")), F.concat("term", F.lit(DAY_KEY_SEPARATOR))))
     )
 
 
-def _keyword_anchors(keywords: DataFrame) -> DataFrame:
-    def pieces(places: str, longest: int | str, piece: str) -> str:
-        return f"array_distinct(flatten(transform({places}, i -> transform(sequence(0, {longest}), n -> {piece}))))"
+def _expression_matches(terms: DataFrame, keywords: DataFrame, suffixes: list[str]) -> DataFrame:
+    def anchored(term: str) -> Iterator[tuple]:
+        if _search(term, pa.array([""])) is not None:
+            yield from ((term, anchor) for anchor in fragments_of(term, suffixes))
 
-    # A keyword may itself hold separators or end in hyphens, so a term can end at several places in it.
-    everywhere = "sequence(0, length(keyword))"
-    following = f"substr(concat(keyword, '{DAY_KEY_SEPARATOR}'), i + 1)"
-    before_separator = f"filter({everywhere}, i -> startswith({following}, '{DAY_KEY_SEPARATOR}'))"
-    endings = pieces(before_separator, f"least(i, {_ENDING_CHARS})", "right(left(keyword, i), n)")
-    fragments = pieces(everywhere, _FRAGMENT_CHARS, "substr(keyword, i + 1, n)")
-    part = f"IF(length(anchor) <= {_COMMON_ANCHOR_CHARS}, pmod(hash(keyword), {_COMMON_ANCHOR_PARTS}), 0)"
-    return (
-        keywords.selectExpr("*", f"stack(2, true, {endings}, false, {fragments}) AS (literal, anchors)")
-        .select(*keywords.columns, "literal", F.explode("anchors").alias("anchor"))
-        .withColumn("part", F.expr(part))
+    sought = materialize(expand_rows(terms, anchored, "term STRING, anchor STRING"), "anchors")
+    piece = f"substr(concat(keyword, '{DAY_KEY_SEPARATOR}'), i + 1, n)"
+    fragments = F.expr(f"explode({_pieces('sequence(0, length(keyword))', _FRAGMENT_CHARS, piece)}) AS anchor")
+    held = keywords.select("*", fragments)
+    blocks = _blocks(sought, _TERMS_PER_BLOCK, "term_blocks").join(_blocks(held, _KEYWORDS_PER_BLOCK, "key_blocks"), "anchor")
+    blocks = materialize(blocks, "blocks")
+    term_side = sought.join(blocks, "anchor").selectExpr(
+        "anchor", "pmod(hash(term), term_blocks) AS row_no", "explode(sequence(0, key_blocks - 1)) AS column_no", "term"
     )
+    key_side = (
+        held.join(blocks.hint("shuffle_hash"), "anchor")
+        .selectExpr("*", "explode(sequence(0, term_blocks - 1)) AS row_no", "pmod(hash(keyword), key_blocks) AS column_no")
+        .select("anchor", "row_no", "column_no", "keyword", F.explode("days").alias("day"))
+        .withColumn("key", day_key("keyword", day_label("day")))
+    )
+    tile, tasks = ["anchor", "row_no", "column_no"], task_count(terms.sparkSession)
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (term_side, key_side))
+    return left.cogroup(right).applyInArrow(_match_tile, _MATCHES)
+
+
+def _match_tile(terms: pa.Table, keys: pa.Table) -> pa.Table:
+    found = []
+    for term in terms["term"]:
+        matched = keys.select(["keyword", "day"]).filter(_search(term.as_py(), keys["key"]))
+        found.append(matched.add_column(0, "term", pa.repeat(term, len(matched))))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _search(term: str, keys: pa.Array | pa.ChunkedArray) -> pa.Array | None:
+    """Which keys a term matches; ``None`` if it is no valid expression."""
+    try:
+        return compute.match_substring_regex(keys, term + DAY_KEY_SEPARATOR)
+    except pa.ArrowInvalid:
+        try:
+            expression = re.compile(term + DAY_KEY_SEPARATOR, re.ASCII)
+        except (re.error, OverflowError, RecursionError, ValueError):
+            return None
+        return pa.array([bool(expression.search(key)) for key in keys.to_pylist()], pa.bool_())
+
+
+def _pieces(places: str, longest: int | str, piece: str) -> str:
+    return f"array_distinct(flatten(transform({places}, i -> transform(sequence(0, {longest}), n -> {piece}))))"
+
+
+def _blocks(rows: DataFrame, per_block: int, name: str) -> DataFrame:
+    return rows.groupBy("anchor").agg(F.ceil(F.count("*") / per_block).alias(name))

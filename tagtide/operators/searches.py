@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import with_parsed
@@ -19,8 +19,11 @@ from tagtide.operators.timeline import as_of_join
 from tagtide.operators.trends import STANDARD, TrendRule, charted_trends, with_verdict
 from tagtide.sources.documents import dated_week_docs, is_valid_point
 from tagtide.spans import HORIZON_HOURS, Span
+from tagtide.tasks import task_count
 from tagtide.workspace import materialize
 
+_LISTED_KEYWORDS = 1_000
+
 
 def requested_keywords(requests: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each keyword searched for, in one horizon or in any, with its number of ``requests``."""
@@ -48,19 +51,27 @@ def first_documents(history_docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def answer_from_cache(requests: DataFrame, writes: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
-    """Answer each request from the day cache as it stood at ``requested_at``."""
-    seen = _with_last_write(requests, writes)
-    alive = cache.expires_at("version.written_at") > F.col("requested_at")
-    decoded = with_parsed(seen, "series", F.when(alive, payload_series("version.payload")))
-    return charted_trends(decoded.selectExpr("request_id", "keyword", "series IS NOT NULL AS found", "series"), rule)
+    """Answer each request from the day cache as it stood at ``requested_at``.
+
+    Payloads take no part in finding a request's write. Each write that was hit is then decoded and charted once.
+    """
+    hit = F.when(cache.expires_at("version.written_at") > F.col("requested_at"), F.col("version.write_id"))
+    seen = materialize(_with_last_write(requests, writes).select("request_id", "keyword", hit.alias("write_id")), "hits")
+    wanted = _with_parts(seen.where("write_id IS NOT NULL"), "write_id").join(writes, "write_id")
+    decoded = with_parsed(wanted, "series", payload_series("payload"))
+    answers = charted_trends(decoded.selectExpr("write_id", "parts", "series IS NOT NULL AS found", "series"), rule)
+    hits = _hand_out(seen.where("write_id IS NOT NULL"), answers, "write_id")
+    answered = hits.unionByName(seen.where("write_id IS NULL"), allowMissingColumns=True)
+    return answered.fillna({"found": False, "n_points": 0}).drop("write_id")
 
 
 def cache_hit_rates(
     requests: DataFrame, writes: DataFrame, lifetime_hours: Sequence[int] = (1, 6, 12, 24, 48, 168)
 ) -> DataFrame:
     """For each lifetime, how many requests the day cache would have answered, and how old those answers were."""
-    seen = with_parsed(_with_last_write(requests, writes), "series", payload_series("version.payload"))
-    age = F.when(F.isnotnull("series"), seconds_between(F.col("version.written_at"), F.col("requested_at")))
+    sound = writes.withColumn("sound", F.isnotnull(payload_series("payload")))
+    seen = _with_last_write(requests, materialize(sound.drop("payload"), "writes"), "sound")
+    age = F.when(F.col("version.sound"), seconds_between(F.col("version.written_at"), F.col("requested_at")))
     return (
         seen.select(age.alias("age"), F.explode(F.lit(list(lifetime_hours))).alias("lifetime_hours"))
         .withColumn("served_age", F.expr("IF(age < 3600 * lifetime_hours, age, NULL)"))
@@ -74,6 +85,24 @@ def cache_hit_rates(
     )
 
 
+def needed_counts(requests: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts that :func:`answer_from_history` can need for some requests, by filters that reach the files.
+
+    Day and week questions need only their own days. Those over all history need their keywords at any time.
+    """
+    recent = requests.where("horizon IN ('day', 'week')")
+    first, last = recent.selectExpr("string(min(requested_at))", "string(max(requested_at))").first()
+    keywords = requested_keywords(requests, "all").limit(_LISTED_KEYWORDS + 1).collect()
+    if len(keywords) > _LISTED_KEYWORDS:
+        return counts
+    needed = F.col("keyword").isin([row.keyword for row in keywords]) if keywords else F.lit(False)
+    if first:
+        reach = timedelta(hours=HORIZON_HOURS["week"] + 1)
+        days = Span(max(datetime.fromisoformat(first), datetime.min + reach) - reach, datetime.fromisoformat(last))
+        needed |= days.contains("hour_start")
+    return counts.where(needed)
+
+
 def answer_from_history(requests: DataFrame, counts: DataFrame, rule: TrendRule = STANDARD) -> DataFrame:
     """Give each request the trend of its own horizon, which ends where the hour of ``requested_at`` begins.
 
@@ -83,7 +112,8 @@ def answer_from_history(requests: DataFrame, counts: DataFrame, rule: TrendRule
     """
     question = ["keyword", "horizon", "until"]
     asked = requests.select("request_id", "keyword", "horizon", hour_number("requested_at").alias("until"))
-    questions = asked.where(F.col("horizon").isin(*HORIZON_HOURS)).select(*question).dropna().distinct()
+    sound = F.coalesce(F.col("horizon").isin(*HORIZON_HOURS), F.lit(False)) & F.isnotnull("keyword") & F.isnotnull("until")
+    questions = _with_parts(asked.where(sound), *question)
     starts = " ".join(f"WHEN '{name}' THEN until - {hours}" for name, hours in HORIZON_HOURS.items() if hours)
     marks = questions.selectExpr("*", f"explode(array(CASE horizon {starts} ELSE -1 END, until)) AS hour_no")
     points = lookup(counts, questions.select("keyword").distinct()).select(
@@ -101,14 +131,15 @@ def answer_from_history(requests: DataFrame, counts: DataFrame, rule: TrendRule
     )
     ends = (
         readings.where("mentions IS NULL")
-        .groupBy(*question)
+        .groupBy(*question, "parts")
         .agg(
             F.expr("max(passed) - min(passed) AS n_points"),
             F.expr("min_by(ahead, hour_no) AS ahead"),
             F.expr("max_by(behind, hour_no) AS behind"),
         )
     )
-    answers = asked.join(ends, question, "left").selectExpr(
+    answered = _hand_out(asked.where(sound), ends, *question)
+    answers = answered.unionByName(asked.where(~sound), allowMissingColumns=True).selectExpr(
         "request_id",
         "coalesce(n_points, 0) AS n_points",
         f"CASE WHEN n_points >= {rule.baseline_position:d} THEN ahead END AS baseline",
@@ -156,6 +187,22 @@ def missed_searches(requests: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _with_last_write(requests: DataFrame, writes: DataFrame) -> DataFrame:
+def _with_last_write(requests: DataFrame, writes: DataFrame, *details: str) -> DataFrame:
     probes = requests.select("request_id", "keyword", "requested_at")
-    return as_of_join(probes, "requested_at", writes, "keyword", cache.WRITE_ORDER)
+    versions = writes.select("keyword", *cache.WRITE_ORDER, *details)
+    return as_of_join(probes, "requested_at", versions, "keyword", cache.WRITE_ORDER)
+
+
+def _with_parts(requests: DataFrame, *question: str) -> DataFrame:
+    """Each distinct question, with the ``parts`` over which its requests are dealt. A rare one has few."""
+    return requests.groupBy(*question).agg(F.sort_array(F.collect_set(_part(requests))).alias("parts"))
+
+
+def _hand_out(requests: DataFrame, answers: DataFrame, *question: str) -> DataFrame:
+    """Join each request to its part's copy of the answer, so that the most asked question fills no single task."""
+    copies = answers.withColumn("part", F.explode("parts")).drop("parts").hint("merge")
+    return requests.withColumn("part", _part(requests)).join(copies, [*question, "part"]).drop("part")
+
+
+def _part(requests: DataFrame) -> Column:
+    return F.pmod(F.xxhash64("request_id"), F.lit(task_count(requests.sparkSession)))

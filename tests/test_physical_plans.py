@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tagtide.jobs.serving import keyword_trend
-from tagtide.plans import feed, insights, intake, trends
+from tagtide.operators.searches import needed_counts
+from tagtide.plans import feed, insights, intake, searches, trends
 from tagtide.storage.tiers import Tiers
-from tests.support import at, counts_frame, physical_plan, sample_dir
+from tagtide.workspace import materialize
+from tests.support import at, counts_frame, frame, physical_plan, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,9 @@ def test_the_sql_routines_add_no_shuffle_and_no_python(plan_of):
 
 def test_each_raw_line_is_parsed_once_and_only_suspect_ones_again(plan_of):
     (parsing,) = [step for step in plan_of(intake.scan_posts_json).split("+- ") if "from_json" in step]
-    always, if_suspect = parsing.split("RLIKE")
+    shallow, if_refused_and_deep = parsing.split("regexp_extract_all", 1)
+    always, if_suspect = shallow.split("RLIKE")
+    assert "coalesce" in always and "from_json" in if_refused_and_deep
     assert always.count("from_json") == if_suspect.count("from_json") == 1
 
 
@@ -52,3 +56,16 @@ def test_a_single_lookup_is_pushed_into_the_files(spark, tmp_path):
     tiers = Tiers.under(spark, str(tmp_path))
     tiers.history.add("a", counts_frame(spark, [("rain", "2024-03-05", 1)]))
     assert "EqualTo(keyword,rain)" in physical_plan(keyword_trend(tiers, "rain", at("2024-04-01")))
+
+
+def test_cached_payloads_are_read_once_and_decoded_before_they_meet_the_requests(plan_of):
+    plan = plan_of(searches.serve_day_trends)
+    assert plan.count("day_writes.parquet") == 1 and "Window" not in plan
+    assert plan.index("Join [write_id") < plan.index("from_json")
+
+
+def test_live_searches_push_their_days_and_keywords_into_the_history(spark):
+    history = materialize(counts_frame(spark, [("rain", "2024-03-05", 1)]), "history")
+    requests = frame(spark, [(1, "rain", "week", at("2024-03-20")), (2, "snow", "all", at("2024-03-20"))], "search_requests")
+    pushed = physical_plan(needed_counts(requests, history)).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(hour_start,2024-03-12T23:00)" in pushed and "EqualTo(keyword,snow)" in pushed
