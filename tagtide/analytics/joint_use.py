@@ -37,20 +37,21 @@ class JointUse:
         # Spark splits a hub's side of a join only if the other side is a plain table and no aggregate.
         return materialize(totals, "keyword-posts")
 
-    def pairs(self) -> DataFrame:
+    def pairs(self, min_shared: int | None = None) -> DataFrame:
         """The pairs ``keyword_a < keyword_b`` that have at least ``min_shared`` ``shared_posts``.
 
         Keywords are paired only within one post, never across the posts of a keyword. A very wide post first
         loses the keywords too rare to be in any pair, and the rest of its work is dealt out over many tasks.
         """
+        min_shared = min_shared or self._min_shared
         narrow = self.sets.where(F.size("keywords").between(2, _WIDE_SET))
         return (
-            narrow.unionByName(self._wide_set_tails())
+            narrow.unionByName(self._wide_set_tails(min_shared))
             .selectExpr("*", f"posexplode(slice(keywords, 1, {_WIDE_SET})) AS (place, keyword_a)")
             .selectExpr("keyword_a", "explode(slice(keywords, place + 2, size(keywords))) AS keyword_b", "posts")
             .groupBy("keyword_a", "keyword_b")
             .agg(F.sum("posts").alias("shared_posts"))
-            .where(F.col("shared_posts") >= self._min_shared)
+            .where(F.col("shared_posts") >= min_shared)
         )
 
     def lifts(self) -> DataFrame:
@@ -90,12 +91,12 @@ class JointUse:
             .select("keyword_a", "keyword_b", "shared_posts", "posts_a", "posts_b")
         )
 
-    def _wide_set_tails(self) -> DataFrame:
+    def _wide_set_tails(self, min_shared: int) -> DataFrame:
         """Each wide set from every ``_WIDE_SET``-th keyword on. A tail answers for the pairs of that many keywords."""
         wide = self.sets.where(F.size("keywords") > _WIDE_SET)
         if wide.isEmpty():
             return wide
-        frequent = self.keywords.where(F.col("posts") >= self._min_shared)
+        frequent = self.keywords.where(F.col("posts") >= min_shared)
         tails = (
             _memberships(wide)
             .join(frequent, "keyword", "left_semi")

@@ -23,7 +23,7 @@ _OWN_PULL = 0.3
 
 
 def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32, steps: int = 2) -> DataFrame:
-    """A unit ``vector`` for each keyword that has company in at least ``min_posts`` posts."""
+    """A unit ``vector`` for each keyword that has company in at least ``min_posts`` posts, learned from all pairs."""
     if not 1 <= dimensions <= _MAX_DIMENSIONS:
         raise ValueError(f"dimensions must be from 1 to {_MAX_DIMENSIONS}, one for each bit of a keyword's hash")
     start = _unit(F.expr(f"transform(sequence(0, {dimensions - 1}), i -> bit_get(xxhash64(keyword), i) - 0.5D)"))
@@ -32,12 +32,12 @@ def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32
     pull = f"coalesce(weight / strength, {_OWN_PULL}D)"
     moved = F.expr("array({})".format(", ".join(f"sum(vector[{i}] * {pull})" for i in range(dimensions))))
 
-    graph = WeightedGraph(joint_use.pairs().withColumnRenamed("shared_posts", "weight"))
+    graph = WeightedGraph(joint_use.pairs(min_shared=1).withColumnRenamed("shared_posts", "weight"))
     state = graph.nodes.withColumn("vector", start)
     for _ in range(steps):
         state = graph.gather(state, moved.alias("vector")).withColumn("vector", _unit(F.col("vector")))
     established = joint_use.keywords.where(F.col("accompanied") >= min_posts)
-    return established.join(state, "keyword", "left").select("keyword", F.coalesce("vector", start).alias("vector"))
+    return established.join(state, "keyword").select("keyword", "vector")
 
 
 def related_keywords(vectors: DataFrame, suggestions: int = 5) -> DataFrame:

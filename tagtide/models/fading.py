@@ -29,11 +29,17 @@ class Fading:
         scored = self.predictions.selectExpr("probability", "double(faded) AS label")
         return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
 
+    def quality(self) -> DataFrame:
+        """One row with the number of ``keywords``, of those that ``faded``, and the ``area_under_curve``."""
+        totals = self.predictions.selectExpr("count(*) AS keywords", "count_if(faded) AS faded")
+        return totals.withColumn("area_under_curve", F.lit(self.area_under_curve()).cast("double"))
+
 
 def predict_fading(daily: DataFrame, week_start: date, training_weeks: int = 8, min_mentions: int = 5) -> Fading:
     """Fit a logistic model on the outcomes of the weeks before ``week_start`` and apply it to that week.
 
     A keyword fades when its week stood out from its past, was packed into few days, or was already dying down.
+    ``training_weeks`` bounds the labelled rows: only that many weeks before ``week_start`` are learned from.
     """
     this_week = mentions_between(1, 7)
     earlier_weeks = f"({training_weeks:d} - 1 - weeks_back)"

@@ -36,8 +36,9 @@ def predict_lifetimes(counts: DataFrame, today: date, quiet_days: int = QUIET_DA
     """One row per trend that is current on ``today``, from the hourly counts before that day.
 
     ``remaining_days`` is the median number of days, ``today`` included, up to the trend's last mention;
-    ``remaining_days_low`` and ``remaining_days_high`` are the 10th and 90th percentile. None exceeds the longest
-    lifetime in the history, beyond which nothing is known. All are null if the history has nothing to learn from.
+    ``remaining_days_low`` and ``remaining_days_high`` are the 10th and 90th percentile. ``beyond_history`` and
+    ``high_beyond_history`` flag a median or upper value above the longest lifetime seen, where the model can only
+    extrapolate. All are null if the history has nothing to learn from.
     """
     examples = materialize(trend_examples(counts, today, quiet_days), "examples")
     any_ended, longest = examples.selectExpr("bool_or(ended)", "max(went_on)").first()
@@ -49,12 +50,13 @@ def predict_lifetimes(counts: DataFrame, today: date, quiet_days: int = QUIET_DA
         survival = AFTSurvivalRegression(quantileProbabilities=probabilities, quantilesCol="times", tol=1e-4)
         # Survival times must be positive, so the model learns one day more than remain.
         model = survival.fit(assembled.selectExpr("features", "went_on + 1D AS label", "double(ended) AS censor"))
-        days = F.transform(vector_to_array("times"), lambda t: F.greatest(F.least(t - 1, F.lit(longest)), F.lit(0)))
+        days = F.transform(vector_to_array("times"), lambda t: F.greatest(t - 1, F.lit(0)))
         scored = model.transform(current).withColumn("days", days)
     else:
         scored = current.withColumn("days", F.lit(None).cast("array<double>"))
     remaining = [f"days[{place}] AS {name}" for place, name in enumerate(_QUANTILES)]
-    return scored.selectExpr("keyword", "started_on", "last_seen_on", "active_days", "mentions", *remaining)
+    flags = f"days[0] > {longest or 0} AS beyond_history", f"days[2] > {longest or 0} AS high_beyond_history"
+    return scored.selectExpr("keyword", "started_on", "last_seen_on", "active_days", "mentions", *remaining, *flags)
 
 
 def backtest(counts: DataFrame, today: date, cutoffs_back: int = 6, quiet_days: int = QUIET_DAYS) -> DataFrame:

@@ -1,14 +1,13 @@
 """Approximate nearest neighbours by cosine, without comparing all pairs.
 
-Several independent hash tables each cut the sphere into cells by random directions (cross-polytope hashing:
-Andoni et al., "Practical and optimal LSH for angular distance", 2015). Spark brings each cell to one task, where
-a matrix product finds every member's best partners, and only those leave the task. A crowded cell is split at
-random, differently in each table, so a task's work is bounded even if many vectors are equal.
+Each of a fixed number of hash tables sorts the vectors by a long code of random directions (cross-polytope hashing:
+Andoni et al., 2015) and cuts that order into cells of equal size. A matrix product finds every member's best partners
+in its cell. Further rounds then try each neighbour's neighbours (Dong, Charikar and Li, 2011). So a vector is copied
+a fixed number of times, and a task's work is bounded, however many vectors there are and however many are equal.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,100 +15,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.workspace import materialize
+from tagtide.operators.ordering import number_rows
+from tagtide.workspace import materialize, working_space
 
-_MIN_CELL, _MAX_CELL = 64, 1024
-_MAX_DIRECTIONS = 64
+_DIRECTIONS = 16
+_LEVELS = 12
+_PAIRS = "keyword STRING, neighbour STRING, similarity DOUBLE"
 
 
 @dataclass(frozen=True)
-class _Hashing:
-    """A cell is the nearest signed direction out of ``directions``, on each of ``levels``."""
-
-    tables: int
-    levels: int
-    directions: int
-    cell_size: int
-
-    @classmethod
-    def for_size(cls, n_vectors: int) -> _Hashing:
-        cell_size = min(max(4 * math.isqrt(n_vectors), _MIN_CELL), _MAX_CELL)
-        cells = max(n_vectors / cell_size, 2)
-        levels = math.ceil(math.log(cells, 2 * _MAX_DIRECTIONS))
-        # Two vectors at a cosine of one half share a cell about once in cells ** (1 / 3) tables.
-        return cls(math.ceil(3 * cells ** (1 / 3)), levels, math.ceil(cells ** (1 / levels) / 2), cell_size)
-
-    def cells(self, vectors: pa.Array) -> pa.Array:
-        matrix = _as_matrix(vectors)
-        random = np.random.default_rng(0)
-        cells = np.zeros((len(matrix), self.tables), dtype=np.int64)
-        for table in range(self.tables):
-            for _ in range(self.levels):
-                directions = random.standard_normal((matrix.shape[1], self.directions))
-                along = matrix @ (directions / np.linalg.norm(directions, axis=0))
-                nearest = np.hstack([along, -along]).argmax(axis=1)
-                cells[:, table] = cells[:, table] * 2 * self.directions + nearest
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, self.tables, dtype=np.int32), cells.ravel())
-
-
-def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+class Search:
+    """The effort of a search: hash ``tables``, their ``cell_size``, and ``rounds`` over ``width`` neighbours each."""
+
+    tables: int = 6
+    cell_size: int = 256
+    rounds: int = 2
+    width: int = 8
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) -> DataFrame:
     """For each ``keyword`` with a ``vector``, ``k`` similar others: ``place``, ``neighbour`` and ``similarity``.
 
     The choice is approximate, the similarity exact. There are fewer than ``k`` only if there are no more others.
-    ``vectors`` is read twice, so it should be a stored table.
+    ``vectors`` is read several times, so it should be a stored table.
     """
-    n_vectors = vectors.count()
-    hashing = _Hashing.for_size(n_vectors)
+    vectors, width = vectors.select("keyword", "vector"), max(k, search.width)
+    with working_space(vectors.sparkSession, "neighbours") as keep:
+        found = _best(_partners(_hash_cells(vectors, search.tables, max(search.cell_size, k + 1)), vectors, width), width)
+        for _ in range(search.rounds):
+            known = materialize(found.drop("place"), "known")
+            found = _best(known.union(_partners(_circles(known, width), vectors, width)), width)
+        return keep(found.where(F.col("place") <= k))
+
 
+def _hash_cells(vectors: DataFrame, tables: int, cell_size: int) -> DataFrame:
     @F.arrow_udf("array<bigint>")
-    def cells(batch: pa.Array) -> pa.Array:
-        return hashing.cells(batch)
-
-    def best_partners(members: pa.Table) -> pa.Table:
-        return _best_partners(members, k)
-
-    # One more table groups keywords by name alone, which gives partners to those that are alone in every cell.
-    by_name = F.pmod(F.xxhash64("keyword"), F.lit(max(n_vectors // max(hashing.cell_size, 16 * k), 1)))
-    placed = materialize(vectors.withColumn("cells", F.array_append(cells("vector"), by_name)), "cells")
-    members = placed.select("keyword", "vector", F.posexplode("cells").alias("table_no", "cell"))
-    parts = F.ceil(F.count("*") / (3 * hashing.cell_size)).alias("parts")
-    crowded = materialize(members.groupBy("table_no", "cell").agg(parts).where("parts > 1"), "crowded-cells")
-    candidates = (
-        members.join(crowded, ["table_no", "cell"], "left")
-        .withColumn("part", F.expr("pmod(xxhash64(keyword, table_no), coalesce(parts, 1))"))
-        .groupBy("table_no", "cell", "part")
-        .applyInArrow(best_partners, "keyword STRING, neighbour STRING, similarity DOUBLE")
-    )
+    def codes(batch: pa.Array) -> pa.Array:
+        return _codes(_as_matrix(batch), tables)
+
+    n_vectors = vectors.count()
+    coded = materialize(vectors.select("keyword", F.posexplode(codes("vector")).alias("table_no", "code")), "codes")
+    ranked = number_rows(coded, ["table_no", "code", F.xxhash64("keyword", "table_no"), "keyword"], "rank")
+    cell = F.expr(f"(rank - 1) * {max(n_vectors // cell_size, 1)} div {max(n_vectors, 1)}")
+    return ranked.select(cell.alias("cell"), "keyword")
+
+
+def _circles(known: DataFrame, width: int) -> DataFrame:
+    """A cell around each keyword, of its own neighbours and the closest of those that count it among theirs."""
+    admirers = _best(known.selectExpr("neighbour AS keyword", "keyword AS neighbour", "similarity"), width)
+    return known.union(admirers.drop("place")).selectExpr("keyword AS cell", "neighbour AS keyword").distinct()
+
+
+def _partners(cells: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    @F.arrow_udf(f"ARRAY<STRUCT<{_PAIRS}>>")
+    def best_partners(groups: pa.Array) -> pa.Array:
+        return _best_partners(groups, k)
+
+    members = F.sort_array(F.collect_list(F.struct("keyword", "vector"))).alias("members")
+    return cells.join(vectors, "keyword").groupBy("cell").agg(members).select(F.inline(best_partners("members")))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     ranking = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "neighbour")
     return (
-        candidates.repartition("keyword")
-        .groupBy("keyword", "neighbour")
+        candidates.groupBy("keyword", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
-        .select("keyword", F.row_number().over(ranking).cast("long").alias("place"), "neighbour", "similarity")
+        .select("keyword", F.row_number().over(ranking).alias("place"), "neighbour", "similarity")
         .where(F.col("place") <= k)
+        .withColumn("place", F.col("place").cast("long"))
     )
 
 
-def _best_partners(members: pa.Table, k: int) -> pa.Table:
-    members = members.sort_by("keyword")
-    matrix = _as_matrix(members["vector"].combine_chunks())
+def _codes(matrix: np.ndarray, tables: int) -> pa.Array:
+    random, codes = np.random.default_rng(0), np.zeros((len(matrix), tables), dtype=np.int64)
+    for table in range(tables):
+        for _ in range(_LEVELS):
+            directions = random.standard_normal((matrix.shape[1], _DIRECTIONS))
+            along = matrix @ (directions / np.linalg.norm(directions, axis=0))
+            codes[:, table] = codes[:, table] * 2 * _DIRECTIONS + np.hstack([along, -along]).argmax(axis=1)
+    return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel())
+
+
+def _best_partners(groups: pa.Array, k: int) -> pa.Array:
+    keywords, vectors = groups.flatten().flatten()
+    matrix = _as_matrix(vectors)
     unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-    similarity = unit @ unit.T
-    np.fill_diagonal(similarity, -np.inf)
-    rows = np.arange(len(unit))
-    partners = np.empty((min(k, len(unit) - 1), len(unit)), dtype=np.int64)
-    scores = np.empty(partners.shape)
-    for place in range(len(partners)):
-        partners[place] = similarity.argmax(axis=1)
-        scores[place] = similarity[rows, partners[place]]
-        similarity[rows, partners[place]] = -np.inf
-    return pa.table(
-        {
-            "keyword": members["keyword"].take(np.tile(rows, len(partners))),
-            "neighbour": members["keyword"].take(partners.ravel()),
-            "similarity": scores.ravel().clip(-1, 1),
-        }
-    )
+    found, start = [], 0
+    for size in groups.value_lengths().tolist():
+        similarity = unit[start : start + size] @ unit[start : start + size].T
+        np.fill_diagonal(similarity, -np.inf)
+        partners = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, size - 1)]
+        rows = np.repeat(np.arange(size), partners.shape[1])
+        found.append((start + rows, start + partners.ravel(), similarity[rows, partners.ravel()]))
+        start += size
+    rows, partners, scores = map(np.concatenate, zip(*found))
+    columns = [keywords.take(rows), keywords.take(partners), scores.clip(-1, 1)]
+    pairs = pa.StructArray.from_arrays(columns, ["keyword", "neighbour", "similarity"])
+    return pa.ListArray.from_arrays(np.cumsum([0, *(len(some) for some, _, _ in found)], dtype=np.int32), pairs)
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:

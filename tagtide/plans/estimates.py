@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,9 @@ from tagtide.operators.searches import requested_keywords
 from tagtide.plans.setup import AS_OF, stored_history
 from tagtide.sources.dataset import read_table
 from tagtide.spans import WEEK
+from tagtide.storage.outputs import replace_output
 from tagtide.workspace import materialize, new_folder
 
-_log = logging.getLogger(__name__)
-
 
 def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hashtags were in use per day, per trailing week and so far, from stored daily sketches."""
@@ -49,17 +47,25 @@ def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.monthly_quantiles(stored_history(spark, data_dir))
 
 
-def forecast_mentions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Forecast each hashtag's last week from the eight before it. The error is logged beside the baseline's."""
+def forecast_mentions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quality: str | None = None
+) -> DataFrame:
+    """Forecast each hashtag's last week from the eight before it.
+
+    Its error and the baseline's are written as a table of one row to the folder ``quality``, by default a new one.
+    """
     result = forecast.forecast_week(daily_counts(read_table(spark, data_dir, "posts")), as_of.date() - WEEK)
-    _log.info("forecast of the held-out week: %s", result.errors().first().asDict())
+    replace_output(result.errors(), quality or new_folder(spark, "forecast-quality"))
     return result.predictions
 
 
-def predict_fading(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Predict which hashtags lose over half their use in the last week. The quality on that week is logged."""
+def predict_fading(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quality: str | None = None) -> DataFrame:
+    """Predict which hashtags lose over half their use in the last week.
+
+    The quality on that week is written as a table of one row to the folder ``quality``, by default a new one.
+    """
     result = fading.predict_fading(daily_counts(read_table(spark, data_dir, "posts")), as_of.date() - WEEK)
-    _log.info("area under the ROC curve on the held-out week: %s", result.area_under_curve())
+    replace_output(result.quality(), quality or new_folder(spark, "fading-quality"))
     return result.predictions
 
 

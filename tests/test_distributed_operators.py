@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators.graph import WeightedGraph, connected_components, page_rank
-from tagtide.operators.neighbours import nearest_neighbours
+from tagtide.operators.neighbours import Search, nearest_neighbours
 from tagtide.operators.ordering import exact_quantiles, number_rows
 from tagtide.operators.timeline import as_of_join, with_next_time
 from tests.support import at, frame, rows, solved_page_rank
@@ -92,6 +92,20 @@ def test_neighbours_are_close_to_the_best_even_without_clusters(spark):
     assert np.mean([similarity >= cosines[int(keyword)].max() - 0.1 for keyword, _, _, similarity in found]) >= 0.95
 
 
+def test_recall_holds_with_a_thousand_cells_and_rises_with_the_rounds(spark):
+    dice = np.random.default_rng(5)
+    unit = dice.standard_normal((16_000, 10)) @ dice.standard_normal((10, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    nearest = {(str(n), str(other)) for n, other in enumerate(np.argsort(-unit[:500] @ unit.T)[:, 1])}
+    vectors = frame(spark, [(str(n), list(vector)) for n, vector in enumerate(unit)], VECTORS)
+
+    def recall(rounds):
+        found = nearest_neighbours(vectors, 1, Search(cell_size=16, rounds=rounds)).select("keyword", "neighbour")
+        return len(nearest & set(rows(found))) / len(nearest)
+
+    assert recall(rounds=0) < 0.95 < recall(rounds=2)
+
+
 @pytest.mark.parametrize("n_equal", [0, 3, 3_000])
 def test_every_vector_gets_its_neighbours_however_many_are_equal(spark, n_equal):
     vectors = [(f"same{n}", [1.0, 2.0, 0.0]) for n in range(n_equal)] + [("alone", [-1.0, -2.0, 0.0])]

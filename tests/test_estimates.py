@@ -18,7 +18,7 @@ from tagtide.plans.setup import stored_history
 from tagtide.sources.dataset import read_table
 from tagtide.workspace import materialize
 from tests.awkward import write_awkward_dataset
-from tests.support import connect, counts_frame, frame, rows, sample_dir, solved_page_rank
+from tests.support import connect, counts_frame, frame, post, rows, sample_dir, solved_page_rank
 
 HELD_OUT = date(2024, 3, 25)
 DAILY = "keyword STRING, post_day DATE, mentions BIGINT"
@@ -226,3 +226,25 @@ def test_lifetimes_beat_the_best_constant_guess(spark):
     errors = lifetime.backtest(stored_history(spark, sample_dir("sf0.1")), date(2024, 4, 1)).first()
     assert errors.trends > 100
     assert errors.model_error < 0.9 * errors.baseline_error
+
+
+def test_lifetimes_beyond_the_history_are_flagged_and_not_clipped(spark):
+    predicted = estimates.predict_trend_lifetime(spark, sample_dir("sf0.01"))
+    beyond = [days for (days,) in rows(predicted.where("high_beyond_history").select("remaining_days_high"))]
+    assert len(set(beyond)) > 1
+    assert min(beyond) > predicted.where("NOT high_beyond_history").agg(F.max("remaining_days_high")).first()[0]
+
+
+def test_vectors_are_learned_from_pairs_that_occur_only_once(spark):
+    pairs = [(hub, f"{group}{n}") for group, hubs in {"x": "ab", "y": "cd"}.items() for hub in hubs for n in range(12)]
+    posts = frame(spark, [post(n, "2024-03-05", *pair) for n, pair in enumerate(pairs)], "posts")
+    vectors = dict(rows(embeddings.learn_vectors(JointUse(posts))))
+    assert np.dot(vectors["a"], vectors["b"]) > 0.95 and np.dot(vectors["a"], vectors["c"]) < 0.7
+
+
+def test_the_models_write_their_quality_on_the_held_out_week(spark, tmp_path):
+    forecasts = estimates.forecast_mentions(spark, sample_dir("sf0.01"), quality=str(tmp_path / "forecast"))
+    estimates.predict_fading(spark, sample_dir("sf0.01"), quality=str(tmp_path / "fading"))
+    (errors,), (curve,) = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("forecast", "fading"))
+    assert errors.keywords == forecasts.count() and errors.forecast_error < errors.baseline_error
+    assert curve.area_under_curve > 0.55
