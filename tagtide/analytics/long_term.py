@@ -1,4 +1,4 @@
-"""Years of hourly history: rollups, life cycles, comebacks, seasons and cohorts."""
+"""Years of hourly history: rollups, life cycles, comebacks, seasons, cohorts and backtests."""
 
 from __future__ import annotations
 
@@ -9,11 +9,52 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import with_parsed
 from tagtide.functions.times import day_of, hour_number
+from tagtide.functions.trend import trend_direction
 from tagtide.operators.counts import total_mentions
+from tagtide.operators.trends import STANDARD, TrendRule
 
 GRAINS = ("day", "week", "month", "year")
 
 
+def backtest_signals(counts: DataFrame, first_monday: date, last_monday: date, rule: TrendRule = STANDARD) -> DataFrame:
+    """For each Monday, horizon and direction: how often that verdict foretold the following week.
+
+    The keywords of the week before are judged. One ``rose`` or ``fell`` if the following week has more or fewer
+    mentions than that one. All Mondays are read off one sort of each keyword's hours, so the work does not grow
+    with their number.
+    """
+    in_order = Window.partitionBy("keyword").orderBy("hour_start")
+    day, position = day_of("hour_start"), rule.baseline_position
+    points = counts.withColumn("as_of", F.next_day(day, "Mon"))
+
+    def baseline(first_day: Column) -> Column:
+        """The count of the row that has the baseline's position among the hours from ``first_day`` on."""
+        inside = [F.coalesce(F.lag(day, back).over(in_order) >= first_day, F.lit(False)) for back in (position - 1, position)]
+        return F.when(inside[0] & ~inside[1], F.col("mentions"))
+
+    baselines = {
+        "day": baseline(F.date_sub("as_of", 1)),
+        "week": baseline(F.date_sub("as_of", 7)),
+        "all": F.nth_value("mentions", position).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    weeks = points.withColumns(baselines).groupBy("keyword", "as_of").agg(
+        F.sum("mentions").alias("before"),
+        F.max_by("mentions", "hour_start").alias("latest"),
+        (F.max(day) == F.date_sub("as_of", 1)).alias("on_sunday"),
+        F.create_map(*(part for name in baselines for part in (F.lit(name), F.max(name)))).alias("baselines"),
+    )
+    following = F.lead(F.struct("as_of", "before")).over(Window.partitionBy("keyword").orderBy("as_of"))
+    return (
+        weeks.withColumn("after", F.when(following["as_of"] == F.date_add("as_of", 7), following["before"]).otherwise(0))
+        .where(F.col("as_of").between(first_monday, last_monday))
+        .select("*", F.explode("baselines").alias("horizon", "baseline"))
+        .where("horizon != 'day' OR on_sunday")
+        .groupBy("as_of", "horizon", trend_direction(F.col("baseline"), F.col("latest")).alias("direction"))
+        .agg(F.count("*").alias("keywords"), F.expr("count_if(after > before) rose"), F.expr("count_if(after < before) fell"))
+        .withColumn("hit_rate", F.expr("IF(direction = 'increased', rose, keywords - rose) / keywords"))
+    )
+
+
 def rollups(counts: DataFrame) -> DataFrame:
     """Each keyword's totals per calendar day, week, month and year. The longer periods are added up from days."""
     days = counts.groupBy("keyword", day_of("hour_start").alias("day")).agg(

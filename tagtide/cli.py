@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -16,10 +17,11 @@ from tagtide.plans.catalog import all_queries
 from tagtide.session import build_session
 from tagtide.settings import Settings
 from tagtide.sources.shards import read_posts, stream_posts
+from tagtide.storage.export import FileStore
 from tagtide.streaming.tiers import LiveHistory
+from tagtide.workspace import working_space
 
-_JOBS = {
-    "stage": staging.stage_downloads,
+_LOADS = {
     "load-history": loads.load_history,
     "load-week": loads.load_week,
     "load-day": loads.load_day,
@@ -36,7 +38,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:28} {_summary(query)}")
     else:
-        arguments.run(build_session(f"tagtide {arguments.command}"), arguments)
+        spark = build_session(f"tagtide {arguments.command}")
+        with working_space(spark, arguments.command):
+            arguments.run(spark, arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,8 +56,18 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--load-id", help="the name of this load, instead of the one in the file")
         return options
 
-    for name, job in _JOBS.items():
-        command(name, _run_job, _summary(job))
+    command("stage", _stage, _summary(staging.stage_downloads))
+    for name, job in _LOADS.items():
+        publishing = command(name, _load, _summary(job)).add_mutually_exclusive_group()
+        publishing.add_argument("--publish", metavar="MODULE:FACTORY", help="send the touched records through this client")
+        publishing.add_argument("--publish-to", metavar="FOLDER", help="send them to a folder that stands in for the stores")
+    answer = command("answer", _answer, "Answer the table of searches from the tiers.")
+    answer.add_argument("--output", required=True, help="a new folder for the answers as Parquet")
+    compact = command("compact", _compact, "Fold the history's loads into one set of large files.")
+    compact.add_argument("--before", required=True, metavar="LOAD_ID", help="fold the loads whose ids sort before this")
+    command("withdraw", _withdraw, "Take one load out of the history tier.").add_argument("load")
+    command("rebuild-week", _rebuild_week, "Set the week tier to --as-of and fill it again from the history.")
+    command("obsolete", _obsolete, "Print the tiers' folders that are no longer in use.")
     backfill = command("backfill", _backfill, "Rebuild a range of days in the history tier from the shards.")
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
@@ -76,18 +90,52 @@ def _settings(spark: SparkSession, arguments: argparse.Namespace) -> Settings:
     return replace(Settings.load(spark, arguments.config), **overrides)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _JOBS[arguments.command](spark, _settings(spark, arguments))
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    staging.stage_downloads(spark, _settings(spark, arguments))
 
 
-def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    connect = arguments.publish and pkgutil.resolve_name(arguments.publish)
+    if arguments.publish_to:
+        connect = FileStore(spark, arguments.publish_to).connector()
+    report = _LOADS[arguments.command](spark, _settings(spark, arguments), connect)
+    if report.refused:
+        raise SystemExit(f"load {report.load_id} is refused: the time format fits none of its {report.posts} posts")
+
+
+def _answer(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    serving.answer_searches(spark, _settings(spark, arguments)).write.parquet(arguments.output)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    history = _settings(spark, arguments).tiers(spark).history
+    history.compact([load_id for load_id in history.table.loads() if load_id < arguments.before])
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _settings(spark, arguments).tiers(spark).history.correct(arguments.load, None)
+
+
+def _rebuild_week(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _settings(spark, arguments)
+    maintenance.rebuild_week(settings.tiers(spark), settings.as_of)
+
+
+def _obsolete(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for path in _settings(spark, arguments).tiers(spark).obsolete():
+        print(path)
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    settings, days = _settings(spark, arguments), (arguments.first_day, arguments.last_day)
     history, posts = settings.tiers(spark).history, read_posts(spark, settings.location("shards"))
-    maintenance.backfill_history(history, posts, arguments.first_day, arguments.last_day, settings.language)
+    maintenance.backfill_history(history, posts, *days, settings.language, settings.time_format)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _settings(spark, arguments)
+    if settings.time_format:
+        raise SystemExit("streams read only the usual time format")
     job = LiveHistory(spark, arguments.state, settings.tiers(spark).history, arguments.name, settings.language)
     for query in job.start(stream_posts(spark, settings.location("shards")), arguments.every):
         query.awaitTermination()

@@ -6,6 +6,7 @@ through the session's time zone and shift the hour that daylight saving skips, s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -17,6 +18,22 @@ _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _CREATED_AT = rf"^(?:{_WEEKDAYS}) (?:{_MONTHS}) \d\d \d\d:\d\d:\d\d [+-]\d\d\d\d (?!0000)\d\d\d\d\z"
 
+# What the directives of a time format match. They are those of strftime.
+_DIRECTIVES = {
+    "%Y": r"(?<year>(?!0000)\d{4})",
+    "%m": r"(?<month>\d\d)",
+    "%b": rf"(?<month>{_MONTHS})",
+    "%d": r"(?<day>\d\d)",
+    "%a": rf"(?:{_WEEKDAYS})",
+    "%H": r"(?<hour>\d\d)",
+    "%M": r"(?<minute>\d\d)",
+    "%S": r"(?<second>\d\d)",
+    "%f": r"\d{1,9}",
+    "%z": r"(?:Z|[+-]\d{4})",
+    "%:z": r"(?:Z|[+-]\d\d:\d\d)",
+    "%%": "%",
+}
+
 
 def moment(value: datetime) -> Column:
     """A TIMESTAMP_NTZ literal."""
@@ -44,9 +61,29 @@ def wall_clock_sql(created_at: str) -> str:
     return f"CASE WHEN {created_at} RLIKE r'{_CREATED_AT}' THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 
-def wall_clock(created_at: str) -> Column:
-    """The date and time as written in the column ``created_at``, offset ignored; null if unreadable."""
-    return F.expr(wall_clock_sql(created_at))
+def wall_clock(created_at: str, time_format: str | None = None) -> Column:
+    """The date and time as written in the column ``created_at``, offset ignored; null if unreadable.
+
+    ``time_format``, such as ``%Y-%m-%dT%H:%M:%S%:z``, is for feeds that spell their times in another way.
+    """
+    if time_format is None:
+        return F.expr(wall_clock_sql(created_at))
+    pattern = time_pattern(time_format)
+    iso = F.regexp_replace(created_at, pattern, "${year}-${month}-${day} ${hour}:${minute}:${second}")
+    for number, name in enumerate(_MONTHS.split("|"), start=1) if "%b" in time_format else ():
+        iso = F.replace(iso, F.lit(name), F.lit(str(number)))
+    return F.when(F.col(created_at).rlike(pattern), iso.try_cast("timestamp_ntz"))
+
+
+def time_pattern(time_format: str) -> str:
+    """The regular expression for the times of a format, which must name each field from year to second once."""
+    pieces = re.findall(r"%:?.?|[^%]+", time_format)
+    if unknown := [piece for piece in pieces if piece.startswith("%") and piece not in _DIRECTIVES]:
+        raise ValueError(f"a time format may use {' '.join(_DIRECTIVES)}, not {unknown[0]}")
+    pattern = "".join(_DIRECTIVES.get(piece) or re.escape(piece) for piece in pieces)
+    if any(pattern.count(f"(?<{name}>") != 1 for name in ("year", "month", "day", "hour", "minute", "second")):
+        raise ValueError(f"the time format {time_format!r} must name each field from year to second once")
+    return rf"^{pattern}\z"
 
 
 def utc_offset(created_at: str) -> Column:

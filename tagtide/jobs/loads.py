@@ -1,8 +1,11 @@
-"""The loads: count the hashtags of new posts per hour and bring the three tiers up to date."""
+"""The loads: count the hashtags of new posts per hour, bring the tiers up to date and publish what has changed."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import logging
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,46 +13,90 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import day_of, moment
 from tagtide.operators import cache
-from tagtide.operators.counts import count_mentions, hourly_counts
+from tagtide.operators.counts import count_mentions, sum_counts, tallied_counts
 from tagtide.operators.posts import LANGUAGE, mentions
+from tagtide.operators.searches import lookup
 from tagtide.settings import Settings
 from tagtide.sources.shards import posts_of, read_posts
-from tagtide.spans import ALL_TIME, Span
+from tagtide.spans import HORIZON_HOURS, Span
+from tagtide.storage.export import StoreClient, export_records, store_records
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
-from tagtide.storage.tiers import CountTier, DayTier, Tiers, WeekTier
+from tagtide.storage.tiers import CountTier, Tiers
 from tagtide.workspace import temporary_table
 
+_log = logging.getLogger(__name__)
+
 # A load outranks any logged cache write of the same instant.
 _LOAD_WRITE_ID = 2**63 - 1
 
+Connect = Callable[[], StoreClient] | None
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """How many distinct ``posts`` with hashtags a load had in its language, and how many had an ``unreadable`` time.
+
+    If all had, the time format must be wrong. The load is then ``refused``, and has changed no tier.
+    """
+
+    load_id: str
+    posts: int
+    unreadable: int
+    refused: bool
 
-def load_history(spark: SparkSession, settings: Settings) -> None:
+
+def load_history(spark: SparkSession, settings: Settings, connect: Connect = None) -> LoadReport:
     """Add the hourly counts of the shards to the history tier."""
-    settings.tiers(spark).history.add(settings.load_id, _shard_counts(spark, settings))
+    return load_posts(_shard_posts(spark, settings), settings, ["all"], connect)
 
 
-def load_week(spark: SparkSession, settings: Settings) -> None:
+def load_week(spark: SparkSession, settings: Settings, connect: Connect = None) -> LoadReport:
     """Add the shards' counts of the last seven days to the week tier, and expire its other days."""
-    counts = _shard_counts(spark, settings, Span.of_horizon("week", settings.as_of))
-    _write_week(settings.tiers(spark).week, counts, settings)
+    return load_posts(_shard_posts(spark, settings), settings, ["week"], connect)
 
 
-def load_day(spark: SparkSession, settings: Settings) -> None:
+def load_day(spark: SparkSession, settings: Settings, connect: Connect = None) -> LoadReport:
     """Replace the cached series of each keyword that the shards mention in the last day, and expire old ones."""
-    counts = _shard_counts(spark, settings, Span.of_horizon("day", settings.as_of))
-    _write_day(settings.tiers(spark).day, counts, settings)
+    return load_posts(_shard_posts(spark, settings), settings, ["day"], connect)
 
 
-def load_archives(spark: SparkSession, settings: Settings) -> None:
+def load_archives(spark: SparkSession, settings: Settings, connect: Connect = None) -> LoadReport:
     """Load all three tiers straight from the listed archives, which are read and parsed only once."""
     manifest, archives = settings.downloads(spark)
-    tiers = settings.tiers(spark)
-    posts = posts_of(archives.lines(manifest), settings.language)
-    tiers.history.add(settings.load_id, hourly_counts(posts, settings.language))
-    counts = tiers.history.loaded(settings.load_id)
-    _write_week(tiers.week, counts, settings)
-    _write_day(tiers.day, counts, settings)
+    return load_posts(posts_of(archives.lines(manifest), settings.language), settings, connect=connect)
+
+
+def load_posts(
+    posts: DataFrame, settings: Settings, horizons: Collection[str] = tuple(HORIZON_HOURS), connect: Connect = None
+) -> LoadReport:
+    """Add posts, as one load, to the tiers of the ``horizons``. With ``connect``, publish the records that it touches.
+
+    A rerun replaces the load and sends the same records again, so it makes good a stop at any point. The report is
+    also left in the ``reports`` folder of each of those tiers.
+    """
+    tiers, load_id = settings.tiers(posts.sparkSession), settings.load_id
+    with temporary_table(tallied_counts(posts, settings.language, settings.time_format), "load") as tallies:
+        n_posts, unreadable = tallies.selectExpr("sum(posts)", "sum(IF(hour_start IS NULL, posts, 0))").first()
+        report = LoadReport(load_id, n_posts or 0, unreadable or 0, refused=bool(n_posts) and unreadable == n_posts)
+        counts = as_load(tallies.drop("posts").dropna(), load_id)
+        for horizon in horizons:
+            tier = {"all": tiers.history, "week": tiers.week, "day": tiers.day}[horizon]
+            if not report.refused:
+                _write(tiers, horizon, counts, settings)
+            tier.table.root.write_text(f"reports/{load_id}.json", json.dumps(asdict(report)))
+        if connect and not report.refused:
+            touched = {horizon: _touched(tiers, horizon, counts, settings.as_of) for horizon in horizons}
+            _log.info("published %d records", export_records(store_records(touched), connect))
+    _log.log(logging.ERROR if report.refused else logging.INFO, "%s", report)
+    return report
+
+
+def batch_counts(posts: DataFrame, batch_ids: Collection[int], language: str = LANGUAGE) -> DataFrame:
+    """The hourly counts of each of the daily loads, with its ``batch_id`` and ``load_id``."""
+    batch_mentions = mentions(posts.where(F.col("batch_id").isin(list(batch_ids))), language, keep=["batch_id"])
+    per_batch = count_mentions(batch_mentions, "batch_id", "keyword", "hour_start")
+    return per_batch.withColumn("load_id", F.col("batch_id").cast("string"))
 
 
 def refresh_tiers(
@@ -71,12 +118,10 @@ def refresh_tiers(
         return
     now = max(datetime.fromisoformat(row.written_at) for row in log)
     load_ids = [str(batch_id) for batch_id in chosen]
-    batch_mentions = mentions(posts.where(F.col("batch_id").isin(chosen)), language, keep=["batch_id"])
-    per_batch = count_mentions(batch_mentions, "batch_id", "keyword", "hour_start")
-    with temporary_table(per_batch.withColumn("load_id", F.col("batch_id").cast("string")), "batch-counts") as counts:
+    with temporary_table(batch_counts(posts, chosen, language), "batch-counts") as counts:
         tiers.history.add_all(load_ids, counts)
-        tiers.week.upsert(load_ids, counts.drop("batch_id"), as_of)
-        tiers.day.write(_cache_writes(counts, cache.unexpired(batches, now)), now, replacing=load_ids)
+        tiers.week.upsert(load_ids, counts, as_of)
+        tiers.day.write(load_ids, _cache_writes(counts, cache.unexpired(batches, now)), now)
 
 
 def merge_exactly_once(
@@ -96,16 +141,28 @@ def _cache_writes(counts: DataFrame, batches: DataFrame) -> DataFrame:
     return cache.series_writes(own_day.drop("batch_day").withColumnRenamed("batch_id", "write_id"))
 
 
-def _shard_counts(spark: SparkSession, settings: Settings, span: Span = ALL_TIME) -> DataFrame:
-    posts = read_posts(spark, settings.location("shards"), settings.language)
-    return hourly_counts(posts, settings.language, span)
-
+def _shard_posts(spark: SparkSession, settings: Settings) -> DataFrame:
+    return read_posts(spark, settings.location("shards"), settings.language)
 
-def _write_week(week: WeekTier, counts: DataFrame, settings: Settings) -> None:
-    week.upsert([settings.load_id], as_load(counts, settings.load_id), settings.as_of)
 
-
-def _write_day(day: DayTier, counts: DataFrame, settings: Settings) -> None:
-    series = cache.series_writes(counts.where(Span.of_horizon("day", settings.as_of).contains("hour_start")))
-    writes = series.withColumns({"write_id": F.lit(_LOAD_WRITE_ID), "written_at": moment(settings.as_of)})
-    day.write(as_load(writes, settings.load_id), settings.as_of, replacing=[settings.load_id])
+def _write(tiers: Tiers, horizon: str, counts: DataFrame, settings: Settings) -> None:
+    load_ids, as_of = [settings.load_id], settings.as_of
+    if horizon == "all":
+        tiers.history.add_all(load_ids, counts)
+    elif horizon == "week":
+        tiers.week.upsert(load_ids, counts, as_of)
+    else:
+        series = cache.series_writes(counts.where(Span.of_horizon("day", as_of).contains("hour_start")))
+        writes = series.withColumns({"write_id": F.lit(_LOAD_WRITE_ID), "written_at": moment(as_of)})
+        tiers.day.write(load_ids, writes, as_of)
+
+
+def _touched(tiers: Tiers, horizon: str, counts: DataFrame, as_of: datetime) -> DataFrame:
+    """All that a tier now holds of the keywords, or in the week of the keywords and days, that a load mentions."""
+    if horizon == "all":
+        return sum_counts(lookup(tiers.history.rows(), counts.select("keyword").distinct()))
+    if horizon == "week":
+        days = counts.select("keyword", day_of("hour_start").alias("day")).distinct()
+        return sum_counts(tiers.week.rows().join(days, days.columns, "left_semi"))
+    recent = counts.where(Span.of_horizon("day", as_of).contains("hour_start"))
+    return cache.cached_counts(lookup(tiers.day.entries(), recent))

@@ -1,4 +1,4 @@
-"""Upkeep of the stores: backfills, migration of the nested documents, repair of reruns, expiry and rollups."""
+"""Upkeep of the stores: backfills, compaction, migration of nested documents, repairs, expiry and rollups."""
 
 from __future__ import annotations
 
@@ -9,21 +9,37 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics.long_term import rollups
 from tagtide.functions.labels import join_hour_label
-from tagtide.operators.counts import hourly_counts
+from tagtide.operators.counts import tallied_counts
 from tagtide.operators.posts import LANGUAGE
 from tagtide.sources.documents import dated_week_docs, history_points, is_valid_point, with_hour_start
 from tagtide.spans import WEEK, Span
 from tagtide.storage.outputs import arranged, replace_output
 from tagtide.storage.table import LoadTable
-from tagtide.storage.tiers import HistoryTier
+from tagtide.storage.tiers import HistoryTier, Tiers
 
 
 def backfill_history(
-    history: HistoryTier, posts: DataFrame, first_day: date, last_day: date, language: str = LANGUAGE
+    history: HistoryTier,
+    posts: DataFrame,
+    first_day: date,
+    last_day: date,
+    language: str = LANGUAGE,
+    time_format: str | None = None,
 ) -> None:
     """Replace the days from ``first_day`` to ``last_day``, and no others, by a fresh count of the posts."""
-    span = Span.of_days(first_day, last_day)
-    history.restate(f"backfill-{first_day}-{last_day}", span, hourly_counts(posts, language, span))
+    counts = tallied_counts(posts, language, time_format).dropna()
+    history.restate(f"backfill-{first_day}-{last_day}", Span.of_days(first_day, last_day), counts)
+
+
+def compact_history(history: HistoryTier, batches: DataFrame, before: date) -> None:
+    """Fold the daily loads that the log ``batches`` has for the days before ``before``."""
+    history.compact([str(row.batch_id) for row in batches.where(F.col("batch_day") < before).collect()])
+
+
+def rebuild_week(tiers: Tiers, as_of: datetime) -> None:
+    """Set the week tier back or forward to ``as_of`` and fill it again from the history, load by load."""
+    rows = tiers.history.rows(Span.of_horizon("week", as_of))
+    tiers.week.upsert(tiers.history.table.loads(), rows, as_of, reset=True)
 
 
 def migrate_history_docs(docs: DataFrame, path: str, quarantine_path: str) -> DataFrame:

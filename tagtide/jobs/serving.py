@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide import schemas
 from tagtide.operators.counts import stacked
 from tagtide.operators.searches import answer_keywords
 from tagtide.operators.trends import STANDARD, TrendRule, trends
+from tagtide.settings import Settings
 from tagtide.spans import HORIZON_HOURS
 from tagtide.storage.tiers import Tiers
 
@@ -30,5 +32,17 @@ def keyword_trend(tiers: Tiers, keyword: str, as_of: datetime, rule: TrendRule =
     return answer_keywords(wanted, counts, rule)
 
 
+def answer_searches(spark: SparkSession, settings: Settings, rule: TrendRule = STANDARD) -> DataFrame:
+    """The trend and chart of each horizon and keyword among the searches, from all that the horizon's tier holds.
+
+    Equal ``requests`` are counted first and answered once. Unknown keywords and horizons have ``n_points`` 0.
+    """
+    requests = spark.read.schema(schemas.TABLES["search_requests"]).parquet(settings.location("searches"))
+    wanted = requests.where("keyword IS NOT NULL").groupBy("horizon", "keyword").agg(F.count("*").alias("requests"))
+    tiers = settings.tiers(spark)
+    held = stacked("horizon", {name: tiers.held(name, settings.as_of) for name in HORIZON_HOURS})
+    return answer_keywords(wanted, held, rule)
+
+
 def _horizon_counts(tiers: Tiers, as_of: datetime) -> DataFrame:
     return stacked("horizon", {name: tiers.counts(name, as_of) for name in HORIZON_HOURS})

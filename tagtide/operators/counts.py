@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.evaluation import with_parsed
 from tagtide.functions.labels import day_key, day_label, time_of_day
 from tagtide.functions.series import collect_series, labelled_points
-from tagtide.functions.times import day_of
-from tagtide.operators.posts import LANGUAGE, mentions
+from tagtide.functions.text import hashtag_text
+from tagtide.functions.times import day_of, floor_hour, wall_clock
+from tagtide.operators.posts import LANGUAGE, eligible_posts, mentions
 from tagtide.spans import ALL_TIME, HORIZON_HOURS, Span
 
 
@@ -35,14 +37,25 @@ def hourly_counts(posts: DataFrame, language: str = LANGUAGE, span: Span = ALL_T
     return count_mentions(mentions(posts, language, span), "keyword", "hour_start")
 
 
+def tallied_counts(posts: DataFrame, language: str = LANGUAGE, time_format: str | None = None) -> DataFrame:
+    """Hourly counts that account for every eligible post: each adds to ``posts`` in the row of its first hashtag.
+
+    Rows with a null hour hold the unreadable times, and rows with a null keyword the hashtags without a text.
+    """
+    timed = with_parsed(eligible_posts(posts, language), "posted_at", wall_clock("created_at", time_format))
+    keywords = F.posexplode(hashtag_text(F.col("hashtags"))).alias("place", "keyword")
+    uses = timed.select(floor_hour("posted_at").alias("hour_start"), keywords).groupBy("keyword", "hour_start")
+    return uses.agg(F.count("*").alias("mentions"), F.count_if(F.col("place") == 0).alias("posts"))
+
+
 def daily_counts(posts: DataFrame, language: str = LANGUAGE, span: Span = ALL_TIME) -> DataFrame:
     """Mentions per keyword and ``post_day``. Days without any have no row."""
     return count_mentions(mentions(posts, language, span), "keyword", day_of("posted_at").alias("post_day"))
 
 
 def sum_counts(counts: DataFrame) -> DataFrame:
-    """Merge the hourly counts of several loads. Hours that corrections cancel out disappear."""
-    return total_mentions(counts, "keyword", "hour_start").where("mentions != 0")
+    """Merge the hourly counts of several loads."""
+    return total_mentions(counts, "keyword", "hour_start")
 
 
 def with_horizons(rows: DataFrame, as_of: datetime) -> DataFrame:

@@ -51,3 +51,10 @@ def keyword_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def _history_until(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[DataFrame, date]:
     past = Span(end=as_of)
     return stored_history(spark, data_dir).where(past.contains("hour_start")), past.last_day.replace(day=1)
+
+
+def backtest_trend_signals(
+    spark: SparkSession, data_dir: str, first_monday: date = date(2021, 4, 12), last_monday: date = date(2024, 3, 25)
+) -> DataFrame:
+    """Week by week, how often the day, week and all-history verdicts foretold the week that followed."""
+    return long_term.backtest_signals(stored_history(spark, data_dir), first_monday, last_monday)

@@ -84,3 +84,20 @@ KEYWORD_COHORTS = f"""
     SELECT cohort_month, age_months::INTEGER AS age_months, cohort_size, count(keyword) AS active_keywords,
            coalesce(sum(n), 0)::BIGINT AS mentions, active_keywords / cohort_size AS active_share
     FROM ages LEFT JOIN monthly USING (cohort_month, age_months) GROUP BY cohort_month, age_months, cohort_size"""
+
+BACKTEST_TREND_SIGNALS = f"""
+    WITH history AS MATERIALIZED ({HISTORY}),
+    judged AS (
+        SELECT keyword, as_of, sum(mentions) FILTER (hour_start < as_of) AS earlier,
+               coalesce(sum(mentions) FILTER (hour_start >= as_of), 0) AS later
+        FROM generate_series(TIMESTAMP '2021-04-12', TIMESTAMP '2024-03-25', INTERVAL 7 DAY) AS mondays(as_of)
+        JOIN history ON hour_start >= as_of - INTERVAL 7 DAY AND hour_start < as_of + INTERVAL 7 DAY
+        GROUP BY ALL HAVING earlier > 0),
+    verdicts AS (
+        SELECT keyword, as_of, horizon, earlier, later, list(mentions ORDER BY hour_start) AS series
+        FROM judged JOIN history USING (keyword), (VALUES ('day', 1), ('week', 7), ('all', NULL)) AS spans(horizon, days)
+        WHERE hour_start < as_of AND (days IS NULL OR hour_start >= as_of - to_days(days)) GROUP BY ALL)
+    SELECT *, IF(direction = 'increased', rose, keywords - rose) / keywords AS hit_rate FROM (
+        SELECT as_of::DATE AS as_of, horizon, IF(series[-1] > series[2], 'increased', 'decreased') AS direction,
+               count(*) AS keywords, count(*) FILTER (later > earlier) AS rose, count(*) FILTER (later < earlier) AS fell
+        FROM verdicts GROUP BY ALL)"""

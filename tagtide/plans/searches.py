@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.jobs import loads, serving
 from tagtide.operators import cache, searches
-from tagtide.operators.patterns import match_patterns
-from tagtide.plans.setup import AS_OF
+from tagtide.operators.patterns import match_patterns, pattern_trends
+from tagtide.plans.setup import AS_OF, new_deployment
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import history_counts, week_counts, week_points
 from tagtide.spans import Span
@@ -37,6 +39,13 @@ def serve_history_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.answer_keywords(_wanted(spark, data_dir, "all"), lookup_history(spark, data_dir))
 
 
+def serve_searches_from_tiers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load the posts into three empty tiers, and answer all logged searches from those."""
+    settings = replace(new_deployment(spark, as_of), searches=f"{data_dir}/search_requests.parquet")
+    loads.load_posts(read_table(spark, data_dir, "posts"), settings)
+    return serving.answer_searches(spark, settings)
+
+
 def lookup_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The hourly counts that the cache holds at ``as_of`` for the hashtags searched for by day."""
     live = cache.cache_at(read_table(spark, data_dir, "day_writes"), as_of)
@@ -61,6 +70,12 @@ def week_pattern_lookup(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return match_patterns(_wanted(spark, data_dir, "week").selectExpr("keyword AS term"), points)
 
 
+def week_pattern_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each week search in pattern mode, one trend and chart over all the documents that its term matches."""
+    points = week_points(read_table(spark, data_dir, "week_docs"), Span.of_horizon("week", as_of))
+    return pattern_trends(_wanted(spark, data_dir, "week").withColumnRenamed("keyword", "term"), points)
+
+
 def lookup_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For every hashtag searched for, which stores hold it and the fastest that could answer."""
     names = ("search_requests", "day_writes", "week_docs", "history_docs")

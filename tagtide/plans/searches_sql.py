@@ -64,6 +64,19 @@ WEEK_PATTERN_LOOKUP = rf"""
     SELECT term, hour_start, mentions, keyword AS matched_keyword FROM matches JOIN points USING (day_key)
     QUALIFY row_number() OVER (PARTITION BY term, hour_start ORDER BY doc_id DESC, place DESC) = 1"""
 
+_TERMS = f"""SELECT keyword AS term, requests FROM ({_wanted("horizon = 'week'")})"""
+
+WEEK_PATTERN_TRENDS = sql.trends(
+    f"FROM ({_TERMS}) LEFT JOIN ({WEEK_PATTERN_LOOKUP}) USING (term)", "term, requests", with_axes=True
+)
+
+_POINTS_PER_SEARCH = f"""
+    FROM (SELECT horizon, keyword, count(*) AS requests FROM search_requests WHERE keyword IS NOT NULL GROUP BY ALL)
+    LEFT JOIN (FROM ({sql.in_horizons(sql.HOURLY)}) WHERE horizon != 'all' UNION ALL SELECT 'all', * FROM ({sql.HOURLY}))
+    USING (horizon, keyword)"""
+
+SERVE_SEARCHES_FROM_TIERS = sql.trends(_POINTS_PER_SEARCH, "horizon, keyword, requests", with_axes=True)
+
 LOOKUP_STATUS = f"""
     SELECT *, CASE WHEN in_day THEN 'day' WHEN in_week THEN 'week'
                    WHEN in_history THEN 'history' ELSE 'none' END AS served_by

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,23 @@ from tagtide.analytics import store_audit
 from tagtide.functions import labels
 from tagtide.jobs import loads, maintenance, serving
 from tagtide.operators import cache
-from tagtide.operators.counts import activity, day_documents, stacked
+from tagtide.operators.counts import activity, day_documents, hourly_counts, stacked
 from tagtide.plans.setup import (
     AS_OF,
     IMPORTED,
     deployment_with_archives,
     deployment_with_shards,
+    new_deployment,
     post_counts,
     stored_history,
 )
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import week_counts
-from tagtide.spans import HORIZON_HOURS, WEEK, Span
+from tagtide.spans import DAY, HORIZON_HOURS, WEEK, Span
 from tagtide.storage.export import FileStore, export_records, serving_records
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import LoadTable, as_load
-from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, Tiers, WeekTier
+from tagtide.storage.tiers import COMPACTED, CountTier, DayTier, HistoryTier, Tiers, WeekTier
 from tagtide.workspace import materialize, new_folder
 
 OVERLAPPING_ARRIVALS = (
@@ -36,6 +38,12 @@ OVERLAPPING_ARRIVALS = (
     Span(datetime(2024, 2, 25), datetime(2024, 3, 20)),
     Span(start=datetime(2024, 3, 15)),
 )
+SUCCESSIVE_ARRIVALS = {
+    "1": Span(end=datetime(2024, 2, 20)),
+    "2": Span(datetime(2024, 2, 20), datetime(2024, 3, 8)),
+    "3": Span(start=datetime(2024, 3, 8)),
+}
+REBUILT_DAYS = date(2024, 3, 4), date(2024, 3, 10)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +113,7 @@ def merge_history_exactly_once(
 
 
 def backfill_history(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 4), last_day: date = date(2024, 3, 10)
+    spark: SparkSession, data_dir: str, first_day: date = REBUILT_DAYS[0], last_day: date = REBUILT_DAYS[1]
 ) -> DataFrame:
     """Rebuild a range of days from the posts in a history tier that holds the long-term documents."""
     history = _imported_history(spark, data_dir)
@@ -113,6 +121,51 @@ def backfill_history(
     return history.counts().withColumn("rebuilt", Span.of_days(first_day, last_day).contains("hour_start"))
 
 
+def correct_history_loads(
+    spark: SparkSession, data_dir: str, replaced: str = "2", withdrawn: str = "3", wrong_language: str = "es"
+) -> DataFrame:
+    """Replace a load that took the wrong language and withdraw another, in a history that was partly rebuilt since."""
+    posts, history = read_table(spark, data_dir, "posts"), HistoryTier(spark, new_folder(spark, "history"))
+    arrivals = {load_id: posts.where(span.contains("received_at")) for load_id, span in SUCCESSIVE_ARRIVALS.items()}
+    for load_id, arrived in arrivals.items():
+        history.add(load_id, hourly_counts(arrived, wrong_language) if load_id == replaced else hourly_counts(arrived))
+    maintenance.backfill_history(history, posts, *REBUILT_DAYS)
+    before = materialize(history.counts(), "before")
+    history.correct(replaced, hourly_counts(arrivals[replaced]))
+    history.correct(withdrawn, None)
+    states = stacked("state", {"mentions_before": before, "mentions_after": history.rows().select(*before.columns)})
+    hours = states.groupBy("keyword", "hour_start")
+    return hours.pivot("state", ["mentions_before", "mentions_after"]).sum("mentions").fillna(0)
+
+
+def compact_history(spark: SparkSession, data_dir: str, before: date = date(2024, 3, 25)) -> DataFrame:
+    """Store every daily load, fold those of the days before a cut-off, and run the last folded one again."""
+    posts, batches = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "load_batches")
+    history = HistoryTier(spark, new_folder(spark, "history"))
+    batch_ids = [row.batch_id for row in batches.select("batch_id").collect()]
+    history.add_all(list(map(str, batch_ids)), loads.batch_counts(posts, batch_ids))
+    maintenance.compact_history(history, batches, before)
+    if folded := history.compacted_loads():
+        again = max(map(int, folded))
+        history.add(str(again), loads.batch_counts(posts, [again]))
+    is_folded = F.col("load_id") == COMPACTED
+    return history.rows().groupBy("keyword", "hour_start").agg(
+        F.sum("mentions").alias("mentions"),
+        F.sum(F.when(is_folded, F.col("mentions")).otherwise(0)).alias("compacted"),
+        F.count_if(~is_folded).alias("open_loads"),
+    )
+
+
+def publish_loaded_keywords(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load and publish the earlier arrivals, then the last day's; return the records that the second load sent."""
+    posts, settings = read_table(spark, data_dir, "posts"), new_deployment(spark, as_of)
+    store = FileStore(spark, new_folder(spark, "stores"))
+    for load_id, arrivals in {"1": Span(end=as_of - DAY), "2": Span(start=as_of - DAY)}.items():
+        arrived = posts.where(arrivals.contains("received_at"))
+        loads.load_posts(arrived, replace(settings, load_id=load_id), connect=store.connector(sender=load_id))
+    return store.records(sender="2")
+
+
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the posts' counts to a history tier that holds the long-term documents."""
     history = _imported_history(spark, data_dir)
@@ -225,7 +278,8 @@ def _imported_week(spark: SparkSession, data_dir: str) -> WeekTier:
 
 def _imported_cache(spark: SparkSession, data_dir: str, root: str, as_of: datetime) -> DayTier:
     day = DayTier(spark, root)
-    day.write(as_load(cache.written_by(read_table(spark, data_dir, "day_writes"), as_of), IMPORTED))
+    logged = cache.written_by(read_table(spark, data_dir, "day_writes"), as_of)
+    day.write([IMPORTED], as_load(cache.last_writes(logged), IMPORTED))
     return day
 
 

@@ -3,12 +3,12 @@
 from tagtide.plans import shared_sql as sql
 
 
-def _records(counts: str) -> str:
+def _records(counts_by_horizon: str) -> str:
     return f"""
         SELECT horizon AS store, IF(horizon = 'week', {sql.DAY_KEY}, keyword) AS record_key,
                {sql.object_payload(f"IF(horizon = 'week', {sql.TIME_OF_DAY}, {sql.HOUR_LABEL})")} AS payload,
                CASE horizon WHEN 'day' THEN 86400 WHEN 'week' THEN 604800 END::BIGINT AS ttl_seconds
-        FROM ({sql.in_horizons(counts)}) GROUP BY horizon, record_key"""
+        FROM ({counts_by_horizon}) GROUP BY horizon, record_key"""
 
 
 LOAD_HISTORY = f"""
@@ -57,6 +57,31 @@ BACKFILL_HISTORY = f"""
     FROM (SELECT *, false AS rebuilt FROM ({sql.HISTORY}) UNION ALL SELECT *, true FROM ({sql.HOURLY}))
     WHERE rebuilt = (hour_start::DATE BETWEEN '2024-03-04' AND '2024-03-10')"""
 
+_FIRST, _LAST = (sql.hourly(f"FROM posts WHERE received_at {bound}") for bound in ("< '2024-02-20'", ">= '2024-03-08'"))
+_MIDDLE = "FROM posts WHERE received_at >= '2024-02-20' AND received_at < '2024-03-08'"
+_MISTAKEN = sql.hourly(f"SELECT * REPLACE ('en' AS lang) FROM ({_MIDDLE} AND lang = 'es')")
+
+CORRECT_HISTORY_LOADS = f"""
+    SELECT keyword, hour_start, sum(earlier)::BIGINT AS mentions_before, sum(later)::BIGINT AS mentions_after FROM (
+        SELECT *, mentions AS earlier, 0 AS later, false AS rebuilt FROM ({sql.added(_FIRST, _MISTAKEN, _LAST)})
+        UNION ALL SELECT *, 0, mentions, false FROM ({sql.added(_FIRST, sql.hourly(_MIDDLE))})
+        UNION ALL SELECT *, mentions, mentions, true FROM ({sql.HOURLY}))
+    WHERE rebuilt = (hour_start::DATE BETWEEN '2024-03-04' AND '2024-03-10') GROUP BY ALL"""
+
+COMPACT_HISTORY = f"""
+    SELECT keyword, hour_start, count(*) AS mentions, count(*) FILTER (batch_day < '2024-03-25') AS compacted,
+           count(DISTINCT batch_id) FILTER (batch_day >= '2024-03-25') AS open_loads
+    FROM ({sql.mentions(_POSTS_PER_BATCH)}) GROUP BY ALL"""
+
+_EARLIER, _LATEST = (sql.hourly(f"FROM posts WHERE received_at {sign} '2024-03-31'") for sign in ("<", ">="))
+
+PUBLISH_LOADED_KEYWORDS = _records(f"""
+    WITH latest AS (SELECT *, hour_start::DATE AS day FROM ({_LATEST})),
+    summed AS (SELECT *, hour_start::DATE AS day FROM ({sql.added(_EARLIER, _LATEST)}))
+    SELECT 'all' AS horizon, * FROM summed SEMI JOIN latest USING (keyword)
+    UNION ALL SELECT 'week', * FROM summed SEMI JOIN latest USING (keyword, day) WHERE {sql.IN_LAST_WEEK}
+    UNION ALL SELECT 'day', * FROM latest WHERE day = '2024-03-31'""")
+
 APPEND_HISTORY = sql.added(sql.HISTORY, sql.HOURLY)
 
 APPEND_WEEK = sql.day_documents(f"FROM ({sql.added(sql.WEEK_POINTS, sql.HOURLY)}) WHERE {sql.IN_LAST_WEEK}")
@@ -113,6 +138,6 @@ RECONCILE_TIERS = f"""
     FROM ({sql.HISTORY}) AS long_term FULL JOIN ({sql.WEEK_POINTS}) AS short_term USING (keyword, hour_start)
     WHERE {sql.IN_LAST_WEEK} AND history_mentions IS DISTINCT FROM week_mentions"""
 
-EXPORT_KEYWORD_DOCUMENTS = _records(sql.HOURLY)
+EXPORT_KEYWORD_DOCUMENTS = _records(sql.in_horizons(sql.HOURLY))
 
-EXPORT_KEYED = _records(sql.HISTORY)
+EXPORT_KEYED = _records(sql.in_horizons(sql.HISTORY))

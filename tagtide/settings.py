@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.functions.times import time_pattern
 from tagtide.operators.posts import LANGUAGE
 from tagtide.sources.archives import ArchiveFolder, read_manifest
 from tagtide.storage.folder import Folder
@@ -21,6 +22,8 @@ class Settings:
 
     ``load_id`` names the input that is being loaded: running a job again under the same id replaces that load.
     ``shards`` is the flat folder of JSON shards, which staging fills from ``manifest`` and ``archives``.
+    ``searches`` is a Parquet table of search requests. ``time_format`` is how the feed spells its times, in the
+    directives of ``strftime``, if not in the usual way.
     """
 
     as_of: datetime
@@ -31,11 +34,15 @@ class Settings:
     shards: str | None = None
     manifest: str | None = None
     archives: str | None = None
+    searches: str | None = None
     language: str = LANGUAGE
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo or self.as_of != self.as_of.replace(minute=0, second=0, microsecond=0):
             raise ValueError(f"as_of must be a full hour without a time zone, not {self.as_of}")
+        if self.time_format is not None:
+            time_pattern(self.time_format)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Settings:

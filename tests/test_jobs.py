@@ -1,6 +1,7 @@
 """The batch jobs as they are run: from the command line, again after a stop, and again after success."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -11,6 +12,7 @@ from tagtide.cli import main
 from tagtide.jobs import loads, maintenance
 from tagtide.operators.cache import cached_counts
 from tagtide.settings import Settings
+from tagtide.storage.export import FileStore
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import HistoryTier, Tiers
@@ -43,7 +45,7 @@ def config(tmp_path):
     sound, cut = shard(*map(as_line, POSTS), "{"), (shard(as_line(post(4, "2024-03-31", "lost"))) * 2)[:-20]
     (tmp_path / "archives/feed_2024_03_31.tar").write_bytes(tar(("31/00.json.bz2", sound), ("31/01.json.bz2", cut)))
     (tmp_path / "manifest").write_text("feed_2024_03_30.tar\nfeed_2024_03_31.tar\n")
-    places = ("manifest", "archives", "shards", "history_tier", "week_tier", "day_tier")
+    places = ("manifest", "archives", "shards", "searches", "history_tier", "week_tier", "day_tier")
     values = {"as_of": "2024-04-01", "load_id": "2024-03-31", **{name: str(tmp_path / name) for name in places}}
     (tmp_path / "settings.json").write_text(json.dumps(values))
     return str(tmp_path / "settings.json")
@@ -76,6 +78,44 @@ def test_follow_and_backfill_commands(spark, config, tmp_path):
     assert rows(Settings.load(spark, config).tiers(spark).history.counts()) == COUNTED_ONCE
 
 
+def test_answering_publishing_and_upkeep_commands(spark, config, tmp_path, capsys):
+    searches = [(n, "rain", horizon, AS_OF) for n, horizon in enumerate(["day", "day", "week", "all", "year"])]
+    frame(spark, searches, "search_requests").write.parquet(str(tmp_path / "searches"))
+    main(["load-archives", "--config", config, "--publish-to", str(tmp_path / "stores")])
+    assert FileStore(spark, str(tmp_path / "stores")).records().count() == 6
+    main(["load-archives", "--config", config, "--load-id", "mistake", "--as-of", "2042-04-01"])
+    for command in (["withdraw", "mistake"], ["rebuild-week"], ["compact", "--before", "2025"], ["load-archives"]):
+        main([*command, "--config", config])
+    main(["answer", "--config", config, "--output", str(tmp_path / "answers")])
+    answers = spark.read.parquet(str(tmp_path / "answers")).select("horizon", "requests", "yval")
+    assert rows(answers) == [("all", 1, "1,1,2"), ("day", 2, "2"), ("week", 1, "1,2"), ("year", 1, None)]
+    main(["obsolete", "--config", config])
+    assert capsys.readouterr().out == ""
+
+
+def test_a_load_publishes_only_what_it_touches_also_after_a_stop(spark, config, tmp_path):
+    settings, store = Settings.load(spark, config), FileStore(spark, str(tmp_path / "stores"))
+    loads.load_posts(frame(spark, POSTS[:2], "posts"), replace(settings, load_id="1"), connect=store.connector("1"))
+    for step in (6, 99):
+        with stopping_at(step):
+            loads.load_posts(frame(spark, POSTS[3:], "posts"), settings, connect=store.connector("2"))
+    assert rows(store.records("2").drop("ttl_seconds")) == [
+        ("all", "rain", '{"2024-3-1 6:00":1,"2024-3-30 6:00":1,"2024-3-31 10:00":2}'),
+        ("day", "rain", '{"2024-3-31 10:00":2}'),
+        ("week", "rain-----2024-3-31", '{"10:00":2}'),
+    ]
+
+
+def test_a_load_in_the_wrong_time_format_is_refused(spark, config, tmp_path):
+    times = ["2024-03-10T02:07:09+23:30", "2024-03-10T02:59:59Z", "2024-02-30T00:00:00Z", "2024-03-10T24:00:00Z", None]
+    posts = frame(spark, [post(1, "2024-03-10", "rain", created_at=spelled) for spelled in times], "posts")
+    usual = Settings.load(spark, config)
+    assert loads.load_posts(posts, replace(usual, time_format="%Y-%m-%dT%H:%M:%S%:z"), ["all"]).unreadable == 3
+    assert loads.load_posts(posts, usual, ["all"]) == loads.LoadReport("2024-03-31", 5, 5, refused=True)
+    assert json.loads((tmp_path / "history_tier/reports/2024-03-31.json").read_text())["refused"]
+    assert rows(usual.tiers(spark).history.counts()) == [("rain", at("2024-03-10 02:00"), 2)]
+
+
 def test_query_and_list_commands(spark, tmp_path, capsys):
     main(["query", "report_row_count", "--data", sample_dir("sf0.001"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().keywords > 0
@@ -85,7 +125,13 @@ def test_query_and_list_commands(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("change", "complaint"),
-    [({"histroy": "x"}, "unknown settings"), ({"as_of": "2024-04-01 00:30"}, "full hour"), ({"shards": None}, "needs")],
+    [
+        ({"histroy": "x"}, "unknown settings"),
+        ({"as_of": "2024-04-01 00:30"}, "full hour"),
+        ({"shards": None}, "needs"),
+        ({"time_format": "%Y-%m-%d"}, "each field"),
+        ({"time_format": "%j"}, "may use"),
+    ],
 )
 def test_faulty_settings_are_refused(spark, config, tmp_path, change, complaint):
     file = tmp_path / "settings.json"
@@ -102,7 +148,7 @@ def test_daily_loads_can_stop_be_replayed_and_come_out_of_order(spark, tmp_path)
 
     loads.refresh_tiers(tiers, posts, frame(spark, log[:1], "load_batches"), at("2024-03-31"))
     assert content(tiers)[2] == [COUNTED_ONCE[0], COUNTED_ONCE[2]]
-    for step in (1, 3, 5):
+    for step in (1, 2, 3):
         with stopping_at(step):
             loads.refresh_tiers(tiers, posts, batches, AS_OF, [2])
     twice = [(keyword, hour, 2 * n if hour.day == 30 else n) for keyword, hour, n in COUNTED_ONCE]
@@ -169,7 +215,7 @@ def test_expiry_leaves_the_surviving_documents_as_they_were(spark, tmp_path):
     survivors = [(1, "rain-----2024-3-25", (("6:00", 2), ("?", None))), (2, "rain-----2024-10-1", None)]
     store = LoadTable(spark, str(tmp_path), schemas.TABLES["week_docs"])
     store.put("a", frame(spark, [*survivors, (3, "rain-----2024-3-4", []), (4, None, [])], "week_docs"))
-    with stopping_at(3):
+    with stopping_at(1):
         maintenance.expire_week_docs(store, AS_OF)
     assert set(survivors) <= set(rows(store.read().drop("load_id")))
     maintenance.expire_week_docs(store, AS_OF)

@@ -42,8 +42,10 @@ def outcomes(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, data_dir, outcomes):
+def test_query(name, data_dir, outcomes, request):
     plan, result = outcomes[name].result()
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
     if statement := statement_of(name):
         assert_same_rows(result, connect(data_dir), statement)
+    if request.node.callspec.params["data_dir"] == "awkward":
+        assert result.num_rows
