@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.bounded import salted_join
 from tagtide.llm.texts import pack, whole_text, word_count
 from tagtide.operators.ordering import number_rows
-from tagtide.workspace import materialize, temporary_table
+from tagtide.workspace import materialize, working_space
 
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -53,20 +53,20 @@ class Mixture:
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
         size = word_count(whole_text())
-        self._columns = docs.drop(*_ADDED).columns
         self._rows = docs.select(
-            pack(self._columns),
+            pack(docs.drop(*_ADDED).columns),
             F.struct("*").alias("document"),
             _source_key(),
             size.alias("size"),
             F.greatest(F.nanvl(priority(size).cast("double"), F.lit(0.0)), F.lit(0.0)).alias("priority"),
             F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("lot"),
         )
-        with temporary_table(self._rows.drop("row", "document"), "sizes") as sizes:
+        with working_space(docs.sparkSession, "mixture") as keep:
+            sizes = materialize(self._rows.drop("row", "document"), "sizes")
             sources = _with_targets(_source_totals(sizes, weights), budget, max_copies)
             n_bytes = sources.agg(F.sum(F.octet_length("source_key") + _BYTES_PER_SOURCE)).first()[0]
             self._broadcast = (n_bytes or 0) <= max_broadcast_bytes
-            self._plan = materialize(sources.join(self._cutoffs(sizes, sources), "source_key", "left"), "mixture")
+            self._plan = keep(sources.join(self._cutoffs(sizes, sources), "source_key", "left"))
 
     def allocation(self) -> DataFrame:
         """Every row once, with its ``size``, ``source_size``, source's ``target``, ``copies`` and words ``taken``."""

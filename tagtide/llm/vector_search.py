@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine: inverted lists, each scanned with early abandonment.
 
 A vector is a row with a ``vec_id`` and an ``embedding``. It takes no part if either is null, or if it is zero or has
-a null or non-finite component. Shorter vectors are padded with zeros. Rows that repeat an id are separate
-candidates, but one query, and no row with a query's id is its candidate. Other columns are ignored.
+a null or non-finite component. Shorter vectors are padded with zeros, and a query longer than all indexed vectors is
+left out. Rows that repeat an id are separate candidates, but one query, and no row with a query's id is its candidate.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -127,7 +128,8 @@ class VectorIndex:
         return 1.0 if share is None else share
 
     def _distinct(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        fitting = _usable(queries).where(F.size("embedding") <= len(self._geometry.rotation))
+        return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
     def _all_lists(self):
         return F.sequence(F.lit(0), F.lit(len(self._parts) - 1))
