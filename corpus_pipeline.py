@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagtide.llm import line_dedup, queries, toxicity
 from tagtide.llm.near_dedup import NearDuplicates
 from tagtide.session import build_session
-from tagtide.workspace import materialize
+from tagtide.workspace import materialize, working_space
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents."""
-    docs = queries.read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the corpus's documents. Only the last stage's table is left behind."""
+    docs, (*preparing, (_, last)) = queries.read_corpus(spark, sf_dir), STAGES
+    with working_space(spark, "pipeline") as keep:
+        for name, stage in preparing:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return keep(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
