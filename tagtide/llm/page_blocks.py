@@ -26,6 +26,7 @@ _ENDED_BY = {
     "tr": {"tr"},
     "head": {"body"},
 }
+_OUTERMOST = ("root", "html", "body")
 _TELLING_ANCESTORS = frozenset(
     "article aside blockquote dialog figure footer form header main nav ol section table ul".split()
 )
@@ -50,19 +51,25 @@ _CUE = re.compile(
     r"|comments?|reply|says:|wrote:|share|related|read more|posted by)",
     re.IGNORECASE,
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" says what stands beside an element, so it is kept in one piece.
+_NAME_WORD = re.compile(r"(?:has|with|no)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUED_CHARS = 300
 
 
 class Element:
-    """A node of the page's tree, with totals over the blocks beneath it."""
+    """A node of the page's tree, with totals over the blocks beneath it. ``names`` are its tag, class, id and role."""
 
-    def __init__(self, tag: str, parent: Element | None, parts: frozenset[str] = frozenset(), unseen: bool = False):
-        self.tag, self.parent, self.parts = tag, parent, parts
+    def __init__(self, tag: str, parent: Element | None, names: str = "", unseen: bool = False):
+        self.tag, self.parent, self.names = tag, parent, names
         self.unseen = unseen or bool(parent and parent.unseen)
         self.container = parent.container if tag in _INLINE else self
-        self.chars = self.link_chars = self.headlines = self.articles = 0
+        self.chars = self.link_chars = self.headlines = 0
+
+    def parts(self) -> frozenset[str]:
+        """The parts of a page that the element claims to be."""
+        words = () if self.tag in _OUTERMOST or self.container is not self else _NAME_WORD.findall(self.names)
+        return frozenset(filter(None, (_PART_OF.get(word.lower()) for word in words)))
 
 
 class Block(NamedTuple):
@@ -87,8 +94,9 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
         for element in reversed(self._elements[1:]):
-            for total in ("chars", "link_chars", "headlines", "articles"):
-                setattr(element.parent, total, getattr(element.parent, total) + getattr(element, total))
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.headlines += element.headlines
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         attributes = dict(attrs)
@@ -102,9 +110,7 @@ class Page(HTMLParser):
                 self.handle_endtag(last)
         if tag not in _VOID:
             names = " ".join(filter(None, (tag, *map(attributes.get, ("class", "id", "role")))))
-            parts = frozenset(filter(None, (_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(names))))
-            self._current = Element(tag, self._current, frozenset() if tag in ("html", "body") else parts, unseen)
-            self._current.articles = tag in ("article", "main")
+            self._current = Element(tag, self._current, names, unseen)
             self._elements.append(self._current)
             self._open[tag] += 1
 
@@ -136,25 +142,22 @@ class Page(HTMLParser):
     def features(self) -> list[list[str]]:
         """For each block, the names of its features: of its ancestors, of its place in the page and of its text."""
         contexts = self._contexts()
-        core = self._core(contexts)
-        inside = {}
-        for element in self._elements:
-            near = core is not None and element is core.parent and element.tag not in ("root", "html", "body")
-            inside[element] = "core" if element is core else "near" if near else inside.get(element.parent, "far")
-        has_article, side, chain = bool(self._elements[0].articles), "before", []
+        places, side, chain = self._places(contexts), "before", []
         for block in self.blocks:
-            context, place, tag = contexts[block.element], inside[block.element], block.element.tag
+            context, place, group = contexts[block.element], places[block.element], _group_of(block, contexts)
             side = "after" if place == "core" else side
-            zone = "furniture" if context.furniture else "core" if place == "core" else "open"
-            group = block.element.parent or block.element
-            traits = [f"tag={tag}", *_text_traits(block, self._title), f"group_links={_share(group)}"]
+            if place == "twin" and places.get(group.parent) == "twin":
+                place = "near"
+            zone = "furniture" if context.furniture else place if place in ("core", "outside") else "open"
+            traits = [f"tag={block.element.tag}", *_text_traits(block, self._title), f"group_links={_share(group)}"]
             chain.append(
                 [
                     *(f"{zone}:{trait}" for trait in traits),
-                    *(f"in={ancestor}" for ancestor in context.tags),
-                    *(f"part={part}" for part in context.furniture),
+                    *(f"in={ancestor}" for ancestor in sorted(context.tags)),
+                    *(f"part={part}" for part in sorted(context.furniture)),
                     f"{zone}:place={place}-{side}",
-                    f"{zone}:content={context.content}-{has_article}-{'article' in context.tags}",
+                    f"{zone}:content={context.content}",
+                    f"{zone}:share_of_page={round(3 * len(block.text) / self._elements[0].chars)}",
                 ]
             )
         return chain
@@ -170,35 +173,71 @@ class Page(HTMLParser):
 
     def _contexts(self) -> dict[Element, _Context]:
         root = self._elements[0]
-        contexts = {root: _Context(frozenset(), frozenset(), False)}
+        contexts = {root: _Context(frozenset(), frozenset(), False, root)}
         for element in self._elements[1:]:
-            contexts[element] = tags, furniture, content = contexts[element.parent]
+            tags, furniture, content, outer = contexts[element.parent]
+            parts = element.parts()
             if element.tag == "h1" and content:
-                contexts[element] = _Context(tags, furniture - {"header"}, content)
-            elif element.container is element and (element.parts or element.tag in _TELLING_ANCESTORS):
-                # A wrapper of the whole article is no furniture, whatever it is called.
-                wraps = (element.headlines or element.tag == "form") and 2 * element.chars > root.chars
-                named = frozenset() if wraps else element.parts - {"content"}
-                tags = tags | {element.tag} & _TELLING_ANCESTORS
-                contexts[element] = _Context(tags, furniture | named, content or "content" in element.parts)
+                furniture -= {"header"}
+            # A wrapper of the whole article is no furniture, whatever it is called.
+            elif not ((element.headlines or element.tag == "form") and 2 * element.chars > root.chars):
+                furniture |= parts - {"content"}
+            if element.tag in _TELLING_ANCESTORS:
+                tags |= {element.tag}
+            outer = element.parent.container if element.parent.chars > element.chars else outer
+            contexts[element] = _Context(tags, furniture, content or "content" in parts, outer)
         return contexts
 
-    def _core(self, contexts: dict[Element, _Context]) -> Element | None:
-        """The element that holds the most prose close beneath it, preferring one with the headline or a telling name."""
-        prose = Counter()
-        for text, link_chars, element in self.blocks:
-            if not contexts[element].furniture and element.parent:
-                parent = element.parent.container
-                prose[element] += 0.0 if len(text) == element.chars else 1.01 * (len(text) - link_chars)
-                prose[parent] += len(text) - link_chars
-                prose[parent.parent.container if parent.parent else parent] += (len(text) - link_chars) / 2
-        return max(prose, key=lambda e: prose[e] * (1 + 2 * bool(e.headlines)) * (1 + 3 * contexts[e].content), default=None)
+    def _places(self, contexts: dict[Element, _Context]) -> dict[Element, str]:
+        """Where each element lies: in the core, outside an article, in a sibling named like the core, near or far."""
+        core, places = self._core(contexts), {}
+        for element in self._elements:
+            if element is core:
+                places[element] = "core"
+            elif core.tag == "article":
+                places[element] = places.get(element.parent, "outside")
+            elif element.parent is core.parent and element.names == core.names:
+                places[element] = "twin"
+            elif element is core.parent and element.tag not in _OUTERMOST:
+                places[element] = "near"
+            else:
+                places[element] = places.get(element.parent, "far")
+        return places
+
+    def _core(self, contexts: dict[Element, _Context]) -> Element:
+        """The element with the most prose close beneath it, preferring one with the headline or a telling name.
+
+        If there is prose in an ``<article>``, it is the article around that element.
+        """
+        blocks, prose = [block for block in self.blocks if not contexts[block.element].furniture], Counter()
+        headed = {_group_of(block, contexts) for block in blocks if block.element.tag == "h1" and not block.link_chars}
+        for block in blocks:
+            group, chars = _group_of(block, contexts), len(block.text) - block.link_chars
+            prose[group] += chars * (6 if group in headed and block.element.tag != "h1" else 1) + 1
+            prose[contexts[group].outer] += chars / 2
+            prose[block.element] += chars / 2
+
+        def merit(element: Element) -> tuple:
+            return "article" in contexts[element].tags, prose[element] * (4 if contexts[element].content else 1)
+
+        core = max(prose, key=merit, default=self._elements[0])
+        while "article" in contexts[core].tags and core.tag != "article":
+            core = core.parent
+        return core
 
 
 class _Context(NamedTuple):
+    """What an element inherits from its ancestors, and the nearest of them that holds more text than it does."""
+
     tags: frozenset[str]
     furniture: frozenset[str]
     content: bool
+    outer: Element
+
+
+def _group_of(block: Block, contexts: dict[Element, _Context]) -> Element:
+    """The smallest element that holds a block together with others."""
+    return block.element if block.element.chars > len(block.text) else contexts[block.element].outer
 
 
 def _text_traits(block: Block, title: str) -> list[str]:
