@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,15 @@ ID_TYPE = "<u4"
 
 # Whether a byte can be the first of a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a visible character. Texts are cut
-    there, and each distinct word is tokenized once. Any other kind of tokenizer gets the texts whole.
+    A byte-level tokenizer never joins tokens across certain places: before a space or line feed that precedes a
+    visible character, after such a line feed, and between an ASCII letter and another kind of ASCII character. Texts
+    are cut there, and each distinct word is tokenized once. Any other kind of tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False):
@@ -29,19 +33,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self._by_word = _splits_at_spaces(json.loads(definition))
+        self._ends_word = np.outer(_IS_LETTER, ~_IS_LETTER & (np.arange(256) < 0x80))
+        self._visible = ~_MAY_BE_SPACE
+        # An added token is never cut, and to the text before it, it is like the end.
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            self._visible[added.content.encode()[0]] = False
+            for pair in pairwise(added.content.encode()):
+                self._ends_word[pair] = False
         self._ids = WordMap(self._tokenize, ID_TYPE)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        ids, offsets = self._ids(cut_before(texts, self._word_starts))
+        ids, offsets = self._ids(cut_before(texts, self._mark_starts))
         return np.split(ids, offsets[1:])[:-1]
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data), bool)
+    def _mark_starts(self, data: np.ndarray, starts: np.ndarray) -> None:
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            starts[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-        return starts
+            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            gaps = gaps[self._visible[data[gaps + 1]] & ~starts[gaps + 1]]
+            starts[gaps] = starts[gaps + (data[gaps] == ord("\n"))] = True
+            starts[1:] |= self._ends_word.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def _tokenize(self, words: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
@@ -54,5 +65,9 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        and not any(_needs_context(added) for added in definition["added_tokens"])
     )
+
+
+def _needs_context(added: dict) -> bool:
+    return added["lstrip"] or added["rstrip"] or added["single_word"] or any(map(str.isspace, added["content"]))

@@ -92,13 +92,13 @@ class _Counter:
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         opened = pc.if_else(pc.equal(spaced, ""), spaced, pc.utf8_replace_slice(spaced, 0, 0, " "))
-        answers, offsets = self._solved(cut_before(opened, self._word_starts))
+        answers, offsets = self._solved(cut_before(opened, self._mark_starts))
         counts, scores = (np.bincount(owners_of(offsets // 2), part, len(texts)) for part in answers.reshape(-1, 2).T)
         return [counts.astype(np.int64), scores]
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = (data == ord(" ")) & self._by_word
-        return spaces & ~np.roll(spaces, 1)
+    def _mark_starts(self, data: np.ndarray, starts: np.ndarray) -> None:
+        if self._by_word:
+            starts[1:] |= (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
 
     def _best_path(self, word: str) -> tuple[int, float]:
         """The number of pieces on the best path, and its score."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import batched
+from itertools import batched, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tagtide.llm.arrays import as_bytes, offsets_of
 
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 128 << 20
 _ENTRY_OVERHEAD = 120
 _WORDS_PER_CALL = 4096
 
@@ -34,15 +34,19 @@ def split_at_white_space(texts: pa.Array) -> Words:
     return Words(as_bytes(words.dictionary), words.indices.to_numpy()[filled], offsets)
 
 
-def cut_before(texts: pa.Array, is_start: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts into words without losing a byte. ``is_start`` marks the bytes that begin one."""
+def cut_before(texts: pa.Array, mark_starts: Callable[[np.ndarray, np.ndarray], None]) -> Words:
+    """Cut texts into words without losing a byte.
+
+    ``mark_starts`` gets the bytes and a flag for each, set where a text begins, and sets those where a word does.
+    """
     texts = texts.cast(pa.large_binary())
     _, ends, content = texts.buffers()
     bounds = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    marks = np.append(is_start(data), True)
+    marks = np.zeros(len(data) + 1, bool)
     marks[bounds] = True
+    mark_starts(data, marks[:-1])
     cuts = np.flatnonzero(marks)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
@@ -69,7 +73,9 @@ class WordMap:
 
     def _answers(self, words: list[bytes]) -> list[bytes]:
         if self._held > _CACHE_BYTES:
-            self._known, self._held = {}, 0
+            # Frequent words are among the first to be met, so the later half goes.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._held = sum(map(len, chain(self._known, self._known.values()))) + _ENTRY_OVERHEAD * len(self._known)
         answers = list(map(self._known.get, words))
         for places in batched([place for place, answer in enumerate(answers) if answer is None], _WORDS_PER_CALL):
             for place, numbers in zip(places, self._translate([words[place].decode() for place in places])):

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -82,8 +82,12 @@ def both_encoders(request):
     return Encoder(Path(path).read_text()), Tokenizer.from_file(path)
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\x1c\x85\xa0  　'sa1.é雨") | st.text(), max_size=4))
+TRICKY = st.lists(st.sampled_from([*" \n\n\t\x1c\x85\xa0\u1680\u2028\u3000'sa1.é雨<", "<|endoftext|>"])).map("".join)
+
+
+@settings(deadline=None, max_examples=1_000)
+@given(st.lists(TRICKY | st.text(), max_size=4))
+@example(["\n\n", "1", "a\n\n<|endoftext|>"])
 def test_word_by_word_encoding_equals_the_tokenizer(both_encoders, texts):
     encoder, tokenizer = both_encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
