@@ -55,7 +55,7 @@ class Sieve:
 
 
 def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their ``identity`` so that reruns agree; all, if there are no more."""
+    """At most ``limit`` rows, or all if there are no more. A hash of their ``identity`` chooses, so reruns agree."""
     lot = F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(max(rows.count(), 1)))
     # Thinning comes first, or every task would hand its own ``limit`` rows to the one that merges them.
     return rows.where(lot < 2 * limit).orderBy(lot, *identity).limit(limit)

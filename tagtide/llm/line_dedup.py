@@ -172,7 +172,8 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
     dealt = salted_join(probes, loads, "shard", "load", F.col("sender")).selectExpr(
         "shard AS home", "pmod(sender, copies) AS copy", "doc_id", "sender", "high", "low"
     )
-    copied = index.shards.join(loads, "shard").selectExpr("shard AS home", "explode(sequence(0, copies - 1)) copy", *_ARRAYS)
+    copy = "explode(sequence(0, copies - 1)) AS copy"
+    copied = index.shards.join(loads, "shard").selectExpr("shard AS home", copy, *_ARRAYS)
     met = dealt.groupBy("home", "copy").cogroup(copied.groupBy("home", "copy"))
     answers = met.applyInArrow(answer, "doc_id BIGINT, sender BIGINT, low BIGINT")
     address = F.struct("doc_id", "sender")

@@ -34,7 +34,9 @@ _ROW_BYTES = 64
 _FLOODS = 1_000
 _SEQUENCES = """
     sequence_id BIGINT, context_size INT, step_id BIGINT, rank INT, ids BINARY,
-    pieces ARRAY<STRUCT<doc_id: BIGINT, row_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>
+    pieces ARRAY<STRUCT<
+        doc_id: BIGINT, row_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT
+    >>
 """
 
 

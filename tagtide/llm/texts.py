@@ -49,7 +49,8 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
 
     def run(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[part] for column in columns)) for part in _slices(columns[0]))
-        return pa.concat_arrays([pa.record_batch(list(some), schema=arrow_schema).to_struct_array() for some in results])
+        batches = (pa.record_batch(list(result), schema=arrow_schema) for result in results)
+        return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
     use_small_batches(rows.sparkSession)
     # The mark keeps Spark from copying the call into a later filter, which would run it twice.

@@ -45,7 +45,8 @@ class Vocabulary:
     def from_sentencepiece(cls, path: str) -> Vocabulary:
         """The ordinary pieces of a SentencePiece model file, with the scores that it stores."""
         model = SentencePieceProcessor(model_file=str(path))
-        ids, special = range(model.get_piece_size()), (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+        ids = range(model.get_piece_size())
+        special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
         scores = {model.id_to_piece(i): model.get_score(i) for i in ids if not any(test(i) for test in special)}
         return cls(scores, any(map(model.is_byte, ids)))
 

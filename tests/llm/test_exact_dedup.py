@@ -40,7 +40,8 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
 
 
 def test_an_empty_table_has_no_copies(spark):
-    assert exact_dedup.find_copies(documents(spark, [])).count() == exact_dedup.drop_copies(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert exact_dedup.find_copies(docs).count() == exact_dedup.drop_copies(docs).count() == 0
 
 
 def test_a_sieve_misses_no_key_even_when_it_is_full(spark):

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words
 from tests.support import frame, physical_plan, rows
 
 WEIGHTS = "source STRING, weight DOUBLE"
-RECORDS = [(n, "w " * random.Random(n).randint(1, 200), ["hot", "a", "hot", "b", "é", None][n % 6]) for n in range(3_000)]
+SOURCES = ["hot", "a", "hot", "b", "é", None]
+RECORDS = [(n, "w " * random.Random(n).randint(1, 200), SOURCES[n % 6]) for n in range(3_000)]
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
@@ -32,8 +33,10 @@ def test_excess_is_reshared_until_no_target_is_above_its_limit(spark):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_the_sample_is_the_head_of_the_pareto_order(spark, max_broadcast_bytes):
-    docs = documents(spark, RECORDS).withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12))
-    allocation = Mixture(docs, cyclic_weights(docs, (5, 2, 1)), 1.1, max_broadcast_bytes=max_broadcast_bytes).allocation()
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12)
+    docs = documents(spark, RECORDS).withColumn("draw", draw)
+    mixture = Mixture(docs, cyclic_weights(docs, (5, 2, 1)), 1.1, max_broadcast_bytes=max_broadcast_bytes)
+    allocation = mixture.allocation()
     assert "Python" not in physical_plan(allocation)
     for _, source in allocation.toPandas().groupby("source", dropna=False):
         whole, remainder = divmod(source.target.iloc[0], source["size"].sum())
@@ -53,7 +56,8 @@ def test_inclusion_follows_the_priority(spark):
 
 
 def test_odd_rows_are_mixed_unchanged_and_reruns_agree(spark):
-    records = [*((n, text, "ab"[n % 2]) for n, text in enumerate(ODD_TEXTS)), *[(None, "a b", None), (50, None, "z")] * 2]
+    records = [(n, text, "ab"[n % 2]) for n, text in enumerate(ODD_TEXTS)]
+    records += [(None, "a b", None), (50, None, "z")] * 2
     docs = with_clashes(documents(spark, records))
     mixture = queries.source_mixture(docs)
     allocation = mixture.allocation().select("doc_id", "text", "size", "copies", "target").collect()

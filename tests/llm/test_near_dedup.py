@@ -31,7 +31,8 @@ def corpus():
     for size in (4, 8, 40, 600, 680, 1_200):
         whole = prose(size, size + 4).split()
         texts += [" ".join(whole), " ".join(whole[: size * 3 // 4 + 4]), " ".join(whole[size // 4 + 1 :])]
-    texts += [f"{prose('passage', 60)} {prose(n, n % 40)}" for n in range(160)] + ["a flood of the very same text"] * 300
+    texts += [f"{prose('passage', 60)} {prose(n, n % 40)}" for n in range(160)]
+    texts += ["a flood of the very same text"] * 300
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
@@ -63,7 +64,8 @@ def test_components_equal_those_of_all_pairs(spark, similarity, block_size):
 
 def test_null_and_repeated_ids_are_grouped_by_their_texts(spark):
     text, other = prose(1, 80), prose(2, 80)
-    records = [(None, text), (5, edited(text, 1, 0)), (5, edited(text, 1, 0)), (5, "short"), (None, other), (None, other)]
+    near = edited(text, 1, 0)
+    records = [(None, text), (5, near), (5, near), (5, "short"), (None, other), (None, other)]
     docs = with_clashes(documents(spark, [*records, (7, ""), (7, "")]))
     groups = NearDuplicates(docs)
     found = Counter(rows(groups.components().select("doc_id", "component_id", "group_size")))

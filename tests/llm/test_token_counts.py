@@ -25,7 +25,8 @@ def unigram_tokenizer(vocabulary):
 
 
 def test_the_query_counts_as_the_unigram_tokenizer_does(spark):
-    data_dir, tokenizer = sample_dir("sf0.001"), unigram_tokenizer(Vocabulary.from_sentencepiece(PIECES).with_zipf_scores())
+    data_dir = sample_dir("sf0.001")
+    tokenizer = unigram_tokenizer(Vocabulary.from_sentencepiece(PIECES).with_zipf_scores())
     texts = rows(queries.read_corpus(spark, data_dir).select("doc_id", "text"))
     counted = rows(queries.document_token_counts(spark, data_dir).select("doc_id", "n_tokens"))
     assert counted == [(doc_id, len(tokenizer.encode(text))) for doc_id, text in texts]
@@ -47,7 +48,8 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(seed):
     dice = random.Random(seed)
     letters = "abé" + SPACE_MARK * (seed % 3 == 0)
     pieces = {SPACE_MARK * dice.randint(0, 1) + "".join(dice.choices(letters, k=dice.randint(0, 4))) for _ in range(25)}
-    vocabulary = Vocabulary({piece: -float(len(piece) + dice.randint(0, 1)) for piece in sorted(pieces - {""})}, seed < 30)
+    scores = {piece: -float(len(piece) + dice.randint(0, 1)) for piece in sorted(pieces - {""})}
+    vocabulary = Vocabulary(scores, byte_fallback=seed < 30)
     texts = ["".join(dice.choices(f"aaabbé  雨{SPACE_MARK}", k=dice.randint(0, 25))) for _ in range(200)]
     counts, _ = token_counts._Counter(vocabulary.scores, vocabulary.byte_fallback)(pa.array(texts))
     assert counts.tolist() == [len(encoding) for encoding in unigram_tokenizer(vocabulary).encode_batch(texts)]

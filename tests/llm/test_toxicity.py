@@ -28,7 +28,8 @@ def model(spark):
 
 
 def test_held_out_grades_are_predicted_through_ordered_thresholds(spark, model):
-    scored = toxicity.score_severity(documents(spark, [(n, graded_text(n)) for n in range(600, 1_000)]), model).collect()
+    docs = documents(spark, [(n, graded_text(n)) for n in range(600, 1_000)])
+    scored = toxicity.score_severity(docs, model).collect()
     assert list(model.grades) == [0, 1, 2, 3] and np.all(np.diff(model.thresholds) > 0)
     assert np.mean([row.grade == row.doc_id % 4 for row in scored]) > 0.95
     assert np.mean([abs(row.expected_severity - row.doc_id % 4) for row in scored]) < 0.15
@@ -39,7 +40,8 @@ def test_yes_or_no_labels_give_a_model_that_holds_on_other_documents(spark):
     docs, labels = (queries.read_corpus(spark, sample_dir("sf0.1"), table) for table in ("documents", "labels"))
     model = queries.severity_model(docs, labels.where("doc_id % 4 > 0"))
     held_out = docs.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS label"), "doc_id")
-    rejected = dict(rows(toxicity.score_severity(held_out, model).selectExpr("label", "int(toxic) t").groupBy("label").avg("t")))
+    scored = toxicity.score_severity(held_out, model)
+    rejected = dict(rows(scored.selectExpr("label", "int(toxic) AS rejected").groupBy("label").avg("rejected")))
     assert len(model.grades) == 4
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 
@@ -69,5 +71,6 @@ def test_the_sample_of_examples_is_bounded(spark):
 
 def test_the_optimiser_finds_the_soft_threshold():
     centre, scales = np.array([3.0, -0.2, -2.0, 0.1]), np.array([1.0, 1.0, 50.0, 2.0])
-    found = minimize(lambda x: (scales @ (x - centre) ** 2 / 2, scales * (x - centre)), np.ones(4), np.array([1, 1, 1, 0]))
+    l1 = np.array([1, 1, 1, 0])
+    found = minimize(lambda x: (scales @ (x - centre) ** 2 / 2, scales * (x - centre)), np.ones(4), l1)
     assert found == pytest.approx([2.0, 0.0, -1.98, 0.1], abs=1e-2) and found[1] == 0

@@ -22,7 +22,8 @@ def cosines(matrix):
 def test_the_query_reaches_its_recall_with_exact_scores(spark):
     data_dir = sample_dir("sf0.1")
     stored = rows(queries.read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding"))
-    exact, found = cosines(np.array([vector for _, vector in stored])), rows(queries.nearest_embeddings(spark, data_dir))
+    exact = cosines(np.array([vector for _, vector in stored]))
+    found = rows(queries.nearest_embeddings(spark, data_dir))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(stored), 50) for rank in range(1, 6)]
     assert [row[3] for row in found] == pytest.approx([exact[query, other] for query, _, other, _ in found], abs=1e-12)
     assert np.mean([other in np.argsort(-exact[query])[:5] for query, _, other, _ in found]) >= 0.9
