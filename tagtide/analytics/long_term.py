@@ -29,7 +29,8 @@ def backtest_signals(counts: DataFrame, first_monday: date, last_monday: date, r
 
     def baseline(first_day: Column) -> Column:
         """The count of the row that has the baseline's position among the hours from ``first_day`` on."""
-        inside = [F.coalesce(F.lag(day, back).over(in_order) >= first_day, F.lit(False)) for back in (position - 1, position)]
+        earlier = (F.lag(day, back).over(in_order) for back in (position - 1, position))
+        inside = [F.coalesce(then >= first_day, F.lit(False)) for then in earlier]
         return F.when(inside[0] & ~inside[1], F.col("mentions"))
 
     baselines = {
@@ -44,13 +45,15 @@ def backtest_signals(counts: DataFrame, first_monday: date, last_monday: date, r
         F.create_map(*(part for name in baselines for part in (F.lit(name), F.max(name)))).alias("baselines"),
     )
     following = F.lead(F.struct("as_of", "before")).over(Window.partitionBy("keyword").orderBy("as_of"))
+    after = F.when(following["as_of"] == F.date_add("as_of", 7), following["before"]).otherwise(0)
+    outcomes = F.expr("count_if(after > before) AS rose"), F.expr("count_if(after < before) AS fell")
     return (
-        weeks.withColumn("after", F.when(following["as_of"] == F.date_add("as_of", 7), following["before"]).otherwise(0))
+        weeks.withColumn("after", after)
         .where(F.col("as_of").between(first_monday, last_monday))
         .select("*", F.explode("baselines").alias("horizon", "baseline"))
         .where("horizon != 'day' OR on_sunday")
         .groupBy("as_of", "horizon", trend_direction(F.col("baseline"), F.col("latest")).alias("direction"))
-        .agg(F.count("*").alias("keywords"), F.expr("count_if(after > before) rose"), F.expr("count_if(after < before) fell"))
+        .agg(F.count("*").alias("keywords"), *outcomes)
         .withColumn("hit_rate", F.expr("IF(direction = 'increased', rose, keywords - rose) / keywords"))
     )
 

@@ -59,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     command("stage", _stage, _summary(staging.stage_downloads))
     for name, job in _LOADS.items():
         publishing = command(name, _load, _summary(job)).add_mutually_exclusive_group()
-        publishing.add_argument("--publish", metavar="MODULE:FACTORY", help="send the touched records through this client")
-        publishing.add_argument("--publish-to", metavar="FOLDER", help="send them to a folder that stands in for the stores")
+        publishing.add_argument("--publish", metavar="MODULE:FACTORY", help="send what it touches through this client")
+        publishing.add_argument("--publish-to", metavar="FOLDER", help="send it to a folder instead, as a dry run")
     answer = command("answer", _answer, "Answer the table of searches from the tiers.")
     answer.add_argument("--output", required=True, help="a new folder for the answers as Parquet")
     compact = command("compact", _compact, "Fold the history's loads into one set of large files.")

@@ -41,7 +41,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) ->
     """
     vectors, width = vectors.select("keyword", "vector"), max(k, search.width)
     with working_space(vectors.sparkSession, "neighbours") as keep:
-        found = _best(_partners(_hash_cells(vectors, search.tables, max(search.cell_size, k + 1)), vectors, width), width)
+        cells = _hash_cells(vectors, search.tables, max(search.cell_size, k + 1))
+        found = _best(_partners(cells, vectors, width), width)
         for _ in range(search.rounds):
             known = materialize(found.drop("place"), "known")
             found = _best(known.union(_partners(_circles(known, width), vectors, width)), width)

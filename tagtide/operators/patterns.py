@@ -104,10 +104,12 @@ def _literal_matches(terms: DataFrame, keywords: DataFrame) -> DataFrame:
     endings = _pieces(places, f"least(i, {_ENDING_CHARS})", "substr(keyword, i - n + 1, n)")
     # Short endings are common, so their keywords are spread over all tasks.
     parts = f"IF(length(anchor) <= {_COMMON_ENDING_CHARS}, {task_count(terms.sparkSession)}, 1)"
-    held = keywords.selectExpr("*", f"explode({endings}) AS anchor").selectExpr("*", f"pmod(hash(keyword), {parts}) part")
+    held = keywords.selectExpr("*", f"explode({endings}) AS anchor")
+    held = held.selectExpr("*", f"pmod(hash(keyword), {parts}) AS part")
     sought = terms.selectExpr("term", f"right(term, {_ENDING_CHARS}) AS anchor")
+    sought = sought.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
     return (
-        held.join(sought.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").hint("merge"), ["anchor", "part"])
+        held.join(sought.hint("merge"), ["anchor", "part"])
         .select("term", "keyword", F.explode("days").alias("day"))
         .where(F.contains(day_key("keyword", day_label("day")), F.concat("term", F.lit(DAY_KEY_SEPARATOR))))
     )
@@ -122,14 +124,15 @@ def _expression_matches(terms: DataFrame, keywords: DataFrame, suffixes: list[st
     piece = f"substr(concat(keyword, '{DAY_KEY_SEPARATOR}'), i + 1, n)"
     fragments = F.expr(f"explode({_pieces('sequence(0, length(keyword))', _FRAGMENT_CHARS, piece)}) AS anchor")
     held = keywords.select("*", fragments)
-    blocks = _blocks(sought, _TERMS_PER_BLOCK, "term_blocks").join(_blocks(held, _KEYWORDS_PER_BLOCK, "key_blocks"), "anchor")
-    blocks = materialize(blocks, "blocks")
+    blocks = _blocks(sought, _TERMS_PER_BLOCK, "term_blocks")
+    blocks = materialize(blocks.join(_blocks(held, _KEYWORDS_PER_BLOCK, "key_blocks"), "anchor"), "blocks")
     term_side = sought.join(blocks, "anchor").selectExpr(
         "anchor", "pmod(hash(term), term_blocks) AS row_no", "explode(sequence(0, key_blocks - 1)) AS column_no", "term"
     )
     key_side = (
         held.join(blocks.hint("shuffle_hash"), "anchor")
-        .selectExpr("*", "explode(sequence(0, term_blocks - 1)) AS row_no", "pmod(hash(keyword), key_blocks) AS column_no")
+        .selectExpr("*", "explode(sequence(0, term_blocks - 1)) AS row_no")
+        .selectExpr("*", "pmod(hash(keyword), key_blocks) AS column_no")
         .select("anchor", "row_no", "column_no", "keyword", F.explode("days").alias("day"))
         .withColumn("key", day_key("keyword", day_label("day")))
     )

@@ -56,7 +56,8 @@ def answer_from_cache(requests: DataFrame, writes: DataFrame, rule: TrendRule =
     Payloads take no part in finding a request's write. Each write that was hit is then decoded and charted once.
     """
     hit = F.when(cache.expires_at("version.written_at") > F.col("requested_at"), F.col("version.write_id"))
-    seen = materialize(_with_last_write(requests, writes).select("request_id", "keyword", hit.alias("write_id")), "hits")
+    seen = _with_last_write(requests, writes).select("request_id", "keyword", hit.alias("write_id"))
+    seen = materialize(seen, "hits")
     wanted = _with_parts(seen.where("write_id IS NOT NULL"), "write_id").join(writes, "write_id")
     decoded = with_parsed(wanted, "series", payload_series("payload"))
     answers = charted_trends(decoded.selectExpr("write_id", "parts", "series IS NOT NULL AS found", "series"), rule)
@@ -112,7 +113,8 @@ def answer_from_history(requests: DataFrame, counts: DataFrame, rule: TrendRule
     """
     question = ["keyword", "horizon", "until"]
     asked = requests.select("request_id", "keyword", "horizon", hour_number("requested_at").alias("until"))
-    sound = F.coalesce(F.col("horizon").isin(*HORIZON_HOURS), F.lit(False)) & F.isnotnull("keyword") & F.isnotnull("until")
+    sound = F.isnotnull("horizon") & F.col("horizon").isin(*HORIZON_HOURS)
+    sound &= F.isnotnull("keyword") & F.isnotnull("until")
     questions = _with_parts(asked.where(sound), *question)
     starts = " ".join(f"WHEN '{name}' THEN until - {hours}" for name, hours in HORIZON_HOURS.items() if hours)
     marks = questions.selectExpr("*", f"explode(array(CASE horizon {starts} ELSE -1 END, until)) AS hour_no")

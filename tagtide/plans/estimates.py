@@ -59,7 +59,9 @@ def forecast_mentions(
     return result.predictions
 
 
-def predict_fading(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quality: str | None = None) -> DataFrame:
+def predict_fading(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quality: str | None = None
+) -> DataFrame:
     """Predict which hashtags lose over half their use in the last week.
 
     The quality on that week is written as a table of one row to the folder ``quality``, by default a new one.

@@ -95,9 +95,11 @@ BACKTEST_TREND_SIGNALS = f"""
         GROUP BY ALL HAVING earlier > 0),
     verdicts AS (
         SELECT keyword, as_of, horizon, earlier, later, list(mentions ORDER BY hour_start) AS series
-        FROM judged JOIN history USING (keyword), (VALUES ('day', 1), ('week', 7), ('all', NULL)) AS spans(horizon, days)
+        FROM judged JOIN history USING (keyword),
+             (VALUES ('day', 1), ('week', 7), ('all', NULL)) AS spans(horizon, days)
         WHERE hour_start < as_of AND (days IS NULL OR hour_start >= as_of - to_days(days)) GROUP BY ALL)
     SELECT *, IF(direction = 'increased', rose, keywords - rose) / keywords AS hit_rate FROM (
         SELECT as_of::DATE AS as_of, horizon, IF(series[-1] > series[2], 'increased', 'decreased') AS direction,
-               count(*) AS keywords, count(*) FILTER (later > earlier) AS rose, count(*) FILTER (later < earlier) AS fell
+               count(*) AS keywords,
+               count(*) FILTER (later > earlier) AS rose, count(*) FILTER (later < earlier) AS fell
         FROM verdicts GROUP BY ALL)"""

@@ -72,7 +72,8 @@ WEEK_PATTERN_TRENDS = sql.trends(
 
 _POINTS_PER_SEARCH = f"""
     FROM (SELECT horizon, keyword, count(*) AS requests FROM search_requests WHERE keyword IS NOT NULL GROUP BY ALL)
-    LEFT JOIN (FROM ({sql.in_horizons(sql.HOURLY)}) WHERE horizon != 'all' UNION ALL SELECT 'all', * FROM ({sql.HOURLY}))
+    LEFT JOIN (FROM ({sql.in_horizons(sql.HOURLY)}) WHERE horizon != 'all'
+               UNION ALL SELECT 'all', * FROM ({sql.HOURLY}))
     USING (horizon, keyword)"""
 
 SERVE_SEARCHES_FROM_TIERS = sql.trends(_POINTS_PER_SEARCH, "horizon, keyword, requests", with_axes=True)

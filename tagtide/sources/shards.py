@@ -39,7 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A malformed line gives no values at all, even if some of its fields could be read.
     """
     line = F.col("line")
-    parsed = with_parsed(lines, "parsed", F.coalesce(_parse(line), F.when(may_be_deep(line), let(shallow(line), _parse))))
+    second_try = F.when(may_be_deep(line), let(shallow(line), _parse))
+    parsed = with_parsed(lines, "parsed", F.coalesce(_parse(line), second_try))
     has_post = F.expr(
         "parsed.id IS NOT NULL OR parsed.created_at IS NOT NULL "
         "OR parsed.lang IS NOT NULL OR parsed.entities.hashtags IS NOT NULL"

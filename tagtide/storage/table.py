@@ -93,7 +93,8 @@ class LoadTable:
         """The folders of the given loads, by default of all but those in ``without``, whose part passes ``parts``."""
         stored = self.catalogue().loads
         chosen = stored.keys() - set(without) if loads is None else stored.keys() & set(loads) - set(without)
-        return sorted(f"{self.root.uri}/{path}" for load in chosen for part, path in stored[load].items() if parts(part))
+        wanted = (path for load_id in chosen for part, path in stored[load_id].items() if parts(part))
+        return sorted(f"{self.root.uri}/{path}" for path in wanted)
 
     def read(
         self, loads: Collection[str] | None = None, without: Collection[str] = (), parts: Callable[[str], bool] = bool

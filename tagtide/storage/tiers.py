@@ -114,7 +114,7 @@ class HistoryTier(CountTier):
             super().add_all(fresh, counts)
 
     def correct(self, load_id: str, counts: DataFrame | None) -> None:
-        """Replace a load by other counts, or withdraw it if there are none. Spans that were restated stay as they are."""
+        """Replace a load by other counts, or withdraw it if there are none. Restated spans stay as they are."""
         if load_id in self.compacted_loads():
             raise ValueError(f"load {load_id} is compacted, so its days can only be corrected by a backfill")
         if counts is not None:

@@ -127,7 +127,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(step: int) -> Iterator[SimpleNamespace]:
-    """Stop the enclosed job just before it writes its ``step``-th catalogue or report, and tell whether that happened."""
+    """Stop the enclosed job just before it writes its ``step``-th catalogue or report, and tell if that happened."""
     write_text, steps, outcome = Folder.write_text, count(1), SimpleNamespace(happened=False)
 
     def write_or_stop(folder: Folder, *arguments: str) -> None:

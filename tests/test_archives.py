@@ -75,7 +75,8 @@ def test_a_shard_too_large_to_hold_is_read_twice():
     content = shard(*lines)
     blocks = list(shard_blocks(io.BytesIO(content), buffer_bytes=1_000))
     assert 1 < len(blocks) < 10
-    assert [line for first, block in blocks for line in enumerate(block.split("\n"), first)] == list(enumerate(lines, 1))
+    numbered = [line for first, block in blocks for line in enumerate(block.split("\n"), first)]
+    assert numbered == list(enumerate(lines, 1))
     assert list(shard_blocks(io.BytesIO(content[:-3]), buffer_bytes=1_000)) == []
 
 

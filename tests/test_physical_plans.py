@@ -66,6 +66,7 @@ def test_cached_payloads_are_read_once_and_decoded_before_they_meet_the_requests
 
 def test_live_searches_push_their_days_and_keywords_into_the_history(spark):
     history = materialize(counts_frame(spark, [("rain", "2024-03-05", 1)]), "history")
-    requests = frame(spark, [(1, "rain", "week", at("2024-03-20")), (2, "snow", "all", at("2024-03-20"))], "search_requests")
+    now = at("2024-03-20")
+    requests = frame(spark, [(1, "rain", "week", now), (2, "snow", "all", now)], "search_requests")
     pushed = physical_plan(needed_counts(requests, history)).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(hour_start,2024-03-12T23:00)" in pushed and "EqualTo(keyword,snow)" in pushed

@@ -92,7 +92,7 @@ def test_the_depth_of_an_unused_field_does_not_matter(spark, depth):
     def line(core, post_id="1", tail=""):
         return f'{{"x": {'[{"]\\"": ' * depth}{core}{"}]" * depth}, "id": {post_id}, "lang": "2"{tail}}}'
 
-    lines = [line("null"), line("nul"), line("[1,]"), line("[}"), line("1", '"1"'), line("1", tail=","), line("1")[:-30]]
+    lines = [*map(line, ("null", "nul", "[1,]", "[}")), line("1", '"1"'), line("1", tail=","), line("1")[:-30]]
     parsed = parse_lines(numbered(spark, lines)).select("line_no", "kind", "id")
     assert rows(parsed) == [(1, "post", 1), *((line_no, "malformed", None) for line_no in range(2, 8))]
 
@@ -123,4 +123,5 @@ def test_schema_profile_reaches_every_depth(spark):
 def test_schema_profile_keeps_a_line_too_deep_for_recursion(spark):
     deep = '{"a": ' + "[" * 12_000 + '1, {"b": "c"}' + "]" * 12_000 + "}"
     profile = schema_profile(numbered(spark, [deep, deep.replace("1,", "1"), deep.replace('"c"', '"c",'), f"{deep} 1"]))
-    assert rows(profile.groupBy("json_type").sum("n_lines")) == [("array", 12_000), ("number", 1), ("object", 1), ("string", 1)]
+    paths = dict(rows(profile.groupBy("json_type").sum("n_lines")))
+    assert paths == {"array": 12_000, "number": 1, "object": 1, "string": 1}

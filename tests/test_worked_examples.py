@@ -109,7 +109,8 @@ def test_patterns_match_in_linear_time_and_in_any_blocks(run, monkeypatch):
 
 
 def test_a_pattern_has_one_trend_in_which_the_later_document_wins(run):
-    docs = [(1, "rain-----2024-3-30", [("1:00", 5), ("2:00", 5)]), (2, "train-----2024-3-30", [("2:00", 4), ("3:00", 3)])]
+    docs = [(1, "rain-----2024-3-30", [("1:00", 5), ("2:00", 5)])]
+    docs.append((2, "train-----2024-3-30", [("2:00", 4), ("3:00", 3)]))
     assert run(searches.week_pattern_trends, week_docs=docs, search_requests=asking("week", "r.in", "r.in", "*")) == [
         ("*", 1, *MISS),
         ("r.in", 2, 3, 4, 3, -25.0, "decreased", False, "'2024-3-30 1:00','2024-3-30 2:00','2024-3-30 3:00'", "5,4,3"),
@@ -123,7 +124,10 @@ def test_structured_terms_meet_only_the_keywords_with_their_fragments():
 
 
 @pytest.mark.filterwarnings("ignore::FutureWarning")
-@given(st.lists(st.sampled_from([*"ab3-|.?*+()^", "[ab]", "(a|b)", "ab"]), max_size=7).map("".join), st.text("ab3-", max_size=6))
+@given(
+    st.lists(st.sampled_from([*"ab3-|.?*+()^", "[ab]", "(a|b)", "ab"]), max_size=7).map("".join),
+    st.text("ab3-", max_size=6),
+)
 def test_a_keyword_that_matches_has_one_of_the_fragments(term, keyword):
     try:
         matches = re.search(f"{term}-----", f"{keyword}-----2024-3-30")
@@ -177,12 +181,15 @@ def test_a_burst_is_strictly_more_than_three_deviations(run):
 
 def test_a_comeback_needs_180_silent_days(run):
     before = [("2021-12-2 0:00", 7), ("2021-12-2 1:00", 1), ("2022-1-1 0:00", 1)]
-    docs = [(1, "a", [before, [("2022-6-30 0:00", 5), ("2022-7-30 0:00", 7)]]), (2, "b", [before, [("2022-6-29 23:00", 5)]])]
-    assert run(history.comeback_keywords, history_docs=docs) == [("a", at("2022-01-01"), at("2022-06-30"), 4_320, 2, 5, 2.5)]
+    docs = [(1, "a", [before, [("2022-6-30 0:00", 5), ("2022-7-30 0:00", 7)]])]
+    docs.append((2, "b", [before, [("2022-6-29 23:00", 5)]]))
+    found = run(history.comeback_keywords, history_docs=docs)
+    assert found == [("a", at("2022-01-01"), at("2022-06-30"), 4_320, 2, 5, 2.5)]
 
 
 def test_a_cohort_keeps_its_quiet_months(run):
-    docs = [(1, "a", [[("2024-1-31 23:00", 1), ("2024-3-1 0:00", 4)]]), (2, "b", [[("2024-1-1 0:00", 2), ("2024-4-1 0:00", 9)]])]
+    docs = [(1, "a", [[("2024-1-31 23:00", 1), ("2024-3-1 0:00", 4)]])]
+    docs.append((2, "b", [[("2024-1-1 0:00", 2), ("2024-4-1 0:00", 9)]]))
     found = run(history.keyword_cohorts, history_docs=docs)
     assert [row[1:] for row in found] == [(0, 2, 2, 3, 1.0), (1, 2, 0, 0, 0.0), (2, 2, 1, 4, 0.5)]
 
@@ -197,7 +204,8 @@ def test_verdicts_are_held_against_the_following_week(run):
     # 2024-03-04 is a Monday. Before it the counts are 5, 1 | 2, 4, 3, of which the last is on the Sunday.
     counts = {"2-1 0:00": 5, "2-1 1:00": 1, "2-26 0:00": 2, "3-2 23:00": 4, "3-3 23:00": 3, "3-4 0:00": 10}
     docs = [(1, "a", [[(f"2024-{label}", n) for label, n in counts.items()]])]
-    assert [row[1:] for row in run(history.backtest_trend_signals, history_docs=docs) if row[0] == date(2024, 3, 4)] == [
+    found = run(history.backtest_trend_signals, history_docs=docs)
+    assert [row[1:] for row in found if row[0] == date(2024, 3, 4)] == [
         ("all", "increased", 1, 1, 0, 1.0),
         ("day", "decreased", 1, 1, 0, 0.0),
         ("week", "decreased", 1, 1, 0, 0.0),
