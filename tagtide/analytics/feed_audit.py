@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import with_parsed
+from tagtide.functions.strict_json import shape_of
 from tagtide.functions.times import day_of, seconds_between, utc_offset, wall_clock
 from tagtide.operators.ordering import exact_quantiles
 from tagtide.operators.posts import LANGUAGE, POST_IDENTITY, mentions, project_posts
@@ -53,11 +54,11 @@ def line_outcomes(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Every field ``path`` and ``json_type`` in the lines that are JSON objects, with ``n_values`` and ``n_lines``.
 
-    Nesting has no known depth, so each line is walked in Python; a batch of lines leaves one row per field.
+    Spark reduces the lines to their shapes and counts those. Nesting has no known depth, so each distinct shape is
+    then walked once in Python.
     """
-    partial = lines.select("line").mapInArrow(
-        _count_fields, "path STRING, json_type STRING, n_values BIGINT, n_lines BIGINT"
-    )
+    shapes = lines.groupBy(shape_of(F.col("line")).alias("shape")).count()
+    partial = shapes.mapInArrow(_count_fields, "path STRING, json_type STRING, n_values BIGINT, n_lines BIGINT")
     return partial.groupBy("path", "json_type").agg(*(F.sum(name).alias(name) for name in ("n_values", "n_lines")))
 
 
@@ -127,13 +128,13 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
     for batch in batches:
         values, lines = Counter(), Counter()
-        for line in batch.column("line").to_pylist():
+        for shape, n_lines in zip(*batch.to_pydict().values()):
             try:
-                fields = _fields(_decode(line, decoder))
+                fields = Counter(_fields(_decode(shape, decoder)))
             except ValueError:
                 continue
-            values.update(fields)
-            lines.update(set(fields))
+            values.update({field: n_lines * times for field, times in fields.items()})
+            lines.update(dict.fromkeys(fields, n_lines))
         if values:
             yield pa.record_batch(
                 {

@@ -14,6 +14,9 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A string and a number, as the JSON grammar defines them.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Spark's parser gives up at 1,000 levels.
 _SAFE_DEPTH = 500
 _BRACKET_OR_RUN = r'''(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|.'''
@@ -67,6 +70,15 @@ def shallow(text: Column) -> Column:
     return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["current"]))
 
 
+def shape_of(text: Column) -> Column:
+    """A text with its string values emptied and its numbers zeroed. It is valid JSON exactly if ``text`` is.
+
+    Each match begins where the last one ended, so nothing inside a string is taken for a value.
+    """
+    emptied = F.regexp_replace(text, rf'\G((?:{_STRING}\s*+:|[^"]++)*+){_STRING}', '$1""')
+    return F.regexp_replace(emptied, rf'\G((?:{_STRING}|[^"\d-]++)*+){_NUMBER}', "$1 0 ")
+
+
 def is_text_or_null(value: Column) -> Column:
     """Whether a VARIANT is absent, null or a JSON string. A STRING field would accept any JSON value."""
     return F.isnull(value) | F.schema_of_variant(value).isin("STRING", "VOID")

@@ -1,10 +1,14 @@
 """Parsing, ingesting and compacting raw lines. All lines are made up, and many are damaged on purpose."""
 
+import json
+import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.analytics.feed_audit import schema_profile
+from tagtide.functions.strict_json import shape_of
 from tagtide.jobs.staging import compact_lines, ingest_lines
 from tagtide.sources.shards import (
     explore_shards,
@@ -125,3 +129,23 @@ def test_schema_profile_keeps_a_line_too_deep_for_recursion(spark):
     profile = schema_profile(numbered(spark, [deep, deep.replace("1,", "1"), deep.replace('"c"', '"c",'), f"{deep} 1"]))
     paths = dict(rows(profile.groupBy("json_type").sum("n_lines")))
     assert paths == {"array": 12_000, "number": 1, "object": 1, "string": 1}
+
+
+def test_a_line_and_its_shape_have_the_same_fields_or_are_both_invalid(spark):
+    def types(value):
+        if isinstance(value, dict):
+            return {key: types(child) for key, child in value.items()}
+        return list(map(types, value)) if isinstance(value, list) else type(value)
+
+    def outline(text):
+        try:
+            return types(json.loads(text, parse_int=float))
+        except ValueError:
+            return None
+
+    sound, dice = r'{"k1": "a\": 1", "2" : [-0.5e+3, 10, "\u00e9\\", true], "": {"x": 0}}', random.Random(1)
+    cuts = (dice.randrange(len(sound)) for _ in range(3_000))
+    lines = [sound[:at] + dice.choice([*'"\\:,.-e01 \t', ""]) + sound[at + dice.randint(0, 1) :] for at in cuts]
+    shaped = dict(rows(numbered(spark, [sound, *lines]).select("line", shape_of(F.col("line")))))
+    assert shaped[sound] == '{"k1": "", "2" : [ 0 ,  0 , "", true], "": {"x":  0 }}'
+    assert all(outline(line) == outline(shape) for line, shape in shaped.items())
