@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -76,10 +77,7 @@ def load_posts(
     also left in the ``reports`` folder of each of those tiers.
     """
     tiers, load_id = settings.tiers(posts.sparkSession), settings.load_id
-    with temporary_table(tallied_counts(posts, settings.language, settings.time_format), "load") as tallies:
-        n_posts, unreadable = tallies.selectExpr("sum(posts)", "sum(IF(hour_start IS NULL, posts, 0))").first()
-        report = LoadReport(load_id, n_posts or 0, unreadable or 0, refused=bool(n_posts) and unreadable == n_posts)
-        counts = as_load(tallies.drop("posts").dropna(), load_id)
+    with counted(posts, load_id, settings.language, settings.time_format) as (counts, report):
         for horizon in horizons:
             tier = {"all": tiers.history, "week": tiers.week, "day": tiers.day}[horizon]
             if not report.refused:
@@ -92,6 +90,17 @@ def load_posts(
     return report
 
 
+@contextmanager
+def counted(
+    posts: DataFrame, load_id: str, language: str = LANGUAGE, time_format: str | None = None
+) -> Iterator[tuple[DataFrame, LoadReport]]:
+    """A load's hourly counts, stored for the length of a block, and its report. Both come from one pass."""
+    with temporary_table(tallied_counts(posts, language, time_format), "load") as tallies:
+        n_posts, unreadable = tallies.selectExpr("sum(posts)", "sum(IF(hour_start IS NULL, posts, 0))").first()
+        report = LoadReport(load_id, n_posts or 0, unreadable or 0, refused=bool(n_posts) and unreadable == n_posts)
+        yield as_load(tallies.drop("posts").dropna(), load_id), report
+
+
 def batch_counts(posts: DataFrame, batch_ids: Collection[int], language: str = LANGUAGE) -> DataFrame:
     """The hourly counts of each of the daily loads, with its ``batch_id`` and ``load_id``."""
     batch_mentions = mentions(posts.where(F.col("batch_id").isin(list(batch_ids))), language, keep=["batch_id"])

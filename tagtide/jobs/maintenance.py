@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.analytics.long_term import rollups
 from tagtide.functions.labels import join_hour_label
-from tagtide.operators.counts import tallied_counts
+from tagtide.jobs.loads import counted
 from tagtide.operators.posts import LANGUAGE
 from tagtide.sources.documents import dated_week_docs, history_points, is_valid_point, with_hour_start
 from tagtide.spans import WEEK, Span
@@ -27,8 +27,10 @@ def backfill_history(
     time_format: str | None = None,
 ) -> None:
     """Replace the days from ``first_day`` to ``last_day``, and no others, by a fresh count of the posts."""
-    counts = tallied_counts(posts, language, time_format).dropna()
-    history.restate(f"backfill-{first_day}-{last_day}", Span.of_days(first_day, last_day), counts)
+    with counted(posts, f"backfill-{first_day}-{last_day}", language, time_format) as (counts, report):
+        if report.refused:
+            raise ValueError(f"the time format fits none of the {report.posts} posts, so the days are left as they are")
+        history.restate(report.load_id, Span.of_days(first_day, last_day), counts)
 
 
 def compact_history(history: HistoryTier, batches: DataFrame, before: date) -> None:

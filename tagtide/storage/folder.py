@@ -6,8 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUMMED = "org.apache.hadoop.fs.FilterFileSystem"
+
 # The folders that this process has made. Nothing outside them is ever removed.
 _made: set[str] = set()
 
@@ -19,10 +22,10 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        # A checksum in a second file could be torn apart from its content by a stop.
-        if self._files.getScheme() == "file":
-            self._files = self._files.getRawFileSystem()
         self.uri: str = self._files.makeQualified(root).toString()
+        # Hadoop keeps a local file's checksum in a second file, which a stop could tear apart from its content.
+        if self.uri.startswith("file:") and is_instance_of(spark._sc._gateway, self._files, _CHECKSUMMED):
+            self._files = self._files.getRawFileSystem()
 
     def create(self) -> Folder:
         """Make sure that the folder exists."""

@@ -114,7 +114,7 @@ class LoadTable:
             self.root.write_text(_CATALOGUES[state.version % 2], json.dumps(asdict(state)))
         finally:
             # After a failure only the stored catalogue can tell whether the commit took place.
-            for folder in (before | state.folders()) - self.catalogue().folders():
+            for folder in self._unused(before | state.folders()):
                 self.root.release(folder)
         _log.info("%s is at version %d, with %d loads", self.root.uri, state.version, len(state.loads))
 
@@ -134,6 +134,8 @@ class LoadTable:
         for path in self.root.matching(f"{folder}/load=*/part=*"):
             load_id, part_name = (level.partition("=")[2] for level in path.split("/")[1:])
             entries[load_id][part_name] = path
+        if not any(entries.values()):
+            self.root.release(folder)
         return entries
 
     def put(self, load_id: str, rows: DataFrame) -> None:
@@ -151,8 +153,18 @@ class LoadTable:
 
     def obsolete(self) -> list[str]:
         """The folders that earlier runs wrote and that nothing refers to any more. They may be deleted between jobs."""
-        unused = set(self.root.matching("data-*/load=*/part=*")) - self.catalogue().folders()
-        return [f"{self.root.uri}/{path}" for path in sorted([*unused, *self.root.matching("data-*/_temporary")])]
+        stored = {*self.root.matching("data-*"), *self.root.matching("data-*/load=*/part=*")}
+        return [f"{self.root.uri}/{folder}" for folder in sorted(self._unused(stored))]
+
+    def _unused(self, folders: set[str]) -> set[str]:
+        """Those of the folders that the catalogue lacks; for a write of which it has nothing, the whole of that."""
+        used = self.catalogue().folders()
+        writes = {_write_of(folder) for folder in used}
+        return {folder if _write_of(folder) in writes else _write_of(folder) for folder in folders - used - writes}
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _checked(load_id: str) -> str:

@@ -113,6 +113,8 @@ def test_a_load_in_the_wrong_time_format_is_refused(spark, config, tmp_path):
     assert loads.load_posts(posts, replace(usual, time_format="%Y-%m-%dT%H:%M:%S%:z"), ["all"]).unreadable == 3
     assert loads.load_posts(posts, usual, ["all"]) == loads.LoadReport("2024-03-31", 5, 5, refused=True)
     assert json.loads((tmp_path / "history_tier/reports/2024-03-31.json").read_text())["refused"]
+    with pytest.raises(ValueError, match="time format"):
+        maintenance.backfill_history(usual.tiers(spark).history, posts, date(2024, 3, 10), date(2024, 3, 10))
     assert rows(usual.tiers(spark).history.counts()) == [("rain", at("2024-03-10 02:00"), 2)]
 
 

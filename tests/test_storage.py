@@ -71,7 +71,7 @@ def test_a_torn_catalogue_leaves_the_state_before_it(spark, tmp_path):
 def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path, monkeypatch):
     table = LoadTable(spark, str(tmp_path), "n INT")
     table.put("a", numbers(spark, 1))
-    first, files = table.paths(), data_files(tmp_path)
+    first, files = [f"file:{path}" for path in tmp_path.glob("data-*")], data_files(tmp_path)
     monkeypatch.setattr("tagtide.storage.folder._made", set())
     for n in (2, 3):
         table.put("a", numbers(spark, n))
