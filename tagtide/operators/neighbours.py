@@ -2,7 +2,7 @@
 
 Each of a fixed number of hash tables sorts the vectors by a long code of random directions (cross-polytope hashing:
 Andoni et al., 2015) and cuts that order into cells of equal size. A matrix product finds every member's best partners
-in its cell. Further rounds then try each neighbour's neighbours (Dong, Charikar and Li, 2011). So a vector is copied
+in its cell. Further passes then try each neighbour's neighbours (Dong, Charikar and Li, 2011). So a vector is copied
 a fixed number of times, and a task's work is bounded, however many vectors there are and however many are equal.
 """
 
@@ -25,11 +25,11 @@ _PAIRS = "keyword STRING, neighbour STRING, similarity DOUBLE"
 
 @dataclass(frozen=True)
 class Search:
-    """The effort of a search: hash ``tables``, their ``cell_size``, and ``rounds`` over ``width`` neighbours each."""
+    """The effort of a search: hash ``tables``, their ``cell_size``, and ``passes`` over ``width`` neighbours each."""
 
     tables: int = 6
     cell_size: int = 256
-    rounds: int = 2
+    passes: int = 2
     width: int = 8
 
 
@@ -43,7 +43,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) ->
     with working_space(vectors.sparkSession, "neighbours") as keep:
         cells = _hash_cells(vectors, search.tables, max(search.cell_size, k + 1))
         found = _best(_partners(cells, vectors, width), width)
-        for _ in range(search.rounds):
+        for _ in range(search.passes):
             known = materialize(found.drop("place"), "known")
             found = _best(known.union(_partners(_circles(known, width), vectors, width)), width)
         return keep(found.where(F.col("place") <= k))

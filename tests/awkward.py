@@ -65,6 +65,7 @@ def write_awkward_dataset(folder: Path) -> str:
             (7, date(2024, 3, 31), at("2024-04-01 00:10")),
             (8, date(2024, 3, 29), at("2024-03-31 00:30")),
             (-40, date(2024, 2, 1), at("2024-02-02")),
+            *((100 + day, date(2024, 2, day), at("2024-02-20")) for day in range(5, 19)),
         ],
         shard_lines=[(shards[place % 5], place // 5 + 1, line) for place, line in enumerate(lines)],
         manifest_lines=zip([*listed, f" {listed[1]}\r", "", "feed_2024_02_31.tar", "_2024_03_01.tar"]),
@@ -100,6 +101,7 @@ def _posts(dice: random.Random) -> list[dict]:
         posts.append({**row, **dice.choice(changes)})
     posts += [post(5_000, "2024-03-05", "rain", "radar", created_at=text) for text in UNREADABLE_TIMES]
     posts += [post(5_001, "2024-03-05", entities=value) for value in (None, {}, {"hashtags": []}, {"hashtags": [None]})]
+    posts += [post(7_000, f"2024-02-{day:02}", "tide", *["ebb"] * (1 + day % 3)) for day in range(5, 19)]
     return posts + [post(n, "2024-03-06", *(f"wide{k}" for k in range(n % 3, 150 + n % 3 * 5))) for n in (6_000, 6_001)]
 
 

@@ -92,18 +92,18 @@ def test_neighbours_are_close_to_the_best_even_without_clusters(spark):
     assert np.mean([similarity >= cosines[int(keyword)].max() - 0.1 for keyword, _, _, similarity in found]) >= 0.95
 
 
-def test_recall_holds_with_a_thousand_cells_and_rises_with_the_rounds(spark):
+def test_recall_holds_with_a_thousand_cells_and_rises_with_the_passes(spark):
     dice = np.random.default_rng(5)
     unit = dice.standard_normal((16_000, 10)) @ dice.standard_normal((10, 32))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     nearest = {(str(n), str(other)) for n, other in enumerate(np.argsort(-unit[:500] @ unit.T)[:, 1])}
     vectors = frame(spark, [(str(n), list(vector)) for n, vector in enumerate(unit)], VECTORS)
 
-    def recall(rounds):
-        found = nearest_neighbours(vectors, 1, Search(cell_size=16, rounds=rounds)).select("keyword", "neighbour")
+    def recall(passes):
+        found = nearest_neighbours(vectors, 1, Search(cell_size=16, passes=passes)).select("keyword", "neighbour")
         return len(nearest & set(rows(found))) / len(nearest)
 
-    assert recall(rounds=0) < 0.95 < recall(rounds=2)
+    assert recall(passes=0) < 0.95 < recall(passes=2)
 
 
 @pytest.mark.parametrize("n_equal", [0, 3, 3_000])
