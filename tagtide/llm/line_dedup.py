@@ -1,7 +1,7 @@
 """Removal of lines that several documents share, by probing a sharded minimal perfect hash index.
 
 Texts are split at ``\\n``; a null or empty text is one empty line. A line's key is the line without ASCII white
-space at its ends and with A to Z in lower case. Keys are known by a 128-bit hash, and no line is ever shuffled.
+space at its ends and with A to Z in lower case. Keys are known by a 128-bit hash, and lines are never joined.
 """
 
 from __future__ import annotations
@@ -60,21 +60,25 @@ def build_line_index(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, index: LineIndex, min_documents: int = 2, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    index: LineIndex,
+    min_documents: int = 2,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Remove the lines whose key is in ``min_documents`` documents or more, except from the one that owns the key.
 
-    ``text`` becomes the remaining lines, never null, and ``n_lines`` (before) and ``n_dropped`` are added. Rows
-    that repeat the owner's id all keep the line. An index of up to ``max_broadcast_bytes`` goes to the documents;
-    with a larger one, the hashes go to the shards. The result is the same.
+    ``text`` becomes the remaining lines, never null; ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``.
+    Rows that repeat the owner's id all keep the line. An index of up to ``max_broadcast_bytes`` goes to the documents.
+    With a larger one the hashes go to the shards, and each document gets one answer back. The result is the same.
     """
-    rows = docs.select(F.struct("*").alias("document"), document_id(), whole_text().alias("text"))
+    document = F.struct("*").withField("text", F.lit("")).alias("document")
+    rows = docs.select(document, document_id(), whole_text().alias("text"))
     probe = _probe_in_place if index.n_bytes <= max_broadcast_bytes else _probe_at_shards
     document = F.col("document")
-    for name in ("text", "n_lines", "n_dropped"):
+    for name in ("text", "n_lines", "n_dropped") if with_counts else ("text",):
         document = document.withField(name, F.col(name))
-    without_text = rows.withColumn("document", F.col("document").withField("text", F.lit("")))
-    return probe(without_text, index, min_documents).select(document.alias("document")).select("document.*")
+    return probe(rows, index, min_documents).select(document.alias("document")).select("document.*")
 
 
 class _Lines:

@@ -132,7 +132,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, reject_from: float = 0
 
     place_map = once_per_worker(docs.sparkSession, build, model.terms)
 
-    def judge(texts: pa.Array) -> list:
+    def score(texts: pa.Array) -> list:
         n_words, rows, places, counts = _count_terms(texts, place_map())
         scores = np.bincount(rows, model.weights[places] * np.log1p(counts), len(texts))
         chances = model.probabilities(scores)
@@ -142,7 +142,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, reject_from: float = 0
         return [chances @ model.grades * worded, median * worded, toxic, toxic >= reject_from]
 
     schema = "expected_severity DOUBLE, grade INT, toxic_probability DOUBLE, toxic BOOLEAN"
-    return with_computed(docs, judge, schema, whole_text())
+    return with_computed(docs, score, schema, whole_text())
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:

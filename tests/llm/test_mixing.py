@@ -17,7 +17,7 @@ SOURCES = ["hot", "a", "hot", "b", "é", None]
 RECORDS = [(n, "w " * random.Random(n).randint(1, 200), SOURCES[n % 6]) for n in range(3_000)]
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_repeat_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "", source) for source in (None, "é", "a", "Z", "", "a")])
     assert dict(rows(cyclic_weights(docs, (5, 2, 1)))) == {"": 5, "Z": 2, "a": 1, "é": 5, None: 2}
 
