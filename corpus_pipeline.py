@@ -24,12 +24,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in its first document. Every row stays, and a null text becomes empty."""
-    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("original"), "doc_id", "text")
-    cleaned = line_dedup.drop_repeated_lines(packed, line_dedup.build_line_index(docs))
-    document = F.col("original").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(document.alias("document")).select("document.*")
+    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_line_index(docs), with_counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
