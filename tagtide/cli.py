@@ -134,9 +134,8 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _settings(spark, arguments)
-    if settings.time_format:
-        raise SystemExit("streams read only the usual time format")
-    job = LiveHistory(spark, arguments.state, settings.tiers(spark).history, arguments.name, settings.language)
+    history = settings.tiers(spark).history
+    job = LiveHistory(spark, arguments.state, history, arguments.name, settings.language, settings.time_format)
     for query in job.start(stream_posts(spark, settings.location("shards")), arguments.every):
         query.awaitTermination()
 

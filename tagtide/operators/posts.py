@@ -44,12 +44,12 @@ def eligible_posts(posts: DataFrame, language: str | None = LANGUAGE, keep: Sequ
     return tagged_posts(posts, language, keep).distinct()
 
 
-def with_post_time(posts: DataFrame, strict: bool = False) -> DataFrame:
+def with_post_time(posts: DataFrame, strict: bool = False, time_format: str | None = None) -> DataFrame:
     """Add ``posted_at``, the wall clock, and ``hour_start``.
 
     Posts with an unreadable time are dropped, or fail the job if ``strict``.
     """
-    posted_at = wall_clock("created_at")
+    posted_at = wall_clock("created_at", time_format)
     if strict:
         complaint = F.concat_ws(" ", F.lit("unreadable created_at:"), "created_at")
         posted_at = F.coalesce(posted_at, F.raise_error(complaint))
@@ -86,14 +86,15 @@ def mentions_with_least(posts: DataFrame, column: str, language: str | None = LA
     return explode_keywords(with_post_time(deliveries.groupBy(*POST_IDENTITY).agg(F.min(column).alias(column))))
 
 
-def fingerprinted(posts: DataFrame, language: str | None = LANGUAGE) -> DataFrame:
+def fingerprinted(posts: DataFrame, language: str | None = LANGUAGE, time_format: str | None = None) -> DataFrame:
     """Each delivery that can be counted, in the compact form in which posts are remembered across loads.
 
     That is ``posted_at``, ``hour_start``, its ``keywords``, and a ``fingerprint`` of 32 bytes for its identity.
     """
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*POST_IDENTITY)), 256)).alias("fingerprint")
     keywords = hashtag_text(F.col("hashtags")).alias("keywords")
-    return with_post_time(tagged_posts(posts, language)).select(fingerprint, "posted_at", "hour_start", keywords)
+    timed = with_post_time(tagged_posts(posts, language), time_format=time_format)
+    return timed.select(fingerprint, "posted_at", "hour_start", keywords)
 
 
 def fingerprinted_mentions(entries: DataFrame) -> DataFrame:

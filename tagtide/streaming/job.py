@@ -87,13 +87,14 @@ class MentionJob(LiveJob):
     state is a fingerprint per distinct post.
     """
 
-    def __init__(self, spark: SparkSession, root: str, language: str = LANGUAGE):
+    def __init__(self, spark: SparkSession, root: str, language: str = LANGUAGE, time_format: str | None = None):
         super().__init__(spark, root)
         self.language = language
+        self.time_format = time_format
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """``keyword``, ``posted_at`` and ``hour_start`` of every mention in a new post."""
-        deliveries = fingerprinted(stream, self.language)
+        deliveries = fingerprinted(stream, self.language, self.time_format)
         thinned = deliveries.mapInArrow(_without_nearby_copies, deliveries.schema)
         return fingerprinted_mentions(thinned.dropDuplicates(["fingerprint"]))
 

@@ -25,9 +25,15 @@ class LiveHistory(MentionJob):
     """Adds new posts to a history tier, which batch loads may share. Streams into one tier need distinct names."""
 
     def __init__(
-        self, spark: SparkSession, root: str, history: HistoryTier, name: str = "stream", language: str = LANGUAGE
+        self,
+        spark: SparkSession,
+        root: str,
+        history: HistoryTier,
+        name: str = "stream",
+        language: str = LANGUAGE,
+        time_format: str | None = None,
     ):
-        super().__init__(spark, root, language)
+        super().__init__(spark, root, language, time_format)
         self._counts = LiveCounts(history, name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

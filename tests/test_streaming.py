@@ -11,6 +11,7 @@ from tagtide.plans import live_sql, shared_sql
 from tagtide.plans.setup import stored_history
 from tagtide.sources.dataset import stream_table
 from tagtide.sources.shards import stream_posts
+from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import DayTier, HistoryTier, WeekTier
 from tagtide.streaming import tables
 from tagtide.streaming.reports import LiveBurstAlerts, LiveEpisodes, LiveSearchAnswers, LiveSlidingTop, LiveTrends
@@ -25,6 +26,7 @@ from tests.support import (
     counts_frame,
     data_files,
     frame,
+    physical_plan,
     post,
     rows,
     stopping_at,
@@ -204,6 +206,21 @@ def test_a_micro_batch_opens_only_the_trend_buckets_of_its_keywords(spark, tmp_p
     assert parquet.ParquetFile(tmp_path / "trends" / written).read()["n_points"].to_pylist() == [2]
 
 
+def test_a_micro_batch_skips_the_episodes_that_are_long_over(spark, tmp_path, monkeypatch):
+    job, plans = LiveEpisodes(spark, str(tmp_path)), []
+    for batch_id, day in enumerate(["2024-03-01", "2024-03-05"]):
+        job.apply(frame(spark, [("rain", at(day))], "keyword STRING, posted_at TIMESTAMP_NTZ"), batch_id)
+        monkeypatch.setattr(LoadTable, "put", lambda table, load_id, changes: plans.append(physical_plan(changes)))
+    assert "GreaterThanOrEqual(last_at,2024-03-04T18:00)" in plans[0]
+
+
+def test_a_stream_reads_the_time_format_it_is_given(spark, tmp_path):
+    history = HistoryTier(spark, str(tmp_path / "tier"))
+    job = LiveHistory(spark, str(tmp_path / "job"), history, time_format="%d.%m.%Y %H:%M:%S")
+    stream = Feed(spark, tmp_path, "posts").land_posts(post(1, "2024-01-01", "rain", created_at="05.03.2024 06:07:09"))
+    assert rows(job.catch_up(stream)) == [("rain", at("2024-03-05 06:00"), 1)]
+
+
 def test_a_cache_micro_batch_writes_only_its_own_keywords(spark, tmp_path):
     job = LiveDayCache(spark, str(tmp_path), DayTier(spark, str(tmp_path)))
     job.apply(frame(spark, [(n, str(n), "[]", at("2024-03-05")) for n in range(50)], "day_writes"), 0)
