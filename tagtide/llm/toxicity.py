@@ -27,7 +27,7 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 1_000
 
 # Kana and Han characters, which are written without spaces and so count as one word each.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _STEM_LETTERS = 5
 _TERM_BITS = 40

@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "Émile ÉMILE İstanbul ǅ ß",
-    "no break space 　 wide \x85 next \x1c",
+    "no\u00a0break\u2003space \u3000 wide \x85 next \x1c",
     "雨が降る 🌧️ \U0001f9ea\0nul",
     "it's  two   spaces\n\n  and 'll\tend ",
     "<|endoftext|> in a text",

@@ -16,7 +16,7 @@ RECORDS = [
     (-5, "The first holder"),
     (30, " \tTHE First holder\r\n\nshort one\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé\n"),
     (31, "the first holder"),
-    (32, "twice in one text\ntwice in one text\n the first holder"),
+    (32, "twice in one text\ntwice in one text\n\u00a0the first holder"),
     (None, "the first holder\nonly without an id"),
     (None, "only without an id"),
     *((100 + n, "\n".join([prose(n % 7, 5), "a line in very many texts", prose(n // 2, 6)])) for n in range(900)),
