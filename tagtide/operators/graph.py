@@ -6,14 +6,17 @@ so plans stay short and a lost executor costs only the pass in progress.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.tasks import transform_rows
 from tagtide.workspace import checkpoint, materialize, working_space
 
 _LINKS_PER_PART = 100_000
+_LINKS_PER_FILE = 2_000_000
 _STEPS_PER_PASS = 4
 _MAX_PASSES = 100
 _ORDERED_PASSES = 3
@@ -76,38 +79,55 @@ def page_rank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 1e
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_links: int = _LINKS_PER_PART) -> DataFrame:
     """Each linked ``keyword`` with a ``component``, one keyword that stands for all connected to it.
 
     The first two columns of ``edges`` are the ends of a link, of any type that sorts. In every pass each node merges
     into the least member of its neighbourhood. The first passes compare the nodes themselves, which ends at once on
     stars around their least node. Later ones compare hashes, which removes a constant share of the nodes whatever
     the graph's shape; even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once the passes have left no more
+    than ``last_links`` links between the merged nodes, one task finishes those.
     """
     with working_space(edges.sparkSession, "components") as keep:
-        return keep(_contract(edges))
+        return keep(_contract(edges, last_links))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, last_links: int) -> DataFrame:
     links = _both_ways(materialize(edges.select(*edges.columns[:2]).toDF("keyword_a", "keyword_b"), "edges"))
-    merges = []
+    merges, n_links, cores = [], links.count(), edges.sparkSession.sparkContext.defaultParallelism
     for seed in count():
         winner = F.min(F.least(_lot("keyword", seed), _lot("neighbour", seed)))
-        merge = materialize(links.groupBy("keyword").agg(winner["node"].alias("component")), "merge")
+        n_files = max(cores, n_links // _LINKS_PER_FILE)
+        merge = materialize(links.groupBy("keyword").agg(winner["node"].alias("component")).coalesce(n_files), "merge")
         merges.append(merge)
         merged = links.join(merge, "keyword").join(merge.toDF("neighbour", "other"), "neighbour")
         remaining = merged.where("component != other").selectExpr("component AS keyword", "other AS neighbour")
-        links = materialize(remaining.distinct(), "links")
-        if links.isEmpty():
+        links = materialize(remaining.distinct().coalesce(n_files), "links")
+        if (n_links := links.count()) <= last_links:
             break
-    components = merges.pop()
+    components = transform_rows(links.coalesce(1), _union_find, merge.schema.toDDL())
     for merge in reversed(merges):
         followed = merge.join(components.toDF("component", "final"), "component", "left")
         components = followed.selectExpr("keyword", "coalesce(final, component) AS component")
     return components
 
 
+def _union_find(links: Iterator[tuple]) -> Iterator[tuple]:
+    parents = {}
+
+    def root(node: object) -> object:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for ends in links:
+        lesser, greater = sorted(map(root, ends))
+        parents[greater] = lesser
+    return ((node, root(node)) for node in parents)
+
+
 def _chebyshev_step(graph: WeightedGraph, state: DataFrame, damping: float) -> DataFrame:
     improved = F.expr(f"1D - {damping}D + {damping}D * sum(score * weight / strength) AS improved")
     # The boost is a column, not a literal, so that every step runs the same generated code.

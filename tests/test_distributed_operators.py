@@ -66,10 +66,11 @@ def test_next_time(spark):
     assert rows(with_next_time(frame(spark, log, EVENTS), "key", ["at", "id"], "next_at")) == expected
 
 
-def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):
+@pytest.mark.parametrize("last_links", [0, 1_000])
+def test_a_long_chain_a_star_and_a_pair_are_three_components(spark, last_links):
     chain = [(f"chain{n:03}", f"chain{n + 1:03}", 1) for n in range(300)]
     star = [("star", f"star{n}", 1) for n in range(50)]
-    members = rows(connected_components(frame(spark, [*chain, *star, ("pair1", "pair2", 1)], EDGES)))
+    members = rows(connected_components(frame(spark, [*chain, *star, ("pair1", "pair2", 1)], EDGES), last_links))
     assert sorted(Counter(component for _, component in members).values()) == [2, 51, 301]
     assert all(keyword[:4] == component[:4] for keyword, component in members)
 
