@@ -12,6 +12,7 @@ from tagtide.workspace import materialize
 _HOT_KEYS = 1_000
 _ROWS_PER_PART = 250
 _SIEVE_WORDS = 1 << 20
+_SIEVE_FILES = 4
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, weight: str, lot: Column, how: str = "inner") -> DataFrame:
@@ -41,7 +42,7 @@ class Sieve:
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(lot, F.lit(probe))) for probe in range(3))
         self._slot, self._mask = F.pmod(lot, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)
         filled = keys.groupBy(self._slot.alias("sieve_slot")).agg(F.bit_or(self._mask).alias("sieve_word"))
-        self._words = materialize(filled, "sieve")
+        self._words = materialize(filled.coalesce(_SIEVE_FILES), "sieve")
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that is false only for rows whose key is certainly absent, without moving any row."""

@@ -1,9 +1,13 @@
 """Groups of near duplicates: the connected components of the exact Jaccard join on word shingles.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case. The sketch join narrows the
-corpus down to neighbourhoods, which are compared in tiles of bounded size. A tile skips the pairs that it has already
+corpus down to neighbourhoods, which are compared in tiles of bounded size. A tile skips the pairs that are already
 connected, screens the others by Hamming distance, verifies them on their shingle sets and returns only a spanning
-forest, so a group of ``n`` near copies costs about ``n`` verifications.
+forest. There are two passes:
+
+1. Each text meets a few dozen others of its largest neighbourhood. That connects nearly all near copies, and a group
+   of ``n`` of them costs about ``n`` verifications.
+2. Every pair that shares a neighbourhood and is still unconnected is compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -18,12 +22,14 @@ from tagtide.llm.parity import Similarity, bit_sketches, hamming_distances
 from tagtide.llm.sketch_join import neighbourhoods, profile_texts
 from tagtide.llm.texts import document_id, pack, whole_text, with_computed
 from tagtide.operators.graph import connected_components
-from tagtide.workspace import materialize, temporary_table
+from tagtide.workspace import materialize, working_space
 
 SHINGLES_PER_BLOCK = 1_000_000
 
 _SHINGLES_PER_TEXT = 1_000
-_ONE_BRIDGE_IN = 16
+_SMALL_BLOCKS_PER_BLOCK = 16
+_ONE_BRIDGE_IN = 8
+_TEXTS_PER_FILE = 500_000
 
 
 class NearDuplicates:
@@ -41,11 +47,15 @@ class NearDuplicates:
         self._similarity, self._block_size = similarity, block_size
         profiles = profile_texts(self._rows.drop("row"), similarity)
         self._profiles = materialize(profiles.withColumn("serial", F.monotonically_increasing_id()), "profiles")
-        with temporary_table(neighbourhoods(self._rows, self._profiles, similarity), "neighbourhoods") as members:
-            self._grouped = self._describe_groups(self._link(members))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._n_files = max(cores, self._profiles.count() // _TEXTS_PER_FILE)
+        with working_space(docs.sparkSession, "near-duplicates") as keep:
+            members = neighbourhoods(self._rows, self._profiles, similarity)
+            members = members.withColumn("load", F.col("n_shingles") + _SHINGLES_PER_TEXT)
+            self._grouped = keep(self._describe_groups(self._link(members)))
 
     def components(self) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles``, the least id of its group as ``component_id``, and ``group_size``."""
+        """For each row: ``doc_id``, ``n_shingles``, its group's least id as ``component_id``, and ``group_size``."""
         known = salted_join(self._profiles, self._grouped, "node", "copies", F.xxhash64("serial"), "left")
         return known.selectExpr(
             "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "nvl(group_size, 1) AS group_size"
@@ -64,18 +74,13 @@ class NearDuplicates:
 
     def _link(self, members: DataFrame) -> DataFrame:
         """Each linked ``node`` with its ``component``."""
-        members = members.withColumn("load", F.col("n_shingles") + _SHINGLES_PER_TEXT)
-        sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("size"), F.sum("load").alias("total"))
-        sizes = materialize(sizes.where("size > 1").withColumn("blocks", self._blocks(F.col("total"))), "sizes")
-        members = materialize(salted_join(members, sizes, "neighbourhood", "size", F.xxhash64("node")), "members")
-        with temporary_table(self._shingle_sets(members.select("node").distinct()), "shingles") as sets:
-            components = self._components(_own_tiles(members), sets)
-            if sizes.where("blocks > 1").isEmpty():
-                return components
-            split = members.where("blocks > 1").join(components, "node", "left")
-            labelled = materialize(split.withColumn("label", F.coalesce("component", "node")), "labelled")
-            merged = self._components(self._open_tiles(labelled), sets)
-        followed = components.join(merged.toDF("component", "merged"), "component", "left")
+        members = self._store(self._with_totals(members).where("size > 1"), "neighbours")
+        sets = materialize(self._shingle_sets(members.select("node").distinct()), "shingles")
+        components = self._components(self._first_tiles(members), sets)
+        labelled = members.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
+        merged = self._components(self._open_tiles(self._store(labelled, "labelled")), sets)
+        moves = merged.toDF("component", "merged").join(components.groupBy("component").count(), "component")
+        followed = salted_join(components, moves, "component", "count", F.xxhash64("node"), "left")
         new = merged.join(components, "node", "left_anti")
         return followed.selectExpr("node", "coalesce(merged, component) AS component").union(new)
 
@@ -89,28 +94,45 @@ class NearDuplicates:
             F.col("text"),
         ).drop("text")
 
+    def _first_tiles(self, members: DataFrame) -> DataFrame:
+        """Small blocks of each text's largest neighbourhood. Some texts pay a second visit, which bridges blocks."""
+        ranked = F.sort_array(F.collect_list(F.struct("size", "neighbourhood")), asc=False)["neighbourhood"]
+        visits = members.groupBy("node", "load").agg(ranked.alias("ranked")).selectExpr(
+            "node",
+            "load",
+            f"posexplode(slice(ranked || ranked, 1, IF(pmod(hash(node), {_ONE_BRIDGE_IN}) = 0, 2, 1)))"
+            " AS (visit, neighbourhood)",
+        )
+        block = F.pmod(F.xxhash64("node", "visit"), F.ceil(F.col("total") * _SMALL_BLOCKS_PER_BLOCK / self._block_size))
+        placed = self._with_totals(visits).withColumn("block", block)
+        return placed.selectExpr("*", "block AS low", "block AS high", "node AS label")
+
     def _open_tiles(self, labelled: DataFrame) -> DataFrame:
-        """Tiles for the pairs of a split neighbourhood that may still be unconnected.
+        """Tiles for all pairs that share a neighbourhood but no label.
 
-        Its largest component is *settled* and needs no comparison with itself. The other members are *loose*, and
-        each of their blocks meets every block.
+        A neighbourhood's largest component is *settled* and needs no comparison with itself. Neighbourhoods with the
+        same one are merged. The other members are *loose*, and each of their blocks meets every block.
         """
         loads = labelled.groupBy("neighbourhood", "size", "total", "label").agg(F.sum("load").alias("load"))
         largest = loads.groupBy("neighbourhood", "size", "total").agg(F.max(F.struct("load", "label")).alias("settled"))
-        plans = largest.where("settled.load < total").select(
-            "neighbourhood",
-            "size",
-            F.col("settled.label").alias("settled_label"),
-            self._blocks(F.expr("total - settled.load")).alias("n_loose"),
-            self._blocks(F.col("settled.load")).alias("n_settled"),
+        mixed = self._store(largest.where("settled.load < total").select("neighbourhood", "size", "settled"), "mixed")
+        merged = salted_join(labelled.drop("size"), mixed, "neighbourhood", "size", F.xxhash64("node")).selectExpr(
+            "settled.label AS neighbourhood", "node", "label", "load", "label != settled.label AS loose"
         )
-        planned = salted_join(
-            labelled.drop("size"), materialize(plans, "plans"), "neighbourhood", "size", F.xxhash64("node")
+        planned = self._with_totals(merged.distinct(), F.expr("sum(IF(loose, load, 0)) AS loose_total"))
+        # Few loose members are cheap to copy, so the settled ones can then be spread in small blocks.
+        smallest = self._block_size // _SMALL_BLOCKS_PER_BLOCK
+        block_size = F.least(F.greatest("loose_total", F.lit(smallest)), F.lit(self._block_size))
+        planned = planned.withColumns(
+            {
+                "n_loose": F.ceil(F.col("loose_total") / block_size),
+                "n_settled": F.ceil(F.expr("total - loose_total") / block_size),
+            }
         )
         placed = planned.selectExpr(
             "*",
-            "IF(label = settled_label, n_loose + pmod(hash(node), n_settled), pmod(hash(node), n_loose)) AS block",
-            "explode(sequence(0, n_loose + IF(label = settled_label, 0, n_settled) - 1)) AS other",
+            "IF(loose, pmod(hash(node), n_loose), n_loose + pmod(hash(node), n_settled)) AS block",
+            "explode(sequence(0, n_loose + IF(loose, n_settled, 0) - 1)) AS other",
         )
         return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
@@ -120,40 +142,39 @@ class NearDuplicates:
         def compare(tile: pa.Table) -> pa.Table:
             return _spanning_links(tile, similarity)
 
-        filled = tiles.select("neighbourhood", "low", "high", "block", "node", "label").join(sets, "node")
+        tiles = self._store(tiles.select("neighbourhood", "low", "high", "block", "node", "label"), "tiles")
+        filled = tiles.join(Sieve(tiles.select("node")).filter(sets), "node")
         links = filled.groupBy("neighbourhood", "low", "high").applyInArrow(compare, "label BINARY, root BINARY")
-        return connected_components(links.distinct()).toDF("node", "component")
-
-    def _blocks(self, load: Column) -> Column:
-        return F.ceil(load / self._block_size)
+        return connected_components(links.repartition(self._n_files)).toDF("node", "component")
 
     def _describe_groups(self, components: DataFrame) -> DataFrame:
         """Each text in a group of several rows: its ``copies``, the group's id and size, and whether it ``leads``."""
         worded = self._profiles.where("n_shingles > 0").groupBy("node")
         texts = worded.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         grouped = texts.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-        grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")), "grouped")
+        grouped = self._store(grouped.withColumn("component", F.coalesce("component", "node")), "grouped")
         groups = grouped.groupBy("component").agg(
             F.min("first_id").alias("component_id"),
             F.sum("copies").alias("group_size"),
             F.count("*").alias("texts"),
             F.min(F.struct(_id_order("first_id"), "node"))["node"].alias("leader"),
         )
-        described = salted_join(grouped, materialize(groups, "groups"), "component", "texts", F.xxhash64("node"))
-        columns = "node", "copies", "component_id", "group_size", "node = leader AS leads"
-        return materialize(described.selectExpr(*columns), "near-duplicates")
+        described = salted_join(grouped, self._store(groups, "groups"), "component", "texts", F.xxhash64("node"))
+        return described.selectExpr("node", "copies", "component_id", "group_size", "node = leader AS leads")
 
+    def _with_totals(self, members: DataFrame, *more: Column) -> DataFrame:
+        """Add each neighbourhood's ``size``, its ``total`` load and ``more`` aggregates."""
+        members = self._store(members, "members")
+        totals = members.groupBy("neighbourhood").agg(F.count("*").alias("size"), F.sum("load").alias("total"), *more)
+        return salted_join(members, totals, "neighbourhood", "size", F.xxhash64("node"))
 
-def _id_order(name: str) -> Column:
-    return F.struct(F.col(name).isNull(), name)
+    def _store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize narrow rows. The session's partitions are sized for texts, and would give many tiny files."""
+        return materialize(rows.coalesce(self._n_files), purpose)
 
 
-def _own_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a neighbourhood by itself. A few members visit a second block, to connect a group across them."""
-    home, away, lot = (F.xxhash64("neighbourhood", "node", F.lit(draw)) for draw in range(3))
-    bridge = F.when(F.pmod(lot, F.lit(_ONE_BRIDGE_IN)) == 0, away).otherwise(home)
-    placed = members.withColumn("block", F.explode(F.array_distinct(F.array(F.pmod(home, "blocks"), F.pmod(bridge, "blocks")))))
-    return placed.selectExpr("*", "block AS low", "block AS high", "node AS label")
+def _id_order(name: str) -> Column:
+    return F.struct(F.col(name).isNull(), name)
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:

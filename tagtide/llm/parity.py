@@ -21,7 +21,7 @@ from tagtide.llm.words import split_at_white_space
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _FIRST_BAND_BITS = 9
-_BITS_PER_SHINGLE = 8
+_BITS_PER_SHINGLE = 12
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Similarity:
 
 def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
     """Sketches with cells of one bit, as a row of words per set. They are wide enough for few shingles to collide."""
-    bits = 64 * (_BITS_PER_SHINGLE * max(map(len, sets)) // 64 + 1)
+    bits = 64 * (_BITS_PER_SHINGLE * sum(map(len, sets)) // len(sets) // 64 + 1)
     parities = (np.bincount((shingles % bits).astype(np.int64), minlength=bits) & 1 for shingles in sets)
     return np.stack([np.packbits(parity.astype(bool)) for parity in parities]).view(np.uint64)
 
