@@ -30,7 +30,7 @@ class Search:
     tables: int = 6
     cell_size: int = 256
     passes: int = 2
-    width: int = 8
+    width: int = 12
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) -> DataFrame:
