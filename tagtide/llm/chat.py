@@ -1,13 +1,13 @@
 """Conversations for training, rebuilt from an event log and rendered with a loss mask.
 
-An event has a ``conv_id``, the ``turn`` whose message it concerns, a ``seq`` that orders the log, a ``kind``, and
-possibly a ``role`` and a ``text``:
+An event has a ``conv_id``, the ``turn`` and ``message_id`` of the message that it concerns, a ``seq`` that orders the
+log, a ``kind``, and possibly a ``role`` and a ``text``:
 
-- ``message`` starts the turn's message, and ``delta`` appends a streamed part to it;
+- ``message`` starts the message, and ``delta`` appends a streamed part to it;
 - ``edit`` replaces its text, and ``regenerate`` discards it and starts another attempt;
 - ``delete`` withdraws it, until one of ``message``, ``edit`` and ``regenerate`` brings it back.
 
-The log is partitioned by conversation and sorted by turn and sequence. A conversation of very many turns is split
+The log is partitioned by conversation and sorted by message and sequence. A conversation of very many turns is split
 into *sections* of consecutive turns, which fold independently, so no task or row has to hold it whole.
 """
 
@@ -49,6 +49,7 @@ class _Event(NamedTuple):
     conv_id: int | None
     section: int | None
     turn: int | None
+    message_id: int | None
     seq: int | None
     kind: str
     role: str | None
@@ -61,29 +62,31 @@ def format_conversations(
     """One row per section: ``conv_id``, ``section``, ``n_turns``, the rendered ``text`` and its ``loss_spans``.
 
     A conversation is its sections in order, null last. The spans are the code points of the texts of the
-    ``learned_roles``. An event that was logged twice counts once, and events of equal ``seq`` are applied in the
-    order of the kinds above, then of role and text. A null turn or ``seq`` comes last, and a null ``conv_id`` is one
-    conversation. A null text is empty, as is the role of a message that was never given one. Events of another kind,
-    and other columns, are ignored.
+    ``learned_roles``. An event that was logged twice counts once. Events of equal ``seq`` are applied in the order of
+    the kinds above, then of role and text, and messages that share a turn are rendered by role and text. A null turn
+    or ``seq`` comes last, and a null id is an id like any other. A null text is empty, as is the role of a message
+    that was never given one. Events of another kind, and other columns, are ignored.
     """
     learned = frozenset(learned_roles)
 
     def render_sections(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         log = (_Event(*values) for batch in slices for values in zip(*batch.to_pydict().values()))
         for place, section in groupby((event for event, _ in groupby(log)), attrgetter("conv_id", "section")):
-            if turns := list(filter(None, (_fold(events) for _, events in groupby(section, attrgetter("turn"))))):
+            if turns := list(_final_messages(section)):
                 yield *place, len(turns), *render(turns, learned)
 
     log = events.where(F.col("kind").isin(*_KINDS)).select(
         F.col("conv_id").cast("long"),
         F.expr(f"CAST(turn AS BIGINT) div {turns_per_section:d} AS section"),
         F.col("turn").cast("long"),
+        F.col("message_id").cast("long"),
         F.col("seq").cast("long"),
         "kind",
         F.when(F.col("role").isNotNull(), whole_text("role")).alias("role"),
         whole_text().alias("text"),
     )
-    order = *map(F.asc_nulls_last, _Event._fields[:4]), F.array_position(F.lit(list(_KINDS)), F.col("kind")), "role", "text"
+    kind_no = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
+    order = *map(F.asc_nulls_last, ("conv_id", "section", "turn", "message_id", "seq")), kind_no, "role", "text"
     ordered = log.repartition("conv_id", "section").sortWithinPartitions(*order)
     return map_slices(ordered, lambda slices: (zip(*some) for some in batched(render_sections(slices), 64)), _SECTIONS)
 
@@ -116,6 +119,11 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1", text)
 
 
+def _final_messages(section: Iterable[_Event]) -> Iterator[Turn]:
+    for _, turn in groupby(section, attrgetter("turn")):
+        yield from sorted(filter(None, (_fold(events) for _, events in groupby(turn, attrgetter("message_id")))))
+
+
 def _fold(events: Iterable[_Event]) -> Turn | None:
     role, parts, deleted = "", [], False
     for event in events:

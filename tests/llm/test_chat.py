@@ -9,7 +9,7 @@ from tagtide.llm import chat
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import frame
 
-EVENTS = "conv_id BIGINT, turn BIGINT, seq BIGINT, kind STRING, role STRING, text STRING"
+EVENTS = "conv_id BIGINT, turn BIGINT, seq BIGINT, kind STRING, role STRING, text STRING, message_id BIGINT"
 
 
 def conversations(spark, events, **options):
@@ -53,13 +53,19 @@ def test_nulls_and_ties_have_a_fixed_order(spark):
         (1, -3, 1, "delta", None, "b"),
         (1, -3, 1, "message", "odd\nrole", "z"),
         (1, 0, 0, None, "user", "ignored"),
+        *((2, 0, 0, "message", "user", text, message_id) for message_id, text in enumerate("bab")),
     ]
     turns, _ = conversations(spark, events)
-    assert turns == {None: [("user", text or "") for text in ODD_TEXTS], 1: [("odd\nrole", "zbc!"), ("", "last")]}
+    assert turns == {
+        None: [("user", text or "") for text in ODD_TEXTS],
+        1: [("odd\nrole", "zbc!"), ("", "last")],
+        2: [("user", "a"), ("user", "b"), ("user", "b")],
+    }
 
 
 def test_a_very_long_conversation_is_split_into_sections(spark):
-    turns, sections = conversations(spark, [(1, n, n, "message", "user", str(n)) for n in range(1_000)], turns_per_section=50)
+    events = [(1, n, n, "message", "user", str(n)) for n in range(1_000)]
+    turns, sections = conversations(spark, events, turns_per_section=50)
     assert len(sections) == 20 and turns == {1: [("user", str(n)) for n in range(1_000)]}
 
 
