@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.texts import map_slices, whole_text
+from tagtide.llm.texts import whole_text
+from tagtide.llm.workers import map_slices
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_SECTION = 64

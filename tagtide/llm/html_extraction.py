@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tagtide.llm.bounded import bounded_sample
 from tagtide.llm.crf import ChainModel, fit_chains
 from tagtide.llm.page_blocks import Page
-from tagtide.llm.texts import whole_text, with_computed
+from tagtide.llm.texts import whole_text
+from tagtide.llm.workers import with_computed
 from tagtide.tasks import spread
 from tagtide.workspace import temporary_table
 

@@ -19,7 +19,8 @@ from xxhash import xxh3_128_digest
 from tagtide.llm.arrays import as_bytes, as_lists, offsets_of, owners_of
 from tagtide.llm.bounded import salted_join
 from tagtide.llm.perfect_hash import PerfectHash
-from tagtide.llm.texts import document_id, map_slices, once_per_worker, whole_text, with_computed
+from tagtide.llm.texts import document_id, whole_text
+from tagtide.llm.workers import map_slices, once_per_worker, with_computed
 from tagtide.workspace import materialize
 
 KEYS_PER_SHARD = 500_000

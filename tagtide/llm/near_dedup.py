@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tagtide.llm.bounded import Sieve, salted_join
 from tagtide.llm.parity import Similarity, bit_sketches, hamming_distances
 from tagtide.llm.sketch_join import neighbourhoods, profile_texts
-from tagtide.llm.texts import document_id, pack, whole_text, with_computed
+from tagtide.llm.texts import document_id, pack, whole_text
+from tagtide.llm.workers import with_computed
 from tagtide.operators.graph import connected_components
 from tagtide.workspace import materialize, working_space
 

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.encoding import ID_TYPE, Encoder
-from tagtide.llm.texts import document_id, map_slices, once_per_worker, whole_text
+from tagtide.llm.texts import document_id, whole_text
+from tagtide.llm.workers import map_slices, once_per_worker
 from tagtide.workspace import temporary_table
 
 POOL_BYTES = 8 << 20

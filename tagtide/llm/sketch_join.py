@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import as_lists, run_starts
 from tagtide.llm.parity import Similarity
-from tagtide.llm.texts import map_slices, once_per_worker, with_computed
+from tagtide.llm.workers import map_slices, once_per_worker, with_computed
 
 MAX_HOT_KEYS = 200_000
 

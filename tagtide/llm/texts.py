@@ -1,22 +1,14 @@
-"""Texts as columns, and the way to compute on them in Python with bounded memory."""
+"""Documents and their texts as Spark columns."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SLICE_BYTES = 2 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -39,67 +31,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(_WORD)).cast("long")
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` returns for Arrow slices of the ``inputs``.
-
-    The first input is a text without nulls and sets the size of the slices. Other columns stay in the JVM.
-    """
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def run(*columns: pa.Array) -> pa.Array:
-        results = (compute(*(column[part] for column in columns)) for part in _slices(columns[0]))
-        batches = (pa.record_batch(list(result), schema=arrow_schema) for result in results)
-        return pa.concat_arrays([batch.to_struct_array() for batch in batches])
-
-    use_small_batches(rows.sparkSession)
-    # The mark keeps Spark from copying the call into a later filter, which would run it twice.
-    computed = F.arrow_udf(run, struct).asNondeterministic()(*inputs)
-    kept = rows.drop(*struct.names).columns
-    return rows.select(pack(kept), computed.alias("computed")).select("row.*", "computed.*")
-
-
-def map_slices(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
-    """Turn each task's rows into other rows. ``compute`` gets slices of bounded ``text`` and yields column lists."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch[part] for batch in batches for part in _slices(batch["text"])):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(run, struct)
-
-
 def pack(names: Iterable[str]) -> Column:
     """The named columns as one struct ``row``, where they cannot clash with an operator's working columns."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names)).alias("row")
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session has chosen a size of its own."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
-
-
-def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *data) -> Callable[[], T]:
-    """A getter for ``build(*data)`` that each Python worker computes once and keeps from task to task.
-
-    ``data`` is broadcast, so it must be of bounded size and of built-in or NumPy types.
-    """
-    shared = spark.sparkContext.broadcast({"data": data})
-
-    def get() -> T:
-        held = shared.value
-        if "built" not in held:
-            held["built"] = build(*held["data"])
-        return held["built"]
-
-    return get
-
-
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends[:-1] // _SLICE_BYTES, prepend=0)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))

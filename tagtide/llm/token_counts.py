@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagtide.llm.arrays import owners_of
-from tagtide.llm.texts import once_per_worker, whole_text, with_computed
+from tagtide.llm.texts import whole_text
 from tagtide.llm.words import WordMap, cut_before
+from tagtide.llm.workers import once_per_worker, with_computed
 
 SPACE_MARK = "▁"
 

@@ -19,8 +19,9 @@ from xxhash import xxh3_64_intdigest
 from tagtide.llm.arrays import as_lists, owners_of
 from tagtide.llm.bounded import bounded_sample
 from tagtide.llm.optimize import minimize
-from tagtide.llm.texts import document_id, once_per_worker, whole_text, with_computed
+from tagtide.llm.texts import document_id, whole_text
 from tagtide.llm.words import WordMap, split_at_white_space
+from tagtide.llm.workers import once_per_worker, with_computed
 from tagtide.workspace import materialize
 
 MAX_EXAMPLES = 40_000

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.bounded import bounded_sample
-from tagtide.llm.texts import use_small_batches
 from tagtide.llm.vector_scan import Hits, Segment, adaptive_scan, as_matrix, directions, exhaustive_scan, make_segment
+from tagtide.llm.workers import use_small_batches
 from tagtide.workspace import materialize, temporary_table
 
 MAX_SAMPLE_VALUES = 1 << 24
