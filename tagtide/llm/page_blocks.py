@@ -54,6 +54,7 @@ _CUE = re.compile(
 # A name such as "has-sidebar" says what stands beside an element, so it is kept in one piece.
 _NAME_WORD = re.compile(r"(?:has|with|no)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _CUED_CHARS = 300
 
 
@@ -88,9 +89,9 @@ class Page(HTMLParser):
         self.blocks: list[Block] = []
         self._elements = [Element("root", None)]
         self._current, self._open = self._elements[0], Counter()
-        self._pending, self._link_chars, self._title = [], 0, ""
-        # In HTML a marked section is a comment, but the parser rejects those that it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        self._text_run, self._link_chars, self._title = [], 0, ""
+        # The parser would fail on an unknown marked section, which is a comment, and on a number of endless digits.
+        self.feed(_LONG_REFERENCE.sub(lambda long: f"&#0{long[1].lstrip('0')[:8]}", html.replace("<![", "<!-[")))
         self.close()
         self._end_block()
         for element in reversed(self._elements[1:]):
@@ -130,7 +131,7 @@ class Page(HTMLParser):
         if self._current.tag == "title":
             self._title = self._title or " ".join(data.split())
         elif not self._current.unseen:
-            self._pending.append(data)
+            self._text_run.append(data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 
     def marked_as_main(self) -> list[bool]:
@@ -163,13 +164,13 @@ class Page(HTMLParser):
         return chain
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pending).split()):
+        if text := " ".join("".join(self._text_run).split()):
             block = Block(text, min(self._link_chars, len(text)), self._current.container)
             self.blocks.append(block)
             block.element.chars += len(text)
             block.element.link_chars += block.link_chars
             block.element.headlines += block.element.tag == "h1"
-        self._pending, self._link_chars = [], 0
+        self._text_run, self._link_chars = [], 0
 
     def _contexts(self) -> dict[Element, _Context]:
         root = self._elements[0]

@@ -31,14 +31,24 @@ def model(spark):
         ("<p>a <span hidden>x</span>b<button>x</button><div style='display: none'><p>x</div>c", ["a b", "c"]),
         ("<p hidden>x<p>a<![odd[ x ]]>b", ["ab"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
+        (f"&#{'0' * 9_000}65;&#{'9' * 9_000};&#xD800;", ["A\ufffd\ufffd"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks(markup, blocks):
     page = Page(markup)
     assert [block.text for block in page.blocks] == blocks and len(page.features()) == len(blocks)
 
 
+def test_tag_soup_never_breaks_the_parser():
+    tags = "a b p div li td tr h1 article main form script title svg br body head".split()
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += [*"x <&>'", "<!--", "<![", "<i hidden>", "<p/>"]
+    for seed in range(3_000):
+        page = Page("".join(random.Random(seed).choices([*pieces, *["some text"] * 9], k=25)))
+        assert len(page.features()) == len(page.marked_as_main()) == len(page.blocks)
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     dice = random.Random(0)
     for length in [*range(8)] * 10:
