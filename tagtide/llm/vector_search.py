@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.bounded import bounded_sample
@@ -24,7 +24,7 @@ from tagtide.workspace import materialize, temporary_table
 
 MAX_SAMPLE_VALUES = 1 << 24
 MAX_LISTS = 4_096
-SEGMENT_VALUES = 1 << 17
+SEGMENT_VALUES = 1 << 19
 RECALL_QUERIES = 200
 
 _SAMPLE_PER_LIST = 128
@@ -59,7 +59,7 @@ class VectorIndex:
     """Every usable vector, in the list of its nearest centroid.
 
     The centroids are fitted on a sample of at most ``max_sample_values`` components. A list is stored in segments of
-    about ``segment_values`` components, so a crowded one is scanned by many tasks.
+    at most about ``segment_values`` components and two average lists, so a crowded one is scanned by many tasks.
     """
 
     def __init__(
@@ -83,8 +83,9 @@ class VectorIndex:
         listed = usable.withColumn("list_no", _nearest_lists(self._geometry, 1)("embedding")[0])
         with temporary_table(listed.withColumn("serial", F.monotonically_increasing_id()), "listed") as listed:
             self._parts = np.zeros(len(self._geometry.centroids), np.int64)
+            segment_rows = min(segment_values / dimensions, 2 * count / len(self._parts))
             for list_no, size in listed.groupBy("list_no").count().collect():
-                self._parts[list_no] = math.ceil(size * dimensions / segment_values)
+                self._parts[list_no] = math.ceil(size / max(segment_rows, 1))
             self._segments = materialize(self._cut_segments(listed), "segments")
 
     def search(self, queries: DataFrame, k: int, probes: int, confidence: float = 2.1) -> DataFrame:
@@ -131,7 +132,7 @@ class VectorIndex:
         fitting = _usable(queries).where(F.size("embedding") <= len(self._geometry.rotation))
         return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
-    def _all_lists(self):
+    def _all_lists(self) -> Column:
         return F.sequence(F.lit(0), F.lit(len(self._parts) - 1))
 
     def _cut_segments(self, listed: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ class VectorIndex:
                 columns = [*hits[:3], np.full(len(hits.scores), pair["list_no"], np.int32)]
                 yield pa.record_batch(columns, ["query_id", "vec_id", "score", "list_no"])
 
-        pairs = asked.mapInArrow(route, _BLOCKS).join(self._segments, ["list_no", "part"])
+        # Spark would take the blocks for as small as the queries and broadcast them.
+        pairs = asked.mapInArrow(route, _BLOCKS).join(self._segments.hint("merge"), ["list_no", "part"])
         return pairs.mapInArrow(meet, "query_id BIGINT, vec_id BIGINT, score DOUBLE, list_no INT")
 
 
@@ -188,7 +190,7 @@ def _fit_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     return centroids
 
 
-def _nearest_lists(geometry: Geometry, count: int):
+def _nearest_lists(geometry: Geometry, count: int) -> Callable[[str], Column]:
     def nearest(vectors: pa.Array) -> pa.Array:
         chunks = np.array_split(geometry.matrix(vectors), len(vectors) // _QUERIES_PER_BLOCK + 1)
         lists = np.concatenate([_best_columns(geometry.closeness(chunk), count) for chunk in chunks])
@@ -198,7 +200,9 @@ def _nearest_lists(geometry: Geometry, count: int):
 
 
 def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    return scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
+    if count == 1:
+        return scores.argmax(axis=1)[:, None]
+    return np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
 
 
 def _query_blocks(asked: pa.RecordBatch, geometry: Geometry, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
