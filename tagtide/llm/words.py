@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import batched, chain, islice
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_128_digest
 
 from tagtide.llm.arrays import as_bytes, offsets_of
 
-_CACHE_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 120
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 4096
 
 
@@ -54,31 +54,54 @@ def cut_before(texts: pa.Array, mark_starts: Callable[[np.ndarray, np.ndarray],
 
 
 class WordMap:
-    """Replaces each word by a list of numbers, and remembers the answers within a fixed amount of memory."""
+    """Replaces each word by a list of numbers, and remembers the answers within a fixed amount of memory.
 
-    def __init__(self, translate: Callable[[list[str]], Iterable[list]], dtype: str):
-        self._translate, self._dtype = translate, np.dtype(dtype)
-        self._known: dict[bytes, bytes] = {}
-        self._held = 0
+    The answers lie end to end in one array, each after its length. They are found by a 128-bit hash of the word.
+    """
+
+    def __init__(self, translate: Callable[[list[str]], Iterable[Sequence]], dtype: str):
+        self._translate, self._answers = translate, np.zeros(0, dtype)
+        self._highs = self._lows = self._places = np.zeros(0, np.int64)
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets of each text among them."""
-        answers = self._answers(words.distinct)
-        sizes = np.fromiter(map(len, answers), np.int64, len(answers)) // self._dtype.itemsize
-        lengths = sizes[words.numbers]
+        self._make_room()
+        places = self._locate(words.distinct)
+        lengths = self._answers[places].astype(np.int64)[words.numbers]
         targets = offsets_of(lengths)
-        sources = np.repeat(offsets_of(sizes)[words.numbers] - targets[:-1], lengths)
+        sources = np.repeat(places[words.numbers] + 1 - targets[:-1], lengths)
         sources += np.arange(targets[-1])
-        return np.frombuffer(b"".join(answers), self._dtype)[sources], targets[words.offsets]
-
-    def _answers(self, words: list[bytes]) -> list[bytes]:
-        if self._held > _CACHE_BYTES:
-            # Frequent words are among the first to be met, so the later half goes.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._held = sum(map(len, chain(self._known, self._known.values()))) + _ENTRY_OVERHEAD * len(self._known)
-        answers = list(map(self._known.get, words))
-        for places in batched([place for place, answer in enumerate(answers) if answer is None], _WORDS_PER_CALL):
-            for place, numbers in zip(places, self._translate([words[place].decode() for place in places])):
-                answers[place] = self._known[words[place]] = np.array(numbers, self._dtype).tobytes()
-                self._held += len(words[place]) + len(answers[place]) + _ENTRY_OVERHEAD
-        return answers
+        return self._answers[sources], targets[words.offsets]
+
+    def _locate(self, words: list[bytes]) -> np.ndarray:
+        """The place of each word's answer, after translating the new words."""
+        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.int64).reshape(-1, 2)
+        order = np.argsort(hashes[:, 0])
+        highs, lows = hashes[order].T
+        at = np.searchsorted(self._highs, highs)
+        known = at < len(self._highs)
+        known[known] = (self._highs[at[known]] == highs[known]) & (self._lows[at[known]] == lows[known])
+        places, new = np.empty(len(words), np.int64), ~known
+        places[order[known]] = self._places[at[known]]
+        places[order[new]] = self._append(words[number].decode() for number in order[new].tolist())
+        self._highs = np.insert(self._highs, at[new], highs[new])
+        self._lows = np.insert(self._lows, at[new], lows[new])
+        self._places = np.insert(self._places, at[new], places[order[new]])
+        return places
+
+    def _append(self, words: Iterable[str]) -> list[int]:
+        places, numbers = [], []
+        for some in batched(words, _WORDS_PER_CALL):
+            for answer in self._translate(list(some)):
+                places.append(len(self._answers) + len(numbers))
+                numbers += len(answer), *answer
+        self._answers = np.append(self._answers, np.array(numbers, self._answers.dtype))
+        return places
+
+    def _make_room(self) -> None:
+        # Frequent words are among the first to be met, so the later half goes.
+        while self._answers.nbytes + 3 * self._places.nbytes > _CACHE_BYTES:
+            middle = np.sort(self._places)[len(self._places) // 2]
+            early = self._places < middle
+            self._highs, self._lows, self._places = self._highs[early], self._lows[early], self._places[early]
+            self._answers = self._answers[:middle]

@@ -92,3 +92,10 @@ def test_word_by_word_encoding_equals_the_tokenizer(both_encoders, texts):
     encoder, tokenizer = both_encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in encoder(pa.array(["skipped", *texts])[1:])] == expected
+
+
+def test_a_full_word_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tagtide.llm.words._CACHE_BYTES", 2_000)
+    encoder, tokenizer = Encoder(Path(BYTE_LEVEL).read_text()), Tokenizer.from_file(BYTE_LEVEL)
+    for text in ["x" * 30_000, *(prose(seed, 60, 200) for seed in range(30))]:
+        assert encoder(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
