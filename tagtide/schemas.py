@@ -7,7 +7,6 @@ POST = f"id BIGINT, created_at STRING, lang STRING, entities STRUCT<hashtags: AR
 HOURLY_COUNTS = "keyword STRING, hour_start TIMESTAMP_NTZ, mentions BIGINT"
 CACHE_WRITE = "write_id BIGINT, keyword STRING, payload STRING, written_at TIMESTAMP_NTZ"
 TREND = "n_points BIGINT, baseline BIGINT, latest BIGINT, pct_change DOUBLE, direction STRING, non_decreasing BOOLEAN"
-SERIES_REPORT = f"keyword STRING, n_points BIGINT, series ARRAY<{POINT}>"
 
 TABLES = {
     "posts": f"{POST}, user_id BIGINT, batch_id BIGINT, received_at TIMESTAMP_NTZ",

@@ -1,12 +1,13 @@
-"""Plain Parquet outputs, which a job replaces as a whole each time it runs."""
+"""Parquet outputs that a job replaces as a whole each time it runs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tagtide.storage.folder import Folder
+from tagtide.storage.catalogue import CATALOGUE_FILES, WRITE_PREFIX, CataloguedFolder
 
 
 def arranged(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -20,20 +21,36 @@ def arranged(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequenc
     return rebalanced.sortWithinPartitions(*order) if order else rebalanced
 
 
-def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its whole target, whatever the session's overwrite mode is."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+class Output(CataloguedFolder):
+    """The rows of a job's last complete run. They stay readable while the next run writes, and if it is stopped."""
 
+    def location(self) -> str:
+        """The plain Parquet folder with the present rows, for readers outside this library."""
+        if not (folders := self.catalogue().folders()):
+            raise FileNotFoundError(f"no run has completed an output at {self.root.uri}")
+        return f"{self.root.uri}/{folders.pop()}"
 
-def replace_output(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's output in place of the previous one, and read it back.
+    def read(self) -> DataFrame:
+        """The present rows, with the columns and types that they were written with."""
+        location, schema = self.location(), StructType.fromJson(self.catalogue().notes["schema"])
+        return self._spark.read.schema(schema).parquet(location).select(*schema.names)
 
-    A path that holds anything but such an output is refused, so that a mistyped setting destroys nothing.
-    """
-    spark = rows.sparkSession
-    folder = Folder(spark, path).create()
-    own = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", *(f"{name}=" for name in partition_by))
-    if foreign := [name for name in folder.matching("*") if not name.startswith(own)]:
-        raise FileExistsError(f"{path} is no earlier output of this job: it holds {foreign[0]}")
-    replacing_writer(rows, partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows``, which may be derived from the present ones, the whole output.
+
+        A folder that holds anything but such an output is refused, since its path was probably mistyped.
+        """
+        own = (*CATALOGUE_FILES, f"{WRITE_PREFIX}-", ".")
+        if foreign := [name for name in self.root.create().matching("*") if not name.startswith(own)]:
+            raise FileExistsError(f"{self.root.uri} is no earlier output of this job: it holds {foreign[0]}")
+        with self.change() as state:
+            folder = self.root.new_child(WRITE_PREFIX)
+            state.loads, state.notes = {"output": {"all": folder}}, {"schema": rows.schema.jsonValue()}
+            rows.write.parquet(f"{self.root.uri}/{folder}", partitionBy=list(partition_by))
+
+
+def replace_output(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's :class:`Output` in place of the previous one, and read it back."""
+    output = Output(rows.sparkSession, path)
+    output.replace(rows, partition_by)
+    return output.read()

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide import schemas
 from tagtide.functions.series import labelled_points
 from tagtide.operators.counts import keyword_series
-from tagtide.storage.outputs import replace_output
+from tagtide.storage.outputs import Output, replace_output
 
 
 def build_report(counts: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def write_report(report: DataFrame, path: str, single_file: bool = False) -> Non
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A saved report."""
-    return spark.read.schema(schemas.SERIES_REPORT).parquet(path)
+    return Output(spark, path).read()
 
 
 def compare_reports(saved: DataFrame, current: DataFrame) -> DataFrame:

@@ -1,29 +1,16 @@
-"""Parquet tables that grow load by load and can be changed safely, whenever a job is stopped.
-
-Every write goes to a new folder, and no data file is ever changed. A small catalogue says which folders make up each
-load; a change takes effect, as a whole, when the catalogue is written. Two catalogue files take turns, so a torn one
-leaves the state before it readable. Tables assume one writer at a time.
-"""
+"""Parquet tables that grow load by load. Each change takes effect as a whole, through the table's catalogue."""
 
 from __future__ import annotations
 
-import json
-import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.storage.folder import Folder
+from tagtide.storage.catalogue import WRITE_PREFIX, CataloguedFolder
 from tagtide.storage.outputs import arranged
 
-_log = logging.getLogger(__name__)
-
-_CATALOGUES = ("_catalogue-0.json", "_catalogue-1.json")
 _LOAD_ID = re.compile(r"[A-Za-z0-9._-]+")
 _WHOLE = "all"
 
@@ -33,30 +20,7 @@ def as_load(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.withColumn("load_id", F.lit(_checked(load_id)))
 
 
-@dataclass
-class Catalogue:
-    """For each of the ``loads``, the folder of each of its parts; and ``notes`` that the table's owner keeps."""
-
-    version: int = 0
-    loads: dict[str, dict[str, str]] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-    def withdraw(self, load_ids: Collection[str]) -> None:
-        """Take loads out, if they are there."""
-        for load_id in load_ids:
-            self.loads.pop(load_id, None)
-
-    def keep_days(self, first: date, last: date = date.max) -> None:
-        """Take out the parts of other days, in a table whose parts are days."""
-        for load_id, parts in self.loads.items():
-            self.loads[load_id] = {day: folder for day, folder in parts.items() if str(first) <= day <= str(last)}
-
-    def folders(self) -> set[str]:
-        """All folders that are in use."""
-        return {folder for parts in self.loads.values() for folder in parts.values()}
-
-
-class LoadTable:
+class LoadTable(CataloguedFolder):
     """Rows of ``schema`` plus the ``load_id`` that brought them. A load has a part for each value of ``part_by``."""
 
     def __init__(
@@ -68,21 +32,12 @@ class LoadTable:
         sort_by: Sequence[str] = (),
         codec: str = "snappy",
     ):
-        self.root = Folder(spark, root)
-        self._spark = spark
+        super().__init__(spark, root)
         self._empty = spark.createDataFrame([], f"{schema}, load_id STRING").limit(0)
         self._part_by = part_by
         self._sort_by = list(sort_by)
         self._codec = codec
 
-    def catalogue(self) -> Catalogue:
-        """The table's present state."""
-        states = [Catalogue()]
-        for name in _CATALOGUES:
-            with suppress(json.JSONDecodeError):
-                states.append(Catalogue(**json.loads(self.root.read_text(name) or "")))
-        return max(states, key=lambda state: state.version)
-
     def loads(self) -> list[str]:
         """The ids of the loads, sorted."""
         return sorted(self.catalogue().loads)
@@ -103,25 +58,10 @@ class LoadTable:
         paths = self.paths(loads, without, parts)
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    @contextmanager
-    def change(self) -> Iterator[Catalogue]:
-        """Commit whatever a block does to the catalogue, all at once, and release the folders that fall out of use."""
-        state = self.catalogue()
-        before = state.folders()
-        try:
-            yield state
-            state.version += 1
-            self.root.write_text(_CATALOGUES[state.version % 2], json.dumps(asdict(state)))
-        finally:
-            # After a failure only the stored catalogue can tell whether the commit took place.
-            for folder in self._unused(before | state.folders()):
-                self.root.release(folder)
-        _log.info("%s is at version %d, with %d loads", self.root.uri, state.version, len(state.loads))
-
     def write(self, load_ids: Collection[str], rows: DataFrame) -> dict[str, dict[str, str]]:
         """Write the rows of some loads in one pass and return their catalogue entries. Nobody reads them yet."""
         entries = {_checked(load_id): {} for load_id in load_ids}
-        folder = self.root.new_child("data")
+        folder = self.root.new_child(WRITE_PREFIX)
         part = F.lit(_WHOLE) if self._part_by is None else self._part_by
         placed = rows.where(F.col("load_id").isin(list(entries))).select(
             *self._empty.columns, F.col("load_id").alias("load"), part.alias("part")
@@ -151,21 +91,6 @@ class LoadTable:
         """Make ``rows``, which are derived from the table's own loads, its whole content."""
         self.put_all(self.loads(), rows)
 
-    def obsolete(self) -> list[str]:
-        """The folders that earlier runs wrote and that nothing refers to any more. They may be deleted between jobs."""
-        stored = {*self.root.matching("data-*"), *self.root.matching("data-*/load=*/part=*")}
-        return [f"{self.root.uri}/{folder}" for folder in sorted(self._unused(stored))]
-
-    def _unused(self, folders: set[str]) -> set[str]:
-        """Those of the folders that the catalogue lacks; for a write of which it has nothing, the whole of that."""
-        used = self.catalogue().folders()
-        writes = {_write_of(folder) for folder in used}
-        return {folder if _write_of(folder) in writes else _write_of(folder) for folder in folders - used - writes}
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
 
 def _checked(load_id: str) -> str:
     if not _LOAD_ID.fullmatch(load_id):

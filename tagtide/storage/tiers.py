@@ -21,7 +21,8 @@ from tagtide.operators import cache
 from tagtide.operators.counts import sum_counts
 from tagtide.operators.ordering import last_per_key
 from tagtide.spans import ALL_TIME, Span
-from tagtide.storage.table import Catalogue, LoadTable, as_load
+from tagtide.storage.catalogue import Catalogue
+from tagtide.storage.table import LoadTable, as_load
 
 COMPACTED = "compacted"
 

@@ -16,6 +16,7 @@ from tagtide.operators.counts import daily_counts
 from tagtide.plans import estimates, insights, insights_sql, shared_sql
 from tagtide.plans.setup import stored_history
 from tagtide.sources.dataset import read_table
+from tagtide.storage.outputs import Output
 from tagtide.workspace import materialize
 from tests.awkward import write_awkward_dataset
 from tests.support import connect, counts_frame, frame, post, rows, sample_dir, solved_page_rank
@@ -245,6 +246,6 @@ def test_vectors_are_learned_from_pairs_that_occur_only_once(spark):
 def test_the_models_write_their_quality_on_the_held_out_week(spark, tmp_path):
     forecasts = estimates.forecast_mentions(spark, sample_dir("sf0.01"), quality=str(tmp_path / "forecast"))
     estimates.predict_fading(spark, sample_dir("sf0.01"), quality=str(tmp_path / "fading"))
-    (errors,), (curve,) = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("forecast", "fading"))
+    (errors,), (curve,) = (Output(spark, str(tmp_path / name)).read().collect() for name in ("forecast", "fading"))
     assert errors.keywords == forecasts.count() and errors.forecast_error < errors.baseline_error
     assert curve.area_under_curve > 0.55

@@ -14,6 +14,7 @@ from tagtide.operators.cache import cached_counts
 from tagtide.settings import Settings
 from tagtide.storage.export import FileStore
 from tagtide.storage.ledger import PostLedger
+from tagtide.storage.outputs import Output
 from tagtide.storage.table import LoadTable
 from tagtide.storage.tiers import HistoryTier, Tiers
 from tests.support import as_line, at, counts_frame, data_files, frame, post, rows, sample_dir, shard, stopping_at, tar
@@ -196,7 +197,7 @@ def test_migration_sums_or_quarantines_every_point(spark, tmp_path):
     table = maintenance.migrate_history_docs(frame(spark, docs, "history_docs"), str(tmp_path / "flat"), quarantine)
     assert rows(table) == [("rain", at("2024-03-05 06:00"), 6, 3, 2)]
     set_aside = [(1, "rain", None, None), (1, "rain", hour, 0), (1, "rain", "soon", 1), (3, None, hour, 1)]
-    assert rows(spark.read.parquet(quarantine)) == set_aside
+    assert rows(Output(spark, quarantine).read()) == set_aside
 
 
 def test_repair_keeps_the_first_of_equal_loads_in_their_order(spark, tmp_path):
