@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tagtide.storage.export import StoreClient, export_records, store_records
 from tagtide.storage.ledger import PostLedger
 from tagtide.storage.table import as_load
 from tagtide.storage.tiers import CountTier, Tiers
+from tagtide.tasks import side_by_side
 from tagtide.workspace import temporary_table
 
 _log = logging.getLogger(__name__)
@@ -77,12 +79,15 @@ def load_posts(
     also left in the ``reports`` folder of each of those tiers.
     """
     tiers, load_id = settings.tiers(posts.sparkSession), settings.load_id
+
+    def load_tier(horizon: str, counts: DataFrame, report: LoadReport) -> None:
+        tier = {"all": tiers.history, "week": tiers.week, "day": tiers.day}[horizon]
+        if not report.refused:
+            _write(tiers, horizon, counts, settings)
+        tier.table.root.write_text(f"reports/{load_id}.json", json.dumps(asdict(report)))
+
     with counted(posts, load_id, settings.language, settings.time_format) as (counts, report):
-        for horizon in horizons:
-            tier = {"all": tiers.history, "week": tiers.week, "day": tiers.day}[horizon]
-            if not report.refused:
-                _write(tiers, horizon, counts, settings)
-            tier.table.root.write_text(f"reports/{load_id}.json", json.dumps(asdict(report)))
+        side_by_side(posts.sparkSession, *(partial(load_tier, horizon, counts, report) for horizon in horizons))
         if connect and not report.refused:
             touched = {horizon: _touched(tiers, horizon, counts, settings.as_of) for horizon in horizons}
             _log.info("published %d records", export_records(store_records(touched), connect))
@@ -128,9 +133,12 @@ def refresh_tiers(
     now = max(datetime.fromisoformat(row.written_at) for row in log)
     load_ids = [str(batch_id) for batch_id in chosen]
     with temporary_table(batch_counts(posts, chosen, language), "batch-counts") as counts:
-        tiers.history.add_all(load_ids, counts)
-        tiers.week.upsert(load_ids, counts, as_of)
-        tiers.day.write(load_ids, _cache_writes(counts, cache.unexpired(batches, now)), now)
+        side_by_side(
+            posts.sparkSession,
+            lambda: tiers.history.add_all(load_ids, counts),
+            lambda: tiers.week.upsert(load_ids, counts, as_of),
+            lambda: tiers.day.write(load_ids, _cache_writes(counts, cache.unexpired(batches, now)), now),
+        )
 
 
 def merge_exactly_once(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from tagtide.settings import Settings
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import history_counts
 from tagtide.sources.restore import restore_archives, restore_lines
-from tagtide.tasks import on_all_cores
+from tagtide.tasks import on_all_cores, side_by_side
 from tagtide.workspace import new_folder
 
 AS_OF = datetime(2024, 4, 1)
@@ -42,16 +44,25 @@ def new_deployment(spark: SparkSession, as_of: datetime = AS_OF) -> Settings:
     return Settings.load(spark, f"{root}/settings.json")
 
 
-def deployment_with_shards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Settings:
-    """A new deployment whose shard folder holds the data set's raw lines as bz2 files."""
+def deployment_with_shards(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, *fill_tiers: Callable[[Settings], object]
+) -> Settings:
+    """A new deployment whose shard folder holds the data set's raw lines as bz2 files. ``fill_tiers`` run meanwhile."""
     settings = new_deployment(spark, as_of)
-    restore_lines(raw_lines(spark, data_dir), "line", settings.shards, "bzip2")
+    side_by_side(
+        spark,
+        lambda: restore_lines(raw_lines(spark, data_dir), "line", settings.shards, "bzip2"),
+        *(partial(fill, settings) for fill in fill_tiers),
+    )
     return settings
 
 
 def deployment_with_archives(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Settings:
     """A new deployment with the data set's manifest and archives as files."""
     settings = new_deployment(spark, as_of)
-    restore_lines(read_table(spark, data_dir, "manifest_lines"), "entry", settings.manifest)
-    restore_archives(read_table(spark, data_dir, "archive_files"), settings.archives)
+    side_by_side(
+        spark,
+        lambda: restore_lines(read_table(spark, data_dir, "manifest_lines"), "entry", settings.manifest),
+        lambda: restore_archives(read_table(spark, data_dir, "archive_files"), settings.archives),
+    )
     return settings

@@ -24,6 +24,7 @@ from tagtide.plans.setup import (
     post_counts,
     stored_history,
 )
+from tagtide.settings import Settings
 from tagtide.sources.dataset import read_table
 from tagtide.sources.documents import week_counts
 from tagtide.spans import DAY, HORIZON_HOURS, WEEK, Span
@@ -48,22 +49,26 @@ REBUILT_DAYS = date(2024, 3, 4), date(2024, 3, 10)
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw shards into a history tier that holds the long-term documents; ``loaded`` is the new part."""
-    settings = deployment_with_shards(spark, data_dir)
-    history = HistoryTier(spark, settings.history_tier)
-    history.add(IMPORTED, stored_history(spark, data_dir))
+
+    def import_history(settings: Settings) -> None:
+        HistoryTier(spark, settings.history_tier).add(IMPORTED, stored_history(spark, data_dir))
+
+    settings = deployment_with_shards(spark, data_dir, AS_OF, import_history)
     loads.load_history(spark, settings)
     loaded = F.when(F.col("load_id") == settings.load_id, F.col("mentions")).otherwise(0)
-    hours = history.rows().groupBy("keyword", "hour_start")
+    hours = HistoryTier(spark, settings.history_tier).rows().groupBy("keyword", "hour_start")
     return hours.agg(F.sum("mentions").alias("mentions"), F.sum(loaded).alias("loaded"))
 
 
 def load_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the raw shards into a week tier that holds the short-term documents, keeping seven days."""
-    settings = deployment_with_shards(spark, data_dir, as_of)
-    week = WeekTier(spark, settings.week_tier)
-    week.add(IMPORTED, week_counts(read_table(spark, data_dir, "week_docs")))
+
+    def import_week(settings: Settings) -> None:
+        WeekTier(spark, settings.week_tier).add(IMPORTED, week_counts(read_table(spark, data_dir, "week_docs")))
+
+    settings = deployment_with_shards(spark, data_dir, as_of, import_week)
     loads.load_week(spark, settings)
-    return week.counts().select(
+    return WeekTier(spark, settings.week_tier).counts().select(
         labels.day_key("keyword", labels.day_label("hour_start")).alias("day_key"),
         labels.time_of_day("hour_start").alias("time_of_day"),
         "mentions",
@@ -72,10 +77,13 @@ def load_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Da
 
 def load_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the last day of the raw shards into a day tier that holds the logged cache writes."""
-    settings = deployment_with_shards(spark, data_dir, as_of)
-    day = _imported_cache(spark, data_dir, settings.day_tier, as_of)
+
+    def import_cache(settings: Settings) -> None:
+        _imported_cache(spark, data_dir, settings.day_tier, as_of)
+
+    settings = deployment_with_shards(spark, data_dir, as_of, import_cache)
     loads.load_day(spark, settings)
-    return day.entries().select("keyword", "payload", "expires_at")
+    return DayTier(spark, settings.day_tier).entries().select("keyword", "payload", "expires_at")
 
 
 def archives_to_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

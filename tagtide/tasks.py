@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +37,17 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores // 2 else scan
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, so that the cluster does not idle while one plans, commits or ends its last task.
+
+    Each has the caller's job group and working space. All are over before the first one's error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in started:
+        job.result()
+
+
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``expand`` with the values of each row and stream the rows that it yields back in small batches."""
     return transform_rows(rows, lambda all_values: (row for values in all_values for row in expand(*values)), schema)

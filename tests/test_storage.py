@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -17,10 +18,11 @@ from tagtide.plans import shared_sql, tiers
 from tagtide.spans import Span
 from tagtide.storage.export import FileStore, export_records, serving_records
 from tagtide.storage.folder import Folder
-from tagtide.storage.outputs import replace_output
+from tagtide.storage.outputs import Output, replace_output
 from tagtide.storage.reports import build_report, compare_reports, read_report, write_report
 from tagtide.storage.table import LoadTable, as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, Tiers, WeekTier
+from tagtide.tasks import side_by_side
 from tagtide.workspace import materialize, new_folder, shared_root, temporary_table, working_space
 from tests.support import at, connect, counts_frame, data_files, frame, rows, sample_dir, stopping_at
 
@@ -233,6 +235,45 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "precious"
 
 
+def test_a_stopped_or_failed_run_leaves_the_previous_output(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        output.read()
+    output.replace(numbers(spark, 1))
+    files = data_files(tmp_path)
+    with stopping_at(1):
+        output.replace(numbers(spark, 2))
+    with pytest.raises(Exception, match="broken"):
+        output.replace(spark.range(1).selectExpr("int(raise_error('broken')) AS n"))
+    assert rows(output.read()) == [(1,)] and data_files(tmp_path) == files
+
+
+def test_an_output_of_an_earlier_run_is_superseded_but_not_removed(spark, tmp_path, monkeypatch):
+    output = Output(spark, str(tmp_path))
+    output.replace(numbers(spark, 1))
+    earlier, files = output.location(), data_files(tmp_path)
+    monkeypatch.setattr("tagtide.storage.folder._made", set())
+    output.replace(output.read().selectExpr("n + 1 AS n"))
+    assert rows(output.read()) == rows(spark.read.parquet(output.location())) == [(2,)]
+    assert output.obsolete() == [earlier] and files.items() <= data_files(tmp_path).items()
+
+
+def test_jobs_side_by_side_share_the_working_space_and_outlast_a_failing_one(spark):
+    both_running, made = Barrier(2, timeout=60), []
+
+    def fail():
+        both_running.wait()
+        raise KeyError
+
+    def write():
+        both_running.wait()
+        made.extend(materialize(numbers(spark, 1), "rows").inputFiles())
+
+    with pytest.raises(KeyError), working_space(spark, "together"):
+        side_by_side(spark, fail, write)
+    assert made and all("/together-" in path for path in made)
+
+
 def test_a_repeated_export_leaves_one_record_per_key(spark, tmp_path):
     mentions = {"2024-03-31 10:00": 1, "2024-03-31 06:00": 2, "2023-01-01": 4}
     counts = counts_frame(spark, [("rain", hour, n) for hour, n in mentions.items()])
