@@ -8,7 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--state", required=True, help="the shared folder for the stream's checkpoint")
     follow.add_argument("--name", default="stream", help="the stream's name in the tier; one for each state folder")
     follow.add_argument("--every", help="such as '15 minutes'; without it the job stops when it has caught up")
+    follow.add_argument("--remember-days", type=_days, help="how long redeliveries are recognised; by default for ever")
     trend = command("trend", _trend, "Print a hashtag's day, week and all-history trend as JSON lines.")
     trend.add_argument("keyword")
     query = command("query", _query, "Run a ready-made query over a data set.", configured=False)
@@ -136,6 +137,7 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = _settings(spark, arguments)
     history = settings.tiers(spark).history
     job = LiveHistory(spark, arguments.state, history, arguments.name, settings.language, settings.time_format)
+    job.forgetting_after(arguments.remember_days)
     for query in job.start(stream_posts(spark, settings.location("shards")), arguments.every):
         query.awaitTermination()
 
@@ -159,5 +161,9 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -5,10 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.operators.posts import LANGUAGE, fingerprinted, fingerprinted_mentions
@@ -83,20 +86,37 @@ class LiveJob(ABC):
 class MentionJob(LiveJob):
     """A job whose micro-batches are the mentions of the posts that it has not seen before.
 
-    There is no watermark, because a watermark drops rows by the order in which they happen to be read. The
-    state is a fingerprint per distinct post.
+    There is no watermark on the posts' times, because it would drop rows by the order in which they happen to be
+    read. The state is a fingerprint per distinct post, kept for ever unless :meth:`forgetting_after` bounds it.
     """
 
     def __init__(self, spark: SparkSession, root: str, language: str = LANGUAGE, time_format: str | None = None):
         super().__init__(spark, root)
         self.language = language
         self.time_format = time_format
+        self._memory: timedelta | None = None
+
+    def forgetting_after(self, memory: timedelta | None) -> Self:
+        """Remember each post for at least ``memory`` after the job first read it, and not for ever.
+
+        No post is dropped, however old it is. A redelivery that comes later than that may be counted again. Choose
+        this before the job first starts, since it decides the layout of the state.
+        """
+        if memory is not None and memory < timedelta(seconds=1):
+            raise ValueError("posts must be remembered for at least a second")
+        self._memory = memory
+        return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """``keyword``, ``posted_at`` and ``hour_start`` of every mention in a new post."""
         deliveries = fingerprinted(stream, self.language, self.time_format)
         thinned = deliveries.mapInArrow(_without_nearby_copies, deliveries.schema)
-        return fingerprinted_mentions(thinned.dropDuplicates(["fingerprint"]))
+        if self._memory is None:
+            return fingerprinted_mentions(thinned.dropDuplicates(["fingerprint"]))
+        # A micro-batch's time is in the checkpoint, so it is the same in a replay, and never behind the watermark.
+        stamped = thinned.withColumn("read_at", F.current_timestamp())
+        watched = stamped.withWatermark("read_at", f"{self._memory.total_seconds():f} seconds")
+        return fingerprinted_mentions(watched.dropDuplicatesWithinWatermark(["fingerprint"]).drop("read_at"))
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,9 @@
 """Streaming jobs give the batch answer however their input is ordered and cut, and wherever they are stopped."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyarrow import parquet
@@ -228,3 +230,17 @@ def test_a_cache_micro_batch_writes_only_its_own_keywords(spark, tmp_path):
     job.apply(frame(spark, [(50, "0", "[]", at("2024-03-05 01:00"))], "day_writes"), 1)
     ((written, _),) = data_files(tmp_path).items() - before.items()
     assert parquet.read_metadata(tmp_path / written).num_rows == 1 and job.result().count() == 50
+
+
+@pytest.mark.parametrize(("memory", "counted"), [(timedelta(days=1), 1), (timedelta(seconds=1), 2)])
+def test_a_bounded_memory_forgets_posts_but_drops_no_late_one(spark, tmp_path, memory, counted):
+    feed, history = Feed(spark, tmp_path, "posts"), HistoryTier(spark, str(tmp_path / "tier"))
+    job = LiveHistory(spark, str(tmp_path / "job"), history).forgetting_after(memory)
+    first = post(1, "2024-03-05", "rain")
+    job.catch_up(feed.land_posts(first, first))
+    time.sleep(2)
+    job.catch_up(feed.land_posts(post(2, "1970-01-02", "late")))
+    assert rows(job.catch_up(feed.land_posts(first))) == [
+        ("late", at("1970-01-02"), 1),
+        ("rain", at("2024-03-05"), counted),
+    ]
