@@ -9,28 +9,34 @@ Other columns are ignored.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.llm.arrays import offsets_of
 from tagtide.llm.bounded import bounded_sample
 from tagtide.llm.vector_scan import Hits, Segment, adaptive_scan, as_matrix, directions, exhaustive_scan, make_segment
-from tagtide.llm.workers import use_small_batches
+from tagtide.llm.workers import once_per_worker, use_small_batches
 from tagtide.workspace import materialize, temporary_table
 
 MAX_SAMPLE_VALUES = 1 << 24
 MAX_LISTS = 4_096
 SEGMENT_VALUES = 1 << 19
 RECALL_QUERIES = 200
+MAX_BROADCAST_BYTES = 32 << 20
 
 _SAMPLE_PER_LIST = 128
 _KMEANS_STEPS = 10
 _QUERIES_PER_BLOCK = 512
 _BLOCKS = "list_no INT, part INT, query_ids BINARY, query_vectors BINARY, floors BINARY"
+_HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE, list_no INT"
+
+Scan = Callable[[Segment, np.ndarray, Segment], Hits]
 
 
 @dataclass(frozen=True)
@@ -54,12 +60,26 @@ class Geometry:
         """Vectors made ready for a scan."""
         return make_segment(ids, vectors, self.rotation, self.block_columns)
 
+    def unpack(self, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Stored ids, and their stored vectors in double precision."""
+        numbers = np.frombuffer(ids, np.int64)
+        shape = len(numbers), len(self.rotation)
+        return numbers, np.frombuffer(vectors, f"f{len(vectors) // math.prod(shape)}").reshape(shape).astype(float)
+
+    def stored_segment(self, stored: dict) -> Segment:
+        """The segment in a row of the index."""
+        ids, vectors = self.unpack(stored["ids"], stored["vectors"])
+        return Segment(ids, vectors, [np.frombuffer(block, "f4").reshape(len(ids), -1) for block in stored["blocks"]])
+
 
 class VectorIndex:
     """Every usable vector, in the list of its nearest centroid.
 
     The centroids are fitted on a sample of at most ``max_sample_values`` components. A list is stored in segments of
     at most about ``segment_values`` components and two average lists, so a crowded one is scanned by many tasks.
+
+    Queries of up to ``max_broadcast_bytes`` go to the stored segments, which then never move. More are cut into blocks
+    and joined with the segments. The result is the same.
     """
 
     def __init__(
@@ -70,8 +90,10 @@ class VectorIndex:
         segment_values: int = SEGMENT_VALUES,
         max_sample_values: int = MAX_SAMPLE_VALUES,
         seed: int = 0,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
         use_small_batches(vectors.sparkSession)
+        self._max_broadcast_bytes = max_broadcast_bytes
         usable = _usable(vectors)
         count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         n_lists = min(n_lists or math.isqrt(count) // 2 + 1, MAX_LISTS)
@@ -141,37 +163,79 @@ class VectorIndex:
         def store(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
             ids, vectors, blocks = geometry.segment(rows["vec_id"].to_numpy(), geometry.matrix(rows["embedding"]))
-            stored = {"ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "blocks": [[b.tobytes() for b in blocks]]}
+            stored = {"ids": [ids.tobytes()], "vectors": [_packed(vectors)], "blocks": [[b.tobytes() for b in blocks]]}
             return pa.table({"list_no": rows["list_no"][:1], "part": rows["part"][:1], **stored})
 
         part = F.pmod(F.xxhash64("serial"), F.get(F.lit(self._parts), F.col("list_no"))).cast("int")
         schema = "list_no INT, part INT, ids BINARY, vectors BINARY, blocks ARRAY<BINARY>"
         return listed.withColumn("part", part).groupBy("list_no", "part").applyInArrow(store, schema)
 
-    def _scan(self, asked: DataFrame, scan: Callable[[Segment, np.ndarray, Segment], Hits]) -> DataFrame:
-        """Send blocks of queries, each with its ``lists`` and ``floor``, to the segments of those lists."""
+    def _scan(self, asked: DataFrame, scan: Scan) -> DataFrame:
+        """The hits of queries, each with its ``lists`` and ``floor``, in all segments of those lists."""
+        asked = asked.select("vec_id", "embedding", "lists", "floor")
+        n_bytes = asked.agg(F.sum(8 * (F.size("lists") + len(self._geometry.rotation) + 2))).first()[0] or 0
+        return (self._scan_in_place if 0 < n_bytes <= self._max_broadcast_bytes else self._scan_by_join)(asked, scan)
+
+    def _scan_in_place(self, asked: DataFrame, scan: Scan) -> DataFrame:
+        geometry = self._geometry
+        (batch,) = asked.toArrow().combine_chunks().to_batches()
+        visits = once_per_worker(asked.sparkSession, _Visits, *_Visits.of(batch, geometry))
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stored in _rows_of(batches):
+                segment = geometry.stored_segment(stored)
+                for ids, vectors, floors in visits().blocks(stored["list_no"]):
+                    yield _hit_rows(scan(geometry.segment(ids, vectors), floors, segment), stored["list_no"])
+
+        probed = batch["lists"].flatten().unique().tolist()
+        return self._segments.where(F.col("list_no").isin(probed)).mapInArrow(meet, _HITS)
+
+    def _scan_by_join(self, asked: DataFrame, scan: Scan) -> DataFrame:
         geometry, parts = self._geometry, self._parts
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _query_blocks(batch, geometry, parts)
+                yield from _addressed_blocks(_Visits.of(batch, geometry), parts)
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pair in (pair for batch in batches for pair in batch.to_pylist()):
-                queries = geometry.segment(*_stored_vectors(pair["query_ids"], pair["query_vectors"]))
-                ids, vectors = _stored_vectors(pair["ids"], pair["vectors"])
-                blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in pair["blocks"]]
-                hits = scan(queries, np.frombuffer(pair["floors"]), Segment(ids, vectors, blocks))
-                columns = [*hits[:3], np.full(len(hits.scores), pair["list_no"], np.int32)]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score", "list_no"])
+            for pair in _rows_of(batches):
+                queries = geometry.segment(*geometry.unpack(pair["query_ids"], pair["query_vectors"]))
+                hits = scan(queries, np.frombuffer(pair["floors"]), geometry.stored_segment(pair))
+                yield _hit_rows(hits, pair["list_no"])
 
         # Spark would take the blocks for as small as the queries and broadcast them.
         pairs = asked.mapInArrow(route, _BLOCKS).join(self._segments.hint("merge"), ["list_no", "part"])
-        return pairs.mapInArrow(meet, "query_id BIGINT, vec_id BIGINT, score DOUBLE, list_no INT")
+        return pairs.mapInArrow(meet, _HITS)
+
+
+class _Visits(NamedTuple):
+    """Some queries. Those that probe list ``n`` are at the positions ``rows[offsets[n]:offsets[n + 1]]``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, asked: pa.RecordBatch, geometry: Geometry) -> _Visits:
+        """From rows with a ``vec_id``, an ``embedding``, the ``lists`` to probe and the ``floor`` to beat."""
+        lists = asked["lists"].flatten().to_numpy()
+        rows = asked["lists"].value_parent_indices().to_numpy()[np.argsort(lists, kind="stable")]
+        columns = asked["vec_id"].to_numpy(), geometry.matrix(asked["embedding"]), asked["floor"].to_numpy(False)
+        return cls(*columns, rows, offsets_of(np.bincount(lists, minlength=len(geometry.centroids))))
+
+    def blocks(self, list_no: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ids, vectors and floors of the queries that probe a list, a bounded number at a time."""
+        rows = self.rows[self.offsets[list_no] : self.offsets[list_no + 1]]
+        for start in range(0, len(rows), _QUERIES_PER_BLOCK):
+            some = rows[start : start + _QUERIES_PER_BLOCK]
+            yield self.ids[some], self.vectors[some], self.floors[some]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    precision = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{precision}>"))
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return typed.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
@@ -205,21 +269,30 @@ def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-scores, axis=1, kind="stable")[:, :count].copy()
 
 
-def _query_blocks(asked: pa.RecordBatch, geometry: Geometry, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    columns = asked["vec_id"].to_numpy(), geometry.matrix(asked["embedding"]), asked["floor"].to_numpy(False)
-    visits = pa.table({"list_no": asked["lists"].flatten(), "row": asked["lists"].value_parent_indices()})
-    for list_no, rows in zip(*visits.group_by("list_no").aggregate([("row", "list")]).to_pydict().values()):
-        for some in np.array_split(rows, math.ceil(len(rows) / _QUERIES_PER_BLOCK)):
-            block = [[column[some].tobytes()] for column in columns]
-            for part in range(parts[list_no]):
+def _addressed_blocks(visits: _Visits, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for list_no, n_parts in enumerate(parts):
+        for ids, vectors, floors in visits.blocks(list_no):
+            block = [ids.tobytes()], [_packed(vectors)], [floors.tobytes()]
+            for part in range(n_parts):
                 yield pa.record_batch(
                     [np.int32([list_no]), np.int32([part]), *block],
                     ["list_no", "part", "query_ids", "query_vectors", "floors"],
                 )
 
 
-def _stored_vectors(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(len(ids) // 8, -1)
+def _packed(vectors: np.ndarray) -> bytes:
+    """Vectors in single precision if that loses nothing, and else in double."""
+    narrow = vectors.astype(np.float32)
+    return (narrow if np.array_equal(narrow, vectors) else vectors).tobytes()
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _hit_rows(hits: Hits, list_no: int) -> pa.RecordBatch:
+    columns = [hits.query_ids, hits.vec_ids, hits.scores, np.full(len(hits.scores), list_no, np.int32)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "list_no"])
 
 
 def _top(hits: DataFrame, k: int) -> DataFrame:

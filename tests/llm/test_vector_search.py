@@ -9,7 +9,7 @@ from tagtide.llm import queries
 from tagtide.llm.vector_scan import adaptive_scan, exhaustive_scan, make_segment
 from tagtide.llm.vector_search import VectorIndex
 from tests.llm.corpus import with_clashes
-from tests.support import frame, rows, sample_dir
+from tests.support import frame, physical_plan, rows, sample_dir
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -41,6 +41,18 @@ def test_clustered_vectors_need_few_probes_and_a_crowd_of_copies_goes_by_id(spar
     assert rows(found.where("query_id = 60").select("rank", "vec_id")) == list(enumerate([0, 3, 6, 9, 12], 1))
 
 
+@pytest.mark.parametrize("precision", ["FLOAT", "DOUBLE"])
+def test_broadcast_and_joined_queries_find_the_same_with_exact_scores(spark, precision):
+    matrix = np.random.default_rng(3).normal(size=(700, 20)).astype("f4" if precision == "FLOAT" else "f8")
+    vectors = frame(spark, list(enumerate(matrix.tolist())), f"vec_id BIGINT, embedding ARRAY<{precision}>")
+    indexes = (VectorIndex(vectors, n_lists=4, segment_values=2_000, max_broadcast_bytes=n) for n in (1 << 20, 0))
+    in_place, joined = (index.search(vectors, k=5, probes=4) for index in indexes)
+    assert "Join" not in physical_plan(in_place) and "SortMergeJoin" in physical_plan(joined)
+    found, exact = rows(in_place), cosines(matrix.astype(float))
+    assert found == rows(joined) and len(found) == 5 * len(matrix)
+    assert [row[3] for row in found] == pytest.approx([exact[query, other] for query, _, other, _ in found], abs=1e-12)
+
+
 def test_the_scan_abandons_most_columns_and_keeps_the_neighbours():
     dice = np.random.default_rng(2)
     matrix = dice.normal(size=(50, 256))[np.arange(2_000) % 50] + 0.4 * dice.normal(size=(2_000, 256))
