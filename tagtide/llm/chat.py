@@ -8,7 +8,9 @@ log, a ``kind``, and possibly a ``role`` and a ``text``:
 - ``delete`` withdraws it, until one of ``message``, ``edit`` and ``regenerate`` brings it back.
 
 The log is partitioned by conversation and sorted by message and sequence. A conversation of very many turns is split
-into *sections* of consecutive turns, which fold independently, so no task or row has to hold it whole.
+into *sections* of consecutive turns, which fold independently, so no task or row has to hold it whole. A section that
+is still *crowded*, because a flood of messages shares its turns, is folded message by message over the whole cluster
+and rendered in *parts*.
 """
 
 from __future__ import annotations
@@ -26,16 +28,22 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.texts import whole_text
 from tagtide.llm.workers import map_slices
+from tagtide.workspace import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_SECTION = 64
+EVENTS_PER_SECTION = 200_000
 
+_CROWDED_SECTIONS = 10_000
+_ROWS_PER_BATCH = 64
 _KINDS = ("message", "delta", "edit", "regenerate", "delete")
 # Every control string begins with "<|". One more backslash between the two, in any text, can always be undone.
 _ESCAPABLE = re.compile(r"<(\\*\|)")
 _ESCAPED = re.compile(r"<\\(\\*\|)")
+_MESSAGES = "conv_id BIGINT, section BIGINT, turn BIGINT, message_id BIGINT, role STRING, text STRING, part BIGINT"
 _SECTIONS = """
-    conv_id BIGINT, section BIGINT, n_turns BIGINT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>
+    conv_id BIGINT, section BIGINT, part BIGINT, n_turns BIGINT, text STRING,
+    loss_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>
 """
 
 
@@ -57,24 +65,42 @@ class _Event(NamedTuple):
     text: str
 
 
+class _Message(NamedTuple):
+    conv_id: int | None
+    section: int | None
+    turn: int | None
+    message_id: int | None
+    role: str
+    text: str
+    part: int = 0
+
+
 def format_conversations(
-    events: DataFrame, learned_roles: Iterable[str] = ("assistant",), turns_per_section: int = TURNS_PER_SECTION
+    events: DataFrame,
+    learned_roles: Iterable[str] = ("assistant",),
+    turns_per_section: int = TURNS_PER_SECTION,
+    events_per_section: int = EVENTS_PER_SECTION,
 ) -> DataFrame:
-    """One row per section: ``conv_id``, ``section``, ``n_turns``, the rendered ``text`` and its ``loss_spans``.
+    """One row per ``conv_id``, ``section`` and ``part``, with ``n_turns``, the rendered ``text`` and ``loss_spans``.
+
+    A conversation is its sections in order, null last. A section of up to ``events_per_section`` events is the single
+    part 0; the parts of a crowded one have ascending positive numbers. The spans are the code points of the texts of
+    the ``learned_roles``.
 
-    A conversation is its sections in order, null last. The spans are the code points of the texts of the
-    ``learned_roles``. An event that was logged twice counts once. Events of equal ``seq`` are applied in the order of
-    the kinds above, then of role and text, and messages that share a turn are rendered by role and text. A null turn
-    or ``seq`` comes last, and a null id is an id like any other. A null text is empty, as is the role of a message
-    that was never given one. Events of another kind, and other columns, are ignored.
+    An event that was logged twice counts once. Events of equal ``seq`` are applied in the order of the kinds above,
+    then of role and text, and messages that share a turn are rendered by role and text. A null turn or ``seq`` comes
+    last, and a null id is an id like any other. A null text is empty, as is the role of a message that was never given
+    one. Events of another kind, and other columns, are ignored.
     """
     learned = frozenset(learned_roles)
 
-    def render_sections(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        log = (_Event(*values) for batch in slices for values in zip(*batch.to_pydict().values()))
-        for place, section in groupby((event for event, _ in groupby(log)), attrgetter("conv_id", "section")):
-            if turns := list(_final_messages(section)):
-                yield *place, len(turns), *render(turns, learned)
+    def render_log(slices: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+        turns = groupby(_final_messages(slices), attrgetter("conv_id", "turn"))
+        messages = (message for _, tied in turns for message in sorted(tied, key=attrgetter("role", "text")))
+        return _in_columns(_render_parts(messages, learned))
+
+    def render_messages(slices: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+        return _in_columns(_render_parts(map(_Message._make, _values(slices)), learned))
 
     log = events.where(F.col("kind").isin(*_KINDS)).select(
         F.col("conv_id").cast("long"),
@@ -86,10 +112,14 @@ def format_conversations(
         F.when(F.col("role").isNotNull(), whole_text("role")).alias("role"),
         whole_text().alias("text"),
     )
-    kind_no = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
-    order = *map(F.asc_nulls_last, ("conv_id", "section", "turn", "message_id", "seq")), kind_no, "role", "text"
-    ordered = log.repartition("conv_id", "section").sortWithinPartitions(*order)
-    return map_slices(ordered, lambda slices: (zip(*some) for some in batched(render_sections(slices), 64)), _SECTIONS)
+    place = F.xxhash64("conv_id", "section")
+    loads = log.groupBy(place.alias("place")).count().where(F.col("count") > events_per_section)
+    crowded = [row.place for row in loads.orderBy(F.desc("count"), "place").limit(_CROWDED_SECTIONS).collect()]
+    sections = map_slices(_in_log_order(log.where(~place.isin(crowded)), "conv_id", "section"), render_log, _SECTIONS)
+    if not crowded:
+        return sections
+    messages = _messages_in_parts(log.where(place.isin(crowded)), turns_per_section)
+    return sections.union(map_slices(messages, render_messages, _SECTIONS))
 
 
 def render(turns: Iterable[Turn], learned_roles: frozenset[str]) -> tuple[str, list[tuple[int, int]]]:
@@ -120,9 +150,40 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1", text)
 
 
-def _final_messages(section: Iterable[_Event]) -> Iterator[Turn]:
-    for _, turn in groupby(section, attrgetter("turn")):
-        yield from sorted(filter(None, (_fold(events) for _, events in groupby(turn, attrgetter("message_id")))))
+def _in_log_order(log: DataFrame, *together: str) -> DataFrame:
+    kind_no = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
+    order = *map(F.asc_nulls_last, ("conv_id", "section", "turn", "message_id", "seq")), kind_no, "role", "text"
+    return log.repartition(*together).sortWithinPartitions(*order)
+
+
+def _messages_in_parts(log: DataFrame, per_part: int) -> DataFrame:
+    """Fold each message wherever it falls, then sort the messages over all tasks and number runs of them."""
+    scattered = _in_log_order(log.distinct(), "conv_id", "turn", "message_id")
+    folded = map_slices(scattered, lambda slices: _in_columns(_final_messages(slices)), _MESSAGES)
+    order = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "role", "text", "message_id")]
+    ordered = materialize(folded, "messages").repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("part", F.expr(f"monotonically_increasing_id() div {per_part:d} + 1"))
+
+
+def _final_messages(log: Iterator[pa.RecordBatch]) -> Iterator[_Message]:
+    distinct = (_Event(*values) for values, _ in groupby(_values(log)))
+    for place, events in groupby(distinct, attrgetter("conv_id", "section", "turn", "message_id")):
+        if turn := _fold(events):
+            yield _Message(*place, *turn)
+
+
+def _render_parts(messages: Iterable[_Message], learned_roles: frozenset[str]) -> Iterator[tuple]:
+    for place, members in groupby(messages, attrgetter("conv_id", "section", "part")):
+        turns = [Turn(message.role, message.text) for message in members]
+        yield *place, len(turns), *render(turns, learned_roles)
+
+
+def _values(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (values for batch in slices for values in zip(*batch.to_pydict().values()))
+
+
+def _in_columns(rows: Iterable[tuple]) -> Iterator[Iterable]:
+    return (zip(*some) for some in batched(rows, _ROWS_PER_BATCH))
 
 
 def _fold(events: Iterable[_Event]) -> Turn | None:

@@ -16,7 +16,7 @@ def conversations(spark, events, **options):
     shuffled = frame(spark, random.Random(0).sample(events, len(events)), EVENTS).repartition(3)
     sections = chat.format_conversations(with_clashes(shuffled), **options).collect()
     turns = {}
-    for row in sorted(sections, key=lambda row: (row.section is None, row.section)):
+    for row in sorted(sections, key=lambda row: (row.section is None, row.section, row.part)):
         assert row.n_turns == len(chat.parse(row.text))
         turns.setdefault(row.conv_id, []).extend(chat.parse(row.text))
     return turns, sections
@@ -69,6 +69,19 @@ def test_a_very_long_conversation_is_split_into_sections(spark):
     assert len(sections) == 20 and turns == {1: [("user", str(n)) for n in range(1_000)]}
 
 
+def test_a_flood_of_messages_in_one_turn_is_rendered_in_parts_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = [(1, turn, 0, "message", "user", f"m{n % 7}", n) for turn in (3, None) for n in range(600)]
+    events += [(1, 3, 1, "delta", None, "!", 5)] * 300 + [(1, 3, 1, "delete", None, None, 6)]
+    events += [(conv_id, turn, 0, "message", "assistant", "calm", 0) for conv_id in (1, 2) for turn in (0, 4, 100)]
+    whole, _ = conversations(session, events)
+    split, parts = conversations(session, events, events_per_section=100)
+    assert split == whole and len(split[1]) == 1_202 and split[1].count(("user", "m5!")) == 1
+    assert max(row.n_turns for row in parts) <= chat.TURNS_PER_SECTION
+    assert len({row.part * chat.TURNS_PER_SECTION >> 33 for row in parts}) > 4
+
+
 def test_an_empty_log_has_no_conversations(spark):
     assert conversations(spark, []) == ({}, [])
 
