@@ -6,18 +6,20 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.evaluation import with_parsed
 from tagtide.functions.strict_json import shape_of
-from tagtide.functions.times import day_of, seconds_between, utc_offset, wall_clock
+from tagtide.functions.times import day_of, floor_hour, moment, seconds_between, utc_offset, wall_clock
 from tagtide.operators.ordering import exact_quantiles
 from tagtide.operators.posts import LANGUAGE, POST_IDENTITY, mentions, project_posts
 from tagtide.sources.shards import POST_FIELDS, parse_lines
+from tagtide.spans import Span
 from tagtide.workspace import materialize
 
 _DELAY_QUANTILES = {"median_delay_s": Fraction(1, 2), "p99_delay_s": Fraction(99, 100)}
@@ -109,6 +111,30 @@ def batch_lateness(posts: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def outages(posts: DataFrame, as_of: datetime, days: int, below: float = 0.2) -> DataFrame:
+    """The runs of hours, in the ``days`` before the full hour ``as_of``, in which the feed all but stopped.
+
+    In such an hour fewer rows arrived than ``below`` times the ``usual`` number: the median of the hours at that time
+    of day in which anything arrived. After the first count there is only one row for each hour of the period.
+    """
+    period = Span(as_of - timedelta(days=days), as_of)
+    arrived = posts.where(period.contains("received_at")).groupBy(floor_hour("received_at").alias("hour_start")).count()
+    hour_start = F.timestamp_add("HOUR", "id", moment(period.start)).alias("hour_start")
+    hours = posts.sparkSession.range(24 * days, numPartitions=1).select("id", hour_start)
+    usual = F.median(F.when(F.col("count") > 0, F.col("count"))).over(Window.partitionBy(F.hour("hour_start")))
+    judged = hours.join(arrived, "hour_start", "left").fillna({"count": 0}).withColumn("usual", usual)
+    # Consecutive hours keep the same distance from their own row number.
+    run = F.col("id") - F.row_number().over(Window.orderBy("id"))
+    runs = judged.where(F.col("count") < below * F.col("usual")).withColumn("run", run).groupBy("run")
+    return runs.agg(
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        F.count("*").alias("n_hours"),
+        F.sum("count").alias("deliveries"),
+        F.sum("usual").alias("usual"),
+    ).drop("run")
+
+
 def counts_after_deletes(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
     """Hourly counts split into the ``mentions`` that remain and those ``withdrawn`` by a delete notice anywhere."""
     needed = F.isnotnull("deleted_id") | ((F.col("lang") == language) & F.expr("size(entities.hashtags) > 0"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tagtide.functions.text import hashtag_text
 from tagtide.functions.times import wall_clock
 from tagtide.operators import posts as steps
 from tagtide.operators.posts import LANGUAGE, query_posts
-from tagtide.plans.setup import post_counts
+from tagtide.plans.setup import AS_OF, post_counts
 from tagtide.sources.dataset import read_table
 
 _ELIGIBLE_POSTS = """
@@ -149,3 +151,8 @@ def duplicate_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the posts of each daily load arrived."""
     return feed_audit.batch_lateness(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "load_batches"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 63) -> DataFrame:
+    """The runs of hours in which far less arrived than usual, since every hashtag seems to fall in them."""
+    return feed_audit.outages(read_table(spark, data_dir, "posts"), as_of, days)

@@ -71,3 +71,16 @@ BATCH_LATENESS_REPORT = f"""
            list(delay ORDER BY delay NULLS LAST)[ceil(count(delay) / 2)::BIGINT] AS median_delay_s,
            list(delay ORDER BY delay NULLS LAST)[ceil(99 * count(delay) / 100)::BIGINT] AS p99_delay_s
     FROM load_batches LEFT JOIN timed USING (batch_id) GROUP BY batch_id, batch_day"""
+
+FEED_OUTAGES = f"""
+    WITH counted AS (
+        SELECT hour_start, count(received_at) AS n,
+               median(nullif(n, 0)) OVER (PARTITION BY hour(hour_start)) AS typical
+        FROM range({sql.AS_OF} - INTERVAL 63 DAY, {sql.AS_OF}, INTERVAL 1 HOUR) AS period(hour_start)
+        LEFT JOIN posts ON date_trunc('hour', received_at) = hour_start GROUP BY hour_start),
+    judged AS (
+        SELECT *, n < 0.2::DOUBLE * typical AS thin, count(*) FILTER (NOT thin) OVER (ORDER BY hour_start) AS run
+        FROM counted)
+    SELECT min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS n_hours,
+           sum(n)::BIGINT AS deliveries, sum(typical) AS usual
+    FROM judged WHERE thin GROUP BY run"""

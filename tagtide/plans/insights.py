@@ -6,10 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.analytics import daily_series, rankings, rhythms
+from tagtide.analytics import audiences, daily_series, rankings, rhythms
 from tagtide.analytics.joint_use import JointUse
 from tagtide.operators.counts import daily_counts
 from tagtide.operators.posts import mentions
+from tagtide.operators.trends import trends
 from tagtide.plans.setup import AS_OF, post_counts
 from tagtide.sources.dataset import read_table
 from tagtide.spans import WEEK, Span
@@ -35,6 +36,21 @@ def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.author_concentration(read_table(spark, data_dir, "posts"))
 
 
+def keyword_adoption(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Week by week, how many authors each hashtag wins, keeps, wins back and loses."""
+    return audiences.weekly_adoption(_authored_counts(spark, data_dir), as_of)
+
+
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each account posts, and on how many days it went round the clock as only a machine does."""
+    return audiences.account_activity(_authored_counts(spark, data_dir))
+
+
+def organic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag's trend without what accounts wrote on the days on which they went round the clock."""
+    return trends(audiences.organic_counts(_authored_counts(spark, data_dir)))
+
+
 def moving_averages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, weeks: int = 9) -> DataFrame:
     """Each hashtag's days of the last weeks, with 7- and 28-day means and the days on which they cross."""
     span = Span(as_of - weeks * WEEK, as_of)
@@ -86,6 +102,10 @@ def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return JointUse(read_table(spark, data_dir, "posts")).centrality()
 
 
+def _authored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audiences.authored_counts(read_table(spark, data_dir, "posts"))
+
+
 def _series_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
     days = daily_series.load_days(read_table(spark, data_dir, "load_batches"))
     return daily_counts(read_table(spark, data_dir, "posts")), days

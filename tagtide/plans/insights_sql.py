@@ -43,6 +43,37 @@ AUTHOR_CONCENTRATION = f"""
           FROM ({sql.mentions(_POSTS_WITH_AUTHOR)}) GROUP BY keyword, user_id)
     GROUP BY keyword"""
 
+_AUTHORED_MENTIONS = sql.mentions("""
+    SELECT id, created_at, entities.hashtags AS hashtags, min(user_id) AS user_id
+    FROM posts WHERE lang = 'en' GROUP BY ALL""")
+
+KEYWORD_ADOPTION = f"""
+    WITH present AS (
+        SELECT DISTINCT keyword, user_id, posted_at::DATE - (isodow(posted_at) - 1)::INTEGER AS week_start,
+               min(posted_at) OVER (PARTITION BY keyword, user_id) >= week_start AS is_new
+        FROM ({_AUTHORED_MENTIONS}) WHERE user_id IS NOT NULL AND posted_at < {sql.AS_OF}),
+    expected AS (SELECT keyword, user_id, week_start + 7 AS week_start, true AS was_there FROM present)
+    SELECT keyword, week_start, count(is_new) AS authors, count(*) FILTER (is_new) AS joined,
+           count(is_new) FILTER (was_there) AS stayed, authors - joined - stayed AS returned,
+           count(*) - authors AS lapsed
+    FROM present FULL JOIN expected USING (keyword, user_id, week_start)
+    WHERE week_start < {sql.AS_OF} GROUP BY keyword, week_start"""
+
+_WITH_HOURS_THAT_DAY = f"""
+    SELECT *, count(DISTINCT hour_start) OVER (PARTITION BY user_id, posted_at::DATE) AS hours_that_day,
+           count(*) OVER (PARTITION BY user_id, hour_start) AS in_that_hour
+    FROM ({_AUTHORED_MENTIONS})"""
+
+ACCOUNT_ACTIVITY = f"""
+    SELECT user_id, count(*) AS mentions, count(DISTINCT posted_at::DATE) AS active_days,
+           max(in_that_hour) AS busiest_hour_mentions, max(hours_that_day) AS longest_day_hours,
+           count(DISTINCT posted_at::DATE) FILTER (hours_that_day >= 18) AS automated_days
+    FROM ({_WITH_HOURS_THAT_DAY}) WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+ORGANIC_TRENDS = sql.trends(f"""
+    SELECT keyword, hour_start, count(*) AS mentions
+    FROM ({_WITH_HOURS_THAT_DAY}) WHERE user_id IS NULL OR hours_that_day < 18 GROUP BY ALL""")
+
 MOVING_AVERAGES = f"""
     WITH daily AS (FROM ({sql.DAILY}) WHERE post_day BETWEEN '2024-01-29' AND '2024-03-31'),
     filled AS (

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tagtide.operators import patterns
-from tagtide.plans import history, insights, intake, searches, trends
+from tagtide.plans import feed, history, insights, intake, searches, trends
 from tests.support import as_line, at, post, rows, write_dataset
 
 NOON = at("2024-03-31 12:00")
@@ -210,3 +210,39 @@ def test_verdicts_are_held_against_the_following_week(run):
         ("day", "decreased", 1, 1, 0, 0.0),
         ("week", "decreased", 1, 1, 0, 0.0),
     ]
+
+
+def test_authors_join_stay_lapse_and_return(run):
+    # 2024-03-04 and 2024-04-01 are Mondays.
+    uses = [(1, "03-04"), (1, "03-10 23:59:59"), (1, "03-11"), (2, "03-05"), (2, "03-31"), (3, "04-01")]
+    uses.append((None, "03-05"))
+    posts = [post(n, f"2024-{when}", "rain", user_id=user_id) for n, (user_id, when) in enumerate(uses)]
+    assert [row[1:] for row in run(insights.keyword_adoption, posts=posts)] == [
+        (date(2024, 3, 4), 2, 2, 0, 0, 0),
+        (date(2024, 3, 11), 1, 0, 1, 0, 1),
+        (date(2024, 3, 18), 0, 0, 0, 0, 1),
+        (date(2024, 3, 25), 1, 0, 0, 1, 0),
+    ]
+
+
+def test_only_the_sleepless_day_of_a_known_account_is_automated(run):
+    days = [(1, 5, 18, "pushed"), (1, 6, 17, "own"), (None, 5, 24, "unsigned")]
+    posts = [
+        post(hour, f"2024-03-0{day} {hour:02}:00", keyword, user_id=user_id)
+        for user_id, day, hours, keyword in days
+        for hour in range(hours)
+    ]
+    posts += [post(99, "2024-03-05 03:00", "pushed", "pushed", user_id=2)] * 2
+    assert run(insights.account_activity, posts=posts) == [(1, 35, 2, 1, 18, 1), (2, 2, 1, 2, 1, 0)]
+    found = [(keyword, points, latest) for keyword, points, _, latest, *_ in run(insights.organic_trends, posts=posts)]
+    assert found == [("own", 17, 1), ("pushed", 1, 2), ("unsigned", 24, 1)]
+
+
+def test_an_outage_is_a_run_of_hours_below_a_fifth_of_the_usual(spark, tmp_path):
+    thin = {(29, 23): 1, (30, 0): 0, (30, 1): 2, (31, 23): 0}
+    hours = [(day, hour) for day in range(27, 32) for hour in range(24)]
+    posts = [post(1, "2024-03-{} {:02}:30".format(*hour)) for hour in hours for _ in range(thin.get(hour, 10))]
+    assert rows(feed.feed_outages(spark, write_dataset(tmp_path, posts=posts), days=5)) == [
+        (at("2024-03-29 23:00"), at("2024-03-30 00:00"), 2, 1, 20.0),
+        (at("2024-03-31 23:00"), at("2024-03-31 23:00"), 1, 0, 10.0),
+    ]
