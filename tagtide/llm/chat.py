@@ -114,6 +114,7 @@ def format_conversations(
     )
     place = F.xxhash64("conv_id", "section")
     loads = log.groupBy(place.alias("place")).count().where(F.col("count") > events_per_section)
+    # Any section beyond the most crowded ones is a tiny share of the log, and is folded in the ordinary way.
     crowded = [row.place for row in loads.orderBy(F.desc("count"), "place").limit(_CROWDED_SECTIONS).collect()]
     sections = map_slices(_in_log_order(log.where(~place.isin(crowded)), "conv_id", "section"), render_log, _SECTIONS)
     if not crowded:

@@ -79,6 +79,7 @@ def test_a_flood_of_messages_in_one_turn_is_rendered_in_parts_by_several_tasks(s
     split, parts = conversations(session, events, events_per_section=100)
     assert split == whole and len(split[1]) == 1_202 and split[1].count(("user", "m5!")) == 1
     assert max(row.n_turns for row in parts) <= chat.TURNS_PER_SECTION
+    # Spark keeps the number of the task in the bits from 33 up of the serial numbers that parts are made of.
     assert len({row.part * chat.TURNS_PER_SECTION >> 33 for row in parts}) > 4
 
 
