@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.bounded import Sieve, salted_join
 from tagtide.llm.parity import Similarity, bit_sketches, hamming_distances
 from tagtide.llm.sketch_join import neighbourhoods, profile_texts
-from tagtide.llm.texts import document_id, pack, whole_text
+from tagtide.llm.texts import document_id, has_word, pack, whole_text
 from tagtide.llm.workers import with_computed
 from tagtide.operators.graph import connected_components
 from tagtide.workspace import materialize, working_space
@@ -64,14 +64,12 @@ class NearDuplicates:
 
     def representatives(self) -> DataFrame:
         """One row of each group, unchanged: that with the least id, where null is the greatest."""
-        marked = Sieve(self._grouped.select("node")).mark(self._rows, "suspect")
-        firsts = marked.where("suspect").groupBy("node").agg(F.min_by("row", _id_order("doc_id")).alias("row"))
-        leaders = firsts.join(self._grouped.where("leads"), "node", "left_semi")
-        # The sieve also stops a few rows that are alone, and rows without words, which all stay.
-        lot = F.xxhash64("doc_id", F.spark_partition_id())
-        stopped = salted_join(marked.where("suspect"), self._grouped, "node", "copies", lot, "left")
-        alone = marked.where("NOT suspect").select("row").union(stopped.where("copies IS NULL").select("row"))
-        return alone.union(leaders.select("row")).select("row.*")
+        marked = Sieve(self._grouped.where("copies > 1 OR NOT leads").select("node")).mark(self._rows, "suspect")
+        suspect = F.col("suspect") & has_word(F.col("text"))
+        # Copies are combined within each task, so a text is shuffled once, and the join sees one row of it.
+        firsts = marked.where(suspect).groupBy("node").agg(F.min_by("row", _id_order("doc_id")).alias("row"))
+        leaders = firsts.join(self._grouped.where("NOT leads"), "node", "left_anti")
+        return marked.where(~suspect).select("row").union(leaders.select("row")).select("row.*")
 
     def _link(self, members: DataFrame) -> DataFrame:
         """Each linked ``node`` with its ``component``."""

@@ -26,6 +26,11 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return text.rlike(_WORD)
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(_WORD)).cast("long")

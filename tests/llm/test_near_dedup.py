@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tagtide.llm.bounded import Sieve
 from tagtide.llm.near_dedup import NearDuplicates
 from tagtide.llm.parity import Similarity, bit_sketches, hamming_distances
 from tests.llm.corpus import ODD_TEXTS, documents, fold, prose, with_clashes, words
@@ -75,6 +77,14 @@ def test_null_and_repeated_ids_are_grouped_by_their_texts(spark):
     assert Counter(rows(kept.select("doc_id", "text"))) == Counter([*records[2:5], (7, ""), (7, "")])
 
 
+def test_the_same_rows_stay_when_the_sieves_are_full(spark, monkeypatch):
+    monkeypatch.setattr("tagtide.llm.near_dedup.Sieve", partial(Sieve, words=1))
+    texts = [edited(prose(n // 3, 90), n % 3 // 2, n) for n in range(300)] + [prose(-n, 30) for n in range(1, 40)]
+    records = list(enumerate(texts + [None, "", " \n"] * 2))
+    kept = NearDuplicates(documents(spark, records)).representatives()
+    assert rows(kept.select("doc_id")) == sorted({row[2:3] for row in plain(records, Similarity())})
+
+
 def test_an_empty_table_has_no_groups(spark):
     groups = NearDuplicates(documents(spark, []))
     assert groups.components().count() == groups.representatives().count() == 0
