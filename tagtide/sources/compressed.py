@@ -6,7 +6,9 @@ Python only decompresses, into blocks that end where a line ends. Spark cuts tho
 from __future__ import annotations
 
 import bz2
-from collections.abc import Iterator
+import codecs
+from collections.abc import Iterable, Iterator
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ SHARD_SUFFIX = ".bz2"
 BLOCK = "first_line_no BIGINT, block STRING"
 
 _CHUNK_BYTES = 1 << 20
+_DECODED_BYTES = 8 << 10
 _BUFFERED_SHARD_BYTES = 64 << 20
 
 
@@ -26,28 +29,22 @@ class _DamagedShard(ValueError):
 def shard_blocks(shard: BinaryIO, buffer_bytes: int = _BUFFERED_SHARD_BYTES) -> Iterator[tuple[int, str]]:
     """Runs of a shard's lines joined by ``\\n``, each with the number of its first; none at all if it is damaged.
 
-    Damage shows only at the end, so the text is held back until then. A shard too large for that is
-    decompressed a second time instead.
+    Damage shows only at the end, so the text is held back until then, in a nameless local file unless it is
+    short. A shard of more than ``buffer_bytes`` is decompressed a second time instead. So a task's memory does not
+    depend on the size of its shards, and its use of the disk is bounded.
     """
-    held, size = [], 0
-    try:
-        for chunk in _decompress(shard):
-            size += len(chunk)
-            if size <= buffer_bytes:
-                held.append(chunk)
-    except _DamagedShard:
-        return
-    shard.seek(0)
-    line_no, unfinished = 1, []
-    for chunk in held if size <= buffer_bytes else _decompress(shard):
-        head, line_end, tail = chunk.rpartition(b"\n")
-        if line_end:
-            block = b"".join([*unfinished, head, line_end]).replace(b"\r\n", b"\n")
-            yield line_no, block[:-1].decode(errors="replace")
-            line_no, unfinished = line_no + block.count(b"\n"), []
-        unfinished.append(tail)
-    if last := b"".join(unfinished):
-        yield line_no, last.decode(errors="replace")
+    with SpooledTemporaryFile(_CHUNK_BYTES) as held:
+        lengths, size = [], 0
+        try:
+            for chunk in _decompress(shard):
+                size += len(chunk)
+                if size <= buffer_bytes:
+                    lengths.append(held.write(chunk))
+        except _DamagedShard:
+            return
+        held.seek(0)
+        shard.seek(0)
+        yield from _blocks(map(held.read, lengths) if size <= buffer_bytes else _decompress(shard))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -66,6 +63,29 @@ def is_damaged(shard: BinaryIO) -> bool:
     return False
 
 
+def _blocks(chunks: Iterable[bytes]) -> Iterator[tuple[int, str]]:
+    line_no, unfinished = 1, []
+    for chunk in chunks:
+        head, line_end, tail = chunk.rpartition(b"\n")
+        if line_end:
+            block = b"".join([*unfinished, head, line_end]).replace(b"\r\n", b"\n")
+            yield line_no, _decode(block[:-1])
+            line_no, unfinished = line_no + block.count(b"\n"), []
+        unfinished.append(tail)
+    if last := b"".join(unfinished):
+        yield line_no, _decode(last)
+
+
+def _decode(text: bytes) -> str:
+    """Decode UTF-8 in short pieces.
+
+    Python resizes a string while decoding it. With whole blocks that leaves holes in the heap, which pile up to
+    hundreds of megabytes in a worker that reads on.
+    """
+    pieces = (text[start : start + _DECODED_BYTES] for start in range(0, len(text), _DECODED_BYTES))
+    return "".join(codecs.iterdecode(pieces, "utf-8", "replace"))
+
+
 def _decompress(shard: BinaryIO) -> Iterator[bytes]:
     """The text of consecutive bz2 streams in bounded pieces.
 

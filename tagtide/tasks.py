@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 2_000
-_CHARS_PER_BATCH = 4 << 20
+# A worker holds a batch several times over, as strings and in Arrow, so a long text is sent on by itself.
+_CHARS_PER_BATCH = 512 << 10
 
 
 def task_count(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 import bz2
 import hashlib
 import io
+import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -80,6 +82,25 @@ def test_a_shard_too_large_to_hold_is_read_twice():
     assert list(shard_blocks(io.BytesIO(content[:-3]), buffer_bytes=1_000)) == []
 
 
+@pytest.mark.parametrize("megabytes", [40, 80])
+def test_the_memory_for_reading_a_shard_does_not_depend_on_its_size(megabytes):
+    content = io.BytesIO(shard(*["x" * 1_023] * 1_024) * megabytes)
+    tracemalloc.start()
+    try:
+        n_lines = sum(block.count("\n") + 1 for _, block in shard_blocks(content))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_lines == 1_024 * megabytes
+    assert peak < 16 << 20
+
+
+def test_sound_and_broken_characters_are_decoded_alike_wherever_they_lie():
+    parts = [b"a", "é".encode(), "€".encode(), "🌧".encode(), b"\xf0\x9f", b"\xed\xa0", b"\x80", b"\xff"]
+    text = b"".join(random.Random(1).choices(parts, k=400_000)) + b"\xe2\x82"
+    assert list(shard_blocks(io.BytesIO(bz2.compress(text)))) == [(1, text.decode(errors="replace"))]
+
+
 def test_a_storage_failure_is_not_taken_for_damage():
     class Unreachable(io.BytesIO):
         def read(self, size=-1):
