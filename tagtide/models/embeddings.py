@@ -16,6 +16,7 @@ from tagtide.analytics.joint_use import JointUse
 from tagtide.functions.evaluation import let
 from tagtide.operators.graph import WeightedGraph
 from tagtide.operators.neighbours import nearest_neighbours
+from tagtide.workspace import materialize
 
 _MAX_DIMENSIONS = 64
 # Without some hold on its own place, a keyword with one neighbour would just swap places with it.
@@ -33,10 +34,13 @@ def learn_vectors(joint_use: JointUse, min_posts: int = 10, dimensions: int = 32
     moved = F.expr("array({})".format(", ".join(f"sum(vector[{i}] * {pull})" for i in range(dimensions))))
 
     graph = WeightedGraph(joint_use.pairs(min_shared=1).withColumnRenamed("shared_posts", "weight"))
+    accompanied = joint_use.keywords.where(F.col("accompanied") >= min_posts)
+    established = materialize(accompanied.select("keyword"), "established")
     state = graph.nodes.withColumn("vector", start)
-    for _ in range(steps):
-        state = graph.gather(state, moved.alias("vector")).withColumn("vector", _unit(F.col("vector")))
-    established = joint_use.keywords.where(F.col("accompanied") >= min_posts)
+    for step in range(1, steps + 1):
+        # Rare keywords pull in every step, but nothing depends on where the last one would move them.
+        sums = graph.gather(state, moved.alias("vector"), receivers=established if step == steps else None)
+        state = sums.withColumn("vector", _unit(F.col("vector")))
     return established.join(state, "keyword").select("keyword", "vector")
 
 

@@ -34,25 +34,33 @@ class WeightedGraph:
         links = _both_ways(checkpoint(edges), "weight")
         nodes = links.groupBy("keyword").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
         self.nodes = materialize(nodes.withColumn("parts", F.ceil(F.col("links") / links_per_part)), "nodes")
-        outgoing = links.join(self.nodes, "keyword").selectExpr(
-            "keyword AS sender", "pmod(hash(neighbour), parts) AS part", "neighbour", "weight"
+        # There is at most one hub for every ``links_per_part`` links, so the links need no shuffle to meet them.
+        hubs = self.nodes.where("parts > 1")
+        outgoing = links.join(F.broadcast(hubs), "keyword", "left").selectExpr(
+            "keyword AS sender", "pmod(hash(neighbour), coalesce(parts, 1)) AS part", "neighbour", "weight"
         )
         # A weightless link from each node to itself brings its own state along with its neighbours' values.
         self._routes = checkpoint(outgoing.union(self.nodes.selectExpr("keyword", "0", "keyword", "NULL")))
-        self._has_hubs = not self.nodes.where("parts > 1").isEmpty()
+        self._has_hubs = not hubs.isEmpty()
 
-    def gather(self, state: DataFrame, *aggregates: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    def gather(
+        self, state: DataFrame, *aggregates: Column, keep: tuple[str, ...] = (), receivers: DataFrame | None = None
+    ) -> DataFrame:
         """Send each node's row of ``state`` to its neighbours and to itself, and aggregate what each receives.
 
         ``state`` extends ``nodes``. The aggregates see the sender's columns and the link's ``weight``, which is
         null on a node's own row. The result also has the node's own ``strength``, ``parts`` and ``keep`` columns.
+        With ``receivers``, values are sent only to the nodes in its column ``keyword``, and only those are returned.
         """
+        routes = self._routes
+        if receivers is not None:
+            routes = routes.join(receivers.selectExpr("keyword AS neighbour"), "neighbour", "left_semi")
         senders, keys = state.withColumnRenamed("keyword", "sender"), ["sender"]
         # Without hubs, the state is joined in the partitions in which the last step left it.
         if self._has_hubs:
             senders, keys = senders.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"), ["sender", "part"]
         own = (F.expr(f"max(IF(weight IS NULL, {name}, NULL)) AS {name}") for name in ("strength", "parts", *keep))
-        received = self._routes.join(senders.hint("shuffle_hash"), keys)
+        received = routes.join(senders.hint("shuffle_hash"), keys)
         return received.groupBy(F.col("neighbour").alias("keyword")).agg(*own, *aggregates)
 
 

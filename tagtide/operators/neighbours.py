@@ -4,6 +4,9 @@ Each of a fixed number of hash tables sorts the vectors by a long code of random
 Andoni et al., 2015) and cuts that order into cells of equal size. A matrix product finds every member's best partners
 in its cell. Further passes then try each neighbour's neighbours (Dong, Charikar and Li, 2011). So a vector is copied
 a fixed number of times, and a task's work is bounded, however many vectors there are and however many are equal.
+
+Cells are searched in blocks. A vector is sent to a block once, however many of its cells it is in, and only partners
+that can still be among its best are sent back.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from tagtide.workspace import materialize, working_space
 
 _DIRECTIONS = 16
 _LEVELS = 12
+_CIRCLES_PER_BLOCK = 2_048
 _PAIRS = "keyword STRING, neighbour STRING, similarity DOUBLE"
 
 
@@ -41,11 +45,20 @@ def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) ->
     """
     vectors, width = vectors.select("keyword", "vector"), max(k, search.width)
     with working_space(vectors.sparkSession, "neighbours") as keep:
-        cells = _hash_cells(vectors, search.tables, max(search.cell_size, k + 1))
+        hashed = _hash_cells(vectors, search.tables, max(search.cell_size, k + 1))
+        cells = hashed.selectExpr("cell AS block", "keyword", "array(0) AS cells", "double(NULL) AS to_beat")
         found = _best(_partners(cells, vectors, width), width)
-        for _ in range(search.passes):
-            known = materialize(found.drop("place"), "known")
-            found = _best(known.union(_partners(_circles(known, width), vectors, width)), width)
+        # Keywords that lie close in a hash table have many neighbours in common, so their circles share a block.
+        size = _CIRCLES_PER_BLOCK
+        homes = hashed.where("table_no = 0").selectExpr(
+            "keyword", f"rank div {size} AS block", f"int(rank % {size}) AS cell"
+        )
+        for number in range(1, search.passes + 1):
+            known, places = materialize(found, "known"), k if number == search.passes else width
+            worst = known.where(F.col("place") == places).selectExpr("keyword", "similarity AS to_beat")
+            circles = _circles(known.drop("place"), homes, width).join(worst, "keyword", "left")
+            kept = known.where(F.col("place") <= places).drop("place")
+            found = _best(kept.union(_partners(circles, vectors, width)), places)
         return keep(found.where(F.col("place") <= k))
 
 
@@ -58,30 +71,35 @@ def _hash_cells(vectors: DataFrame, tables: int, cell_size: int) -> DataFrame:
     coded = materialize(vectors.select("keyword", F.posexplode(codes("vector")).alias("table_no", "code")), "codes")
     ranked = number_rows(coded, ["table_no", "code", F.xxhash64("keyword", "table_no"), "keyword"], "rank")
     cell = F.expr(f"(rank - 1) * {max(n_vectors // cell_size, 1)} div {max(n_vectors, 1)}")
-    return ranked.select(cell.alias("cell"), "keyword")
+    return ranked.select(cell.alias("cell"), "keyword", "table_no", "rank")
 
 
-def _circles(known: DataFrame, width: int) -> DataFrame:
+def _circles(known: DataFrame, homes: DataFrame, width: int) -> DataFrame:
     """A cell around each keyword, of its own neighbours and the closest of those that count it among theirs."""
-    admirers = _best(known.selectExpr("neighbour AS keyword", "keyword AS neighbour", "similarity"), width)
-    return known.union(admirers.drop("place")).selectExpr("keyword AS cell", "neighbour AS keyword").distinct()
+    admirers = _top(known.selectExpr("neighbour AS keyword", "keyword AS neighbour", "similarity"), width)
+    members = known.union(admirers.drop("place")).join(homes, "keyword")
+    return members.groupBy("block", F.col("neighbour").alias("keyword")).agg(F.collect_set("cell").alias("cells"))
+
 
+def _partners(members: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Each ``keyword``'s best partners in its ``cells`` of a ``block``, except those less similar than ``to_beat``."""
 
-def _partners(cells: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    @F.arrow_udf(f"ARRAY<STRUCT<{_PAIRS}>>")
-    def best_partners(groups: pa.Array) -> pa.Array:
-        return _best_partners(groups, k)
+    def best_partners(block: pa.Table) -> pa.Table:
+        return _best_partners(block, k)
 
-    members = F.sort_array(F.collect_list(F.struct("keyword", "vector"))).alias("members")
-    return cells.join(vectors, "keyword").groupBy("cell").agg(members).select(F.inline(best_partners("members")))
+    return members.join(vectors, "keyword").groupBy("block").applyInArrow(best_partners, _PAIRS)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
+    # One shuffle serves both steps. It brings a keyword no more than a few candidates from each block.
+    pairs = candidates.repartition("keyword").groupBy("keyword", "neighbour")
+    return _top(pairs.agg(F.max("similarity").alias("similarity")), k)
+
+
+def _top(pairs: DataFrame, k: int) -> DataFrame:
     ranking = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "neighbour")
     return (
-        candidates.groupBy("keyword", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("keyword", F.row_number().over(ranking).alias("place"), "neighbour", "similarity")
+        pairs.select("keyword", F.row_number().over(ranking).alias("place"), "neighbour", "similarity")
         .where(F.col("place") <= k)
         .withColumn("place", F.col("place").cast("long"))
     )
@@ -97,22 +115,34 @@ def _codes(matrix: np.ndarray, tables: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel())
 
 
-def _best_partners(groups: pa.Array, k: int) -> pa.Array:
-    keywords, vectors = groups.flatten().flatten()
-    matrix = _as_matrix(vectors)
-    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-    found, start = [], 0
-    for size in groups.value_lengths().tolist():
-        similarity = unit[start : start + size] @ unit[start : start + size].T
-        np.fill_diagonal(similarity, -np.inf)
-        partners = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, size - 1)]
-        rows = np.repeat(np.arange(size), partners.shape[1])
-        found.append((start + rows, start + partners.ravel(), similarity[rows, partners.ravel()]))
-        start += size
+def _best_partners(block: pa.Table, k: int) -> pa.Table:
+    block = block.sort_by("keyword")
+    matrix = _as_matrix(block["vector"].combine_chunks())
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
+    found = (_best_in_cell(members, matrix[members], k) for members in _cell_members(block["cells"].combine_chunks()))
     rows, partners, scores = map(np.concatenate, zip(*found))
-    columns = [keywords.take(rows), keywords.take(partners), scores.clip(-1, 1)]
-    pairs = pa.StructArray.from_arrays(columns, ["keyword", "neighbour", "similarity"])
-    return pa.ListArray.from_arrays(np.cumsum([0, *(len(some) for some, _, _ in found)], dtype=np.int32), pairs)
+    hopeful = np.flatnonzero(~(scores < block["to_beat"].fill_null(-np.inf).to_numpy()[rows]))
+    ranked = hopeful[np.lexsort((partners[hopeful], -scores[hopeful], rows[hopeful]))]
+    _, firsts = np.unique(rows[ranked] * len(block) + partners[ranked], return_index=True)
+    distinct = ranked[np.sort(firsts)]
+    best = distinct[np.arange(len(distinct)) - np.searchsorted(rows[distinct], rows[distinct]) < k]
+    columns = [block["keyword"].take(rows[best]), block["keyword"].take(partners[best]), scores[best]]
+    return pa.table(columns, ["keyword", "neighbour", "similarity"])
+
+
+def _cell_members(cells: pa.Array) -> list[np.ndarray]:
+    """The rows in each cell, in ascending order, from the list of cells that each row is in."""
+    numbers, rows = cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    return np.split(rows[order], np.flatnonzero(np.diff(numbers[order])) + 1)
+
+
+def _best_in_cell(members: np.ndarray, unit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    similarity = unit @ unit.T
+    np.fill_diagonal(similarity, -np.inf)
+    partners = np.argsort(-similarity, axis=1, kind="stable")[:, : min(k, len(members) - 1)]
+    scores = np.take_along_axis(similarity, partners, axis=1).clip(-1, 1)
+    return members.repeat(partners.shape[1]), members[partners.ravel()], scores.ravel()
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:

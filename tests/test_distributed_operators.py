@@ -7,14 +7,16 @@ from datetime import timedelta
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.operators import neighbours
 from tagtide.operators.graph import WeightedGraph, connected_components, page_rank
 from tagtide.operators.neighbours import Search, nearest_neighbours
 from tagtide.operators.ordering import exact_quantiles, number_rows
 from tagtide.operators.timeline import as_of_join, with_next_time
-from tests.support import at, frame, rows, solved_page_rank
+from tests.support import at, frame, physical_plan, rows, solved_page_rank
 
 EDGES = "keyword_a STRING, keyword_b STRING, weight BIGINT"
 EVENTS = "id INT, key STRING, at TIMESTAMP_NTZ"
@@ -83,6 +85,32 @@ def test_page_rank_converges_on_a_split_hub_and_a_chain(spark):
     assert scores == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
+def test_values_can_be_sent_to_some_nodes_only(spark):
+    edges = [("hub", f"leaf{n}", n) for n in range(1, 31)] + [("leaf1", "leaf2", 100)]
+    graph = WeightedGraph(frame(spark, edges, EDGES), links_per_part=10)
+    receivers = frame(spark, [("hub",), ("leaf2",), ("leaf2",), ("unlinked",)], "keyword STRING")
+    received = graph.gather(graph.nodes, F.sum(F.col("weight") * F.col("links")).alias("total"), receivers=receivers)
+    assert rows(received.select("keyword", "total")) == [("hub", sum(range(31)) + 1 + 2), ("leaf2", 2 * 30 + 100 * 2)]
+
+
+def test_candidates_are_merged_and_ranked_in_one_shuffle(spark):
+    candidates = [("a", "b", 0.5), ("a", "b", 0.5), ("a", "c", 0.4), ("a", "d", 0.3)]
+    best = neighbours._best(frame(spark, candidates, "keyword STRING, neighbour STRING, similarity DOUBLE"), 2)
+    assert physical_plan(best).count("Exchange ") == 1
+    assert rows(best) == [("a", 1, "b", 0.5), ("a", 2, "c", 0.4)]
+
+
+def test_a_block_returns_each_pair_once_and_none_that_is_already_beaten():
+    block = {
+        "keyword": ["c", "b", "a", "d"],
+        "vector": [[0.0, 1.0], [2.0, 0.0], [1.0, 0.0], [1.0, 0.0]],
+        "cells": [[1], [0, 1], [1, 0], [2]],
+        "to_beat": [None, 0.5, 1.0, None],
+    }
+    expected = [("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 0.0), ("c", "b", 0.0)]
+    assert rows(neighbours._best_partners(pa.table(block), 2)) == expected
+
+
 def test_neighbours_are_close_to_the_best_even_without_clusters(spark):
     vectors = np.random.default_rng(4).standard_normal((5_000, 61))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
