@@ -24,6 +24,7 @@ from tagtide.workspace import materialize, working_space
 _DIRECTIONS = 16
 _LEVELS = 12
 _CIRCLES_PER_BLOCK = 2_048
+_VALUES_PER_BLOCK = 1_600_000
 _PAIRS = "keyword STRING, neighbour STRING, similarity DOUBLE"
 
 
@@ -49,7 +50,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, search: Search = Search()) ->
         cells = hashed.selectExpr("cell AS block", "keyword", "array(0) AS cells", "double(NULL) AS to_beat")
         found = _best(_partners(cells, vectors, width), width)
         # Keywords that lie close in a hash table have many neighbours in common, so their circles share a block.
-        size = _CIRCLES_PER_BLOCK
+        size = _circles_per_block(vectors, width)
         homes = hashed.where("table_no = 0").selectExpr(
             "keyword", f"rank div {size} AS block", f"int(rank % {size}) AS cell"
         )
@@ -74,6 +75,12 @@ def _hash_cells(vectors: DataFrame, tables: int, cell_size: int) -> DataFrame:
     return ranked.select(cell.alias("cell"), "keyword", "table_no", "rank")
 
 
+def _circles_per_block(vectors: DataFrame, width: int) -> int:
+    """A Python worker holds one block at a time, so the longer the vectors, the fewer circles a block has."""
+    (dimensions,) = vectors.select(F.size("vector")).first() or (1,)
+    return min(_CIRCLES_PER_BLOCK, max(_VALUES_PER_BLOCK // max(2 * width * dimensions, 1), 1))
+
+
 def _circles(known: DataFrame, homes: DataFrame, width: int) -> DataFrame:
     """A cell around each keyword, of its own neighbours and the closest of those that count it among theirs."""
     admirers = _top(known.selectExpr("neighbour AS keyword", "keyword AS neighbour", "similarity"), width)

@@ -141,3 +141,17 @@ def test_every_vector_gets_its_neighbours_however_many_are_equal(spark, n_equal)
     found = rows(nearest_neighbours(frame(spark, vectors, VECTORS), 5))
     pairs = {(keyword, other) for keyword, _, other, _ in found if keyword != other}
     assert len(pairs) == len(vectors) * min(5, n_equal)
+
+
+def test_a_python_worker_gets_a_bounded_share_of_long_vectors(spark, monkeypatch):
+    search_block = neighbours._best_partners
+
+    def bounded(block, k):
+        if block.nbytes > 16 << 20:
+            raise MemoryError(f"a worker was handed {block.nbytes} bytes at once")
+        return search_block(block, k)
+
+    monkeypatch.setattr(neighbours, "_best_partners", bounded)
+    vector = "transform(sequence(1, 2000), day -> double(hash(id, day))) AS vector"
+    vectors = spark.range(1_500).selectExpr("string(id) AS keyword", vector)
+    assert nearest_neighbours(vectors, 1, Search(tables=1, passes=1)).count() == 1_500
