correct_history_loads: count only the rebuilt days in a backfill

Symptom: Rebuilding one week deduplicated, counted and stored the whole feed again, then threw the other days away.
Evidence: On 3 million posts the backfill shuffled 1,381,480 posts (108 MB) and 37 MB of counts, and read its stored tallies twice.
Fix: Drop posts of other days before the shuffle. A time format is still refused only if it fits no eligible post of any day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 490 s, shuffle 3.90 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2588 -> 1922 s, shuffle 23.40 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 21.13 -> 20.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 577 -> 498 s, shuffle 3.90 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.analytics.long_term import rollups
+from tagtide.functions.evaluation import with_parsed
 from tagtide.functions.labels import join_hour_label
+from tagtide.functions.times import wall_clock
 from tagtide.jobs.loads import counted
-from tagtide.operators.posts import LANGUAGE
+from tagtide.operators.posts import LANGUAGE, tagged_posts, with_post_time
 from tagtide.sources.documents import dated_week_docs, history_points, is_valid_point, with_hour_start
 from tagtide.spans import WEEK, Span
 from tagtide.storage.outputs import arranged, replace_output
@@ -26,11 +28,18 @@ def backfill_history(
     language: str = LANGUAGE,
     time_format: str | None = None,
 ) -> None:
-    """Replace the days from ``first_day`` to ``last_day``, and no others, by a fresh count of the posts."""
-    with counted(posts, f"backfill-{first_day}-{last_day}", language, time_format) as (counts, report):
-        if report.refused:
+    """Replace the days from ``first_day`` to ``last_day``, and no others, by a fresh count of the posts.
+
+    Posts of other days are dropped before the shuffle. Those with an unreadable time stay, to show a wrong format.
+    """
+    days = Span.of_days(first_day, last_day)
+    timed = with_parsed(posts, "posted_at", wall_clock("created_at", time_format))
+    needed = timed.where(days.contains("posted_at") | F.isnull("posted_at"))
+    with counted(needed, f"backfill-{first_day}-{last_day}", language, time_format) as (counts, report):
+        # The report has not seen the other days, and one readable time among those proves the format right.
+        if report.refused and with_post_time(tagged_posts(posts, language), time_format=time_format).isEmpty():
             raise ValueError(f"the time format fits none of the {report.posts} posts, so the days are left as they are")
-        history.restate(report.load_id, Span.of_days(first_day, last_day), counts)
+        history.restate(report.load_id, days, counts)
 
 
 def compact_history(history: HistoryTier, batches: DataFrame, before: date) -> None:

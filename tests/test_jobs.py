@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -186,6 +187,43 @@ def test_a_backfill_replaces_its_days_without_touching_a_stored_file(spark, tmp_
     assert before.items() <= data_files(tmp_path).items()
 
 
+def test_a_backfill_does_not_count_the_posts_of_other_days(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), date(2024, 3, 30)
+    with patch.object(loads, "temporary_table", wraps=loads.temporary_table) as store:
+        maintenance.backfill_history(history, frame(spark, POSTS, "posts"), day, day)
+    tallies = store.call_args.args[0]
+    assert rows(tallies.drop("posts")) == [COUNTED_ONCE[0], COUNTED_ONCE[2]]
+
+
+def test_a_backfill_counts_odd_posts_up_to_the_ends_of_its_days(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), date(2024, 3, 30)
+    # Made-up posts without ids, some with a missing text or a time damaged on purpose. Each is delivered twice.
+    ends = ("2024-03-29 23:59:59", "2024-03-30 00:00:00", "2024-03-30 23:59:59", "2024-03-31 00:00:00")
+    posts = [post(None, when, None, "rain") for when in ends]
+    posts += [post(None, ends[1], "rain", **odd) for odd in ({"created_at": None}, {"created_at": ""}, {"lang": None})]
+    posts += [post(None, ends[1]), post(None, ends[1], entities=None)]
+    maintenance.backfill_history(history, frame(spark, posts * 2, "posts"), day, day)
+    assert rows(history.counts()) == [("rain", at("2024-03-30 00:00"), 1), ("rain", at("2024-03-30 23:00"), 1)]
+
+
+def test_a_backfill_judges_the_time_format_by_the_eligible_posts_of_all_days(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), date(2024, 3, 30)
+    history.add("a", counts_frame(spark, [("rain", "2024-03-30", 7)]))
+
+    def backfill(*posts):
+        maintenance.backfill_history(history, frame(spark, posts, "posts"), day, day, time_format="%Y-%m-%d %H:%M:%S")
+
+    # Made-up posts of another day. Only those with this spelling fit the format.
+    spelled = "2024-03-01 06:00:00"
+    unreadable = [post(post_id, spelled, "rain") for post_id in (1, 2, 2)]
+    ineligible = [post(3, spelled, "rain", created_at=spelled, lang="es"), post(4, spelled, created_at=spelled)]
+    with pytest.raises(ValueError, match="none of the 2 posts"):
+        backfill(*unreadable, *ineligible)
+    assert rows(history.counts()) == [("rain", at("2024-03-30"), 7)]
+    backfill(*unreadable, post(5, spelled, "rain", created_at=spelled))
+    assert rows(history.counts()) == []
+
+
 def test_migration_sums_or_quarantines_every_point(spark, tmp_path):
     hour = "2024-3-5 6:00"
     docs = [
