@@ -55,9 +55,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     settings = deployment_with_shards(spark, data_dir, AS_OF, import_history)
     loads.load_history(spark, settings)
-    loaded = F.when(F.col("load_id") == settings.load_id, F.col("mentions")).otherwise(0)
-    hours = HistoryTier(spark, settings.history_tier).rows().groupBy("keyword", "hour_start")
-    return hours.agg(F.sum("mentions").alias("mentions"), F.sum(loaded).alias("loaded"))
+    return HistoryTier(spark, settings.history_tier).counts_with_share(settings.load_id)
 
 
 def load_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ and serves a keyword's last. So a load writes only its own rows, and expiry take
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -56,9 +56,10 @@ class CountTier:
         """Add several loads at once; ``counts`` has a ``load_id`` column."""
         self.table.put_all(load_ids, _with_day(counts))
 
-    def rows(self, span: Span = ALL_TIME) -> DataFrame:
-        """Each load's own counts within ``span``. Only the periods that the span touches are read."""
-        rows = self._read(parts=lambda period: str(self._period(span.first_day)) <= period <= str(span.last_day))
+    def rows(self, span: Span = ALL_TIME, parts: Callable[[str], bool] = bool) -> DataFrame:
+        """Each load's own counts within ``span``. Only the periods that it touches and that pass ``parts`` are read."""
+        first, last = str(self._period(span.first_day)), str(span.last_day)
+        rows = self._read(parts=lambda period: first <= period <= last and parts(period))
         if span.start:
             rows = rows.where(f"day >= DATE '{span.first_day}'")
         if span.end:
@@ -69,6 +70,19 @@ class CountTier:
         """The tier's hourly counts within ``span``."""
         return sum_counts(self.rows(span))
 
+    def counts_with_share(self, load_id: str) -> DataFrame:
+        """The tier's hourly counts, each with the mentions that one load brought as ``loaded``.
+
+        Each load must hold hourly counts, that is one row per keyword and hour. A period that only one load holds
+        then has nothing to add up, so only the periods in which loads meet are shuffled.
+        """
+        holders = Counter(period for periods in self.table.catalogue().loads.values() for period in periods)
+        loaded = F.when(F.col("load_id") == load_id, F.col("mentions")).otherwise(0)
+        alone = self.rows(parts=lambda period: holders[period] == 1)
+        shared = self.rows(parts=lambda period: holders[period] != 1).groupBy("keyword", "hour_start")
+        summed = shared.agg(F.sum("mentions").alias("mentions"), F.sum(loaded).alias("loaded"))
+        return summed.unionByName(alone.select("keyword", "hour_start", "mentions", loaded.alias("loaded")))
+
     def loaded(self, load_id: str) -> DataFrame:
         """The hourly counts that one load brought."""
         return self.table.read([load_id]).select("keyword", "hour_start", "mentions")

@@ -7,9 +7,10 @@ import pytest
 from tagtide.jobs.serving import keyword_trend
 from tagtide.operators.searches import needed_counts
 from tagtide.plans import feed, insights, intake, searches, trends
+from tagtide.plans.tiers import load_history
 from tagtide.storage.tiers import Tiers
 from tagtide.workspace import materialize
-from tests.support import at, counts_frame, frame, physical_plan, sample_dir
+from tests.support import as_line, at, counts_frame, frame, physical_plan, post, sample_dir, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,15 @@ def test_a_single_lookup_is_pushed_into_the_files(spark, tmp_path):
     assert "EqualTo(keyword,rain)" in physical_plan(keyword_trend(tiers, "rain", at("2024-04-01")))
 
 
+def test_a_loaded_history_shuffles_only_the_months_in_which_loads_meet(spark, tmp_path):
+    docs = [(1, "rain", [[("2024-1-5 6:00", 1), ("2024-2-5 6:00", 1), ("2024-3-5 6:00", 1)]])]
+    # Made-up posts, of which the first is months late.
+    lines = [("shard", month, as_line(post(month, f"2024-0{month}-05", "rain"))) for month in (1, 3, 4)]
+    plan = physical_plan(load_history(spark, write_dataset(tmp_path, history_docs=docs, shard_lines=lines)))
+    (shuffled,) = re.findall(r"Exchange (?s:.*?)(FileScan .*)", plan)
+    assert set(re.findall(r"part=([\d-]+)", shuffled)) == {"2024-01-01", "2024-03-01"}
+
+
 def test_cached_payloads_are_read_once_and_decoded_before_they_meet_the_requests(plan_of):
     plan = plan_of(searches.serve_day_trends)
     assert plan.count("day_writes.parquet") == 1 and "Window" not in plan

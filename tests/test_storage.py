@@ -24,7 +24,19 @@ from tagtide.storage.table import LoadTable, as_load
 from tagtide.storage.tiers import CountTier, DayTier, HistoryTier, Tiers, WeekTier
 from tagtide.tasks import side_by_side
 from tagtide.workspace import materialize, new_folder, shared_root, temporary_table, working_space
-from tests.support import at, connect, counts_frame, data_files, frame, rows, sample_dir, stopping_at
+from tests.support import (
+    as_line,
+    at,
+    connect,
+    counts_frame,
+    data_files,
+    frame,
+    post,
+    rows,
+    sample_dir,
+    stopping_at,
+    write_dataset,
+)
 
 AS_OF = at("2024-04-01")
 
@@ -160,6 +172,32 @@ def test_correcting_a_load_leaves_the_restated_days_alone(spark, tmp_path):
     assert rows(history.counts()) == [("rain", at("2024-03-05"), 11)]
 
 
+def test_a_loads_share_keeps_null_keys_and_leaves_out_restated_days(spark, tmp_path):
+    history, day = HistoryTier(spark, str(tmp_path)), Span.of_days(date(2024, 1, 6), date(2024, 1, 6))
+    assert rows(history.counts_with_share("b")) == []
+    history.add("a", counts_frame(spark, [(None, "2024-01-05", 1), ("gone", "2024-01-06", 1), (None, "2024-02-05", 2)]))
+    history.restate("backfill", day, counts_frame(spark, []))
+    history.add("b", counts_frame(spark, [(None, "2024-02-05", 3), ("", "2024-03-05", 4)]))
+    assert rows(history.counts_with_share("b")) == [
+        (None, at("2024-01-05"), 1, 0),
+        (None, at("2024-02-05"), 5, 3),
+        ("", at("2024-03-05"), 4, 4),
+    ]
+
+
+def test_repeated_points_and_lines_give_one_row_per_hour_in_every_month(spark, tmp_path):
+    # Made-up documents and lines, some damaged on purpose. Each comes twice.
+    points = [("2024-1-31 23:00", 1), ("2024-01-31 23:00", 9), ("2024-2-1 0:00", 2), (None, 9), None]
+    docs = [(1, "rain", [points, points]), (2, None, [points]), (3, "snow", None)]
+    lines = [as_line(post(None, day, "rain", None)) for day in ("2024-02-01", "2024-03-01")] + ["", '{"id": ']
+    numbered = [("shard", line_no, line) for line_no, line in enumerate(lines * 2, 1)]
+    assert rows(tiers.load_history(spark, write_dataset(tmp_path, history_docs=docs * 2, shard_lines=numbered))) == [
+        ("rain", at("2024-01-31 23:00"), 4, 0),
+        ("rain", at("2024-02-01"), 9, 1),
+        ("rain", at("2024-03-01"), 1, 1),
+    ]
+
+
 def test_compaction_keeps_the_counts_and_rewrites_only_the_months_it_must(spark, tmp_path):
     history, day = HistoryTier(spark, str(tmp_path)), Span.of_days(date(2024, 2, 5), date(2024, 2, 5))
     monthly = counts_frame(spark, [("rain", f"2024-0{month}-05", 1) for month in (1, 2, 3)])
