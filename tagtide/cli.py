@@ -138,7 +138,8 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     history = settings.tiers(spark).history
     job = LiveHistory(spark, arguments.state, history, arguments.name, settings.language, settings.time_format)
     job.forgetting_after(arguments.remember_days)
-    for query in job.start(stream_posts(spark, settings.location("shards")), arguments.every):
+    posts = stream_posts(spark, settings.location("shards"), language=job.language, tagged=True)
+    for query in job.start(posts, arguments.every):
         query.awaitTermination()
 
 

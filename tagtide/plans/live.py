@@ -17,7 +17,7 @@ def stream_shards_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history tier current as JSON shards land in a folder."""
     settings = deployment_with_shards(spark, data_dir)
     job = LiveHistory(spark, new_folder(spark, "live-history"), HistoryTier(spark, settings.history_tier))
-    return job.catch_up(stream_posts(spark, settings.shards))
+    return job.catch_up(stream_posts(spark, settings.shards, language=job.language, tagged=True))
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ POST_FIELDS = ["id", "created_at", "lang", "entities"]
 _LINE = f"STRUCT<{schemas.POST}, delete VARIANT>"
 _TEXT_FIELDS = "created_at VARIANT, lang VARIANT, entities STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>"
 _LIKE_ANOTHER_JSON_TYPE = r"\n(?:[-\d\[{]|true\b|false\b)"
+_FILLED_HASHTAG_LIST = r'"hashtags"\s*+:\s*+\[\s*+[^\]]'
 
 _SHARDS = f"*{SHARD_SUFFIX}"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -72,9 +73,21 @@ def explore_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, lineSep="\n", recursiveFileLookup=True, mode="DROPMALFORMED")
 
 
-def stream_posts(spark: SparkSession, folder: str, per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
-    """The posts in the shards that land under ``folder``, about ``per_trigger`` bytes at a time."""
-    return posts_of(_lines_under(lambda: spark.readStream.option("maxBytesPerTrigger", per_trigger), folder))
+def stream_posts(
+    spark: SparkSession,
+    folder: str,
+    per_trigger: int = BYTES_PER_TRIGGER,
+    language: str | None = None,
+    tagged: bool = False,
+) -> DataFrame:
+    """The posts in the shards that land under ``folder``, about ``per_trigger`` bytes at a time.
+
+    Asking only for those in one ``language``, or only for those ``tagged`` with hashtags, spares parsing most others.
+    """
+    lines = _lines_under(lambda: spark.readStream.option("maxBytesPerTrigger", per_trigger), folder)
+    if not tagged:
+        return posts_of(lines, language)
+    return posts_of(lines.where(_could_have_hashtags()), language).where("size(entities.hashtags) > 0")
 
 
 def find_shards(spark: SparkSession, root: str, pattern: str = _SHARDS) -> DataFrame:
@@ -131,6 +144,15 @@ def _could_spell(text: str) -> Column:
     return reduce(or_, (F.col("line").contains(spelling) for spelling in spellings))
 
 
+def _could_have_hashtags() -> Column:
+    """A cheap search that spares parsing the lines in which no list of hashtags has an element.
+
+    A line with the numeric escape of a small letter passes too, since that may be part of the list's key.
+    """
+    line = F.col("line")
+    return line.rlike(_FILLED_HASHTAG_LIST) | line.contains("\\u006") | line.contains("\\u007")
+
+
 def _parse(line: Column) -> Column:
     return parse_json(line, _LINE, lambda post: _texts_are_strings(line, post))
 

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.analytics.feed_audit import schema_profile
 from tagtide.functions.strict_json import shape_of
 from tagtide.jobs.staging import compact_lines, ingest_lines
+from tagtide.plans.live import stream_shards_to_history
 from tagtide.sources.shards import (
     explore_shards,
     find_shards,
@@ -22,13 +24,19 @@ from tagtide.sources.shards import (
 from tagtide.storage.tiers import HistoryTier
 from tagtide.streaming.tiers import LiveHistory
 from tests.awkward import MALFORMED_LINES
-from tests.support import as_line, data_files, frame, post, rows, shard
+from tests.support import as_line, at, data_files, frame, post, rows, shard, write_dataset
 
 
 def numbered(spark, lines):
     return frame(spark, [("shard", line_no, line) for line_no, line in enumerate(lines, 1)], "shard_lines")
 
 
+def drained(stream, folder):
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(folder / "checkpoint"))
+    writer.start(str(folder / "drained"), "parquet").awaitTermination()
+    return stream.sparkSession.read.parquet(str(folder / "drained"))
+
+
 def test_kinds_of_line(spark):
     kinds = {
         **dict.fromkeys([*MALFORMED_LINES, '{"id": 1,}', '{"a": NaN}', '{"id": 9223372036854775808}'], "malformed"),
@@ -54,6 +62,46 @@ def test_reading_one_language_misses_no_spelling_of_it(spark):
     assert rows(posts_of(lines, "a/b").select("id")) == [(5,)]
 
 
+def test_the_history_stream_does_not_parse_lines_without_hashtags_or_its_language(spark, tmp_path):
+    posts = [post(1, "2024-03-05", "rain"), post(2, "2024-03-05"), post(3, "2024-03-05", "lluvia", lang="es")]
+    lines = [*map(as_line, posts), '{"delete": {"id": 2}}']
+    data_dir = write_dataset(tmp_path, shard_lines=[("shard", n, line) for n, line in enumerate(lines, 1)])
+    with patch("tagtide.sources.shards.parse_lines", wraps=parse_lines) as parser:
+        assert rows(stream_shards_to_history(spark, data_dir)) == [("rain", at("2024-03-05"), 1)]
+    assert rows(drained(parser.call_args.args[0], tmp_path)) == [(lines[0],)]
+
+
+def test_streaming_tagged_posts_misses_no_spelling_of_their_hashtags(spark, tmp_path):
+    filled = [
+        '"hashtags":[{"text":"rain"}]',
+        '"hashtags" \t:\r [ \t{"text": null}]',
+        '"hashtags": [null]',
+        r'"\u0068ashtags": [{}]',
+        r'"hashtag\u0073": [{}]',
+        '"more": {"hashtags": []}, "hashtags": [{}]',
+    ]
+    others = ['"hashtags": [ ]', '"hashtags": null', '"hashtags": {}', '"more": {"hashtags": [{}]}', '"hashtags": [{']
+    lines = [f'{{"id": {n}, "lang": "en", "entities": {{{member}}}}}' for n, member in enumerate(filled + others)]
+    folder = tmp_path / "shards"
+    folder.mkdir()
+    (folder / "packed.json.bz2").write_bytes(shard(*lines, "", *MALFORMED_LINES))
+    (folder / "plain.json").write_bytes("\r\n".join(lines).encode())
+    found = drained(stream_posts(spark, str(folder), language="en", tagged=True), tmp_path)
+    assert rows(found) == rows(read_posts(spark, str(folder)).where("size(entities.hashtags) > 0"))
+    assert rows(found.groupBy("id").count()) == [(n, 2) for n in range(len(filled))]
+
+
+def test_a_stream_of_all_posts_can_be_resumed_with_only_the_tagged_ones(spark, tmp_path):
+    folder, first, second = tmp_path / "shards", post(None, "2024-03-05", "rain", None), post(2, "2024-03-05", "rain")
+    job = LiveHistory(spark, str(tmp_path / "job"), HistoryTier(spark, str(tmp_path / "tier")))
+    folder.mkdir()
+    (folder / "1.json.bz2").write_bytes(shard(as_line(first)))
+    job.catch_up(stream_posts(spark, str(folder)))
+    (folder / "2.json.bz2").write_bytes(shard(as_line(first), as_line(second)))
+    counts = job.catch_up(stream_posts(spark, str(folder), language="en", tagged=True))
+    assert rows(counts) == [("rain", at("2024-03-05"), 2)]
+
+
 def test_ingest_types_the_posts_and_quarantines_the_rest(spark, tmp_path):
     sound = (
         '{"quoted_status": {"id": 2, "lang": 7}, "id": 1164062385805692929, "l\\u0061ng": "en",'
