correct_history_loads: sum both states in one aggregation

Symptom: Putting the counts before and after the corrections side by side shuffled the whole history twice.
Evidence: The pivot first grouped by keyword, hour and state (1,490,562 rows in, 1,436,674 out, 36 MB), then again by keyword and hour.
Fix: Group once by keyword and hour, with one conditional sum per state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 490 s, shuffle 3.90 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2588 -> 1922 s, shuffle 23.40 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 21.13 -> 20.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 577 -> 498 s, shuffle 3.90 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -139,9 +139,9 @@ def correct_history_loads(
     before = materialize(history.counts(), "before")
     history.correct(replaced, hourly_counts(arrivals[replaced]))
     history.correct(withdrawn, None)
-    states = stacked("state", {"mentions_before": before, "mentions_after": history.rows().select(*before.columns)})
-    hours = states.groupBy("keyword", "hour_start")
-    return hours.pivot("state", ["mentions_before", "mentions_after"]).sum("mentions").fillna(0)
+    states = {"mentions_before": before, "mentions_after": history.rows().select(*before.columns)}
+    sums = [F.sum(F.when(F.col("state") == name, F.col("mentions"))).alias(name) for name in states]
+    return stacked("state", states).groupBy("keyword", "hour_start").agg(*sums).fillna(0)
 
 
 def compact_history(spark: SparkSession, data_dir: str, before: date = date(2024, 3, 25)) -> DataFrame:

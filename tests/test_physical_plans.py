@@ -7,10 +7,10 @@ import pytest
 from tagtide.jobs.serving import keyword_trend
 from tagtide.operators.searches import needed_counts
 from tagtide.plans import feed, insights, intake, searches, trends
-from tagtide.plans.tiers import load_history
+from tagtide.plans.tiers import correct_history_loads, load_history
 from tagtide.storage.tiers import Tiers
 from tagtide.workspace import materialize
-from tests.support import as_line, at, counts_frame, frame, physical_plan, post, sample_dir, write_dataset
+from tests.support import as_line, at, counts_frame, frame, physical_plan, post, rows, sample_dir, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,26 @@ def test_a_loaded_history_shuffles_only_the_months_in_which_loads_meet(spark, tm
     assert set(re.findall(r"part=([\d-]+)", shuffled)) == {"2024-01-01", "2024-03-01"}
 
 
+def test_the_states_around_a_correction_meet_in_one_shuffle_with_zeros_for_missing_hours(spark, tmp_path):
+    # Made-up posts without ids and with a hashtag that has no text. Each is delivered twice.
+    posts = [
+        post(None, "2024-02-01", "kept", None),
+        post(None, "2024-02-25", "missed"),
+        post(None, "2024-03-09", "rebuilt"),
+        post(None, "2024-03-20", "withdrawn"),
+        post(None, "2024-02-25", "wrong", lang="es"),
+    ]
+    states = correct_history_loads(spark, write_dataset(tmp_path, posts=posts * 2))
+    assert physical_plan(states).count("Exchange ") == 1
+    assert rows(states.drop("hour_start")) == [
+        ("kept", 1, 1),
+        ("missed", 0, 1),
+        ("rebuilt", 1, 1),
+        ("withdrawn", 1, 0),
+        ("wrong", 1, 0),
+    ]
+
+
 def test_cached_payloads_are_read_once_and_decoded_before_they_meet_the_requests(plan_of):
     plan = plan_of(searches.serve_day_trends)
     assert plan.count("day_writes.parquet") == 1 and "Window" not in plan
